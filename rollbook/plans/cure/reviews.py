@@ -1,0 +1,116 @@
+"""Second looks at the cure report: are its cures real, and do corrections change it?"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.functions.buckets import bucket_of
+from rollbook.functions.columns import LOAN, LOAN_DAY, named
+from rollbook.functions.dates import dated
+from rollbook.functions.labels import transition_status
+from rollbook.operators.corrections import winning_corrections
+from rollbook.operators.entries import worst_entries
+from rollbook.operators.history import LAST_DAY, merge_runs, stack, whole_history
+from rollbook.operators.panel import cure_panel, panel_readings, period_of, reconcile
+from rollbook.settings import DEFAULTS, Settings
+from rollbook.sources.book import Source, open_book
+
+
+def false_cure_audit(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether each loan reported as cured really returned to current, and stayed there.
+
+    The report calls a loan cured when it crosses nothing in the second period, which is also true
+    of a loan that entered late and has never paid.
+    """
+    history = whole_history()
+    entered = "if(period > 0 AND reached > greatest(prev_dpd, 0), reached, NULL)"
+    since_entry = (
+        cure_panel(open_book(spark, source), settings)
+        .where("dpd IS NOT NULL")
+        .withColumn("reached", bucket_of("dpd", settings.thresholds))
+        .withColumn("entered", F.expr(entered))
+        .withColumns(
+            {
+                "p1_threshold": F.max("entered").over(history),
+                "last_period": F.expr("max(nvl2(entered, period, NULL))").over(history),
+            }
+        )
+        .where("last_period = 1")
+        .withColumn(
+            "p1_entry_date", F.expr("min(if(entered = p1_threshold, as_of, NULL))").over(history)
+        )
+        .where("as_of >= p1_entry_date")
+    )
+    verdict = """CASE WHEN repaid_date IS NULL THEN 'never_repaid'
+                      WHEN last_dpd >= 1 THEN 'overdue_again'
+                      ELSE 'repaid' END"""
+    return (
+        since_entry.groupBy(*LOAN, "p1_threshold", "p1_entry_date")
+        .agg(
+            *named(
+                repaid_date="min(if(dpd <= 0, as_of, NULL))",
+                last_date=f"max({LAST_DAY})",
+                last_dpd="max_by(dpd, as_of)",
+            )
+        )
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
+def _both_versions(readings: DataFrame) -> DataFrame:
+    """The runs of every corrected loan twice: as delivered, and ``restated``."""
+    corrected = "restated AND kept IS NOT NULL"
+    return (
+        merge_runs(readings)
+        .withColumn("corrections", F.count("kept").over(whole_history()))
+        .where("corrections > 0")
+        .selectExpr("*", "explode(array(false, true)) AS restated")
+        .withColumns(
+            {
+                "in_fact": F.expr(f"if({corrected}, kept, in_fact)"),
+                "fact_dpd": F.expr(f"if({corrected}, new_dpd, fact_dpd)"),
+            }
+        )
+    )
+
+
+def cure_report_restatement(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The loans whose cure result appears, disappears or changes once DPD corrections are applied.
+
+    The tables are read once, and only loans with a correction are worked out both ways.
+    """
+    book, periods = open_book(spark, source), settings.periods
+    winners = winning_corrections(book.overdue_correction.where(dated(periods.baseline, periods.end)))
+    readings = stack(
+        panel_readings(book, settings, periods.baseline, periods.end),
+        winners.select(*LOAN_DAY, "kept", "new_dpd"),
+    )
+    by = [*LOAN, "restated"]
+    panels = reconcile(_both_versions(readings.withColumn("period", period_of(periods))), by)
+
+    compared = ("p1_threshold", "p2_threshold", "p1_entry_date", "p2_entry_date")
+    sides = {
+        f"{side}_{column}": f"max(if({which}, {column}, NULL))"
+        for column in compared
+        for side, which in (("old", "NOT restated"), ("new", "restated"))
+    }
+    statuses = {
+        f"{side}_status": transition_status(
+            settings.roll_step, f"{side}_p1_threshold", f"{side}_p2_threshold"
+        )
+        for side in ("old", "new")
+    }
+    change_type = """CASE WHEN bool_and(restated) THEN 'added'
+                          WHEN bool_or(restated) THEN 'changed'
+                          ELSE 'removed' END"""
+    return (
+        worst_entries(panels, settings.thresholds, by)
+        .groupBy(*LOAN)
+        .agg(*named(change_type=change_type, **sides))
+        .where(" OR ".join(f"NOT old_{column} <=> new_{column}" for column in compared))
+        .drop(*(name for name in sides if name.endswith("_date")))
+        .withColumns(statuses)
+    )
