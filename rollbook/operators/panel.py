@@ -65,7 +65,7 @@ def scope_overdue_feed(runs: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     neither adds loans nor makes a baseline. Adds ``first_listed``, the first eligible day.
     """
     first_listed = F.expr(f"min(if({_LISTED}, as_of, NULL))").over(whole_history(by))
-    return runs.withColumn("first_listed", first_listed).where(
+    return runs.select("*", first_listed.alias("first_listed")).where(
         "snapshot_dpd IS NOT NULL OR (in_fact AND period > 0 AND first_listed IS NOT NULL)"
     )
 
@@ -76,13 +76,19 @@ def previous_dpd(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
 
 
 def reconcile(runs: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
-    """Turn merged readings with a ``period`` into a panel with ``dpd``, ``origin``, ``prev_dpd``."""
+    """Turn merged readings with a ``period`` into a panel with ``dpd``, ``origin``, ``prev_dpd``.
+
+    A balance and a customer, if the readings have them, stay only on the rows that own them.
+    """
     origin = """CASE WHEN period = 0 THEN 'baseline'
                      WHEN snapshot_dpd IS NULL THEN 'fact'
                      WHEN in_fact THEN 'both'
                      ELSE 'snapshot' END"""
+    owned = [column for column in runs.columns if column in ("balance", "customer_id")]
+    columns = {"dpd": PREFERRED_DPD, "origin": origin}
+    columns |= {column: f"if({_LISTED}, {column}, NULL)" for column in owned}
     scoped = scope_overdue_feed(runs, by)
-    return previous_dpd(scoped.select("*", *named(dpd=PREFERRED_DPD, origin=origin)), by)
+    return previous_dpd(scoped.withColumns({name: F.expr(sql) for name, sql in columns.items()}), by)
 
 
 def cure_panel(
@@ -110,11 +116,10 @@ def fill_balance_gaps(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     exists, the nearest later one is the loan's first, which spares Spark a look-ahead frame that
     it would recompute for every row.
     """
-    own = F.expr(f"if({_LISTED}, balance, NULL)")
     candidates = {
-        "own": own,
-        "earlier": F.last(own, ignorenulls=True).over(so_far(by)),
-        "later": F.first(own, ignorenulls=True).over(whole_history(by)),
+        "own": F.col("balance"),
+        "earlier": F.last("balance", ignorenulls=True).over(so_far(by)),
+        "later": F.first("balance", ignorenulls=True).over(whole_history(by)),
     }
     sources = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in candidates)
     filled = {"balance": F.coalesce(*candidates), "balance_source": F.expr(f"CASE {sources} END")}
@@ -127,10 +132,9 @@ def with_holders(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     The list has at most one entry per day of the periods. Carrying it lets a job look customers up
     after it has reduced the panel to the loans that it reports.
     """
-    seen = F.expr(f"collect_list(if({_LISTED}, customer_id, NULL))").over(whole_history(by))
-    return panel.withColumn("holders", seen).withColumn(
-        "holders", F.expr("if(first_listed IS NULL, NULL, array_distinct(reverse(holders)))")
-    )
+    latest_first = F.reverse(F.collect_list("customer_id").over(whole_history(by)))
+    was_listed = F.expr("first_listed IS NOT NULL")
+    return panel.withColumn("holders", F.when(was_listed, F.array_distinct(latest_first)))
 
 
 def latest_attributes(rows: DataFrame, book: LoanBook) -> DataFrame:

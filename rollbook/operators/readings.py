@@ -5,9 +5,12 @@ leaves DPD empty for a current loan. In the fact table an empty DPD means "not k
 also carry ``in_fact``.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.buckets import bucket_of
 from rollbook.functions.columns import LOAN_DAY, named
 from rollbook.operators.history import merge_runs, stack
 from rollbook.operators.scope import eligible_rows
@@ -18,6 +21,19 @@ from rollbook.sources.book import LoanBook
 PREFERRED_DPD = "coalesce(fact_dpd, snapshot_dpd)"
 
 
+def bucketed(book: LoanBook, thresholds: Collection[int]) -> LoanBook:
+    """The book with every known DPD lowered to the threshold it has reached, or to 0.
+
+    An overdue loan's DPD changes daily, but its bucket does not. For a job that only compares DPD
+    with these thresholds the result is the same, and overdue days form long runs too.
+    """
+    coarse = F.when(F.expr("dpd IS NOT NULL"), bucket_of("dpd", sorted(thresholds)))
+    return book.replace(
+        loan_snapshot=book.loan_snapshot.withColumn("dpd", coarse),
+        overdue_fact=book.overdue_fact.withColumn("dpd", coarse),
+    )
+
+
 def snapshot_readings(snapshot: DataFrame, **extra: str | Column) -> DataFrame:
     """Snapshot rows cut down to the loan-day, ``snapshot_dpd`` and the ``extra`` columns."""
     return snapshot.select(*LOAN_DAY, *named(snapshot_dpd="coalesce(dpd, 0)", **extra))

@@ -9,6 +9,7 @@ from rollbook.functions.money import total_or_zero
 from rollbook.operators.cohort import follow_cohort, opening_positions
 from rollbook.operators.entries import crossings
 from rollbook.operators.panel import cure_panel
+from rollbook.operators.readings import bucketed
 from rollbook.operators.scope import covered_deal_type, covered_office, with_commercial_label
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -46,7 +47,7 @@ def report_reconciliation(
         *LOAN, "first_overdue_date AS inflow_date", "true AS in_cohort"
     )
     crossed = (
-        crossings(cure_panel(book, settings), [1])
+        crossings(cure_panel(bucketed(book, [1]), settings), [1])
         .where("period = 2")
         .groupBy(*LOAN)
         .agg(*named(crossing_date="min(as_of)"))

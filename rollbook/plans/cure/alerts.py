@@ -7,6 +7,7 @@ from rollbook.functions.columns import named
 from rollbook.functions.money import fraction
 from rollbook.operators.history import in_date_order, totals_by_day
 from rollbook.operators.panel import cure_panel
+from rollbook.operators.readings import bucketed
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
 
@@ -27,7 +28,7 @@ def branch_entry_spikes(
     follows_on = F.expr("lag(date_add(as_of, days))").over(in_date_order()) == F.col("as_of")
     # A run's first day is at risk if the day before was current, its other days if it is itself.
     at_risk = (
-        cure_panel(open_book(spark, source), settings)
+        cure_panel(bucketed(open_book(spark, source), [1]), settings)
         .withColumn("follows_on", follows_on)
         .where("dpd IS NOT NULL")
         .selectExpr(

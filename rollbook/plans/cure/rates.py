@@ -12,9 +12,9 @@ from rollbook.functions.money import fraction, total_or_zero
 from rollbook.operators.entries import crossings, first_entries, worst_entries
 from rollbook.operators.history import LAST_DAY, in_date_order, totals_by_day
 from rollbook.operators.panel import cure_panel
-from rollbook.operators.readings import dpd_runs
+from rollbook.operators.readings import bucketed, dpd_runs
 from rollbook.operators.timeline import as_runs, calendar_days
-from rollbook.plans.cure.report import cure_report, entry_columns
+from rollbook.plans.cure.report import cure_rows, entry_columns
 from rollbook.settings import DEFAULTS, ONE_DAY, Settings, month_end
 from rollbook.sources.book import Source, open_book
 
@@ -25,7 +25,8 @@ def roll_cure_rates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roll and cure rates of first-period entries by product and bucket; ``ALL`` marks subtotals."""
-    entered = cure_report(spark, source, settings).where("p1_threshold IS NOT NULL")
+    book = bucketed(open_book(spark, source), settings.thresholds)
+    entered = cure_rows(book, settings).where("p1_threshold IS NOT NULL")
     return (
         entered.withColumn("move", transition(settings.roll_step))
         .cube("product_group", "p1_bucket")
@@ -53,9 +54,9 @@ def entry_transition_matrix(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The first period's worst entry against the second's, which opens up the status "other"."""
-    panel = cure_panel(open_book(spark, source), settings, balances=True)
+    book = bucketed(open_book(spark, source), settings.thresholds)
     return (
-        worst_entries(panel, settings.thresholds)
+        worst_entries(cure_panel(book, settings, balances=True), settings.thresholds)
         .select(entry_columns(settings.thresholds))
         .fillna("none", ["p1_bucket", "p2_bucket"])
         .groupBy("p1_bucket", "p2_bucket")
@@ -78,7 +79,9 @@ def matured_roll_rates(
     The report's cut-off leaves late entries no time to roll. Here an entry is followed past the
     cut-off and whatever its eligibility, and ends up rolled, repaid or unresolved.
     """
-    book, periods = open_book(spark, source), settings.periods
+    next_buckets = (threshold + settings.roll_step for threshold in settings.thresholds)
+    book = bucketed(open_book(spark, source), {*settings.thresholds, *next_buckets})
+    periods = settings.periods
     crossed = crossings(cure_panel(book, settings, balances=True), settings.thresholds)
     entries = first_entries(crossed.where(f"period = 1 AND threshold < {settings.thresholds[-1]}"))
 
@@ -120,7 +123,8 @@ def cure_status_by_cutoff(
     can change only when it crosses a threshold, so each status is counted over the days it lasts.
     """
     first, last = settings.periods.p2_start, month_end(settings.periods.end)
-    panel = cure_panel(open_book(spark, source), settings.with_cutoff(last))
+    book = bucketed(open_book(spark, source), settings.thresholds)
+    panel = cure_panel(book, settings.with_cutoff(last))
     history = in_date_order()
     statuses = crossings(panel, settings.thresholds).withColumns(
         {

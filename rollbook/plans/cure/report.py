@@ -52,14 +52,19 @@ def _report_rows(
     )
 
 
+def cure_rows(book: LoanBook, settings: Settings) -> DataFrame:
+    """The rows of :func:`cure_report`, in no order."""
+    panel = cure_panel(book, settings, balances=True, customers=True)
+    return _report_rows(panel, book, settings, LOAN)
+
+
 def cure_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each loan's deepest bucket entry in two periods, and whether it rolled into the next bucket.
 
     One row per loan that crossed a threshold in either period, sorted by loan.
     """
-    book = open_book(spark, source)
-    panel = cure_panel(book, settings, balances=True, customers=True)
-    return _report_rows(panel, book, settings, LOAN).orderBy(*LOAN)
+    # A sort reads its input twice, first to sample it. The small shuffle keeps that off the panel.
+    return cure_rows(open_book(spark, source), settings).hint("rebalance").orderBy(*LOAN)
 
 
 def monthly_cure_reports(book: LoanBook, settings: Settings, months: Sequence[date]) -> DataFrame:

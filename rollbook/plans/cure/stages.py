@@ -9,6 +9,7 @@ from rollbook.functions.labels import product_group, transition
 from rollbook.operators.entries import crossings, first_entries, worst_entries
 from rollbook.operators.history import expand_runs, merge_runs
 from rollbook.operators.panel import cure_panel, latest_attributes, panel_readings, reconcile
+from rollbook.operators.readings import bucketed
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
 
@@ -100,6 +101,6 @@ def worst_entry_by_period(
 
 def product_groups(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every loan of the panel, overdue or not, with its latest attributes and reporting product."""
-    book = open_book(spark, source)
+    book = bucketed(open_book(spark, source), [1])
     loans = cure_panel(book, settings, customers=True).select(*LOAN, "holders").distinct()
     return latest_attributes(loans, book).withColumn("product_group", product_group())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.functions.money import BALANCE
 from rollbook.operators.history import LAST_DAY, in_date_order, merge_runs
-from rollbook.operators.readings import dpd_runs
+from rollbook.operators.readings import bucketed, dpd_runs
 from rollbook.operators.timeline import earliest_date, latest_date
 from rollbook.sources.book import Source, open_book
 
@@ -28,7 +28,7 @@ def new_loan_vintages(
     before that it may only have missed the first snapshots. A loan counts at the ages it can have
     reached by the end of the data.
     """
-    book = open_book(spark, source)
+    book = bucketed(open_book(spark, source), [1])
     tables = (book.loan_snapshot, book.overdue_fact)
     new_loans = (
         dpd_runs(*tables)

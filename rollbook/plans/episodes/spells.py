@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.buckets import bucket_of
 from rollbook.functions.columns import named
 from rollbook.operators.episodes import episodes
-from rollbook.operators.readings import dpd_runs
+from rollbook.operators.readings import bucketed, dpd_runs
 from rollbook.operators.timeline import latest_date
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -25,7 +25,7 @@ def time_to_cure_curve(spark: SparkSession, source: Source) -> DataFrame:
     as it was seen. Episodes whose start was not seen have no known length and are left out.
     """
     lengths = (
-        delinquency_episodes(spark, source)
+        delinquency_episodes(spark, bucketed(open_book(spark, source), [1]))
         .where("start_seen")
         .groupBy(
             *named(
@@ -55,7 +55,7 @@ def relapse_rates(
     latest = latest_date(book.loan_snapshot, book.overdue_fact)
     next_start = "lead(start_date) OVER (PARTITION BY deal_id, branch_id ORDER BY start_date)"
     return (
-        delinquency_episodes(spark, book)
+        delinquency_episodes(spark, bucketed(book, {1, *settings.thresholds}))
         .withColumn("days_clear", F.expr(f"datediff({next_start}, cure_date)"))
         .where(F.date_add("cure_date", within_days) <= latest)
         .groupBy(

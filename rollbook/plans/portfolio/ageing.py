@@ -9,7 +9,7 @@ from rollbook.functions.buckets import bucket_label, bucket_of
 from rollbook.functions.columns import named
 from rollbook.functions.money import booked_balance, fraction, total_or_zero
 from rollbook.operators.history import so_far, totals_by_day
-from rollbook.operators.readings import PREFERRED_DPD, dpd_runs, eligible_runs
+from rollbook.operators.readings import PREFERRED_DPD, bucketed, dpd_runs, eligible_runs
 from rollbook.operators.scope import is_eligible, with_commercial_label
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -22,7 +22,8 @@ def daily_bucket_balances(
 
     Days without a snapshot row are not filled.
     """
-    runs = eligible_runs(open_book(spark, source), settings.scope, balance=booked_balance())
+    book = bucketed(open_book(spark, source), settings.thresholds)
+    runs = eligible_runs(book, settings.scope, balance=booked_balance())
     totals = totals_by_day(
         runs.withColumn("threshold", bucket_of("dpd", settings.thresholds)),
         ["branch_id", "threshold"],
@@ -45,7 +46,7 @@ def portfolio_at_risk(
     On a day that only the fact table has, a loan keeps the balance and the eligibility of its
     latest snapshot row. Branches with month-end snapshots only thus get daily figures too.
     """
-    book = open_book(spark, source)
+    book = bucketed(open_book(spark, source), depths)
     runs = dpd_runs(
         with_commercial_label(book.loan_snapshot, book.commercial_type, settings.scope),
         book.overdue_fact,

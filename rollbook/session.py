@@ -10,6 +10,8 @@ _SETTINGS = {
     # Joins on a customer who holds much of the book rely on adaptive skew handling.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Runs are few bytes but much work, so even a small shuffle should be spread over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
