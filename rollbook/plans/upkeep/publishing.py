@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollbook.concurrency import side_by_side
 from rollbook.functions.columns import named
@@ -13,20 +12,17 @@ from rollbook.operators.history import stack
 from rollbook.plans.cure.report import cure_report
 from rollbook.plans.inflow.report import inflow_report
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources import folders
 from rollbook.sources.book import Source, open_book
+from rollbook.sources.folders import work_folder
+from rollbook.sources.tables import VersionedTable
 
 # Each report's job, and the amount whose sum a recipient checks their copy against.
-_REPORTS = {
+REPORTS = {
     "cure": (cure_report, "p1_balance + p2_balance"),
     "inflow": (inflow_report, "if(sort_order = 1, event_balance, NULL)"),
 }
 
 
-class NotPublished(LookupError):
-    """A month's report was never written, or not to its end."""
-
-
 def report_month(settings: Settings) -> date:
     """The first day of the month that both reports are about."""
     cure, inflow = (end.replace(day=1) for end in (settings.periods.end, settings.window.end))
@@ -37,65 +33,48 @@ def report_month(settings: Settings) -> date:
     return cure
 
 
-def _folder(output: str, name: str, month: date) -> str:
-    return f"{output}/{name}/report_month={month}"
-
-
-def _data_files(spark: SparkSession, folder: str) -> int:
-    return sum(name.startswith("part-") for name in folders.children(spark, folder))
+def _table(spark: SparkSession, output: str, name: str, month: date) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/{name}/report_month={month}")
 
 
-def _intact_note(spark: SparkSession, folder: str) -> dict | None:
-    """The folder's marker, unless a replacement has begun to take its files away."""
-    note = folders.finished_note(spark, folder)
-    return note if note and note["files"] == _data_files(spark, folder) else None
-
+def read_published(spark: SparkSession, output: str, name: str, month: date) -> DataFrame:
+    """A month's ``cure``, ``inflow`` or ``manifest``, from the last run that came to its end.
 
-def _write(rows: DataFrame, folder: str, settings: Settings) -> None:
-    spark = rows.sparkSession
-    rows.write.parquet(folder, mode="overwrite")
-    note = {
-        "settings": repr(settings),
-        "files": _data_files(spark, folder),
-        "schema": rows.schema.jsonValue(),
-    }
-    folders.mark_finished(spark, folder, note)
+    Raises ``Unfinished`` if no run has.
+    """
+    version, _ = _table(spark, output, "manifest", month).latest()
+    return _table(spark, output, name, month).read(version)
 
 
-def read_published(spark: SparkSession, output: str, name: str, month: date) -> DataFrame:
-    """A month's ``cure``, ``inflow`` or ``manifest``. Half-written ones raise ``NotPublished``."""
-    folder = _folder(output, name, month)
-    note = _intact_note(spark, folder)
-    if note is None:
-        raise NotPublished(folder)
-    return spark.read.schema(StructType.fromJson(note["schema"])).parquet(folder)
+def _version_to_write(spark: SparkSession, output: str, month: date, settings: Settings) -> int:
+    """The version that a stopped run with these settings was writing, or else an unused one."""
+    version = _table(spark, output, "manifest", month).latest()[0] + 1
+    for name in REPORTS:
+        finished, note = _table(spark, output, name, month).latest()
+        version = max(version, finished if note.get("settings") == repr(settings) else finished + 1)
+    return version
 
 
 def publish_reports(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    *,
-    output: str | None = None,
-    replace: bool = False,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, output: str | None = None
 ) -> DataFrame:
     """Write both reports and their manifest for one month, and return the manifest.
 
-    Each goes to ``<output>/<name>/report_month=<month>``; other months are never touched. A report
-    that is already finished with the same settings is kept, so a stopped run resumes where it was.
-    Pass ``replace`` to write the month again, as after late data.
+    Each goes to ``<output>/<name>/report_month=<month>/version=<n>``, the manifest last. Writing it
+    publishes the two reports together, replacing the month's earlier ones for every reader of
+    :func:`read_published`; no other month is touched. A run that stopped before then is taken up
+    where it was, without redoing a finished report.
     """
     month = report_month(settings)
     book = open_book(spark, source)
-    output = output or folders.work_folder(spark, "reports")
+    output = output or work_folder(spark, "reports")
+    version = _version_to_write(spark, output, month, settings)
 
     def publish(name: str) -> DataFrame:
-        job, control_amount = _REPORTS[name]
-        folder = _folder(output, name, month)
-        note = _intact_note(spark, folder)
-        if replace or note is None or note["settings"] != repr(settings):
-            _write(job(spark, book, settings), folder, settings)
-        return read_published(spark, output, name, month).select(
+        job, control_amount = REPORTS[name]
+        table = _table(spark, output, name, month)
+        table.write(job(spark, book, settings), version, settings=repr(settings))
+        return table.read(version).select(
             *named(
                 report=F.lit(name),
                 report_month=F.lit(month),
@@ -104,6 +83,6 @@ def publish_reports(
             )
         )
 
-    manifest = stack(*side_by_side(spark, publish, _REPORTS))
-    _write(manifest, _folder(output, "manifest", month), settings)
-    return read_published(spark, output, "manifest", month)
+    manifest = _table(spark, output, "manifest", month)
+    manifest.write(stack(*side_by_side(spark, publish, REPORTS)), version)
+    return manifest.read(version)

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    (files, location), (other_files, other_location) = _locate(spark, one), _locate(spark, other)
+    return files.makeQualified(location).equals(other_files.makeQualified(other_location))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.getFileStatus(location).isDirectory()

@@ -1,20 +1,27 @@
 """Ways to write Parquet tables so that a job can be stopped and run again."""
 
+import secrets
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sources import folders
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written table in the column order of ``schema``; empty if nothing was written yet."""
     if folders.exists(spark, path):
         return spark.read.schema(schema).parquet(path).select(schema.names)
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return no_rows(spark, schema)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -48,6 +55,15 @@ def replace_partitions(rows: DataFrame, path: str, split_by: str, values: Sequen
             nothing.write.parquet(partition, mode="overwrite")
 
 
+def append(rows: DataFrame, path: str, *, by_day: bool = False) -> None:
+    """Add rows to a table, split by ``as_of`` if ``by_day``."""
+    writer = in_even_files(rows, "as_of").write.partitionBy("as_of") if by_day else rows.write
+    # Appends normally share one staging folder, so the next one would also commit whatever a
+    # killed job left there. An attempt number of its own gives each append its own folder.
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+    writer.parquet(path, mode="append")
+
+
 def append_unseen(
     rows: DataFrame, path: str, key: Sequence[str], days: Sequence[date] | None = None
 ) -> None:
@@ -59,21 +75,25 @@ def append_unseen(
     stored = read_table(rows.sparkSession, path, rows.schema)
     if days is not None:
         stored = stored.where(F.col("as_of").isin(list(days)))
-    unseen = rows.dropDuplicates(list(key)).join(stored.select(*key), list(key), "left_anti")
-    if days is None:
-        unseen.write.parquet(path, mode="append")
-    else:
-        in_even_files(unseen, "as_of").write.partitionBy("as_of").parquet(path, mode="append")
+    # Like dropDuplicates, a top-1 drops copies before the shuffle, but it moves wide rows whole.
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    once = rows.withColumn("copy", copy).where("copy = 1").drop("copy")
+    append(once.join(stored.select(*key), list(key), "left_anti"), path, by_day=days is not None)
+
+
+class Unfinished(LookupError):
+    """A table, or the wanted version of it, was never written to its end."""
 
 
 class VersionedTable:
     """A table that is updated by writing its next version beside the last one.
 
     A version counts only once it is marked finished, so readers never see half an update, and an
-    update can read the version that it replaces. Finished versions are never touched again.
+    update can read the version that it replaces. Finished versions are never touched again. Given
+    a ``schema``, the table reads as empty until it has a version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark, self.path, self.schema = spark, path, schema
 
     def _folder(self, version: int) -> str:
@@ -89,13 +109,19 @@ class VersionedTable:
                 return version, note
         return -1, {}
 
-    def read(self) -> DataFrame:
-        """The rows of the newest finished version."""
-        return read_table(self.spark, self._folder(self.latest()[0]), self.schema)
-
-    def write(self, rows: DataFrame, version: int, **note) -> None:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a finished version, by default the newest."""
+        folder = self._folder(self.latest()[0] if version is None else version)
+        note = folders.finished_note(self.spark, folder)
+        if note is not None:
+            return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(folder)
+        if version is None and self.schema is not None:
+            return no_rows(self.spark, self.schema)
+        raise Unfinished(folder)
+
+    def write(self, rows: DataFrame, version: int, **note: object) -> None:
         """Write one version, unless an earlier attempt has finished it already."""
         folder = self._folder(version)
         if folders.finished_note(self.spark, folder) is None:
-            rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
-            folders.mark_finished(self.spark, folder, note)
+            rows.write.parquet(folder, mode="overwrite")
+            folders.mark_finished(self.spark, folder, {"schema": rows.schema.jsonValue(), **note})

@@ -6,11 +6,10 @@ from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.operators.entries import crossings
 from rollbook.operators.history import merge_runs
 from rollbook.operators.panel import panel_readings, period_of, reconcile
-from rollbook.plans.cure.stages import threshold_crossings
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import VersionedTable
-from rollbook.streaming.feeds import cached, run_stream, streaming_book
+from rollbook.sources.tables import VersionedTable, no_rows
+from rollbook.streaming.feeds import computed_once, hold_settings, run_stream, streaming_book
 
 
 def _events(histories: DataFrame, settings: Settings) -> DataFrame:
@@ -35,6 +34,7 @@ def stream_threshold_crossings(
     afresh, which also withdraws the ones that a late row has disproved.
     """
     output, periods = output or work_folder(spark, "crossings"), settings.periods
+    hold_settings(spark, output, settings)
     book = streaming_book(spark, source, files_per_batch)
     histories = (
         panel_readings(book, settings, periods.baseline, periods.end)
@@ -47,11 +47,11 @@ def stream_threshold_crossings(
         )
         .where(f"worst_dpd >= {settings.thresholds[0]}")
     )
-    schema = threshold_crossings(spark, source, settings).schema
+    schema = _events(no_rows(spark, histories.schema), settings).schema
     events = VersionedTable(spark, f"{output}/events", schema)
 
     def revise(batch: DataFrame, number: int) -> None:
-        with cached(batch) as touched:
+        with computed_once(batch) as touched:
             untouched = events.read().join(touched, LOAN, "left_anti")
             events.write(_events(touched, settings).unionByName(untouched), number)
 

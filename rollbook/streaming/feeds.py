@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.settings import Settings
 from rollbook.sources import folders
 from rollbook.sources.book import LoanBook
 from rollbook.sources.schemas import SCHEMAS
@@ -61,9 +62,24 @@ def run_stream(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for as long as a sink reads it more than once."""
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute all of a stateful batch, and keep it while the sink works.
+
+    Spark saves a partition's state when that partition is read to its end, and a sink may read its
+    batch twice, in part or, on a repeat, not at all.
+    """
     try:
-        yield batch.persist()
+        batch.persist().count()
+        yield batch
     finally:
         batch.unpersist()
+
+
+def hold_settings(spark: SparkSession, output: str, settings: Settings) -> None:
+    """Refuse to go on from state that was built up under other settings."""
+    folder, note = f"{output}/settings", {"settings": repr(settings)}
+    started_with = folders.finished_note(spark, folder)
+    if started_with is None:
+        folders.mark_finished(spark, folder, note)
+    elif started_with != note:
+        raise ValueError(f"{output} was started with other settings; give this run a new folder")

@@ -7,20 +7,19 @@ from rollbook.functions.columns import LOAN_DAY, named
 from rollbook.operators.history import stack
 from rollbook.operators.timeline import dates_in
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import append_unseen, in_even_files, read_table
+from rollbook.sources.tables import append, append_unseen, read_table
 from rollbook.streaming.feeds import run_stream, streaming_book
 
 
+def _paired(readings: DataFrame) -> DataFrame:
+    """Each loan-day once, with the readings that it has so far and the later of their arrivals."""
+    merged = {name: f"max({name})" for name in ("snapshot_dpd", "fact_dpd", "loaded_at")}
+    return readings.groupBy(*LOAN_DAY).agg(*named(**merged))
+
+
 def _disagreements(readings: DataFrame) -> DataFrame:
-    return (
-        readings.groupBy(*LOAN_DAY)
-        .agg(
-            *named(
-                snapshot_dpd="max(snapshot_dpd)", fact_dpd="max(fact_dpd)", detected_at="max(loaded_at)"
-            )
-        )
-        .where("snapshot_dpd != fact_dpd")
-    )
+    differing = _paired(readings).where("snapshot_dpd != fact_dpd")
+    return differing.withColumnRenamed("loaded_at", "detected_at")
 
 
 def stream_dpd_mismatches(
@@ -48,7 +47,7 @@ def stream_dpd_mismatches(
 
     def match(batch: DataFrame, _: int) -> None:
         touched = F.col("as_of").isin(dates_in(batch))
-        in_even_files(batch, "as_of").write.partitionBy("as_of").parquet(log, mode="append")
+        append(_paired(batch), log, by_day=True)
         logged = read_table(spark, log, batch.schema).where(touched)
         append_unseen(_disagreements(logged), mismatches, LOAN_DAY)
 

@@ -13,14 +13,14 @@ from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import LoanBook
 from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import VersionedTable
-from rollbook.streaming.feeds import run_stream, streaming_book
+from rollbook.streaming.feeds import computed_once, hold_settings, run_stream, streaming_book
 
 
 def _frozen_cohort(spark: SparkSession, source: str, settings: Settings, path: str) -> DataFrame:
     """The cohort as it was when the monitor first started."""
     loans = performing_loans(LoanBook.from_folder(spark, source), settings)
-    cohort = VersionedTable(spark, path, loans.select(*LOAN, "opening_balance").schema)
-    cohort.write(loans, 0)
+    cohort = VersionedTable(spark, path)
+    cohort.write(loans.select(*LOAN, "opening_balance"), 0)
     return cohort.read()
 
 
@@ -50,6 +50,7 @@ def stream_inflow_monitor(
     replaces them, and a repeated row cannot change them.
     """
     output = output or work_folder(spark, "monitor")
+    hold_settings(spark, output, settings)
     cohort = _frozen_cohort(spark, source, settings, f"{output}/cohort")
     events = (
         watched_rows(streaming_book(spark, source, files_per_batch), settings)
@@ -60,8 +61,9 @@ def stream_inflow_monitor(
     schema = _branch_figures(cohort, events, settings).schema
     figures = VersionedTable(spark, f"{output}/branch_figures", schema)
 
-    def refresh(known: DataFrame, number: int) -> None:
-        figures.write(_branch_figures(cohort, known, settings), number)
+    def refresh(batch: DataFrame, number: int) -> None:
+        with computed_once(batch) as known:
+            figures.write(_branch_figures(cohort, known, settings), number)
 
     run_stream(events, refresh, output, mode="complete", every=every)
     return figures.read()

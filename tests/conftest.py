@@ -57,3 +57,18 @@ def empty_book(tmp_path_factory):
 def book(tmp_path):
     """Write the given tables as a book, and return its folder."""
     return partial(write_book, tmp_path)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change Spark settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
