@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from rollbook.functions.headings import HEADINGS
 from rollbook.jobs import JOBS, SUBJECTS
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, Settings
@@ -47,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--save", help="a new folder for the result; else its first rows are shown")
     run.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="for --save")
+    run.add_argument("--headings", action="store_true", help="give a report its Russian headings")
     return parser
 
 
@@ -68,6 +70,8 @@ def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
         if args.month:
             settings = settings.for_month(args.month)
         arguments["settings"] = settings.with_cutoff(args.cutoff) if args.cutoff else settings
+    if args.headings and args.job not in HEADINGS:
+        raise ValueError(f"only {' and '.join(HEADINGS)} have headings")
     unknown = sorted(arguments.keys() - inspect.signature(JOBS[args.job]).parameters.keys())
     if unknown:
         raise ValueError(f"{args.job} takes no {', '.join(unknown)}")
@@ -86,6 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, ValueError) as problem:
         parser.error(str(problem))
     result = JOBS[args.job](build_session(f"rollbook {args.job}"), args.input, **arguments)
+    if args.headings:
+        result = result.withColumnsRenamed(HEADINGS[args.job](arguments.get("settings", DEFAULTS)))
     if args.save:
         write_extract(result, args.save, args.format)
     else:

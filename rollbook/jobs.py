@@ -43,12 +43,14 @@ SUBJECTS = {
         stages.worst_entry_by_period,
         stages.product_groups,
         rates.roll_cure_rates,
+        rates.roll_rate_trend,
         rates.entry_transition_matrix,
         rates.matured_roll_rates,
         rates.cure_status_by_cutoff,
         reviews.false_cure_audit,
         reviews.cure_report_restatement,
         alerts.branch_entry_spikes,
+        alerts.collection_worklist,
     ),
     "Inflow": (
         inflow.inflow_report,
@@ -74,6 +76,7 @@ SUBJECTS = {
         spells.relapse_rates,
         origins.new_loan_vintages,
         origins.restructuring_resets,
+        origins.loan_exits,
     ),
     "Portfolio": (
         ageing.daily_bucket_balances,
@@ -95,6 +98,8 @@ SUBJECTS = {
         feeds.dpd_source_agreement,
         feeds.dpd_jump_audit,
         feeds.snapshot_gaps,
+        feeds.branch_snapshot_outages,
+        feeds.booked_rate_drift,
         feeds.cutover_reconciliation,
         reports.scope_exclusion_waterfall,
         reports.report_reconciliation,
@@ -115,6 +120,7 @@ SUBJECTS = {
     "Models": (
         markov.default_probability_curve,
         markov.bucket_balance_forecast,
+        markov.migration_backtest,
         credit_loss.expected_credit_loss,
         nowcast.inflow_rate_nowcast,
         inflow_risk.inflow_risk_scores,

@@ -10,11 +10,10 @@ from rollbook.functions.buckets import bucket_label, bucket_of
 from rollbook.functions.columns import LOAN, named
 from rollbook.functions.labels import product_group
 from rollbook.models.markov import default_probabilities
-from rollbook.operators.history import LAST_DAY
-from rollbook.operators.panel import cure_panel, latest_attributes
+from rollbook.operators.panel import cure_panel, latest_attributes, state_at_cutoff
 from rollbook.plans.portfolio.migration import bucket_moves
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.book import LoanBook, Source, open_book
+from rollbook.sources.book import Source, open_book
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,6 @@ class LossAssumptions:
     Attributes:
         stage_two_dpd: the DPD from which lifetime losses are provided for instead of a year's.
         lifetime_months: the horizon that stands for a loan's remaining life.
-        gone_after_days: a loan unseen for longer than this has left the book.
     """
 
     loss_rates: Mapping[str, float] = field(
@@ -36,7 +34,6 @@ class LossAssumptions:
     unsecured_loss_rate: float = 0.45
     stage_two_dpd: int = 31
     lifetime_months: int = 36
-    gone_after_days: int = 7
 
     def __post_init__(self) -> None:
         if not all(0 <= rate <= 1 for rate in (*self.loss_rates.values(), self.unsecured_loss_rate)):
@@ -45,23 +42,6 @@ class LossAssumptions:
             raise ValueError("A loan's lifetime horizon cannot be shorter than twelve months")
 
 
-def _loans_on_the_book(book: LoanBook, settings: Settings, gone_after_days: int) -> DataFrame:
-    """Each loan's last known DPD, balance and product at the cut-off."""
-    loans = (
-        cure_panel(book, settings, balances=True, customers=True)
-        .groupBy(*LOAN, "holders")
-        .agg(
-            *named(
-                last_seen=f"max({LAST_DAY})",
-                dpd="max_by(dpd, nvl2(dpd, as_of, NULL))",
-                balance="max_by(balance, as_of)",
-            )
-        )
-        .where(f"datediff(DATE'{settings.periods.end}', last_seen) <= {gone_after_days}")
-    )
-    return latest_attributes(loans, book).withColumn("product_group", product_group())
-
-
 def expected_credit_loss(
     spark: SparkSession,
     source: Source,
@@ -80,21 +60,21 @@ def expected_credit_loss(
     # One row per live bucket and month of the horizon, whatever the size of the book.
     curve = F.broadcast(default_probabilities(moves, settings, assumptions.lifetime_months))
 
-    loss_rate = F.lit(float(assumptions.unsecured_loss_rate))
-    for product, rate in assumptions.loss_rates.items():
-        loss_rate = F.when(F.col("product_group") == product, float(rate)).otherwise(loss_rate)
+    product, loss_rate = product_group(), F.lit(float(assumptions.unsecured_loss_rate))
+    for group, rate in assumptions.loss_rates.items():
+        loss_rate = F.when(product == group, float(rate)).otherwise(loss_rate)
     stage = f"if(dpd >= {settings.default_dpd}, 3, if(dpd >= {assumptions.stage_two_dpd}, 2, 1))"
-    coverage = "cast(default_probability * loss_given_default AS decimal(11,10))"
+    panel = cure_panel(book, settings, balances=True, customers=True)
     return (
-        _loans_on_the_book(book, settings, assumptions.gone_after_days)
+        latest_attributes(state_at_cutoff(panel, settings, [*LOAN, "holders"]), book)
         .select("*", *named(threshold=bucket_of("dpd", settings.thresholds), stage=stage))
         .selectExpr("*", f"if(stage = 1, 12, {assumptions.lifetime_months}) AS horizon_months")
         .join(curve, ["threshold", "horizon_months"], "left")
         .select(
             *LOAN,
-            "product_group",
-            "dpd",
             *named(
+                product_group=product,
+                dpd="dpd",
                 bucket=bucket_label("threshold", settings.thresholds),
                 stage="stage",
                 exposure="if(balance < 0, 0, balance)",
@@ -102,5 +82,5 @@ def expected_credit_loss(
                 loss_given_default=loss_rate,
             ),
         )
-        .selectExpr("*", f"cast(exposure * {coverage} AS decimal(26,2)) AS expected_loss")
+        .selectExpr("*", "exposure * default_probability * loss_given_default AS expected_loss")
     )

@@ -1,6 +1,6 @@
 WITH RECURSIVE live AS (
     SELECT unnest(['current', '1-30', '31-60', '61-90']) AS bucket
-), shares AS (
+), shares AS MATERIALIZED (
     SELECT bucket AS from_bucket, coalesce(to_bucket, bucket) AS to_bucket,
            coalesce(sum(loans) / sum(sum(loans)) OVER (PARTITION BY bucket), 1) AS share
     FROM live LEFT JOIN (${month_end_migration}) AS moves ON moves.from_bucket = bucket

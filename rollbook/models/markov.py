@@ -6,7 +6,7 @@ row, with one cell per pair of buckets, and is multiplied out in place.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.buckets import ABSENT, bucket_label, bucket_names
@@ -120,3 +120,41 @@ def bucket_balance_forecast(
             months_ahead="months", bucket=bucket_label("threshold", settings.thresholds), balance="value"
         ),
     )
+
+
+def migration_backtest(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each month's moves between buckets against what the months before it would have predicted.
+
+    The default curve, the forecast and the provisions assume that roll rates are stable. A
+    ``z_score`` far from zero shows where they were not.
+    """
+    buckets = _array(list(bucket_names(settings.thresholds)))
+    earlier = (
+        Window.partitionBy("from_threshold", "target")
+        .orderBy("month_end")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        bucket_moves(open_book(spark, source), settings)
+        .where(f"from_threshold != {ABSENT}")
+        .selectExpr("*", f"explode({buckets}) AS target")
+        .groupBy("month_end", "from_threshold", "target")
+        .agg(*named(opening_loans="sum(loans)", moved="sum(if(to_threshold = target, loans, 0))"))
+        .withColumn("share", F.sum("moved").over(earlier) / F.sum("opening_loans").over(earlier))
+        .where("share IS NOT NULL")
+        .select(
+            "month_end",
+            *named(
+                from_bucket=bucket_label("from_threshold", settings.thresholds),
+                to_bucket=bucket_label("target", settings.thresholds),
+            ),
+            "opening_loans",
+            "moved",
+            *named(
+                expected="opening_loans * share",
+                z_score="try_divide(moved - expected, sqrt(expected * (1 - share)))",
+            ),
+        )
+    )

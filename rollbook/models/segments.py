@@ -27,17 +27,19 @@ def arrears_behaviour_segments(
     The traits allow at most 4 x 90 x 180 different points, so the clustering runs on those, each
     weighted by its loans, and costs the same for any book. The best of several starts is kept.
     """
-    loans = materialize(delinquency_episodes(spark, source).groupBy(*LOAN).agg(*named(**TRAITS)), "traits")
-    as_vector = array_to_vector(F.array(*TRAITS))
+    traits = delinquency_episodes(spark, source).groupBy(*LOAN).agg(*named(**TRAITS))
+    loans = materialize(traits, "traits")
     # In one fixed order, the seeded starts do not depend on how the book was partitioned.
     grid = loans.groupBy(*TRAITS).agg(*named(weight="count(*)")).repartition(1)
-    points = materialize(grid.sortWithinPartitions(*TRAITS), "points").withColumn("point", as_vector)
-    if points.isEmpty():
+    points = materialize(grid.sortWithinPartitions(*TRAITS), "points")
+    segments = min(segments, points.count())
+    if segments <= 1:
         return loans.withColumn("segment", F.lit(0))
+    vector = array_to_vector(F.array(*TRAITS))
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=segments, seed=seed, maxIter=100, featuresCol="point", weightCol="weight")
-        return learner.setPredictionCol("segment").fit(points)
+        learner = KMeans(k=segments, initMode="random", seed=seed, maxIter=100, weightCol="weight")
+        return learner.setPredictionCol("segment").fit(points.withColumn("features", vector))
 
     best = min(side_by_side(spark, fit, range(attempts)), key=lambda m: m.summary.trainingCost)
-    return best.transform(loans.withColumn("point", as_vector)).drop("point")
+    return best.transform(loans.withColumn("features", vector)).drop("features")

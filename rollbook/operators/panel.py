@@ -12,9 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
-from rollbook.functions.dates import dated
+from rollbook.functions.dates import dated, is_month_end
 from rollbook.functions.money import legacy_principal
-from rollbook.operators.history import in_date_order, merge_runs, so_far, stack, whole_history
+from rollbook.operators.history import (
+    LAST_DAY,
+    in_date_order,
+    merge_runs,
+    so_far,
+    stack,
+    whole_history,
+)
 from rollbook.operators.lookups import type_name_per_deal, with_customer_type
 from rollbook.operators.readings import PREFERRED_DPD, fact_readings, snapshot_readings
 from rollbook.operators.scope import eligible_rows
@@ -22,6 +29,8 @@ from rollbook.operators.valuation import revalue_daily
 from rollbook.settings import ONE_DAY, CurePeriods, Settings
 from rollbook.sources.book import LoanBook
 
+LOAN_MONTH = ["report_month", *LOAN]
+
 # Only an eligible snapshot row within the periods gives a loan a balance and attributes.
 _LISTED = "snapshot_dpd IS NOT NULL AND period > 0"
 
@@ -109,6 +118,27 @@ def cure_panel(
     return with_holders(panel) if customers else panel
 
 
+def monthly_panels(
+    book: LoanBook, settings: Settings, months: Sequence[date], *, customers: bool = False
+) -> DataFrame:
+    """The panel, with balances, of each whole ``report_month`` and the month before, in one pass.
+
+    A run serves up to three panels: as second period, as first period and, on a month-end, as
+    baseline. It is copied after the shuffle, and each panel then sees only its own copies.
+    """
+    spans = [settings.for_month(month).periods for month in months] or [settings.periods]
+    first, last = min(span.baseline for span in spans), max(span.end for span in spans)
+    readings = panel_readings(book, settings, first, last, balances=True, customers=customers)
+    copies = (
+        merge_runs(readings.withColumn("month_end", is_month_end()))
+        .selectExpr("*", "explode(sequence(if(month_end, 0, 1), 2)) AS period")
+        .selectExpr("*", "add_months(trunc(as_of, 'MM'), 2 - period) AS report_month")
+        .where(F.col("report_month").isin(list(months)))
+    )
+    panels = fill_balance_gaps(reconcile(copies, LOAN_MONTH), LOAN_MONTH)
+    return with_holders(panels, LOAN_MONTH) if customers else panels
+
+
 def fill_balance_gaps(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     """Give a row without a balance the nearest earlier one, or else the nearest later one.
 
@@ -153,3 +183,19 @@ def latest_attributes(rows: DataFrame, book: LoanBook) -> DataFrame:
         .join(type_name_per_deal(book.loan_request_dim), "deal_id", "left")
         .selectExpr(*kept, "if(listed, loan_type_name, NULL) AS loan_type_name", "customer_type")
     )
+
+
+def state_at_cutoff(panel: DataFrame, settings: Settings, by: Sequence[str] = LOAN) -> DataFrame:
+    """Each loan still on the book, with its last ``balance`` and its last ``dpd`` and ``dpd_date``."""
+    return (
+        panel.groupBy(*by)
+        .agg(
+            *named(
+                last_seen=f"max({LAST_DAY})",
+                balance="max_by(balance, as_of)",
+                dpd="max_by(dpd, nvl2(dpd, as_of, NULL))",
+                dpd_date=f"max(nvl2(dpd, {LAST_DAY}, NULL))",
+            )
+        )
+        .where(f"datediff(DATE'{settings.periods.end}', last_seen) <= {settings.gone_after_days}")
+    )

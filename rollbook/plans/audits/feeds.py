@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
-from rollbook.functions.money import BALANCE, legacy_principal
+from rollbook.functions.dates import is_month_end
+from rollbook.functions.money import BALANCE, booked_balance, fraction, legacy_principal, total
+from rollbook.operators.cohort import reads_fact
 from rollbook.operators.history import (
     LAST_DAY,
     before_now,
@@ -14,6 +16,7 @@ from rollbook.operators.history import (
     in_date_order,
     merge_runs,
     stack,
+    totals_by_day,
 )
 from rollbook.operators.readings import dpd_runs
 from rollbook.operators.timeline import dates_in
@@ -93,6 +96,64 @@ def snapshot_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def branch_snapshot_outages(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, outage_share: float = 0.5
+) -> DataFrame:
+    """Per day and branch, how many of the loans that were open then are missing from the snapshot.
+
+    An ``outage`` on an opening or baseline day shrinks the cohort or invents bucket entries, so
+    look here before publishing. Fact branches are only expected on month-ends.
+    """
+    listed = open_book(spark, source).loan_snapshot.selectExpr(*LOAN_DAY, "true AS reported")
+    # Each run is followed by the gap, if any, that lasts until the loan's next run.
+    spans = (
+        merge_runs(listed)
+        .withColumn("resumes", F.lead("as_of").over(in_date_order()))
+        .selectExpr(
+            "branch_id",
+            """stack(2,
+                     reported, as_of, days,
+                     false, date_add(as_of, days), datediff(resumes, as_of) - days
+               ) AS (reported, as_of, days)""",
+        )
+        .where("days > 0")
+    )
+    counts = {"open_loans": "count(*)", "missing_loans": "count_if(NOT reported)"}
+    return (
+        totals_by_day(spans, ["branch_id"], **counts)
+        .where(~reads_fact(settings) | is_month_end())
+        .selectExpr("*", f"missing_loans > {outage_share}D * open_loans AS outage")
+    )
+
+
+def booked_rate_drift(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per day and foreign currency, how far booked amounts lie from that day's revaluation.
+
+    Both reports fall back to booked amounts where a quote is missing; this sizes that error on the
+    days that have one.
+    """
+    book = open_book(spark, source)
+    foreign = book.loan_snapshot.where(f"currency_id != {settings.local_currency}")
+    return (
+        revalue_daily(foreign, book.fx_rate, settings.local_currency)
+        .where("basis = 'revalued'")
+        .groupBy(*LOAN_DAY, "currency_id")
+        .agg(*named(revalued="first(balance)", booked=F.first(booked_balance())))
+        .where("revalued IS NOT NULL AND booked IS NOT NULL")
+        .groupBy("as_of", "currency_id")
+        .agg(
+            *named(
+                loans="count(*)",
+                revalued_balance=total("revalued"),
+                booked_balance=total("booked"),
+                drift=fraction("sum(booked) - sum(revalued)", "sum(revalued)"),
+            )
+        )
+    )
+
+
 def cutover_reconciliation(
     spark: SparkSession,
     source: Source,

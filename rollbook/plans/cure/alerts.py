@@ -1,12 +1,13 @@
-"""Days on which a branch's arrears stand out from the rest of the bank."""
+"""Where to act now: branches whose arrears stand out, and loans that are about to roll."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.buckets import bucket_label
 from rollbook.functions.columns import named
 from rollbook.functions.money import fraction
 from rollbook.operators.history import in_date_order, totals_by_day
-from rollbook.operators.panel import cure_panel
+from rollbook.operators.panel import cure_panel, state_at_cutoff
 from rollbook.operators.readings import bucketed
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -51,3 +52,37 @@ def branch_entry_spikes(
     return counts.select(
         "branch_id", "as_of", "at_risk", "entries", *named(expected=expected)
     ).selectExpr("*", f"({unusual}) IS true AS spike")
+
+
+def collection_worklist(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    within_days: int = 10,
+    places: int = 20,
+) -> DataFrame:
+    """Each branch's largest overdue loans that will soon enter a deeper bucket unless they pay.
+
+    ``roll_date`` counts on from the last DPD known at the cut-off.
+    """
+    panel = cure_panel(open_book(spark, source), settings, balances=True)
+    deeper = F.filter(F.lit(list(settings.thresholds)), lambda threshold: threshold > F.col("dpd"))
+    largest_first = Window.partitionBy("branch_id").orderBy(F.desc("balance"), "deal_id")
+    return (
+        state_at_cutoff(panel, settings)
+        .where("dpd >= 1 AND balance > 0")
+        .withColumn("next_threshold", F.array_min(deeper))
+        .selectExpr("*", "date_add(dpd_date, next_threshold - greatest(dpd, 1)) AS roll_date")
+        .where(f"datediff(roll_date, DATE'{settings.periods.end}') <= {within_days}")
+        .select(
+            "branch_id",
+            *named(place=F.row_number().over(largest_first)),
+            "deal_id",
+            "dpd",
+            *named(next_bucket=bucket_label("next_threshold", settings.thresholds)),
+            "roll_date",
+            "balance",
+        )
+        .where(f"place <= {places}")
+    )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, named
@@ -11,9 +11,9 @@ from rollbook.functions.labels import transition
 from rollbook.functions.money import fraction, total_or_zero
 from rollbook.operators.entries import crossings, first_entries, worst_entries
 from rollbook.operators.history import LAST_DAY, in_date_order, totals_by_day
-from rollbook.operators.panel import cure_panel
+from rollbook.operators.panel import LOAN_MONTH, cure_panel, monthly_panels
 from rollbook.operators.readings import bucketed, dpd_runs
-from rollbook.operators.timeline import as_runs, calendar_days
+from rollbook.operators.timeline import as_runs, calendar_days, complete_months
 from rollbook.plans.cure.report import cure_rows, entry_columns
 from rollbook.settings import DEFAULTS, ONE_DAY, Settings, month_end
 from rollbook.sources.book import Source, open_book
@@ -21,32 +21,47 @@ from rollbook.sources.book import Source, open_book
 _CENTS = "decimal(38,2)"
 
 
+def _roll_and_cure(roll_step: int) -> list[Column]:
+    """Counts, balances and rates over report rows that have a first-period entry."""
+    rolled, cured = f"p2_threshold - p1_threshold = {roll_step}", "p2_threshold IS NULL"
+    rolled_balance, cured_balance = (f"if({test}, p1_balance, 0)" for test in (rolled, cured))
+    return named(
+        loans="count(*)",
+        rolled_loans=f"count_if({rolled})",
+        cured_loans=f"count_if({cured})",
+        balance=total_or_zero("p1_balance", _CENTS),
+        rolled_balance=total_or_zero(rolled_balance, _CENTS),
+        cured_balance=total_or_zero(cured_balance, _CENTS),
+        roll_rate=fraction(f"sum({rolled_balance})", "sum(p1_balance)"),
+        cure_rate=fraction(f"sum({cured_balance})", "sum(p1_balance)"),
+    )
+
+
 def roll_cure_rates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Roll and cure rates of first-period entries by product and bucket; ``ALL`` marks subtotals."""
-    book = bucketed(open_book(spark, source), settings.thresholds)
-    entered = cure_rows(book, settings).where("p1_threshold IS NOT NULL")
+    """Roll and cure rates of first-period entries by product and bucket, with ``ALL`` subtotals."""
     return (
-        entered.withColumn("move", transition(settings.roll_step))
+        cure_rows(bucketed(open_book(spark, source), settings.thresholds), settings)
+        .where("p1_threshold IS NOT NULL")
         .cube("product_group", "p1_bucket")
-        .agg(
-            *named(
-                loans="count(*)",
-                rolled_loans="count_if(move = 'rolled')",
-                cured_loans="count_if(move = 'cured')",
-                balance=total_or_zero("p1_balance", _CENTS),
-                rolled_balance=total_or_zero("if(move = 'rolled', p1_balance, NULL)", _CENTS),
-                cured_balance=total_or_zero("if(move = 'cured', p1_balance, NULL)", _CENTS),
-            )
-        )
+        .agg(*_roll_and_cure(settings.roll_step))
         .fillna("ALL", ["product_group", "p1_bucket"])
-        .withColumns(
-            {
-                "roll_rate": fraction("rolled_balance", "balance"),
-                "cure_rate": fraction("cured_balance", "balance"),
-            }
-        )
+    )
+
+
+def roll_rate_trend(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Roll and cure rates by bucket for every month of the history, each followed to its end."""
+    book = bucketed(open_book(spark, source), settings.thresholds)
+    panels = monthly_panels(book, settings, complete_months(book.loan_snapshot, span=2))
+    return (
+        worst_entries(panels, settings.thresholds, LOAN_MONTH)
+        .where("p1_threshold IS NOT NULL")
+        .select("report_month", *entry_columns(settings.thresholds))
+        .groupBy("report_month", "p1_bucket")
+        .agg(*_roll_and_cure(settings.roll_step))
     )
 
 

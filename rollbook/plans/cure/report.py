@@ -7,18 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.buckets import bucket_label
 from rollbook.functions.columns import LOAN, named
-from rollbook.functions.dates import is_month_end
 from rollbook.functions.labels import product_group, transition_status
 from rollbook.operators.entries import PERIODS, worst_entries
-from rollbook.operators.history import merge_runs
-from rollbook.operators.panel import (
-    cure_panel,
-    fill_balance_gaps,
-    latest_attributes,
-    panel_readings,
-    reconcile,
-    with_holders,
-)
+from rollbook.operators.panel import LOAN_MONTH, cure_panel, latest_attributes, monthly_panels
 from rollbook.operators.timeline import complete_months
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import LoanBook, Source, open_book
@@ -67,25 +58,6 @@ def cure_report(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     return cure_rows(open_book(spark, source), settings).hint("rebalance").orderBy(*LOAN)
 
 
-def monthly_cure_reports(book: LoanBook, settings: Settings, months: Sequence[date]) -> DataFrame:
-    """The cure report of each whole month against the month before, from one pass over the book.
-
-    A run serves up to three reports: as second period, as first period and, on a month-end, as
-    baseline. It is copied after the shuffle, and each report then sees only its own copies.
-    """
-    spans = [settings.for_month(month).periods for month in months] or [settings.periods]
-    first, last = min(span.baseline for span in spans), max(span.end for span in spans)
-    readings = panel_readings(book, settings, first, last, balances=True, customers=True)
-    copies = (
-        merge_runs(readings.withColumn("month_end", is_month_end()))
-        .selectExpr("*", "explode(sequence(if(month_end, 0, 1), 2)) AS period")
-        .selectExpr("*", "add_months(trunc(as_of, 'MM'), 2 - period) AS report_month")
-    )
-    by = ["report_month", *LOAN]
-    panel = reconcile(copies.where(copies.report_month.isin(list(months))), by)
-    return _report_rows(with_holders(fill_balance_gaps(panel, by), by), book, settings, by)
-
-
 def cure_report_backfill(
     spark: SparkSession,
     source: Source,
@@ -105,6 +77,7 @@ def cure_report_backfill(
         months = complete_months(book.loan_snapshot, span=2)
     months = [day.replace(day=1) for day in months]
     history = f"{output or work_folder(spark, 'backfill')}/cure_history"
-    reports = monthly_cure_reports(book, settings, months)
+    panels = monthly_panels(book, settings, months, customers=True)
+    reports = _report_rows(panels, book, settings, LOAN_MONTH)
     replace_partitions(reports, history, "report_month", months)
     return read_table(spark, history, reports.schema)

@@ -13,8 +13,14 @@ _SETTINGS = {
     # Runs are few bytes but much work, so even a small shuffle should be spread over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column costs more than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default, these timestamps have statistics, so filters on loaded_at skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep an entry per loan, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # One report generates more classes than the default of 100, and would compile some twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

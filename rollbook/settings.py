@@ -113,6 +113,7 @@ class Settings:
         thresholds: the lowest DPD of each delinquency bucket.
         roll_step: how many days deeper a loan's next bucket must start for it to have rolled.
         default_dpd: the DPD from which a loan counts as defaulted.
+        gone_after_days: a loan that is unseen for longer than this has left the book.
         cutover: the first day on which balances come from the snapshot, not the older system.
         local_currency: the currency that daily valuation never revalues.
         fact_branches: branches without daily snapshots; inflow reads their DPD from the fact table.
@@ -124,19 +125,19 @@ class Settings:
     thresholds: tuple[int, ...] = (1, 31, 61, 91, 121, 151, 181)
     roll_step: int = 30
     default_dpd: int = 91
+    gone_after_days: int = 7
     cutover: date = date(2026, 4, 15)
     local_currency: int = 0
     fact_branches: tuple[int, ...] = (1158,)
 
     def __post_init__(self) -> None:
-        _require_type(int, "day counts", *self.thresholds, self.roll_step, self.default_dpd)
+        day_counts = (*self.thresholds, self.roll_step, self.default_dpd, self.gone_after_days)
+        _require_type(int, "day counts", *day_counts)
         _require_type(int, "currency and branch codes", self.local_currency, *self.fact_branches)
         _require_type(date, "cut-over days", self.cutover)
         _require(len(self.thresholds) > 0, "at least one threshold is needed")
-        rising = all(low < high for low, high in pairwise((0, *self.thresholds)))
-        _require(rising, "thresholds must be positive and strictly rising")
-        _require(self.roll_step > 0, "the roll step must be positive")
-        _require(self.default_dpd > 0, "the DPD of default must be positive")
+        _require(min(day_counts) > 0, "thresholds and other day counts must be positive")
+        _require(all(low < high for low, high in pairwise(self.thresholds)), "thresholds must rise")
 
     def for_month(self, day: date, cutoff: date | None = None) -> Settings:
         """The same rules for the month of ``day``; the cure cut-off defaults to its last day."""

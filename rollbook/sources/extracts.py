@@ -66,11 +66,13 @@ SOURCE_NAMES = {
     "loan_type": {"loan_type_code": "loantypecode", "loan_type_name": "loantypename"},
 }
 
-# Quoting as in RFC 4180, so that names with commas, quotes and line breaks survive.
+# Quoting as in RFC 4180, so that names with commas, quotes and line breaks survive. Null has
+# a marker of its own, or it could not be told from empty text; a bare empty field is null too.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "multiLine": True,
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

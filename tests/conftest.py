@@ -15,6 +15,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -72,3 +73,9 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def output(tmp_path):
+    """A folder, not yet made, for a job to write to."""
+    return str(tmp_path / "output")

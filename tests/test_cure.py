@@ -201,11 +201,10 @@ def test_a_backfilled_month_equals_its_own_report(spark, odd_book):
 
 
 @pytest.mark.parametrize("may_dpd", [40, 0])
-def test_rerunning_a_month_replaces_that_month_only(spark, book, tmp_path, may_dpd):
+def test_rerunning_a_month_replaces_that_month_only(spark, book, output, may_dpd):
     ends = ("02-28", "03-31", "04-30", "05-31")
     first = book(loan_snapshot=[snapshot(1, d, dpd) for d, dpd in zip(ends, (0, 5, 0, 5))])
     second = book(loan_snapshot=[snapshot(2, d, dpd) for d, dpd in zip(ends, (0, 5, 0, may_dpd))])
-    output = str(tmp_path / "out")
     cure_report_backfill(spark, first, output=output)
     april_files = sorted(Path(output).glob("*/report_month=2026-04-01/*"))
 
