@@ -36,7 +36,8 @@ class LossAssumptions:
     lifetime_months: int = 36
 
     def __post_init__(self) -> None:
-        if not all(0 <= rate <= 1 for rate in (*self.loss_rates.values(), self.unsecured_loss_rate)):
+        rates = (*self.loss_rates.values(), self.unsecured_loss_rate)
+        if not all(0 <= rate <= 1 for rate in rates):
             raise ValueError("Loss rates must lie between 0 and 1")
         if self.lifetime_months < 12:
             raise ValueError("A loan's lifetime horizon cannot be shorter than twelve months")

@@ -56,7 +56,8 @@ def _recent_arrears(book: LoanBook, windows: Sequence[InflowWindow]) -> DataFram
 def inflow_cases(book: LoanBook, settings: Settings, windows: Sequence[InflowWindow]) -> DataFrame:
     """Each cohort loan with what was known on its opening date, and whether it ``fell_overdue``."""
     loan_types = type_name_per_deal(named_requests(book.loan_request, book.loan_type))
-    loans = follow_cohort(book, settings, windows).join(_recent_arrears(book, windows), MEMBER, "left")
+    arrears = _recent_arrears(book, windows)
+    loans = follow_cohort(book, settings, windows).join(arrears, MEMBER, "left")
     return (
         with_customer_type(loans, book.counterparty)
         .join(loan_types, "deal_id", "left")
@@ -86,8 +87,10 @@ def inflow_risk_scores(
     earlier, window = settings.months_back(1).window, settings.window
     if earlier.end > window.opening_date:
         raise ValueError("Inconsistent settings: the training window would reach past the opening")
-    cases = materialize(inflow_cases(open_book(spark, source), settings, [earlier, window]), "cases")
+    book = open_book(spark, source)
+    cases = materialize(inflow_cases(book, settings, [earlier, window]), "cases")
     is_current = F.col("opening_date") == window.opening_date
     model = output or work_folder(spark, "inflow-model")
     train_model(cases.where(~is_current), FEATURES, "fell_overdue", model)
-    return score_cases(cases.where(is_current), FEATURES, model).select(*LOAN, "score", "fell_overdue")
+    scored = score_cases(cases.where(is_current), FEATURES, model)
+    return scored.select(*LOAN, "score", "fell_overdue")

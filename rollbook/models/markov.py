@@ -36,7 +36,8 @@ def _matrices(
     leaving = _cell_sum("loans", "c.from_threshold = origin")
     arriving = _cell_sum("loans", "c.from_threshold = origin AND c.to_threshold = target")
     share = f"coalesce(try_divide({arriving}, {leaving}), if(origin = target, 1D, 0D))"
-    shares = f"transform({_array(buckets)}, origin -> transform({_array(buckets)}, target -> {share}))"
+    row = f"transform({_array(buckets)}, target -> {share})"
+    shares = f"transform({_array(buckets)}, origin -> {row})"
     return (
         moves.groupBy(*by, *pair)
         .agg(*sums(*measures))
@@ -55,7 +56,8 @@ def _iterate(
     """
     terms = f"transform(element_at(path, -1), (entry, j) -> entry * {weight})"
     step = f"transform(shares, (row, i) -> aggregate({terms}, 0D, (total, term) -> total + term))"
-    path = f"aggregate(sequence(1, {months}), array({start}), (path, n) -> array_append(path, {step}))"
+    extend = f"(path, month) -> array_append(path, {step})"
+    path = f"aggregate(sequence(1, {months}), array({start}), {extend})"
     return (
         matrices.selectExpr("*", f"posexplode({path}) AS (months, vector)")
         .where("months > 0")
@@ -80,7 +82,8 @@ def default_probabilities(moves: DataFrame, settings: Settings, months: int) ->
     return (
         _iterate(matrix, buckets, defaulted, "shares[i][j]", months)
         .where(live("threshold"))
-        .selectExpr("threshold", "months AS horizon_months", "least(value, 1D) AS default_probability")
+        .withColumn("default_probability", F.expr("least(value, 1D)"))
+        .selectExpr("threshold", "months AS horizon_months", "default_probability")
     )
 
 
@@ -88,7 +91,8 @@ def default_probability_curve(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, months: int = 36
 ) -> DataFrame:
     """The chance that a loan in each live bucket defaults within 1 to ``months`` months."""
-    curve = default_probabilities(bucket_moves(open_book(spark, source), settings), settings, months)
+    moves = bucket_moves(open_book(spark, source), settings)
+    curve = default_probabilities(moves, settings, months)
     bucket = bucket_label("threshold", settings.thresholds)
     return curve.select(*named(bucket=bucket), "horizon_months", "default_probability")
 
@@ -117,7 +121,9 @@ def bucket_balance_forecast(
     return _iterate(matrices, buckets, start, "shares[j][i]", months).select(
         "branch_id",
         *named(
-            months_ahead="months", bucket=bucket_label("threshold", settings.thresholds), balance="value"
+            months_ahead="months",
+            bucket=bucket_label("threshold", settings.thresholds),
+            balance="value",
         ),
     )
 

@@ -89,7 +89,9 @@ def inflow_rate_nowcast(
                 standard_error_pct=fraction(
                     "100 * sqrt(chance * (1 - chance) * at_risk_squares)", "denominator"
                 ),
-                actual_rate_pct=fraction("100 * actual" if window in complete else "NULL", "denominator"),
+                actual_rate_pct=fraction(
+                    "100 * actual" if window in complete else "NULL", "denominator"
+                ),
             ),
         )
     )

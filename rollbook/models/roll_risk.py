@@ -28,7 +28,7 @@ FEATURES = {
 
 
 def roll_cases(book: LoanBook, settings: Settings) -> DataFrame:
-    """Each first-period entry with what that period showed of the loan, and whether it ``rolled``."""
+    """Each first-period entry, what that period showed of the loan, and whether it ``rolled``."""
     periods, thresholds = settings.periods, settings.thresholds
     panel = cure_panel(book, settings, customers=True)
     conduct = (

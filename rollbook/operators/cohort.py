@@ -175,7 +175,9 @@ def follow_cohort(
     return keep_opening_value(followed, settings)
 
 
-def with_requests(cohort: DataFrame, requests: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+def with_requests(
+    cohort: DataFrame, requests: DataFrame, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Count each loan once per request row of its deal, or once if the deal has none.
 
     A loan becomes one row per distinct value of the request columns in ``split_by``.

@@ -37,7 +37,8 @@ _LISTED = "snapshot_dpd IS NOT NULL AND period > 0"
 
 def period_of(periods: CurePeriods) -> Column:
     """The ``period`` of a row dated from the baseline day through the cut-off."""
-    return F.expr(f"int(as_of >= DATE'{periods.p1_start}') + int(as_of >= DATE'{periods.p2_start}')")
+    starts = (periods.p1_start, periods.p2_start)
+    return F.expr(" + ".join(f"int(as_of >= DATE'{start}')" for start in starts))
 
 
 def panel_readings(
@@ -97,7 +98,8 @@ def reconcile(runs: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     columns = {"dpd": PREFERRED_DPD, "origin": origin}
     columns |= {column: f"if({_LISTED}, {column}, NULL)" for column in owned}
     scoped = scope_overdue_feed(runs, by)
-    return previous_dpd(scoped.withColumns({name: F.expr(sql) for name, sql in columns.items()}), by)
+    panel = scoped.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return previous_dpd(panel, by)
 
 
 def cure_panel(
@@ -186,7 +188,7 @@ def latest_attributes(rows: DataFrame, book: LoanBook) -> DataFrame:
 
 
 def state_at_cutoff(panel: DataFrame, settings: Settings, by: Sequence[str] = LOAN) -> DataFrame:
-    """Each loan still on the book, with its last ``balance`` and its last ``dpd`` and ``dpd_date``."""
+    """Each loan still on the book, with its last ``balance``, ``dpd`` and that ``dpd_date``."""
     return (
         panel.groupBy(*by)
         .agg(

@@ -8,7 +8,8 @@ own AS (
     WHERE origin IN ('snapshot', 'both')
 ), latest AS (
     SELECT cutoff, deal_id, branch_id,
-           last(loan_type_name ORDER BY as_of) FILTER (loan_type_name IS NOT NULL) AS loan_type_name,
+           last(loan_type_name ORDER BY as_of) FILTER (loan_type_name IS NOT NULL)
+               AS loan_type_name,
            last(customer_type ORDER BY as_of) FILTER (customer_type IS NOT NULL) AS customer_type
     FROM own
     GROUP BY ALL

@@ -25,7 +25,8 @@ def _look_up_amounts(rows: DataFrame, estimates: DataFrame, by: Sequence[str], a
         .groupBy(*key, "count", *named(found=f"if(double({amount}) = estimate, {amount}, NULL)"))
         .agg(*named(occurrences="count(*)"))
     )
-    position = F.sum("occurrences").over(Window.partitionBy(*key).orderBy(F.asc_nulls_first("found")))
+    ascending = Window.partitionBy(*key).orderBy(F.asc_nulls_first("found"))
+    position = F.sum("occurrences").over(ascending)
     nearest = "coalesce(min(if(position >= quantile * count, found, NULL)), max(found))"
     return candidates.withColumn("position", position).groupBy(*key).agg(*named(found=nearest))
 
@@ -48,7 +49,8 @@ def money_quantiles(
                 estimates=f"percentile_approx(double({amount}), {wanted}, {_ACCURACY})",
             )
         )
-        .selectExpr(*by, "count", f"inline(arrays_zip({wanted}, estimates)) AS (quantile, estimate)")
+        .selectExpr("*", f"inline(arrays_zip({wanted}, estimates)) AS (quantile, estimate)")
+        .drop("estimates")
     )
     estimates = materialize(sketched, "quantiles")
     value = f"cast(cast(estimate AS decimal(22,2)) AS {BALANCE})"

@@ -73,10 +73,11 @@ def dpd_jump_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def snapshot_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Every stretch of missing days between two snapshot rows, and how far the fact table covers it."""
+    """Every stretch of days missing between two snapshot rows, and the fact table's cover of it."""
     book = open_book(spark, source)
     listed = book.loan_snapshot.selectExpr(*LOAN_DAY, "true AS in_snapshot")
-    covered = book.overdue_fact.where("dpd IS NOT NULL").selectExpr(*LOAN_DAY, "dpd >= 1 AS overdue")
+    known = book.overdue_fact.where("dpd IS NOT NULL")
+    covered = known.selectExpr(*LOAN_DAY, "dpd >= 1 AS overdue")
     # A gap's fact days and the snapshot run that ends it all follow the same snapshot day.
     gap_start = F.expr("max(if(in_snapshot, date_add(as_of, days), NULL))").over(before_now())
     resumes = "min(if(in_snapshot, as_of, NULL))"

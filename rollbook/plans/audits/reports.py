@@ -18,7 +18,7 @@ from rollbook.sources.book import Source, open_book
 def scope_exclusion_waterfall(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per branch, the opening date's loans by the first reason that keeps them out of the cohort."""
+    """Per branch, the opening date's loans by the first reason that keeps them from the cohort."""
     book, scope = open_book(spark, source), settings.scope
     opens = dated(settings.window.opening_date, settings.window.opening_date)
     rows = with_commercial_label(book.loan_snapshot.where(opens), book.commercial_type, scope)

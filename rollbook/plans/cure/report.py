@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.buckets import bucket_label
-from rollbook.functions.columns import LOAN, named
+from rollbook.functions.columns import LOAN
 from rollbook.functions.labels import product_group, transition_status
 from rollbook.operators.entries import PERIODS, worst_entries
 from rollbook.operators.panel import LOAN_MONTH, cure_panel, latest_attributes, monthly_panels
@@ -17,7 +18,7 @@ from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import read_table, replace_partitions
 
 
-def entry_columns(thresholds: Sequence[int]) -> list:
+def entry_columns(thresholds: Sequence[int]) -> list[Column | str]:
     """Both periods' worst entries as the report shows them: labelled, with balances in cents."""
     columns = []
     for prefix in (f"p{period}" for period in PERIODS):
@@ -26,7 +27,7 @@ def entry_columns(thresholds: Sequence[int]) -> list:
             bucket_label(f"{prefix}_threshold", thresholds).alias(f"{prefix}_bucket"),
             f"{prefix}_entry_date",
             f"{prefix}_entry_dpd",
-            *named(**{f"{prefix}_balance": f"cast(coalesce({prefix}_balance, 0) AS decimal(26,2))"}),
+            F.expr(f"cast(coalesce({prefix}_balance, 0) AS decimal(26,2)) AS {prefix}_balance"),
         ]
     return columns
 

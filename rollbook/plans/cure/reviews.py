@@ -83,7 +83,8 @@ def cure_report_restatement(
     The tables are read once, and only loans with a correction are worked out both ways.
     """
     book, periods = open_book(spark, source), settings.periods
-    winners = winning_corrections(book.overdue_correction.where(dated(periods.baseline, periods.end)))
+    in_range = dated(periods.baseline, periods.end)
+    winners = winning_corrections(book.overdue_correction.where(in_range))
     readings = stack(
         panel_readings(book, settings, periods.baseline, periods.end),
         winners.select(*LOAN_DAY, "kept", "new_dpd"),

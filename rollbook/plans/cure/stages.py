@@ -29,7 +29,7 @@ def baseline_state(spark: SparkSession, source: Source, settings: Settings = DEF
 def scope_overdue_feed(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The fact table's loan-days that the cure report uses: those of loans that were ever eligible."""
+    """The fact table's loan-days that the cure report uses: those of loans ever eligible."""
     used = cure_panel(open_book(spark, source), settings).where("in_fact AND period > 0")
     return expand_runs(used).selectExpr(*LOAN_DAY, "fact_dpd AS dpd")
 

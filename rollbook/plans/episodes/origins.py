@@ -45,7 +45,8 @@ def new_loan_vintages(
         .groupBy(*named(start_week="trunc(start, 'WEEK')"), "age_days")
         .agg(
             *named(
-                loans="count(*)", overdue_loans="count_if(datediff(first_overdue, start) <= age_days)"
+                loans="count(*)",
+                overdue_loans="count_if(datediff(first_overdue, start) <= age_days)",
             )
         )
         .selectExpr("*", "overdue_loans / loans AS overdue_share")

@@ -40,7 +40,8 @@ def time_to_cure_curve(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lengths.withColumn("at_risk", F.sum("ended").over(month.orderBy(F.desc("day_number"))))
         .where("cured > 0")
-        .select("start_month", "day_number", "at_risk", "cured", *named(still_overdue=still_overdue))
+        .select("start_month", "day_number", "at_risk", "cured")
+        .withColumn("still_overdue", still_overdue)
     )
 
 

@@ -102,7 +102,7 @@ def inflow_fx_effect(
 def inflow_outcomes(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Whether each loan that fell overdue was repaid, relapsed or stayed unpaid within the window."""
+    """Whether each loan that fell overdue was repaid, relapsed or stayed unpaid in the window."""
     book = open_book(spark, source)
     watched = watched_rows(book, settings).selectExpr(*LOAN_DAY, "greatest(dpd, 0) AS dpd")
     outcome = """CASE WHEN repaid_date IS NULL THEN 'unpaid'

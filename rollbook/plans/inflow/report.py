@@ -68,7 +68,7 @@ def first_delinquency(
 def exposure_at_delinquency(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rows of the numerator: balances on the first overdue day, at the opening exchange rate."""
+    """The rows of the numerator: balances on the first overdue day, at the opening date's rate."""
     book = open_book(spark, source)
     overdue = follow_cohort(book, settings).where(FELL_OVERDUE)
     exposures = with_requests(overdue, book.loan_request).selectExpr(
@@ -101,7 +101,8 @@ def inflow_report(spark: SparkSession, source: Source, settings: Settings = DEFA
         "opening_balance",
         "event_balance",
     ]
-    details = followed.where(FELL_OVERDUE).select(*columns, *named(sort_order="1", times=EVENT_ROWS))
+    overdue = followed.where(FELL_OVERDUE)
+    details = overdue.select(*columns, *named(sort_order="1", times=EVENT_ROWS))
     summary = followed.agg(*rate_columns()).select(
         *named(
             contract_no=F.lit(TOTAL_MARKER),

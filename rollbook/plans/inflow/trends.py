@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import LOAN, named
 from rollbook.functions.dates import utc_date
 from rollbook.functions.money import (
-    TOTAL,
     booked_balance,
     nominal_minor,
     percent,
+    total,
     total_or_zero,
 )
 from rollbook.operators.cohort import (
@@ -70,11 +70,12 @@ def inflow_daily_curve(
     by_event_day = (
         with_requests(follow_cohort(book, settings), book.loan_request)
         .groupBy("first_overdue_date")
-        .agg(*named(loans="count(*)", opening=f"sum({OPENING_AMOUNT})", fell=f"sum({EVENT_AMOUNT})"))
+        .agg(*named(loans="count(*)", opening=total(OPENING_AMOUNT), fell=total(EVENT_AMOUNT)))
     )
+    calendar = calendar_days(spark, window.start, window.end)
     every_day = f"explode(sequence(DATE'{window.start}', DATE'{window.end}')) AS as_of"
     return (
-        stack(by_event_day.selectExpr("*", every_day), calendar_days(spark, window.start, window.end))
+        stack(by_event_day.selectExpr("*", every_day), calendar)
         .groupBy("as_of")
         .agg(
             *named(
@@ -143,7 +144,9 @@ def inflow_rolling_rate(
         .groupBy("opening_date")
         .agg(
             *named(cohort_loans=f"count_if({member})", overdue_loans=f"count_if({fell})"),
-            *rate_columns(f"if({member}, opening_balance, NULL)", f"if({fell}, event_balance, NULL)"),
+            *rate_columns(
+                f"if({member}, opening_balance, NULL)", f"if({fell}, event_balance, NULL)"
+            ),
         )
     )
 
@@ -213,8 +216,8 @@ def inflow_rate_as_known(
     figures = totals_by_day(
         as_runs(contributions, "start", "stop", first, last),
         [],
-        denominator=f"cast(sum(opening) AS {TOTAL})",
-        numerator=f"cast(sum(fell) AS {TOTAL})",
+        denominator=total("opening"),
+        numerator=total("fell"),
     )
     return (
         calendar_days(spark, first, last)

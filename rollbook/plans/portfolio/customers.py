@@ -21,7 +21,10 @@ def customer_cross_default(
     ever paired with another. The join is keyed by month: a run meets at most a month of days.
     """
     runs = eligible_runs(
-        open_book(spark, source), settings.scope, customer_id="customer_id", balance=booked_balance()
+        open_book(spark, source),
+        settings.scope,
+        customer_id="customer_id",
+        balance=booked_balance(),
     ).where("customer_id IS NOT NULL")
     defaults = (
         expand_runs(runs.where(f"dpd >= {settings.default_dpd}"))

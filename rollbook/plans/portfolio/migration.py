@@ -20,7 +20,8 @@ def bucket_moves(book: LoanBook, settings: Settings) -> DataFrame:
     A month-end row closes its own month and opens the next. It is sent to both, so that a single
     aggregation merges the two DPD sources and pairs the two days.
     """
-    snapshot, fact = (rows.where(is_month_end()) for rows in (book.loan_snapshot, book.overdue_fact))
+    snapshot = book.loan_snapshot.where(is_month_end())
+    fact = book.overdue_fact.where(is_month_end())
     eligible = eligible_rows(snapshot, book.commercial_type, settings.scope)
     readings = stack(snapshot_readings(eligible, balance=booked_balance()), fact_readings(fact))
     sent = readings.selectExpr(
@@ -53,7 +54,7 @@ def bucket_moves(book: LoanBook, settings: Settings) -> DataFrame:
 def month_end_migration(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The migration matrix of every month and branch; new and departed loans move via ``absent``."""
+    """The migration matrix of every month and branch; loans come and go through ``absent``."""
     return bucket_moves(open_book(spark, source), settings).select(
         "month_end",
         "branch_id",
@@ -85,7 +86,8 @@ def overdue_balance_bridge(
         "closing_overdue": (is_overdue, "closing_balance"),
     }
     amounts = {
-        name: total_or_zero(f"if({moves}, {amount}, NULL)") for name, (moves, amount) in steps.items()
+        name: total_or_zero(f"if({applies}, {amount}, NULL)")
+        for name, (applies, amount) in steps.items()
     }
     moves = bucket_moves(open_book(spark, source), settings)
     return moves.groupBy("month_end", "branch_id").agg(*named(**amounts))

@@ -61,7 +61,9 @@ def approx_overdue_customers(
         .groupBy("as_of", "threshold")
         .agg(merged.alias("sketch"))
         .select(
-            "as_of", "threshold", *named(customers=F.theta_sketch_estimate(merged.over(month_to_date)))
+            "as_of",
+            "threshold",
+            F.theta_sketch_estimate(merged.over(month_to_date)).alias("customers"),
         )
         .where("customers > 0")
     )

@@ -37,7 +37,8 @@ def fx_revalue_fixed(
 ) -> DataFrame:
     """Every snapshot row at the opening date's exchange rate, as the inflow report values it."""
     book = open_book(spark, source)
-    valued = revalue_fixed(book.loan_snapshot, book.fx_rate, f"DATE'{settings.window.opening_date}'")
+    opening_date = f"DATE'{settings.window.opening_date}'"
+    valued = revalue_fixed(book.loan_snapshot, book.fx_rate, opening_date)
     return valued.select(*LOAN_DAY, "currency_id", "basis", "balance")
 
 

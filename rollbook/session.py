@@ -25,5 +25,6 @@ _SETTINGS = {
 
 
 def build_session(name: str = "rollbook", extra: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master and sizing come from ``spark-submit`` or ``extra``."""
-    return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(extra or {})}).getOrCreate()
+    """The running session, or a new one. Master and sizing come from spark-submit or ``extra``."""
+    settings = {**_SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

@@ -46,7 +46,8 @@ class LoanBook:
         def open_table(name: str) -> DataFrame:
             path = f"{folder}/{name}.parquet"
             rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-            if name in LOOKUP_TABLES and folders.size_in_bytes(spark, path) <= BROADCAST_LIMIT_BYTES:
+            is_lookup = name in LOOKUP_TABLES
+            if is_lookup and folders.size_in_bytes(spark, path) <= BROADCAST_LIMIT_BYTES:
                 return F.broadcast(rows)
             return rows
 

@@ -35,7 +35,9 @@ def _loan_day(deal_id: int, as_of: str | date) -> dict:
     return {"deal_id": deal_id, "branch_id": BRANCH, "as_of": day(as_of), "loaded_at": arrival}
 
 
-def snapshot(deal_id: int, as_of: str | date, dpd: int | None = 0, owes: int = 1000, **rest) -> dict:
+def snapshot(
+    deal_id: int, as_of: str | date, dpd: int | None = 0, owes: int = 1000, **rest
+) -> dict:
     """An eligible local-currency row that ``owes`` so many major units; ``_eq`` follows nominal."""
     row = {
         **_loan_day(deal_id, as_of),
@@ -65,7 +67,8 @@ def legacy(deal_id: int, as_of: str | date, **rest) -> dict:
 
 
 def quote(as_of: str | date, currency_id: int, rate: str | None, base: int | None = 1) -> dict:
-    return {"as_of": day(as_of), "currency_id": currency_id, "rate": rate and Decimal(rate), "base": base}
+    exact = None if rate is None else Decimal(rate)
+    return {"as_of": day(as_of), "currency_id": currency_id, "rate": exact, "base": base}
 
 
 def correction(number: int, deal_id: int | None, as_of: str, dpd: int | None, **rest) -> dict:

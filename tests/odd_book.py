@@ -1,4 +1,4 @@
-"""A small random loan book in which the rare cases are common. All of it is made up for the tests."""
+"""A small random loan book in which the rare cases are common. It is all made up for the tests."""
 
 from datetime import date, timedelta
 from random import Random
@@ -17,7 +17,9 @@ from tests.books import (
 
 _CALENDAR = days("01-30", "06-03")
 _BRANCHES = (FACT_BRANCH, 7, 1001)
-_TYPE_NAMES = ("Микрозаем", "Автокредит", "Ипотечный кредит", "Микрокредит", "Микрокредит ", "", None)
+_PRODUCTS = ("Микрозаем", "Автокредит", "Ипотечный кредит", "Микрокредит")
+_TYPE_NAMES = (*_PRODUCTS, "Микрокредит ", "", None)
+_BASES = (1, 1, 1, 3, 7, 10, 100, -1, 0, None)
 _ATTRIBUTES = {
     "deal_type_id": (355, 355, 355, 356, 356, 356, 400, None),
     "office_id": (2, 2, 2, 2, 3, 3, 3, 1, None),
@@ -62,7 +64,8 @@ def _as_recorded(random: Random, dpd: int) -> int | None:
 def _delivered(random: Random, row: dict) -> list[dict]:
     """The row as it arrives: sometimes weeks late, around midnight UTC, and more than once."""
     delay = timedelta(days=random.choice([1] * 6 + [2, 20, 33, 40, 55]))
-    arrival = night_of(row["as_of"], 0) + delay + timedelta(microseconds=random.choice([-1, 0, 9**10]))
+    delay += timedelta(microseconds=random.choice([-1, 0, 9**10]))
+    arrival = night_of(row["as_of"], 0) + delay
     return [row | {"loaded_at": arrival}] * random.choices([1, 2, 3], weights=[16, 3, 1])[0]
 
 
@@ -95,7 +98,8 @@ def _corrections(random: Random, loans: list[tuple[int, int]]) -> list[dict]:
     targets += [(*loan, date(2026, 3, 31)) for loan in loans[:12]]
     for number in range(400):
         deal_id, branch_id, as_of = random.choice(targets)
-        row = correction(number, deal_id, as_of, random.choice([0, 1, 45, None]), branch_id=branch_id)
+        dpd = random.choice([0, 1, 45, None])
+        row = correction(number, deal_id, as_of, dpd, branch_id=branch_id)
         row["issued_at"] = night_of("06-01", random.randrange(3))
         if random.random() < 0.2:
             faults = [(name, None) for name in row if name != "correction_id"]
@@ -108,7 +112,8 @@ def odd_tables(seed: int, deals: int = 70) -> dict[str, list[dict]]:
     """The rows of every table, in random order. Rows with the same key are still copies."""
     random = Random(seed)
     tables = {"loan_snapshot": [], "overdue_fact": [], "legacy_snapshot": []}
-    loans = [(deal, branch) for deal in range(deals) for branch in _BRANCHES if random.random() < 0.5]
+    possible = [(deal, branch) for deal in range(deals) for branch in _BRANCHES]
+    loans = [loan for loan in possible if random.random() < 0.5]
     for loan in loans:
         _add_loan(tables, random, *loan)
 
@@ -122,7 +127,9 @@ def odd_tables(seed: int, deals: int = 70) -> dict[str, list[dict]]:
         "overdue_correction": _corrections(random, loans),
         "loan_request": requests("loan_type_code", (*range(len(_TYPE_NAMES) + 1), None)),
         "loan_request_dim": requests("loan_type_name", (*_TYPE_NAMES, "Микрокредит", "￿", "𝒜")),
-        "loan_type": [{"loan_type_code": n, "loan_type_name": t} for n, t in enumerate(_TYPE_NAMES)],
+        "loan_type": [
+            {"loan_type_code": n, "loan_type_name": name} for n, name in enumerate(_TYPE_NAMES)
+        ],
         "commercial_type": [
             {"commercial_type_id": n, "description": text} for n, text in enumerate(descriptions, 1)
         ],
@@ -133,7 +140,7 @@ def odd_tables(seed: int, deals: int = 70) -> dict[str, list[dict]]:
             for code in [random.choice(["8", " 8 ", "8", "08", "11", "\t8", " ", "", None])]
         ],
         "fx_rate": [
-            quote(as_of, currency, random.choice(rates), random.choice([1, 1, 1, 3, 7, 10, 100, -1, 0, None]))
+            quote(as_of, currency, random.choice(rates), random.choice(_BASES))
             for as_of in _CALENDAR[5:-5]
             for currency in (0, 840, 392)
             if random.random() < 0.8

@@ -17,6 +17,6 @@ def stops_after(owner, name: str, calls: int = 1):
             raise RuntimeError("stopped by the test")
         return result
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
         patch.setattr(owner, name, work_then_stop)
         yield

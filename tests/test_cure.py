@@ -136,7 +136,10 @@ def test_gaps_take_the_earlier_balance_before_the_later(spark, book):
 
 def test_report_balances_are_rounded_and_never_null(spark, book):
     folder = book(
-        loan_snapshot=[snapshot(1, "05-02", 1, principal=-1, currency_id=840), snapshot(2, "04-02", 1)],
+        loan_snapshot=[
+            snapshot(1, "05-02", 1, principal=-1, currency_id=840),
+            snapshot(2, "04-02", 1),
+        ],
         fx_rate=[quote("05-02", 840, "0.5")],
     )
     report = rows_of(cure_report(spark, folder), "deal_id", "p1_balance", "p2_balance")
@@ -176,7 +179,8 @@ def test_corrections_add_remove_and_change_results(spark, book):
             correction(4, 4, "04-10", 30),
         ],
     )
-    changes = rows_of(cure_report_restatement(spark, folder), "deal_id", "change_type", "new_status")
+    restated = cure_report_restatement(spark, folder)
+    changes = rows_of(restated, "deal_id", "change_type", "new_status")
     assert changes == [(1, "added", CURED), (2, "removed", None), (3, "changed", CURED)]
 
 

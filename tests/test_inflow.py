@@ -12,7 +12,7 @@ from rollbook.plans.inflow.report import (
 )
 from rollbook.plans.inflow.sampling import cohort_audit_sample
 from rollbook.plans.inflow.trends import inflow_rate_as_known, inflow_rate_backfill
-from tests.books import FACT_BRANCH, day, fact, night_of, quote, snapshot
+from tests.books import FACT_BRANCH, day, fact, history, night_of, quote, snapshot
 from tests.comparing import rows_of
 
 TOTAL = "★ ИТОГО INFLOW RATE"
@@ -36,7 +36,8 @@ def test_details_by_date_and_then_the_total(spark, book):
         overdue_fact=[fact(3, "05-20", 1, branch_id=FACT_BRANCH), fact(1, "05-20", 1)],
     )
     report = inflow_report(spark, folder).collect()
-    assert [(r.contract_no, r.first_overdue_date, r.opening_balance, r.event_balance) for r in report] == [
+    shown = ("contract_no", "first_overdue_date", "opening_balance", "event_balance")
+    assert [tuple(row[name] for name in shown) for row in report] == [
         ("L-6", day("05-07"), 2000, 1900),
         ("L-3", day("05-20"), 3000, 3000),
         ("L-2", day("05-31"), 4000, None),
@@ -93,7 +94,8 @@ def test_window_scope_and_fact_branches_can_all_be_set(spark, book):
         overdue_fact=[fact(1, "07-11", 1, branch_id=7), fact(1, "07-12", 1, branch_id=8)],
     )
     total = inflow_report(spark, folder, settings).collect()[-1]
-    assert (total.customer_name, total.denominator, total.numerator) == ("ИЮЛЬ 2026 (400)", 3000, 1500)
+    assert total.customer_name == "ИЮЛЬ 2026 (400)"
+    assert (total.denominator, total.numerator) == (3000, 1500)
 
 
 def test_late_rows_change_the_rate_on_the_day_they_arrive(spark, book):
@@ -137,7 +139,8 @@ def test_a_shift_to_a_riskier_product_is_all_mix(spark, book):
         loan_snapshot=[
             snapshot(1, "03-31", owes=3000),
             snapshot(1, "04-30", owes=1000),
-            *(snapshot(2, d, dpd) for d, dpd in [("03-31", 0), ("04-05", 1), ("04-30", 0), ("05-05", 1)]),
+            *history(2, "03-31", [0, 1]),
+            *history(2, "04-30", [0, 1]),
         ],
         loan_request=[{"deal_id": 2, "loan_type_code": 1}],
         loan_type=[{"loan_type_code": 1, "loan_type_name": "risky"}],
@@ -149,6 +152,6 @@ def test_a_shift_to_a_riskier_product_is_all_mix(spark, book):
 
 
 def test_a_sample_point_on_a_boundary_hits_the_earlier_loan(spark, book):
-    folder = book(loan_snapshot=[snapshot(n, "04-30", owes=owes) for n, owes in enumerate([1, 1, 6])])
+    folder = book(loan_snapshot=[snapshot(n, "04-30", 0, owes) for n, owes in enumerate([1, 1, 6])])
     sample = cohort_audit_sample(spark, folder, points=4)
     assert rows_of(sample, "deal_id", "running_balance", "hits") == [(0, 1, 1), (2, 8, 3)]

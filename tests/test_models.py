@@ -15,9 +15,9 @@ from rollbook.models.nowcast import inflow_rate_nowcast
 from rollbook.models.roll_risk import roll_risk_scores
 from rollbook.models.scoring import score_cases
 from rollbook.models.segments import TRAITS, arrears_behaviour_segments
+from rollbook.plain_sql import statement
 from tests.books import history, snapshot
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from rollbook.plain_sql import statement
 
 
 def area_under_roc(scores, outcomes):
@@ -73,7 +73,8 @@ def test_without_both_outcomes_everyone_scores_the_same(spark, book, job, traini
 def test_a_saved_model_scores_later_cases_and_knows_its_features(spark, sample_book, output):
     scored = inflow_risk_scores(spark, sample_book, output=output)
     cases = inflow_cases(LoanBook.from_folder(spark, sample_book), DEFAULTS, [DEFAULTS.window])
-    assert_same_rows(score_cases(cases, inflow_risk.FEATURES, output).select(scored.columns), scored)
+    rescored = score_cases(cases, inflow_risk.FEATURES, output)
+    assert_same_rows(rescored.select(scored.columns), scored)
     with pytest.raises(ValueError, match="no finished model"):
         score_cases(cases, roll_risk.FEATURES, output)
 
@@ -99,7 +100,8 @@ def test_segments_describe_the_episodes(spark, request, source):
 
 def test_equal_loans_share_a_segment_when_there_are_few_kinds(spark, book):
     folder = book(loan_snapshot=[snapshot(n, "04-01", dpd) for n, dpd in enumerate([1, 1, 400])])
-    (_, one), (_, same), (_, other) = rows_of(arrears_behaviour_segments(spark, folder), "deal_id", "segment")
+    segments = rows_of(arrears_behaviour_segments(spark, folder), "deal_id", "segment")
+    one, same, other = (segment for _, segment in segments)
     assert one == same != other
 
 
@@ -132,7 +134,7 @@ def halving_book(book):
     """Of four current loans, one defaults and one leaves in a month."""
     return book(
         loan_snapshot=[snapshot(n, "03-31") for n in range(4)]
-        + [snapshot(n, as_of, dpd) for n, dpd in enumerate([0, 0, 95]) for as_of in ("04-30", "05-26")]
+        + [snapshot(n, d, dpd) for n, dpd in enumerate([0, 0, 95]) for d in ("04-30", "05-26")]
     )
 
 
@@ -145,12 +147,14 @@ def test_default_probabilities_follow_the_geometric_series(spark, halving_book):
 
 
 def test_the_forecast_moves_principal_without_losing_any(spark, halving_book):
-    forecast = bucket_balance_forecast(spark, halving_book).where("months_ahead = 2 AND balance > 0")
-    assert dict(rows_of(forecast, "bucket", "balance")) == {"current": 500, "91-120": 1750, "absent": 750}
+    forecast = bucket_balance_forecast(spark, halving_book)
+    second_month = rows_of(forecast.where("months_ahead = 2 AND balance > 0"), "bucket", "balance")
+    assert dict(second_month) == {"current": 500, "91-120": 1750, "absent": 750}
 
 
 def test_provisions_follow_stage_and_loss_rate(spark, halving_book):
     assumptions = LossAssumptions(unsecured_loss_rate=0.8)
     provisions = expected_credit_loss(spark, halving_book, assumptions=assumptions)
     for_a_year = pytest.approx(1000 * 0.8 * (1 - 0.5**12) / 2)
-    assert rows_of(provisions, "stage", "expected_loss") == [(1, for_a_year), (1, for_a_year), (3, 800)]
+    losses = rows_of(provisions, "stage", "expected_loss")
+    assert losses == [(1, for_a_year), (1, for_a_year), (3, 800)]

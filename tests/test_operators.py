@@ -87,7 +87,8 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
         (9000, 9000),
     ]
     found = defaultdict(list)
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))):
+    graph = spark.createDataFrame(edges, "a long, b long")
+    for node, component in rows_of(connected_components(graph)):
         found[component].append(node)
     assert sorted(found.values()) == groups_by_brute_force(edges)
 
@@ -95,10 +96,11 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
 def test_a_running_total_carries_across_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random = Random(7)
-    keys = sorted({(random.choice([1, 1, 2]), random.randrange(-(2**62), 2**62)) for _ in range(900)})
+    keys = sorted({(random.choice([1, 1, 2]), random.getrandbits(63) - 2**62) for _ in range(900)})
     amounts = [Decimal(random.randrange(10**22)).scaleb(-6) for _ in keys]
     rows = [(*key, amount) for key, amount in zip(keys, amounts)]
-    frame = spark.createDataFrame(random.sample(rows, len(rows)), "a int, b long, owed decimal(26,6)")
+    random.shuffle(rows)
+    frame = spark.createDataFrame(rows, "a int, b long, owed decimal(26,6)")
     summed = with_running_total(frame, ["a", "b"], "owed")
     assert rows_of(summed, "a", "b", "running_total", "grand_total") == [
         (*key, so_far, sum(amounts)) for key, so_far in zip(keys, accumulate(amounts))

@@ -10,7 +10,9 @@ from rollbook.jobs import JOBS
 from rollbook.operators.skew import join_summary
 from tests.books import FACT_BRANCH, fact, history, legacy, snapshot
 
-WRITE_NOTHING = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
+WRITE_NOTHING = [
+    name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters
+]
 
 # What a join looks like on a large book: too big to broadcast, with one partition standing out.
 AS_IF_LARGE = {
@@ -70,9 +72,12 @@ def test_three_sources_and_every_per_loan_step_share_two_shuffles(spark, sample_
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-@pytest.mark.parametrize("name", ["inflow_report", "customer_cross_default", "exposure_concentration"])
+@pytest.mark.parametrize(
+    "name", ["inflow_report", "customer_cross_default", "exposure_concentration"]
+)
 def test_a_result_that_is_needed_twice_is_shuffled_once(spark, sample_book, name):
-    assert re.search("ReusedExchange .*, Exchange hash", final_plan_of(JOBS[name](spark, sample_book)))
+    plan = final_plan_of(JOBS[name](spark, sample_book))
+    assert re.search("ReusedExchange .*, Exchange hash", plan)
 
 
 @pytest.mark.parametrize("name", ["inflow_top_customers", "exposure_concentration"])
@@ -81,7 +86,8 @@ def test_a_branch_is_cut_to_its_leaders_before_it_is_gathered(spark, sample_book
 
 
 @pytest.mark.parametrize(
-    "name", ["cure_report", "inflow_rate", "enrich_loans", "duplicate_key_audit", "month_end_migration"]
+    "name",
+    ["cure_report", "inflow_rate", "enrich_loans", "duplicate_key_audit", "month_end_migration"],
 )
 def test_a_flood_of_copies_is_not_shuffled(spark, book, name):
     copies = 5000
@@ -103,7 +109,8 @@ def test_a_flood_of_copies_is_not_shuffled(spark, book, name):
 def test_a_customer_with_a_third_of_the_book_is_split_over_tasks(spark, book, configure, name):
     configure(AS_IF_LARGE)
     loans = [
-        snapshot(n, "05-01", 100 * (n % 50 == 0), customer_id=n * (n % 3 > 0)) for n in range(12_000)
+        snapshot(n, "05-01", dpd=0 if n % 50 else 100, customer_id=n if n % 3 else 0)
+        for n in range(12_000)
     ]
     folder = book(loan_snapshot=loans, counterparty=loans[:3] + loans[4::3])
     assert "skew=true" in final_plan_of(JOBS[name](spark, folder))
@@ -117,7 +124,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
 
 def test_a_book_split_by_date_is_pruned_to_the_days_asked_for(spark, book, output, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
-    stored = LoanBook.from_folder(spark, book(loan_snapshot=[snapshot(1, "04-30"), snapshot(1, "05-31")]))
+    stored = LoanBook.from_folder(spark, book(loan_snapshot=history(1, "04-30", [0] * 32)))
     stored.loan_snapshot.write.partitionBy("as_of").parquet(f"{output}/loan_snapshot.parquet")
     split = stored.replace(loan_snapshot=LoanBook.from_folder(spark, output).loan_snapshot)
     for name, pruning in [("performing_cohort", "2026-04-30"), ("month_end_migration", "last_day")]:

@@ -55,7 +55,8 @@ def test_a_report_runs_on_catalog_tables_under_source_names(spark, odd_book):
     stored = LoanBook.from_folder(session, odd_book)
     for table in REPORT_TABLES:
         renamed = {ours: theirs.upper() for ours, theirs in SOURCE_NAMES[table].items()}
-        stored.table(table).drop("loaded_at").withColumnsRenamed(renamed).createTempView(f"v_{table}")
+        delivered = stored.table(table).drop("loaded_at").withColumnsRenamed(renamed)
+        delivered.createTempView(f"v_{table}")
     catalog = LoanBook.from_catalog(session, {table: f"v_{table}" for table in REPORT_TABLES})
     assert_same_rows(inflow_rate(session, catalog), inflow_rate(spark, odd_book))
 
@@ -100,7 +101,8 @@ def test_a_version_whose_marker_was_cut_short_does_not_count(spark, tmp_path):
 def test_an_append_does_not_commit_what_a_killed_job_left_behind(spark, tmp_path):
     rows = spark.range(5)
     rows.write.parquet(str(tmp_path / "task"))
-    shutil.copytree(tmp_path / "task", tmp_path / "table/_temporary/0/task_202605010000_0001_m_000000")
+    left_behind = tmp_path / "table/_temporary/0/task_202605010000_0001_m_000000"
+    shutil.copytree(tmp_path / "task", left_behind)
     for _ in range(2):
         append_unseen(rows, str(tmp_path / "table"), ["id"])
     assert_same_rows(spark.read.parquet(str(tmp_path / "table")), rows)

@@ -65,7 +65,8 @@ def test_late_rows_move_and_withdraw_events(spark, book, output):
 
 def test_a_late_earlier_day_replaces_the_event_but_the_cohort_stays(spark, book, output):
     def figures():
-        return rows_of(stream_inflow_monitor(spark, folder, output=output), "denominator", "numerator")
+        branches = stream_inflow_monitor(spark, folder, output=output)
+        return rows_of(branches, "denominator", "numerator")
 
     folder = book(loan_snapshot=[snapshot(1, "04-30"), snapshot(1, "05-09", 2, owes=700)])
     assert figures() == [(1000, 700)]

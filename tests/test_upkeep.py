@@ -33,7 +33,8 @@ def test_a_stopped_load_is_made_whole_by_the_next(spark, odd_book, output):
     assert_matches_sql(counts, "load_source_tables", odd_book)
     delivered = LoanBook.from_folder(spark, odd_book).loan_snapshot
     loaded = LoanBook.from_folder(spark, f"{output}/book").loan_snapshot
-    assert_same_rows(loaded.select(delivered.columns), delivered.where("(dpd < 0) IS NOT true").distinct())
+    valid = delivered.where("(dpd < 0) IS NOT true").distinct()
+    assert_same_rows(loaded.select(delivered.columns), valid)
     assert len(data_files(output, "book/*/as_of=2026-04-01")) == 3
 
 
@@ -64,20 +65,21 @@ def test_a_load_never_replaces_its_own_input(spark, output):
 
 def test_published_reports_read_back_exactly(spark, odd_book, output):
     publish_reports(spark, odd_book, output=output)
-    for name, job in [("cure", "cure_report"), ("inflow", "inflow_report"), ("manifest", "publish_reports")]:
+    jobs = {"cure": "cure_report", "inflow": "inflow_report", "manifest": "publish_reports"}
+    for name, job in jobs.items():
         assert_matches_sql(read_published(spark, output, name, MAY), job, odd_book)
 
 
 def test_reports_about_different_months_are_rejected_before_reading(spark):
     with pytest.raises(ValueError, match="Inconsistent settings"):
-        publish_reports(spark, "/no/such/folder", Settings(window=InflowWindow.of_month(day("03-01"))))
+        publish_reports(spark, "/nowhere", Settings(window=InflowWindow.of_month(day("03-01"))))
 
 
 def publish_with_failing_inflow(spark, folder, settings, output):
     def failing(*_):
         return spark.range(8).selectExpr("if(id = 7, raise_error('stopped by the test'), id) AS id")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
         patch.setitem(publishing.REPORTS, "inflow", (failing, "id"))
         publish_reports(spark, folder, settings, output=output)
 
@@ -132,7 +134,8 @@ def test_the_order_of_deliveries_does_not_matter(spark, book, output, order):
     for number in order:
         corrected.apply(tables.overdue_correction.where(f"correction_id = {number}"))
 
-    assert rows_of(corrected.read(), "deal_id", "dpd", "correction_id") == [(2, None, None), (3, 5, 3)]
+    remaining = rows_of(corrected.read(), "deal_id", "dpd", "correction_id")
+    assert remaining == [(2, None, None), (3, 5, 3)]
     quarantined = spark.read.parquet(corrected.quarantine)
     assert rows_of(quarantined, "correction_id", "reason") == [(4, "invalid_dpd")]
 

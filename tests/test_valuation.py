@@ -53,7 +53,8 @@ def test_principal_counts_each_account_once(spark, book):
         ({"principal": 10**20 - 1}, Decimal("1000000000000000098.99")),
     ]
     folder = book(loan_snapshot=[loan(n, **changes) for n, (changes, _) in enumerate(cases)])
-    found = rows_of(principal_balance(spark, folder), "deal_id", "nominal_balance", "booked_balance")
+    balances = principal_balance(spark, folder)
+    found = rows_of(balances, "deal_id", "nominal_balance", "booked_balance")
     assert found == [(n, balance, balance) for n, (_, balance) in enumerate(cases)]
 
 
@@ -92,7 +93,9 @@ def test_the_two_reports_treat_quotes_differently(spark, book):
 
 def test_last_known_rate_skips_unusable_and_later_quotes(spark, book):
     folder = book(
-        loan_snapshot=[snapshot(1, d, currency_id=840) for d in ("03-01", "03-02", "03-09", "06-01")],
+        loan_snapshot=[
+            snapshot(1, as_of, currency_id=840) for as_of in ("03-01", "03-02", "03-09", "06-01")
+        ],
         fx_rate=[quote("03-02", 840, "2"), quote("03-05", 840, "9", 0), quote("03-10", 840, "3")],
     )
     assert rows_of(fx_revalue_last_known(spark, folder), "as_of", "rate_date", "balance") == [
@@ -165,7 +168,7 @@ def test_revaluation_is_rounded_exactly_once(spark):
     random = Random(3)
     cases = [(50, 1, 1), (-50, 1, 1), (149, 1, 3), (4999, 1, 100), (10**17 + 1, 16710300001, 7)]
     cases += [
-        (random.randrange(-(10**17), 10**17), random.randrange(10**10), random.choice([1, 3, 7, 100]))
+        (random.randrange(-(10**17), 10**17), random.randrange(10**10), random.randrange(1, 101))
         for _ in range(500)
     ]
     rows = [(Decimal(minor), Decimal(rate).scaleb(-6), base) for minor, rate, base in cases]
