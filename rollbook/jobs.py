@@ -2,7 +2,7 @@
 
 from rollbook.models import credit_loss, inflow_risk, markov, nowcast, roll_risk, segments
 from rollbook.plans.audits import duplicates, feeds, lookups, reports
-from rollbook.plans.cure import alerts, rates, reviews, stages
+from rollbook.plans.cure import alerts, rates, rechecks, stages
 from rollbook.plans.cure import report as cure
 from rollbook.plans.episodes import origins, spells
 from rollbook.plans.inflow import breakdowns, sampling, trends
@@ -47,8 +47,8 @@ SUBJECTS = {
         rates.entry_transition_matrix,
         rates.matured_roll_rates,
         rates.cure_status_by_cutoff,
-        reviews.false_cure_audit,
-        reviews.cure_report_restatement,
+        rechecks.false_cure_audit,
+        rechecks.cure_report_restatement,
         alerts.branch_entry_spikes,
         alerts.collection_worklist,
     ),

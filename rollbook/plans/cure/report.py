@@ -15,7 +15,7 @@ from rollbook.operators.timeline import complete_months
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import LoanBook, Source, open_book
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import read_table, replace_partitions
+from rollbook.sources.versioned import VersionedTable
 
 
 def entry_columns(thresholds: Sequence[int]) -> list[Column | str]:
@@ -77,8 +77,8 @@ def cure_report_backfill(
     if months is None:
         months = complete_months(book.loan_snapshot, span=2)
     months = [day.replace(day=1) for day in months]
-    history = f"{output or work_folder(spark, 'backfill')}/cure_history"
+    history = VersionedTable(spark, f"{output or work_folder(spark, 'backfill')}/cure_history")
     panels = monthly_panels(book, settings, months, customers=True)
     reports = _report_rows(panels, book, settings, LOAN_MONTH)
-    replace_partitions(reports, history, "report_month", months)
-    return read_table(spark, history, reports.schema)
+    history.replace_partitions(reports, "report_month", months)
+    return history.read()

@@ -12,7 +12,8 @@ from rollbook.plans.upkeep.deliveries import in_deliveries
 from rollbook.sources.book import Source, open_book
 from rollbook.sources.folders import work_folder
 from rollbook.sources.schemas import KEYS, SCHEMAS
-from rollbook.sources.tables import append_unseen, read_table, replace_partitions
+from rollbook.sources.tables import append_unseen, read_table
+from rollbook.sources.versioned import VersionedTable
 
 
 class CorrectedFact:
@@ -25,19 +26,15 @@ class CorrectedFact:
 
     def __init__(self, fact: DataFrame, output: str):
         self.spark, self.fact = fact.sparkSession, fact
-        self.table, self.ledger, self.quarantine = (
-            f"{output}/{name}" for name in ("corrected", "ledger", "quarantine")
-        )
-
-    def _corrected(self, days: Sequence[date]) -> DataFrame:
-        on_days = F.col("as_of").isin(list(days))
-        ledger = read_table(self.spark, self.ledger, SCHEMAS["overdue_correction"])
-        return corrected_fact(self.fact.where(on_days), ledger.where(on_days))
+        self.table = VersionedTable(self.spark, f"{output}/corrected")
+        self.ledger, self.quarantine = f"{output}/ledger", f"{output}/quarantine"
 
     def rebuild(self, days: Sequence[date]) -> None:
         """Rewrite the given days, as when the fact table has gained rows for them."""
-        if days:
-            replace_partitions(self._corrected(days), self.table, "as_of", days)
+        on_days = F.col("as_of").isin(list(days))
+        ledger = read_table(self.spark, self.ledger, SCHEMAS["overdue_correction"])
+        rows = corrected_fact(self.fact.where(on_days), ledger.where(on_days))
+        self.table.replace_partitions(rows, "as_of", days)
 
     def apply(self, delivery: DataFrame, also_rebuild: Sequence[date] = ()) -> None:
         """Take in one delivery of corrections and rewrite the days that it touches.
@@ -53,7 +50,7 @@ class CorrectedFact:
 
     def read(self) -> DataFrame:
         """The corrected loan-days; ``correction_id`` is null on those that nobody corrected."""
-        return read_table(self.spark, self.table, self._corrected([]).schema)
+        return self.table.read()
 
 
 def apply_overdue_corrections(
@@ -62,9 +59,9 @@ def apply_overdue_corrections(
     """Build the corrected fact table, working the corrections off in order of their ids."""
     book = open_book(spark, source)
     corrected = CorrectedFact(book.overdue_fact, output or work_folder(spark, "corrections"))
-    unwritten = dates_in(book.overdue_fact)
-    for delivery, _ in in_deliveries(book.overdue_correction, "correction_id", deliveries):
-        corrected.apply(delivery, unwritten)
-        unwritten = []
-    corrected.rebuild(unwritten)
+    backlog = in_deliveries(book.overdue_correction, "correction_id", deliveries)
+    first, *later = [delivery for delivery, _ in backlog] or [book.overdue_correction]
+    corrected.apply(first, also_rebuild=dates_in(book.overdue_fact))
+    for delivery in later:
+        corrected.apply(delivery)
     return corrected.read()

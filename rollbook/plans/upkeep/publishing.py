@@ -14,7 +14,7 @@ from rollbook.plans.inflow.report import inflow_report
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import VersionedTable
+from rollbook.sources.versioned import Unfinished, VersionedTable
 
 # Each report's job, and the amount whose sum a recipient checks their copy against.
 REPORTS = {
@@ -42,17 +42,23 @@ def read_published(spark: SparkSession, output: str, name: str, month: date) ->
 
     Raises ``Unfinished`` if no run has.
     """
-    version, _ = _table(spark, output, "manifest", month).latest()
-    return _table(spark, output, name, month).read(version)
-
-
-def _version_to_write(spark: SparkSession, output: str, month: date, settings: Settings) -> int:
-    """The version that a stopped run with these settings was writing, or else an unused one."""
-    version = _table(spark, output, "manifest", month).latest()[0] + 1
-    for name in REPORTS:
-        finished, note = _table(spark, output, name, month).latest()
-        version = max(version, finished if note.get("settings") == repr(settings) else finished + 1)
-    return version
+    published = _table(spark, output, "manifest", month).note()
+    if not published:
+        raise Unfinished(f"Nothing is published for {month:%Y-%m} in {output}")
+    versions = {"manifest": published["version"], **published["reports"]}
+    return _table(spark, output, name, month).read(versions[name])
+
+
+def _manifest_row(name: str, month: date, written: DataFrame) -> DataFrame:
+    _, control_amount = REPORTS[name]
+    return written.select(
+        *named(
+            report=F.lit(name),
+            report_month=F.lit(month),
+            row_count="count(*)",
+            control_total=total_or_zero(control_amount),
+        )
+    )
 
 
 def publish_reports(
@@ -68,21 +74,17 @@ def publish_reports(
     month = report_month(settings)
     book = open_book(spark, source)
     output = output or work_folder(spark, "reports")
-    version = _version_to_write(spark, output, month, settings)
-
-    def publish(name: str) -> DataFrame:
-        job, control_amount = REPORTS[name]
-        table = _table(spark, output, name, month)
-        table.write(job(spark, book, settings), version, settings=repr(settings))
-        return table.read(version).select(
-            *named(
-                report=F.lit(name),
-                report_month=F.lit(month),
-                row_count="count(*)",
-                control_total=total_or_zero(control_amount),
-            )
-        )
-
     manifest = _table(spark, output, "manifest", month)
-    manifest.write(stack(*side_by_side(spark, publish, REPORTS)), version)
-    return manifest.read(version)
+    reports = {name: _table(spark, output, name, month) for name in REPORTS}
+    this_run = {"replaces": manifest.note().get("version"), "settings": repr(settings)}
+
+    def publish(name: str) -> int:
+        (job, _), finished = REPORTS[name], reports[name].note()
+        if finished.get("run") == this_run:
+            return finished["version"]
+        return reports[name].write(job(spark, book, settings), run=this_run)
+
+    versions = dict(zip(REPORTS, side_by_side(spark, publish, REPORTS)))
+    rows = (_manifest_row(name, month, table.read()) for name, table in reports.items())
+    manifest.write(stack(*rows), reports=versions)
+    return manifest.read()

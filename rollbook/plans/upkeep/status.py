@@ -7,7 +7,7 @@ from rollbook.functions.money import booked_balance
 from rollbook.plans.upkeep.deliveries import in_deliveries
 from rollbook.sources.book import Source, open_book
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import VersionedTable
+from rollbook.sources.versioned import VersionedTable
 
 
 def status_of_rows(snapshot: DataFrame) -> DataFrame:
@@ -56,8 +56,7 @@ def incremental_loan_status(
     snapshot = open_book(spark, source).loan_snapshot
     path = f"{output or work_folder(spark, 'status')}/loan_status"
     status = VersionedTable(spark, path, status_of_rows(snapshot).schema)
-    version, progress = status.latest()
-    backlog = in_deliveries(snapshot, "loaded_at", deliveries, progress.get("loaded_through"))
-    for version, (delivery, bound) in enumerate(backlog, start=version + 1):
-        status.write(upsert_status(status.read(), delivery), version, loaded_through=bound)
+    progress = status.note().get("loaded_through")
+    for delivery, bound in in_deliveries(snapshot, "loaded_at", deliveries, after=progress):
+        status.write(upsert_status(status.read(), delivery), loaded_through=bound)
     return status.read()

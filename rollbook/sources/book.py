@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.sources import folders
 from rollbook.sources.extracts import conform, read_extract
 from rollbook.sources.schemas import LOOKUP_TABLES, SCHEMAS
+from rollbook.sources.versioned import VersionedTable
 
 # A lookup table whose files are larger than this is joined like any other table.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
@@ -41,11 +42,20 @@ class LoanBook:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> LoanBook:
-        """Tables kept as ``<folder>/<table>.parquet``, read with their declared schemas."""
+        """The tables in a folder, read with their declared schemas.
+
+        They are the ones last loaded there by ``load_source_tables``, or else plain Parquet files
+        or folders named ``<table>.parquet``.
+        """
+        loaded = VersionedTable(spark, f"{folder}/load_counts").note().get("tables", {})
 
         def open_table(name: str) -> DataFrame:
-            path = f"{folder}/{name}.parquet"
-            rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+            if name in loaded:
+                table = VersionedTable(spark, f"{folder}/loaded/{name}")
+                path, rows = table.folder(loaded[name]), table.read(loaded[name])
+            else:
+                path = f"{folder}/{name}.parquet"
+                rows = spark.read.schema(SCHEMAS[name]).parquet(path)
             is_lookup = name in LOOKUP_TABLES
             if is_lookup and folders.size_in_bytes(spark, path) <= BROADCAST_LIMIT_BYTES:
                 return F.broadcast(rows)

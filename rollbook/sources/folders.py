@@ -19,11 +19,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def same_place(spark: SparkSession, one: str, other: str) -> bool:
-    (files, location), (other_files, other_location) = _locate(spark, one), _locate(spark, other)
-    return files.makeQualified(location).equals(other_files.makeQualified(other_location))
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.getFileStatus(location).isDirectory()
@@ -34,11 +29,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The names directly inside a folder that start with ``prefix``; none if it does not exist."""
     files, location = _locate(spark, path)
     entries = files.listStatus(location) if files.exists(location) else []
-    return [entry.getPath().getName() for entry in entries]
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def mark_finished(spark: SparkSession, folder: str, note: dict) -> None:

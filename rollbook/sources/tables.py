@@ -1,10 +1,10 @@
-"""Ways to write Parquet tables so that a job can be stopped and run again."""
+"""Intermediate and append-only Parquet tables, for jobs that can be stopped and run again."""
 
 import secrets
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,24 +37,6 @@ def in_even_files(rows: DataFrame, split_by: str) -> DataFrame:
     return rows.hint("rebalance", split_by)
 
 
-def replace_partitions(rows: DataFrame, path: str, split_by: str, values: Sequence[date]) -> None:
-    """Make ``rows`` the content of the given partitions, and leave all others as they are."""
-    written = Observation()
-    (
-        in_even_files(rows, split_by)
-        .observe(written, F.collect_set(split_by).alias("values"))
-        .write.partitionBy(split_by)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
-    # A dynamic overwrite passes over a partition that no longer has any rows.
-    nothing = rows.drop(split_by).limit(0)
-    for value in set(values) - set(written.get["values"]):
-        partition = f"{path}/{split_by}={value}"
-        if folders.exists(rows.sparkSession, partition):
-            nothing.write.parquet(partition, mode="overwrite")
-
-
 def append(rows: DataFrame, path: str, *, by_day: bool = False) -> None:
     """Add rows to a table, split by ``as_of`` if ``by_day``."""
     writer = in_even_files(rows, "as_of").write.partitionBy("as_of") if by_day else rows.write
@@ -79,49 +61,3 @@ def append_unseen(
     copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     once = rows.withColumn("copy", copy).where("copy = 1").drop("copy")
     append(once.join(stored.select(*key), list(key), "left_anti"), path, by_day=days is not None)
-
-
-class Unfinished(LookupError):
-    """A table, or the wanted version of it, was never written to its end."""
-
-
-class VersionedTable:
-    """A table that is updated by writing its next version beside the last one.
-
-    A version counts only once it is marked finished, so readers never see half an update, and an
-    update can read the version that it replaces. Finished versions are never touched again. Given
-    a ``schema``, the table reads as empty until it has a version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def latest(self) -> tuple[int, dict]:
-        """The number and the note of the newest finished version; -1 before the first."""
-        names = folders.children(self.spark, self.path)
-        versions = [int(name.split("=")[1]) for name in names if name.startswith("version=")]
-        for version in sorted(versions, reverse=True):
-            note = folders.finished_note(self.spark, self._folder(version))
-            if note is not None:
-                return version, note
-        return -1, {}
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a finished version, by default the newest."""
-        folder = self._folder(self.latest()[0] if version is None else version)
-        note = folders.finished_note(self.spark, folder)
-        if note is not None:
-            return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(folder)
-        if version is None and self.schema is not None:
-            return no_rows(self.spark, self.schema)
-        raise Unfinished(folder)
-
-    def write(self, rows: DataFrame, version: int, **note: object) -> None:
-        """Write one version, unless an earlier attempt has finished it already."""
-        folder = self._folder(version)
-        if folders.finished_note(self.spark, folder) is None:
-            rows.write.parquet(folder, mode="overwrite")
-            folders.mark_finished(self.spark, folder, {"schema": rows.schema.jsonValue(), **note})

@@ -8,7 +8,8 @@ from rollbook.operators.history import merge_runs
 from rollbook.operators.panel import panel_readings, period_of, reconcile
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import VersionedTable, no_rows
+from rollbook.sources.tables import no_rows
+from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feeds import computed_once, hold_settings, run_stream, streaming_book
 
 
@@ -50,10 +51,10 @@ def stream_threshold_crossings(
     schema = _events(no_rows(spark, histories.schema), settings).schema
     events = VersionedTable(spark, f"{output}/events", schema)
 
-    def revise(batch: DataFrame, number: int) -> None:
+    def revise(batch: DataFrame) -> None:
         with computed_once(batch) as touched:
             untouched = events.read().join(touched, LOAN, "left_anti")
-            events.write(_events(touched, settings).unionByName(untouched), number)
+            events.write(_events(touched, settings).unionByName(untouched))
 
     run_stream(histories, revise, output, mode="update", every=every)
     return events.read()

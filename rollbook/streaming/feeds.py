@@ -36,13 +36,13 @@ def streaming_book(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def run_stream(
     stream: DataFrame,
-    sink: Callable[[DataFrame, int], None],
+    sink: Callable[[DataFrame], None],
     output: str,
     *,
     mode: str = "append",
     every: str | None = None,
 ) -> None:
-    """Pass each batch and its number to ``sink``, with progress kept in ``<output>/checkpoint``.
+    """Pass each batch to ``sink``, with progress kept in ``<output>/checkpoint``.
 
     A batch that was interrupted is passed again, so the sink must be safe to repeat. The call
     returns when the present files are done; with an interval as ``every``, when it is stopped.
@@ -50,7 +50,7 @@ def run_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
+        .foreachBatch(lambda batch, _: sink(batch))
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()

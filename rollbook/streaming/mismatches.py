@@ -45,7 +45,7 @@ def stream_dpd_mismatches(
         known_fact.selectExpr(*LOAN_DAY, "loaded_at", "dpd AS fact_dpd"),
     )
 
-    def match(batch: DataFrame, _: int) -> None:
+    def match(batch: DataFrame) -> None:
         touched = F.col("as_of").isin(dates_in(batch))
         append(_paired(batch), log, by_day=True)
         logged = read_table(spark, log, batch.schema).where(touched)

@@ -12,15 +12,16 @@ from rollbook.operators.cohort import (
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import LoanBook
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import VersionedTable
+from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feeds import computed_once, hold_settings, run_stream, streaming_book
 
 
 def _frozen_cohort(spark: SparkSession, source: str, settings: Settings, path: str) -> DataFrame:
     """The cohort as it was when the monitor first started."""
-    loans = performing_loans(LoanBook.from_folder(spark, source), settings)
     cohort = VersionedTable(spark, path)
-    cohort.write(loans.select(*LOAN, "opening_balance"), 0)
+    if not cohort.note():
+        loans = performing_loans(LoanBook.from_folder(spark, source), settings)
+        cohort.write(loans.select(*LOAN, "opening_balance"))
     return cohort.read()
 
 
@@ -61,9 +62,9 @@ def stream_inflow_monitor(
     schema = _branch_figures(cohort, events, settings).schema
     figures = VersionedTable(spark, f"{output}/branch_figures", schema)
 
-    def refresh(batch: DataFrame, number: int) -> None:
+    def refresh(batch: DataFrame) -> None:
         with computed_once(batch) as known:
-            figures.write(_branch_figures(cohort, known, settings), number)
+            figures.write(_branch_figures(cohort, known, settings))
 
     run_stream(events, refresh, output, mode="complete", every=every)
     return figures.read()

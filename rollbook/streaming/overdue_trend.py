@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import LOAN_DAY, named, sums
 from rollbook.operators.timeline import dates_in
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import VersionedTable, append_unseen, read_table
+from rollbook.sources.tables import append_unseen, read_table
+from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feeds import read_feed, run_stream
 
 
@@ -46,12 +47,12 @@ def stream_overdue_trend(
     readings = feed.where("dpd IS NOT NULL").select(*LOAN_DAY, "dpd")
     totals = VersionedTable(spark, f"{output}/branch_days", _branch_days(readings).schema)
 
-    def recount(batch: DataFrame, number: int) -> None:
+    def recount(batch: DataFrame) -> None:
         days = dates_in(batch)
         append_unseen(batch, seen, LOAN_DAY, days)
         touched = F.col("as_of").isin(days)
         recounted = _branch_days(read_table(spark, seen, batch.schema).where(touched))
-        totals.write(totals.read().where(~touched).unionByName(recounted), number)
+        totals.write(totals.read().where(~touched).unionByName(recounted))
 
     run_stream(readings, recount, output, every=every)
     return _sliding(totals.read(), window_days)

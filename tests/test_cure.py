@@ -10,7 +10,7 @@ from rollbook.functions.labels import STATUS_LABELS
 from rollbook.plans.cure.alerts import branch_entry_spikes
 from rollbook.plans.cure.rates import cure_status_by_cutoff
 from rollbook.plans.cure.report import cure_report, cure_report_backfill
-from rollbook.plans.cure.reviews import cure_report_restatement, false_cure_audit
+from rollbook.plans.cure.rechecks import cure_report_restatement, false_cure_audit
 from rollbook.plans.cure.stages import daily_loan_state, product_groups, reconcile_dpd
 from tests.books import BRANCH, correction, day, days, fact, history, quote, snapshot, write_book
 from tests.comparing import assert_same_rows, rows_of
@@ -210,9 +210,9 @@ def test_rerunning_a_month_replaces_that_month_only(spark, book, output, may_dpd
     first = book(loan_snapshot=[snapshot(1, d, dpd) for d, dpd in zip(ends, (0, 5, 0, 5))])
     second = book(loan_snapshot=[snapshot(2, d, dpd) for d, dpd in zip(ends, (0, 5, 0, may_dpd))])
     cure_report_backfill(spark, first, output=output)
-    april_files = sorted(Path(output).glob("*/report_month=2026-04-01/*"))
+    april_files = sorted(Path(output).glob("**/report_month=2026-04-01/*"))
 
     table = cure_report_backfill(spark, second, output=output, months=[day("05-01")])
     may = [(day("05-01"), 2)] if may_dpd else []
     assert rows_of(table, "report_month", "deal_id") == [(day("04-01"), 1), *may]
-    assert sorted(Path(output).glob("*/report_month=2026-04-01/*")) == april_files != []
+    assert sorted(Path(output).glob("**/report_month=2026-04-01/*")) == april_files != []

@@ -19,7 +19,8 @@ from rollbook.sources.extracts import (
 )
 from rollbook.sources.folders import work_folder
 from rollbook.sources.schemas import REPORT_TABLES, SCHEMAS
-from rollbook.sources.tables import Unfinished, VersionedTable, append_unseen
+from rollbook.sources.tables import append_unseen
+from rollbook.sources.versioned import Unfinished, VersionedTable
 from tests.books import day
 from tests.comparing import assert_same_rows, rows_of
 
@@ -84,8 +85,8 @@ def test_work_goes_to_the_shared_folder_and_never_to_a_local_one_on_a_cluster():
 
 def test_a_version_whose_marker_was_cut_short_does_not_count(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    table.write(spark.range(1), 9)
-    table.write(spark.range(2), 10)
+    (tmp_path / "version=8").mkdir()
+    assert [table.write(spark.range(rows)) for rows in (1, 2)] == [9, 10]
     assert table.read().count() == 2
 
     (tmp_path / "version=10/._FINISHED.json.crc").unlink()
@@ -93,8 +94,7 @@ def test_a_version_whose_marker_was_cut_short_does_not_count(spark, tmp_path):
     assert table.read().count() == 1
     with pytest.raises(Unfinished):
         table.read(10)
-    table.write(spark.range(3), 10)
-    table.write(spark.range(4), 10)
+    table.write(spark.range(3))
     assert table.read().count() == 3
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from rollbook import Settings
-from rollbook.sources.tables import VersionedTable
+from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming import ingest, mismatches
 from rollbook.streaming.crossings import stream_threshold_crossings
 from rollbook.streaming.monitor import stream_inflow_monitor

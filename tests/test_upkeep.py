@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollbook import DEFAULTS, InflowWindow, LoanBook, Settings
+from rollbook.plans.inflow.report import inflow_rate
 from rollbook.plans.upkeep import corrections, loading, publishing
 from rollbook.plans.upkeep.corrections import CorrectedFact, apply_overdue_corrections
 from rollbook.plans.upkeep.loading import load_source_tables
 from rollbook.plans.upkeep.publishing import publish_reports, read_published
 from rollbook.plans.upkeep.status import incremental_loan_status
 from rollbook.sources.extracts import MissingColumns
-from rollbook.sources.tables import Unfinished, VersionedTable
+from rollbook.sources.versioned import Unfinished, VersionedTable
 from tests.books import add_file, correction, day, fact, history, night_of, quote, snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stops_after
@@ -32,16 +33,16 @@ def test_a_stopped_load_is_made_whole_by_the_next(spark, odd_book, output):
 
     assert_matches_sql(counts, "load_source_tables", odd_book)
     delivered = LoanBook.from_folder(spark, odd_book).loan_snapshot
-    loaded = LoanBook.from_folder(spark, f"{output}/book").loan_snapshot
+    loaded = LoanBook.from_folder(spark, output).loan_snapshot
     valid = delivered.where("(dpd < 0) IS NOT true").distinct()
-    assert_same_rows(loaded.select(delivered.columns), valid)
-    assert len(data_files(output, "book/*/as_of=2026-04-01")) == 3
+    assert_same_rows(loaded, valid)
+    assert sum("/as_of=2026-04-01/" in file for file in loaded.inputFiles()) == 1
 
 
 def test_quarantined_rows_carry_their_reason(spark, book, output):
     quotes = [quote("05-01", 1, "0"), quote("05-01", 2, "5", None), quote("05-01", None, "5")]
     load_source_tables(spark, book(fx_rate=[*quotes, quote("05-01", 3, "5")]), output=output)
-    quarantined = spark.read.parquet(f"{output}/quarantine/fx_rate.parquet")
+    quarantined = VersionedTable(spark, f"{output}/quarantine/fx_rate").read()
     assert rows_of(quarantined, "currency_id", "reason") == [
         (None, "missing_key"),
         (1, "unusable_rate"),
@@ -58,9 +59,14 @@ def test_a_missing_column_stops_the_load_before_any_write(spark, book, output):
     assert not Path(output).exists()
 
 
-def test_a_load_never_replaces_its_own_input(spark, output):
-    with pytest.raises(ValueError, match="would replace"):
-        load_source_tables(spark, f"file:{output}/book/", output=output)
+def test_jobs_see_the_earlier_load_until_the_next_is_complete(spark, book, output):
+    first, second = (book(loan_snapshot=[snapshot(1, "04-30", owes=owes)]) for owes in (10, 20))
+    load_source_tables(spark, first, output=output)
+    files = data_files(output)
+    with stops_after(loading, "_load_table", calls=9):
+        load_source_tables(spark, second, output=output)
+    assert rows_of(inflow_rate(spark, output), "denominator") == [(10,)]
+    assert set(files) < set(data_files(output))
 
 
 def test_published_reports_read_back_exactly(spark, odd_book, output):
