@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Sequence
 from datetime import date
@@ -89,6 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments = _job_arguments(args)
     except (OSError, ValueError) as problem:
         parser.error(str(problem))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
     result = JOBS[args.job](build_session(f"rollbook {args.job}"), args.input, **arguments)
     if args.headings:
         result = result.withColumnsRenamed(HEADINGS[args.job](arguments.get("settings", DEFAULTS)))

@@ -4,9 +4,9 @@ The book is first reduced to counts of moves between buckets. Each branch's matr
 row, with one cell per pair of buckets, and is multiplied out in place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.buckets import ABSENT, bucket_label, bucket_names
@@ -17,51 +17,59 @@ from rollbook.sources.book import Source, open_book
 from rollbook.sources.tables import materialize
 
 
-def _array(values: Sequence) -> str:
-    return f"array({', '.join(map(str, values))})"
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _cell_sum(measure: str, where: str) -> str:
-    return f"aggregate(filter(cells, c -> {where}), 0D, (total, c) -> total + c.{measure})"
+def _sum_where(measure: str, holds: Callable[[Column], Column]) -> Column:
+    """The sum of a measure over some of a matrix row's ``cells``."""
+    return _sum(F.filter("cells", holds)[measure])
 
 
-def _matrices(
-    moves: DataFrame, by: Sequence[str], buckets: Sequence[int], measures: Sequence[str]
-) -> DataFrame:
-    """One row per group: its pooled ``cells``, and ``shares[i][j]`` of moves from bucket i to j.
+def _share(origin: Column, target: Column) -> Column:
+    """The share of the moves from one bucket that go to another. Without moves, it stays put."""
+    leaving = _sum_where("loans", lambda cell: cell.from_threshold == origin)
+    arriving = _sum_where(
+        "loans", lambda cell: (cell.from_threshold == origin) & (cell.to_threshold == target)
+    )
+    return F.coalesce(F.try_divide(arriving, leaving), (origin == target).cast("double"))
 
-    A bucket that no loan moved from stays in itself.
-    """
+
+def _pooled(moves: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """One row per group, whose ``cells`` hold the measures of each pair of buckets."""
     pair = ("from_threshold", "to_threshold")
-    leaving = _cell_sum("loans", "c.from_threshold = origin")
-    arriving = _cell_sum("loans", "c.from_threshold = origin AND c.to_threshold = target")
-    share = f"coalesce(try_divide({arriving}, {leaving}), if(origin = target, 1D, 0D))"
-    row = f"transform({_array(buckets)}, target -> {share})"
-    shares = f"transform({_array(buckets)}, origin -> {row})"
-    return (
-        moves.groupBy(*by, *pair)
-        .agg(*sums(*measures))
-        .groupBy(*by)
-        .agg(F.collect_list(F.struct(*pair, *measures)).alias("cells"))
-        .withColumn("shares", F.expr(shares))
-    )
+    cells = moves.groupBy(*by, *pair).agg(*sums(*measures))
+    return cells.groupBy(*by).agg(F.collect_list(F.struct(*pair, *measures)).alias("cells"))
 
 
-def _iterate(
-    matrices: DataFrame, buckets: Sequence[int], start: str, weight: str, months: int
+def _chain(
+    pooled: DataFrame,
+    thresholds: Sequence[int],
+    start: Callable[[Column], Column],
+    weight: Callable[[Column, Column], Column],
+    months: int,
 ) -> DataFrame:
-    """The ``value`` of each bucket's ``threshold`` after each of ``months`` steps from ``start``.
+    """The ``value`` of each bucket's ``threshold`` after each number of ``months``.
 
-    A step makes entry i the sum, over all entries j, of entry j times ``weight``.
+    Bucket *b* begins with ``start(b)``. A month later it has the sum, over all buckets *c*, of
+    ``weight(b, c)`` times the value of *c*.
     """
-    terms = f"transform(element_at(path, -1), (entry, j) -> entry * {weight})"
-    step = f"transform(shares, (row, i) -> aggregate({terms}, 0D, (total, term) -> total + term))"
-    extend = f"(path, month) -> array_append(path, {step})"
-    path = f"aggregate(sequence(1, {months}), array({start}), {extend})"
+    buckets = F.lit(list(bucket_names(thresholds)))
+
+    def one_more_month(path: Column, _: Column) -> Column:
+        def weighted(row: Column) -> Column:
+            return _sum(F.zip_with(row, F.element_at(path, -1), lambda share, value: share * value))
+
+        return F.array_append(path, F.transform("weights", weighted))
+
+    weights = F.transform(buckets, lambda b: F.transform(buckets, lambda c: weight(b, c)))
+    steps = F.sequence(F.lit(1), F.lit(months))
+    path = F.aggregate(steps, F.array(F.transform(buckets, start)), one_more_month)
     return (
-        matrices.selectExpr("*", f"posexplode({path}) AS (months, vector)")
+        pooled.withColumn("weights", weights)
+        .select("*", F.posexplode(path).alias("months", "values"))
         .where("months > 0")
-        .selectExpr("*", f"inline(arrays_zip({_array(buckets)}, vector)) AS (threshold, value)")
+        .select("*", F.inline(F.arrays_zip(buckets, "values")).alias("threshold", "value"))
     )
 
 
@@ -72,15 +80,16 @@ def default_probabilities(moves: DataFrame, settings: Settings, months: int) ->
     """
     if settings.default_dpd not in settings.thresholds:
         raise ValueError("Inconsistent settings: the DPD of default must be one of the thresholds")
-    buckets = list(bucket_names(settings.thresholds))
 
     def live(threshold: str) -> str:
         return f"{threshold} != {ABSENT} AND {threshold} < {settings.default_dpd}"
 
-    matrix = _matrices(moves.where(live("from_threshold")), [], buckets, ["loans"])
-    defaulted = _array(["1D" if bucket >= settings.default_dpd else "0D" for bucket in buckets])
+    def has_defaulted(bucket: Column) -> Column:
+        return (bucket >= settings.default_dpd).cast("double")
+
+    bank = _pooled(moves.where(live("from_threshold")), [], "loans")
     return (
-        _iterate(matrix, buckets, defaulted, "shares[i][j]", months)
+        _chain(bank, settings.thresholds, has_defaulted, _share, months)
         .where(live("threshold"))
         .withColumn("default_probability", F.expr("least(value, 1D)"))
         .selectExpr("threshold", "months AS horizon_months", "default_probability")
@@ -105,7 +114,6 @@ def bucket_balance_forecast(
     Nothing new is lent: principal that leaves the book collects in ``absent``, so a branch's total
     is the same in every month.
     """
-    buckets = list(bucket_names(settings.thresholds))
     moves = materialize(bucket_moves(open_book(spark, source), settings), "moves")
     is_latest = F.col("month_end") == moves.agg(F.max("month_end")).scalar()
     counted = moves.withColumns(
@@ -114,11 +122,17 @@ def bucket_balance_forecast(
             "held": F.when(is_latest, F.col("closing_balance")).otherwise(0),
         }
     )
-    matrices = _matrices(counted, ["branch_id"], buckets, ["loans", "held"]).join(
+    branches = _pooled(counted, ["branch_id"], "loans", "held").join(
         moves.where(is_latest), "branch_id", "left_semi"
     )
-    start = f"transform({_array(buckets)}, b -> {_cell_sum('held', 'c.to_threshold = b')})"
-    return _iterate(matrices, buckets, start, "shares[j][i]", months).select(
+
+    def held_in(bucket: Column) -> Column:
+        return _sum_where("held", lambda cell: cell.to_threshold == bucket)
+
+    def taken_from(bucket: Column, origin: Column) -> Column:
+        return _share(origin, bucket)
+
+    return _chain(branches, settings.thresholds, held_in, taken_from, months).select(
         "branch_id",
         *named(
             months_ahead="months",
@@ -136,7 +150,7 @@ def migration_backtest(
     The default curve, the forecast and the provisions assume that roll rates are stable. A
     ``z_score`` far from zero shows where they were not.
     """
-    buckets = _array(list(bucket_names(settings.thresholds)))
+    buckets = F.lit(list(bucket_names(settings.thresholds)))
     earlier = (
         Window.partitionBy("from_threshold", "target")
         .orderBy("month_end")
@@ -145,7 +159,7 @@ def migration_backtest(
     return (
         bucket_moves(open_book(spark, source), settings)
         .where(f"from_threshold != {ABSENT}")
-        .selectExpr("*", f"explode({buckets}) AS target")
+        .withColumn("target", F.explode(buckets))
         .groupBy("month_end", "from_threshold", "target")
         .agg(*named(opening_loans="sum(loans)", moved="sum(if(to_threshold = target, loans, 0))"))
         .withColumn("share", F.sum("moved").over(earlier) / F.sum("opening_loans").over(earlier))

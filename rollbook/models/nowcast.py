@@ -2,7 +2,8 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
 from rollbook.functions.money import fraction, total, total_or_zero
@@ -10,6 +11,7 @@ from rollbook.operators.cohort import EVENT_AMOUNT, OPENING_AMOUNT, follow_cohor
 from rollbook.operators.timeline import complete_months
 from rollbook.settings import DEFAULTS, InflowWindow, Settings
 from rollbook.sources.book import Source, open_book
+from rollbook.sources.tables import materialize
 
 
 def _branch_counts(followed: DataFrame, window: InflowWindow, days_seen: int) -> DataFrame:
@@ -33,6 +35,19 @@ def _branch_counts(followed: DataFrame, window: InflowWindow, days_seen: int) ->
     )
 
 
+def _chance_of_late_arrears(branches: DataFrame, credibility_events: float) -> Column:
+    """A branch's chance that a loan which is still current falls overdue in the remaining days."""
+    past_share, early_share, late_share = branches.select(
+        fraction("sum(past_events)", "sum(past_loans)"),
+        fraction("sum(overdue_loans)", "sum(cohort_loans)"),
+        fraction("sum(past_events - past_early)", "sum(past_loans - past_early)"),
+    ).first()
+    seen = F.expr("past_events + overdue_loans")
+    expected = F.col("past_loans") * past_share + F.col("cohort_loans") * early_share
+    relative_risk = F.try_divide(seen + credibility_events, expected + credibility_events)
+    return 1 - F.pow(1 - F.lit(late_share).cast("double"), relative_risk)
+
+
 def inflow_rate_nowcast(
     spark: SparkSession,
     source: Source,
@@ -56,25 +71,12 @@ def inflow_rate_nowcast(
     complete = [InflowWindow.of_month(month) for month in complete_months(book.loan_snapshot)]
     history = [month for month in complete if month.end <= window.opening_date]
     followed = with_requests(follow_cohort(book, settings, [*history, window]), book.loan_request)
-
-    def bank_wide(events: str, loans: str) -> str:
-        return f"try_divide(sum({events}) OVER (), sum({loans}) OVER ())"
-
-    expected_events = (
-        f"past_loans * {bank_wide('past_events', 'past_loans')}"
-        f" + cohort_loans * {bank_wide('overdue_loans', 'cohort_loans')}"
-    )
-    relative_risk = (
-        f"try_divide(past_events + overdue_loans + {credibility_events}D,"
-        f" {expected_events} + {credibility_events}D)"
-    )
+    branches = materialize(_branch_counts(followed, window, days_seen), "branches")
     seen_through = min(window.opening_date + timedelta(days=days_seen), window.end)
-    late_share = bank_wide("past_events - past_early", "past_loans - past_early")
-    chance = f"1 - pow(1 - {late_share}, {relative_risk})" if seen_through < window.end else "0D"
-    # The windows run over one row per branch.
+    is_over = seen_through == window.end
+    chance = F.lit(0.0) if is_over else _chance_of_late_arrears(branches, credibility_events)
     return (
-        _branch_counts(followed, window, days_seen)
-        .selectExpr("*", f"{chance} AS chance")
+        branches.withColumn("chance", chance)
         .where("cohort_loans > 0")
         .select(
             "branch_id",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.functions.dates import dated, is_month_end
-from rollbook.functions.money import legacy_principal
 from rollbook.operators.history import (
     LAST_DAY,
     in_date_order,
@@ -23,10 +22,10 @@ from rollbook.operators.history import (
     whole_history,
 )
 from rollbook.operators.lookups import type_name_per_deal, with_customer_type
-from rollbook.operators.readings import PREFERRED_DPD, fact_readings, snapshot_readings
+from rollbook.operators.readings import PREFERRED_DPD, SNAPSHOT_DPD, fact_readings
 from rollbook.operators.scope import eligible_rows
-from rollbook.operators.valuation import revalue_daily
-from rollbook.settings import ONE_DAY, CurePeriods, Settings
+from rollbook.operators.valuation import revalue_across_cutover, revalue_daily
+from rollbook.settings import CurePeriods, Settings
 from rollbook.sources.book import LoanBook
 
 LOAN_MONTH = ["report_month", *LOAN]
@@ -52,20 +51,21 @@ def panel_readings(
 ) -> DataFrame:
     """The stacked daily rows that a panel over ``first`` to ``last`` is merged from.
 
-    With ``balances``, the older system supplies ``balance`` before the cut-over and the snapshot
-    from then on; neither stands in for the other. With ``customers``, ``customer_id`` comes along.
+    On request they bring the ``balance`` and the snapshot's ``customer_id`` along. A range
+    wholly after the cut-over does not need the older system's table.
     """
     in_range = dated(first, last)
     listed = eligible_rows(book.loan_snapshot.where(in_range), book.commercial_type, settings.scope)
-    others = [fact_readings(book.overdue_fact.where(in_range))]
-    extra = {"customer_id": "customer_id"} if customers else {}
-    if balances:
-        listed = revalue_daily(listed, book.fx_rate, settings.local_currency)
-        extra["balance"] = f"if(as_of >= DATE'{settings.cutover}', balance, NULL)"
-    if balances and first < settings.cutover:
-        older = book.legacy_snapshot.where(dated(first, min(last, settings.cutover - ONE_DAY)))
-        others.append(older.select(*LOAN_DAY, *named(balance=legacy_principal())))
-    return stack(snapshot_readings(listed, **extra), *others)
+    carry = [f"{SNAPSHOT_DPD} AS snapshot_dpd", *(["customer_id"] if customers else [])]
+    if not balances:
+        listed = listed.selectExpr(*LOAN_DAY, *carry)
+    elif first < settings.cutover:
+        legacy = book.legacy_snapshot.where(in_range)
+        listed = revalue_across_cutover(listed, legacy, book.fx_rate, settings, carry)
+    else:
+        valued = revalue_daily(listed, book.fx_rate, settings.local_currency)
+        listed = valued.selectExpr(*LOAN_DAY, *carry, "balance")
+    return stack(listed.drop("revalued"), fact_readings(book.overdue_fact.where(in_range)))
 
 
 def scope_overdue_feed(runs: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:

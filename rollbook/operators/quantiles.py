@@ -16,7 +16,9 @@ _ACCURACY = 4000
 _EXACT_AS_DOUBLE = 1e13
 
 
-def _look_up_amounts(rows: DataFrame, estimates: DataFrame, by: Sequence[str], amount: str):
+def _look_up_amounts(
+    rows: DataFrame, estimates: DataFrame, by: Sequence[str], amount: str
+) -> DataFrame:
     """Of the amounts that share an estimate's double, the one nearest to the wanted position."""
     key = [*by, "quantile"]
     candidates = (

@@ -17,6 +17,8 @@ from rollbook.operators.scope import eligible_rows
 from rollbook.settings import Scope
 from rollbook.sources.book import LoanBook
 
+SNAPSHOT_DPD = "coalesce(dpd, 0)"
+
 # A known fact DPD overrules the snapshot.
 PREFERRED_DPD = "coalesce(fact_dpd, snapshot_dpd)"
 
@@ -36,7 +38,7 @@ def bucketed(book: LoanBook, thresholds: Collection[int]) -> LoanBook:
 
 def snapshot_readings(snapshot: DataFrame, **extra: str | Column) -> DataFrame:
     """Snapshot rows cut down to the loan-day, ``snapshot_dpd`` and the ``extra`` columns."""
-    return snapshot.select(*LOAN_DAY, *named(snapshot_dpd="coalesce(dpd, 0)", **extra))
+    return snapshot.select(*LOAN_DAY, *named(snapshot_dpd=SNAPSHOT_DPD, **extra))
 
 
 def fact_readings(fact: DataFrame) -> DataFrame:

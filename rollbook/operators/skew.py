@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"):
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join rows to an aggregate over the same keys, so that a hot key can be split.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. An aggregate is already partitioned by its keys and would be joined in place, leaving
     the hot key to one task. Rebalancing the small side gives that partitioning up.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    return rows.join(summary.hint("rebalance"), list(on))

@@ -4,11 +4,15 @@ The reports differ on purpose. Cure follows each day's quote. Inflow freezes one
 sides of its ratio, so that currency moves cannot pass for credit risk.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import named
-from rollbook.functions.money import booked_balance, revalued
+from rollbook.functions.columns import LOAN_DAY, named
+from rollbook.functions.money import booked_balance, legacy_principal, revalued
+from rollbook.operators.history import stack
+from rollbook.settings import Settings
 
 
 def with_quote(
@@ -38,6 +42,24 @@ def revalue_daily(rows: DataFrame, fx_rate: DataFrame, local_currency: int) -> D
     return _valued(with_quote(rows, fx_rate, "as_of"), use_quote)
 
 
+def revalue_across_cutover(
+    rows: DataFrame, legacy: DataFrame, fx_rate: DataFrame, settings: Settings, carry: Sequence[str]
+) -> DataFrame:
+    """Snapshot rows, with the expressions in ``carry``, stacked with the older system's rows.
+
+    Merged by loan-day, they give one ``balance``: the older system's before the cut-over, and the
+    daily revaluation from then on. Neither stands in for the other. Earlier snapshot rows are
+    scanned apart, so that their amounts are not even read.
+    """
+    before = f"as_of < DATE'{settings.cutover}'"
+    later = revalue_daily(rows.where(f"NOT {before}"), fx_rate, settings.local_currency)
+    return stack(
+        later.selectExpr(*LOAN_DAY, *carry, "basis = 'revalued' AS revalued", "balance"),
+        rows.where(before).selectExpr(*LOAN_DAY, *carry),
+        legacy.where(before).select(*LOAN_DAY, *named(balance=legacy_principal())),
+    )
+
+
 def revalue_fixed(rows: DataFrame, fx_rate: DataFrame, day: str) -> DataFrame:
     """Add ``balance`` and its ``basis`` at the rate of ``day``, a column or date literal.
 

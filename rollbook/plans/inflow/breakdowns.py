@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import LOAN, LOAN_DAY, named, sums
+from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.functions.money import TOTAL, fraction, total
 from rollbook.operators.cohort import (
     EVENT_AMOUNT,
-    OPENING_AMOUNT,
     follow_cohort,
     performing_loans,
     rate_columns,
@@ -138,22 +137,26 @@ def inflow_mix_decomposition(
     book = open_book(spark, source)
     windows = [settings.months_back(1).window, settings.window]
     old, new = (window.month_name for window in windows)
-    amounts, weights, rates = {}, {}, {}
-    for month, window in zip((old, new), windows):
-        opened = f"opening_date = DATE'{window.opening_date}'"
-        opening, event = f"{month}_opening", f"{month}_event"
-        amounts[opening] = f"if({opened}, {OPENING_AMOUNT}, NULL)"
-        amounts[event] = f"if({opened}, {EVENT_AMOUNT}, NULL)"
-        weights[f"{month}_weight"] = fraction(opening, f"sum({opening}) OVER ()")
-        rates[f"{month}_rate"] = fraction(event, opening)
-    # One row per loan type is left when the weights are taken over all rows.
+    whole_cohort = "sum(denominator) OVER (PARTITION BY opening_date)"
+    by_month = {
+        f"{window.month_name}_{measure}": (
+            f"sum(if(opening_date = DATE'{window.opening_date}', {measure}, 0D))"
+        )
+        for measure in ("weight", "rate")
+        for window in windows
+    }
     return (
         with_loan_types(follow_cohort(book, settings, windows), book)
-        .select(*named(loan_type_name="coalesce(loan_type_name, '')", **amounts))
+        .groupBy("opening_date", *named(loan_type_name="coalesce(loan_type_name, '')"))
+        .agg(*rate_columns())
+        .withColumns(
+            {
+                "weight": fraction("denominator", whole_cohort),
+                "rate": fraction("coalesce(numerator, 0)", "denominator"),
+            }
+        )
         .groupBy("loan_type_name")
-        .agg(*sums(*amounts))
-        .select("loan_type_name", *named(**weights, **rates))
-        .fillna(0.0)
+        .agg(*named(**by_month))
         .selectExpr(
             "*",
             f"({new}_weight - {old}_weight) * {old}_rate + 0D AS mix_effect",

@@ -1,5 +1,6 @@
 """The month-end run: both reports from one set of settings, and a manifest of what was written."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from rollbook.sources.book import Source, open_book
 from rollbook.sources.folders import work_folder
 from rollbook.sources.versioned import Unfinished, VersionedTable
 
+_log = logging.getLogger(__name__)
+
 # Each report's job, and the amount whose sum a recipient checks their copy against.
 REPORTS = {
     "cure": (cure_report, "p1_balance + p2_balance"),
@@ -72,7 +75,7 @@ def publish_reports(
     where it was, without redoing a finished report.
     """
     month = report_month(settings)
-    book = open_book(spark, source)
+    book = open_book(spark, source, verify=True)
     output = output or work_folder(spark, "reports")
     manifest = _table(spark, output, "manifest", month)
     reports = {name: _table(spark, output, name, month) for name in REPORTS}
@@ -81,6 +84,7 @@ def publish_reports(
     def publish(name: str) -> int:
         (job, _), finished = REPORTS[name], reports[name].note()
         if finished.get("run") == this_run:
+            _log.info("Keeping the %s report that the stopped run had finished", name)
             return finished["version"]
         return reports[name].write(job(spark, book, settings), run=this_run)
 

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.columns import LOAN_DAY, named
 from rollbook.functions.money import booked_balance, legacy_principal, nominal_balance
-from rollbook.operators.history import expand_runs, merge_runs, stack
-from rollbook.operators.valuation import revalue_daily, revalue_fixed, revalue_last_known
+from rollbook.operators.history import expand_runs, merge_runs
+from rollbook.operators.valuation import (
+    revalue_across_cutover,
+    revalue_daily,
+    revalue_fixed,
+    revalue_last_known,
+)
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
 
@@ -63,14 +68,9 @@ def cutover_balance(
     Before the cut-over only the older system counts: where it has no row, the balance is unknown.
     """
     book = open_book(spark, source)
-    before = f"as_of < DATE'{settings.cutover}'"
-    newer = revalue_daily(book.loan_snapshot, book.fx_rate, settings.local_currency).selectExpr(
-        *LOAN_DAY,
-        f"{before} AS from_legacy",
-        f"NOT {before} AND basis = 'revalued' AS revalued",
-        f"if({before}, NULL, balance) AS balance",
+    rows = revalue_across_cutover(
+        book.loan_snapshot, book.legacy_snapshot, book.fx_rate, settings, ["true AS in_snapshot"]
     )
-    older = legacy_balance(spark, book).where(before)
-    runs = merge_runs(stack(newer, older)).where("from_legacy IS NOT NULL")
-    basis = "CASE WHEN from_legacy THEN 'legacy' WHEN revalued THEN 'revalued' ELSE 'booked' END"
+    runs = merge_runs(rows).where("in_snapshot")
+    basis = "CASE revalued WHEN true THEN 'revalued' WHEN false THEN 'booked' ELSE 'legacy' END"
     return expand_runs(runs).select(*LOAN_DAY, *named(basis=basis), "balance")

@@ -166,7 +166,7 @@ class Settings:
 _SECTIONS = {"scope": Scope, "periods": CurePeriods, "window": InflowWindow}
 
 
-def _from_table(kind: type, table: dict):
+def _from_table(kind: type, table: dict) -> object:
     unknown = sorted(table.keys() - kind.__dataclass_fields__.keys())
     _require(not unknown, f"unknown keys {unknown}")
     fields = {}

@@ -41,11 +41,14 @@ class LoanBook:
         return self.table(name)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> LoanBook:
+    def from_folder(
+        cls, spark: SparkSession, folder: str | os.PathLike, *, verify: bool = False
+    ) -> LoanBook:
         """The tables in a folder, read with their declared schemas.
 
         They are the ones last loaded there by ``load_source_tables``, or else plain Parquet files
-        or folders named ``<table>.parquet``.
+        or folders named ``<table>.parquet``. Spark reads a column that those lack as null; to raise
+        ``MissingColumns`` instead, at the cost of a look at each table's files, pass ``verify``.
         """
         loaded = VersionedTable(spark, f"{folder}/load_counts").note().get("tables", {})
 
@@ -55,7 +58,8 @@ class LoanBook:
                 path, rows = table.folder(loaded[name]), table.read(loaded[name])
             else:
                 path = f"{folder}/{name}.parquet"
-                rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+                declared = spark.read.schema(SCHEMAS[name])
+                rows = read_extract(spark, path, name) if verify else declared.parquet(path)
             is_lookup = name in LOOKUP_TABLES
             if is_lookup and folders.size_in_bytes(spark, path) <= BROADCAST_LIMIT_BYTES:
                 return F.broadcast(rows)
@@ -88,6 +92,8 @@ class LoanBook:
 Source = str | os.PathLike | LoanBook
 
 
-def open_book(spark: SparkSession, source: Source) -> LoanBook:
+def open_book(spark: SparkSession, source: Source, *, verify: bool = False) -> LoanBook:
     """The book that a job was given, or the one in the folder that it was given."""
-    return source if isinstance(source, LoanBook) else LoanBook.from_folder(spark, source)
+    if isinstance(source, LoanBook):
+        return source
+    return LoanBook.from_folder(spark, source, verify=verify)

@@ -122,7 +122,9 @@ def conform(delivered: DataFrame, table: str) -> DataFrame:
     return delivered.select(columns)
 
 
-def read_extract(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, table: str, file_format: str = "parquet"
+) -> DataFrame:
     """One delivered file or folder, conformed to the declared schema of ``table``."""
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
     return conform(reader.load(path), table)

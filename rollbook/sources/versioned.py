@@ -1,5 +1,6 @@
 """Parquet tables that are updated without changing or removing a file."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from rollbook.sources import folders
 from rollbook.sources.tables import in_even_files, no_rows
 
+_log = logging.getLogger(__name__)
+
 
 class Unfinished(LookupError):
     """A table, or the wanted version of it, was never written to its end."""
@@ -66,6 +69,7 @@ class VersionedTable:
             written = [f"{name}/{part}" for part in folders.children(self.spark, target, split_by)]
         note.update(version=version, folders=[*keep, *written], schema=rows.schema.jsonValue())
         folders.mark_finished(self.spark, target, note)
+        _log.info("Wrote %s", target)
         return version
 
     def replace_partitions(self, rows: DataFrame, split_by: str, values: Sequence[date]) -> None:

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -62,3 +63,8 @@ def test_toml_overrides_only_what_it_names():
 def test_a_misspelt_toml_key_is_not_ignored():
     with pytest.raises(ValueError, match="cutoff"):
         Settings.from_toml("[periods]\ncutoff = 2026-05-31")
+
+
+def test_the_readme_shows_the_real_defaults():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert Settings.from_toml(readme.split("```toml")[1].split("```")[0]) == DEFAULTS

@@ -50,12 +50,13 @@ def test_quarantined_rows_carry_their_reason(spark, book, output):
     ]
 
 
-def test_a_missing_column_stops_the_load_before_any_write(spark, book, output):
+@pytest.mark.parametrize("job", [load_source_tables, publish_reports])
+def test_a_missing_column_stops_the_job_before_any_write(spark, book, output, job):
     folder = book()
-    (file,) = data_files(folder, "loan_type.parquet")
-    pq.write_table(pq.read_table(file).drop_columns("loan_type_name"), file)
+    (file,) = data_files(folder, "fx_rate.parquet")
+    pq.write_table(pq.read_table(file).drop_columns("base"), file)
     with pytest.raises(MissingColumns):
-        load_source_tables(spark, folder, output=output)
+        job(spark, folder, output=output)
     assert not Path(output).exists()
 
 
