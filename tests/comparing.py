@@ -22,9 +22,9 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [str(v) for v in row if not isinstance(v, float)])
+def _in_order(table: pa.Table) -> pa.Table:
+    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
+    return table.sort_by([(name, "ascending") for name in exact])
 
 
 def _same(left: object, right: object) -> bool:
@@ -44,9 +44,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Equal names, types and rows in any order. Only doubles may differ, in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for got, wanted in zip(actual.columns, expected.columns):
+        if not got.equals(wanted):
+            for row, same in enumerate(map(_same, got.to_pylist(), wanted.to_pylist())):
+                assert same, [table.slice(row, 1).to_pylist() for table in (actual, expected)]
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, name: str, folder: str | Path) -> None:

@@ -152,6 +152,12 @@ def test_the_forecast_moves_principal_without_losing_any(spark, halving_book):
     assert dict(second_month) == {"current": 500, "91-120": 1750, "absent": 750}
 
 
+def test_a_branch_that_closed_before_the_last_month_has_no_forecast(spark, book):
+    rows = [snapshot(1, as_of, branch_id=1) for as_of in ("03-31", "04-30", "05-31")]
+    folder = book(loan_snapshot=[*rows, snapshot(1, "03-31", branch_id=2)])
+    assert rows_of(bucket_balance_forecast(spark, folder), "branch_id") == [(1,)] * 12 * 9
+
+
 def test_provisions_follow_stage_and_loss_rate(spark, halving_book):
     assumptions = LossAssumptions(unsecured_loss_rate=0.8)
     provisions = expected_credit_loss(spark, halving_book, assumptions=assumptions)

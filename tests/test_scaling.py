@@ -6,6 +6,7 @@ import re
 import pytest
 
 from rollbook import LoanBook
+from rollbook.concurrency import side_by_side
 from rollbook.jobs import JOBS
 from rollbook.operators.skew import join_summary
 from tests.books import FACT_BRANCH, fact, history, legacy, snapshot
@@ -45,10 +46,10 @@ def shuffled_rows(node) -> int:
     return own + sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
 
 
-@pytest.mark.parametrize("name", WRITE_NOTHING)
-def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, sample_book, name):
-    plan = plan_of(JOBS[name](spark, sample_book))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, sample_book):
+    unwanted = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+    plans = side_by_side(spark, lambda name: plan_of(JOBS[name](spark, sample_book)), WRITE_NOTHING)
+    assert [name for name, plan in zip(WRITE_NOTHING, plans) if unwanted.search(plan)] == []
 
 
 @pytest.mark.parametrize("name", ["cure_report", "inflow_report"])
