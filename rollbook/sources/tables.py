@@ -51,8 +51,8 @@ def append_unseen(
 ) -> None:
     """Append each row whose key the table lacks, once. Doing it again adds nothing.
 
-    With ``days``, the dates that occur in ``rows``, the table is split by ``as_of`` and only the
-    keys of those days are read.
+    With ``days``, the dates on which the table may have some of the rows, it is split by ``as_of``
+    and only the keys of those days are read.
     """
     stored = read_table(rows.sparkSession, path, rows.schema)
     if days is not None:

@@ -52,6 +52,15 @@ def test_a_stream_that_is_stopped_after_a_write_loses_and_doubles_nothing(
     assert_matches_sql(job(spark, folder, output=output), job.__name__, odd_book)
 
 
+def test_the_landed_table_can_feed_the_other_streams(spark, book, output):
+    folder = book(loan_snapshot=[snapshot(1, "05-01", 3)], overdue_fact=[fact(1, "05-01", 4)])
+    ingest.stream_snapshot_ingest(spark, folder, output=output)
+    Path(output, "loan_snapshot.parquet").symlink_to(Path(output, "landed"))
+    Path(output, "overdue_fact.parquet").symlink_to(Path(folder, "overdue_fact.parquet"))
+    found = mismatches.stream_dpd_mismatches(spark, output)
+    assert rows_of(found, "as_of", "snapshot_dpd", "fact_dpd") == [(day("05-01"), 3, 4)]
+
+
 def test_late_rows_move_and_withdraw_events(spark, book, output):
     def events():
         return rows_of(stream_threshold_crossings(spark, folder, output=output), "deal_id", "as_of")
