@@ -20,21 +20,25 @@ def _if_own_account(amount: str, account: str, other: str) -> str:
     return f"if({account} != '' AND NOT {account} <=> {other}, {amount}, 0)"
 
 
-def _principal(suffix: str) -> str:
-    parts = [f"{part}{suffix}" for part in _FACE_PARTS]
-    parts += [f"abs({part}{suffix})" for part in _SIGNED_PARTS]
-    parts += [
-        _if_own_account(f"coalesce(principal{suffix}, 0)", "principal_account", "rollover_account"),
-        _if_own_account(f"rollover{suffix}", "rollover_account", "revised_rollover_account"),
+def _principal(amount: str) -> str:
+    """The sum of the parts of principal. ``amount`` is a template that reads one ``{part}``."""
+    not_yet_due = f"coalesce({amount.format(part='principal')}, 0)"
+    prolonged = amount.format(part="rollover")
+    parts = [
+        *(amount.format(part=part) for part in _FACE_PARTS),
+        *(f"abs({amount.format(part=part)})" for part in _SIGNED_PARTS),
+        _if_own_account(not_yet_due, "principal_account", "rollover_account"),
+        _if_own_account(prolonged, "rollover_account", "revised_rollover_account"),
     ]
     return f"({' + '.join(parts)})"
 
 
-_NOMINAL = _principal("")
-_BOOKED = _principal("_eq")
+_NOMINAL = _principal("{part}")
+_BOOKED = _principal("{part}_eq")
 
 
-def _in_major_units(minor: str) -> Column:
+def in_major_units(minor: str) -> Column:
+    """An amount in minor units as a balance."""
     return F.expr(f"cast({minor} * 0.01 AS {BALANCE})")
 
 
@@ -43,17 +47,25 @@ def nominal_minor() -> Column:
     return F.expr(_NOMINAL)
 
 
+def nominal_or_booked_minor(use_nominal: str) -> Column:
+    """A snapshot row's principal in minor units: nominal where a column says so, else as booked.
+
+    Choosing part by part needs the sum only once, which halves the code that Spark generates.
+    """
+    return F.expr(_principal(f"if({use_nominal}, {{part}}, {{part}}_eq)"))
+
+
 def nominal_balance() -> Column:
     """A snapshot row's principal in its own currency.
 
     Principal not yet due may be missing; any other missing part that counts makes it unknown.
     """
-    return _in_major_units(_NOMINAL)
+    return in_major_units(_NOMINAL)
 
 
 def booked_balance() -> Column:
     """A snapshot row's principal in local currency, as the ledger booked it."""
-    return _in_major_units(_BOOKED)
+    return in_major_units(_BOOKED)
 
 
 def legacy_principal() -> Column:
@@ -65,15 +77,17 @@ def legacy_principal() -> Column:
     parts = ("rollover", *_FACE_PARTS)
     restructured = " + ".join(["abs(revised_rollover_eq)", *(f"{part}_eq" for part in parts)])
     recoverable = "rest_eq - (hopeless_eq + hopeless_overdue_eq)"
-    return _in_major_units(f"if(revised_rollover_eq < 0, {restructured}, {recoverable})")
+    return in_major_units(f"if(revised_rollover_eq < 0, {restructured}, {recoverable})")
 
 
-def revalued(minor: str = _NOMINAL) -> Column:
-    """An amount in local currency at the row's ``rate`` per ``base`` units; null if base is 0.
+def revalued(minor: str) -> Column:
+    """A column in local currency at the row's ``rate`` per ``base`` units; null if base is 0.
 
-    Whole minor units times a rate is exact, so the one division is the only rounding.
+    Whole minor units times a rate is exact, so the one division is the only rounding. Most of a
+    book is quoted at par, and is spared even that.
     """
-    return F.expr(f"cast(try_divide({minor} * rate, base * 100L) AS {BALANCE})")
+    converted = F.expr(f"cast(try_divide({minor} * rate, base * 100L) AS {BALANCE})")
+    return F.when(F.expr("rate = 1 AND base = 1"), in_major_units(minor)).otherwise(converted)
 
 
 def total(amount: str) -> Column:

@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN_DAY, named
-from rollbook.functions.money import booked_balance, legacy_principal, revalued
+from rollbook.functions.money import (
+    in_major_units,
+    legacy_principal,
+    nominal_or_booked_minor,
+    revalued,
+)
 from rollbook.operators.history import stack
 from rollbook.settings import Settings
 
@@ -25,12 +30,19 @@ def with_quote(
 
 
 def _valued(quoted: DataFrame, use_quote: Column) -> DataFrame:
-    return quoted.withColumns(
-        {
-            "basis": F.when(use_quote, "revalued").otherwise("booked"),
-            "balance": F.when(use_quote, revalued()).otherwise(booked_balance()),
-        }
-    ).drop("rate", "base")
+    """Add ``balance`` and ``basis``: nominal amounts at the row's quote, or else as booked."""
+    revalue = F.col("revalue")
+    return (
+        quoted.withColumn("revalue", use_quote)
+        .withColumn("minor", nominal_or_booked_minor("revalue"))
+        .withColumns(
+            {
+                "basis": F.when(revalue, "revalued").otherwise("booked"),
+                "balance": F.when(revalue, revalued("minor")).otherwise(in_major_units("minor")),
+            }
+        )
+        .drop("rate", "base", "revalue", "minor")
+    )
 
 
 def revalue_daily(rows: DataFrame, fx_rate: DataFrame, local_currency: int) -> DataFrame:
@@ -101,11 +113,9 @@ def revalue_last_known(rows: DataFrame, fx_rate: DataFrame) -> DataFrame:
         "base",
         "explode(sequence(as_of, coalesce(date_sub(next_quote, 1), as_of))) AS valid_on",
     )
-    balance = F.when(F.expr("rate_date IS NOT NULL"), revalued()).otherwise(booked_balance())
-    return (
+    quoted = (
         rows.join(final_quotes, "currency_id", "left")
         .withColumn("valid_on", F.least("as_of", "final_quote"))
         .join(daily_quotes, ["currency_id", "valid_on"], "left")
-        .withColumn("balance", balance)
-        .drop("final_quote", "valid_on", "rate", "base")
     )
+    return _valued(quoted, F.expr("rate_date IS NOT NULL")).drop("final_quote", "valid_on")
