@@ -1,14 +1,17 @@
 """Which bucket entries will roll into the next bucket."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, named
 from rollbook.functions.labels import product_group, transition
 from rollbook.models.scoring import PRODUCT_FEATURES, score_cases, train_model
 from rollbook.operators.entries import worst_entries
-from rollbook.operators.history import LAST_DAY, stack
-from rollbook.operators.panel import cure_panel, latest_attributes, with_holders
-from rollbook.settings import DEFAULTS, Settings
+from rollbook.operators.history import LAST_DAY, whole_history
+from rollbook.operators.panel import LOAN_MONTH, latest_attributes, overlapping_panels, with_holders
+from rollbook.settings import DEFAULTS, CurePeriods, Settings
 from rollbook.sources.book import LoanBook, Source, open_book
 from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import materialize
@@ -27,26 +30,27 @@ FEATURES = {
 }
 
 
-def roll_cases(book: LoanBook, settings: Settings) -> DataFrame:
+def roll_cases(book: LoanBook, settings: Settings, spans: Sequence[CurePeriods]) -> DataFrame:
     """Each first-period entry, what that period showed of the loan, and whether it ``rolled``."""
-    periods, thresholds = settings.periods, settings.thresholds
-    panel = cure_panel(book, settings, customers=True)
-    conduct = (
-        with_holders(panel.where("period = 1 AND dpd IS NOT NULL"))
-        .groupBy(*LOAN, "holders")
-        .agg(
-            *named(
-                closing_dpd="max_by(dpd, as_of)",
-                days_unseen=f"datediff(DATE'{periods.p1_end}', max({LAST_DAY}))",
-                payments="count_if(dpd < prev_dpd)",
-            )
-        )
+    thresholds, history = settings.thresholds, whole_history(LOAN_MONTH)
+    seen = "period = 1 AND dpd IS NOT NULL"
+    conduct = {
+        "closing_dpd": f"last(if({seen}, dpd, NULL), true)",
+        "last_seen": f"max(if({seen}, {LAST_DAY}, NULL))",
+        "payments": f"count(if({seen} AND dpd < prev_dpd, 1, NULL))",
+    }
+    panels = (
+        overlapping_panels(book, settings, spans, customers=True)
+        .withColumn("customer_id", F.expr(f"if({seen}, customer_id, NULL)"))
+        .withColumns({name: F.expr(sql).over(history) for name, sql in conduct.items()})
     )
-    entries = worst_entries(panel, thresholds).where("p1_threshold IS NOT NULL").join(conduct, LOAN)
-    days_to_roll = f"greatest(p1_threshold + {settings.roll_step}L - closing_dpd - days_unseen, 0)"
-    days_followed = (periods.end - periods.p1_end).days
-    return latest_attributes(entries, book).select(
-        *LOAN,
+    per_loan = [*LOAN_MONTH, "p2_start", "cutoff", "holders", *conduct]
+    entries = worst_entries(with_holders(panels, LOAN_MONTH), thresholds, per_loan)
+    unpaid_dpd = "closing_dpd + (datediff(p2_start, last_seen) - 1L)"
+    days_to_roll = f"greatest(p1_threshold + {settings.roll_step}L - ({unpaid_dpd}), 0)"
+    days_followed = "datediff(cutoff, p2_start) + 1"
+    return latest_attributes(entries.where("p1_threshold IS NOT NULL"), book).select(
+        *LOAN_MONTH,
         "p1_threshold",
         "p1_entry_dpd",
         "closing_dpd",
@@ -69,15 +73,12 @@ def roll_risk_scores(
     The second period's outcomes are never trained on; ``rolled`` is there for back-testing. The
     model is saved in the new folder ``output``.
     """
-    book, earlier = open_book(spark, source), settings.months_back(1)
-    if earlier.periods.end >= settings.periods.p2_start:
+    earlier, periods = settings.months_back(1).periods, settings.periods
+    if earlier.end >= periods.p2_start:
         raise ValueError("Inconsistent settings: the training outcomes would reach into period two")
-    both_months = stack(
-        roll_cases(book, earlier).selectExpr("*", "true AS training"),
-        roll_cases(book, settings).selectExpr("*", "false AS training"),
-    )
-    cases = materialize(both_months, "cases")
+    cases = materialize(roll_cases(open_book(spark, source), settings, [earlier, periods]), "cases")
+    is_current = F.col("report_month") == periods.p2_start.replace(day=1)
     model = output or work_folder(spark, "roll-model")
-    train_model(cases.where("training"), FEATURES, "rolled", model)
-    scored = score_cases(cases.where("NOT training"), FEATURES, model)
+    train_model(cases.where(~is_current), FEATURES, "rolled", model)
+    scored = score_cases(cases.where(is_current), FEATURES, model)
     return scored.select(*LOAN, "p1_threshold", "score", "rolled")

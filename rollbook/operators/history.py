@@ -72,6 +72,13 @@ def merge_runs(rows: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     column has its greatest value, with unchanged consecutive days folded together. Runs never
     cross a month-end. The result is partitioned by ``by``, so per-loan windows and aggregations
     that follow need no further shuffle.
+
+    For one loan and month, with the bits written out from day 1::
+
+        snapshot, DPD 0   1 1 1 1 0 0 0 0
+        snapshot, DPD 1   0 0 0 0 1 0 0 0
+        fact, DPD 0       0 0 1 1 1 1 1 0
+        breaks            1 0 1 0 1 1 0 1    so the runs are days 1-2, 3-4, 5 and 6-7
     """
     values = [column for column in rows.columns if column not in (*by, "as_of")]
     # A run ends wherever any of the loan's rows starts or stops occurring.
@@ -82,6 +89,7 @@ def merge_runs(rows: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
         .withColumn("breaks", breaks.over(Window.partitionBy(*by, "month")))
         .withColumn("day_mask", F.expr("day_mask & breaks"))
     )
+    # x ^ (x - 1) has one bit for each position up to and including the lowest set bit of x.
     later_breaks = "shiftright(breaks, day(as_of))"
     days_to_next_break = f"bit_count({later_breaks} ^ ({later_breaks} - 1))"
     return first_days.groupBy(*by, "as_of", *named(days=days_to_next_break)).agg(
@@ -97,6 +105,16 @@ def expand_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def split_runs(runs: DataFrame, condition: str) -> DataFrame:
+    """Take the runs that meet ``condition`` apart into runs of one day, and keep the others."""
+    return (
+        runs.withColumn("pieces", F.expr(f"if({condition}, days, 1)"))
+        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+        .withColumns({"as_of": F.date_add("as_of", "piece"), "days": F.expr("days - pieces + 1")})
+        .drop("pieces", "piece")
+    )
+
+
 def totals_by_day(runs: DataFrame, by: Sequence[str], **measures: str | Column) -> DataFrame:
     """Additive ``measures`` over the runs that cover each ``as_of``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
-from rollbook.functions.dates import dated, is_month_end
+from rollbook.functions.dates import dated
 from rollbook.operators.history import (
     LAST_DAY,
     in_date_order,
@@ -120,27 +120,53 @@ def cure_panel(
     return with_holders(panel) if customers else panel
 
 
-def monthly_panels(
-    book: LoanBook, settings: Settings, months: Sequence[date], *, customers: bool = False
+def overlapping_panels(
+    book: LoanBook,
+    settings: Settings,
+    spans: Sequence[CurePeriods],
+    *,
+    balances: bool = False,
+    customers: bool = False,
 ) -> DataFrame:
-    """The panel, with balances, of each whole ``report_month`` and the month before, in one pass.
+    """The panel of each of ``spans``, from one pass, with its ``p2_start`` and ``cutoff``.
 
-    A run serves up to three panels: as second period, as first period and, on a month-end, as
-    baseline. It is copied after the shuffle, and each panel then sees only its own copies.
+    A panel is known by its ``report_month``, in which its second period starts. A run is copied,
+    after the shuffle, to each panel that it lies in, and a panel then sees only its own copies.
     """
-    spans = [settings.for_month(month).periods for month in months] or [settings.periods]
-    first, last = min(span.baseline for span in spans), max(span.end for span in spans)
-    readings = panel_readings(book, settings, first, last, balances=True, customers=customers)
+    if not spans:
+        wanted = {"balances": balances, "customers": customers}
+        return overlapping_panels(book, settings, [settings.periods], **wanted).limit(0)
+    last_days = sorted({day for span in spans for day in (span.baseline, span.p1_end, span.end)})
+    readings = panel_readings(
+        book, settings, last_days[0], last_days[-1], balances=balances, customers=customers
+    )
+    # The last day of a period stays a run of its own, so that no run straddles two periods.
+    closes = F.when(F.col("as_of").isin(last_days), F.col("as_of"))
+    bounds = [F.struct(*map(F.lit, (span.p1_start, span.p2_start, span.end))) for span in spans]
     copies = (
-        merge_runs(readings.withColumn("month_end", is_month_end()))
-        .selectExpr("*", "explode(sequence(if(month_end, 0, 1), 2)) AS period")
-        .selectExpr("*", "add_months(trunc(as_of, 'MM'), 2 - period) AS report_month")
-        .where(F.col("report_month").isin(list(months)))
+        merge_runs(readings.withColumn("closes", closes))
+        .select("*", F.inline(F.array(bounds)).alias("p1_start", "p2_start", "cutoff"))
+        .where("as_of >= date_sub(p1_start, 1) AND as_of <= cutoff")
+        .selectExpr(
+            "*",
+            "trunc(p2_start, 'MM') AS report_month",
+            "int(as_of >= p1_start) + int(as_of >= p2_start) AS period",
+        )
     )
-    panels = fill_balance_gaps(reconcile(copies, LOAN_MONTH), LOAN_MONTH)
+    panels = reconcile(copies, LOAN_MONTH)
+    if balances:
+        panels = fill_balance_gaps(panels, LOAN_MONTH)
     return with_holders(panels, LOAN_MONTH) if customers else panels
 
 
+def monthly_panels(
+    book: LoanBook, settings: Settings, months: Sequence[date], *, customers: bool = False
+) -> DataFrame:
+    """The panel, with balances, of each whole ``report_month`` and the month before it."""
+    spans = [settings.for_month(month).periods for month in sorted(set(months))]
+    return overlapping_panels(book, settings, spans, balances=True, customers=customers)
+
+
 def fill_balance_gaps(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     """Give a row without a balance the nearest earlier one, or else the nearest later one.
 
@@ -158,6 +184,23 @@ def fill_balance_gaps(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     return panel.withColumns(candidates).withColumns(filled).drop(*candidates)
 
 
+def fill_attributes(panel: DataFrame, book: LoanBook) -> DataFrame:
+    """Give every row of a panel its loan's ``loan_type_name`` and latest known ``customer_type``.
+
+    A job that reports loans rather than days moves far fewer rows with :func:`latest_attributes`.
+    """
+    return (
+        with_customer_type(panel, book.counterparty)
+        .join(type_name_per_deal(book.loan_request_dim), "deal_id", "left")
+        .withColumns(
+            {
+                "loan_type_name": F.expr("nvl2(first_listed, loan_type_name, NULL)"),
+                "customer_type": F.last("customer_type", ignorenulls=True).over(whole_history()),
+            }
+        )
+    )
+
+
 def with_holders(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     """Add ``holders``: the loan's customers, the most recent first; null if it was never listed.
 

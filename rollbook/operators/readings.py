@@ -23,13 +23,17 @@ SNAPSHOT_DPD = "coalesce(dpd, 0)"
 PREFERRED_DPD = "coalesce(fact_dpd, snapshot_dpd)"
 
 
-def bucketed(book: LoanBook, thresholds: Collection[int]) -> LoanBook:
+def bucketed(
+    book: LoanBook, thresholds: Collection[int], *, exact_from: int | None = None
+) -> LoanBook:
     """The book with every known DPD lowered to the threshold it has reached, or to 0.
 
     An overdue loan's DPD changes daily, but its bucket does not. For a job that only compares DPD
-    with these thresholds the result is the same, and overdue days form long runs too.
+    with these thresholds the result is the same, and overdue days form long runs too. A DPD of
+    ``exact_from`` or more is left as it is.
     """
-    coarse = F.when(F.expr("dpd IS NOT NULL"), bucket_of("dpd", sorted(thresholds)))
+    lowered = F.col("dpd").isNotNull() if exact_from is None else F.col("dpd") < exact_from
+    coarse = F.when(lowered, bucket_of("dpd", sorted(thresholds))).otherwise(F.col("dpd"))
     return book.replace(
         loan_snapshot=book.loan_snapshot.withColumn("dpd", coarse),
         overdue_fact=book.overdue_fact.withColumn("dpd", coarse),

@@ -8,7 +8,13 @@ from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.functions.labels import product_group, transition
 from rollbook.operators.entries import crossings, first_entries, worst_entries
 from rollbook.operators.history import expand_runs, merge_runs
-from rollbook.operators.panel import cure_panel, latest_attributes, panel_readings, reconcile
+from rollbook.operators.panel import (
+    cure_panel,
+    fill_attributes,
+    latest_attributes,
+    panel_readings,
+    reconcile,
+)
 from rollbook.operators.readings import bucketed
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -54,10 +60,8 @@ def daily_loan_state(
 ) -> DataFrame:
     """The whole panel by day: DPD, previous DPD, gap-filled balance and latest attributes."""
     book = open_book(spark, source)
-    runs = cure_panel(book, settings, balances=True, customers=True).select(
-        *LOAN_DAY, "days", "dpd", "prev_dpd", "balance", "holders"
-    )
-    return expand_runs(latest_attributes(runs, book)).selectExpr(
+    panel = cure_panel(book, settings, balances=True, customers=True)
+    return expand_runs(fill_attributes(panel, book)).selectExpr(
         *LOAN_DAY,
         "dpd",
         "if(day_of_run = 0, prev_dpd, dpd) AS prev_dpd",

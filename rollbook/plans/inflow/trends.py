@@ -1,9 +1,12 @@
 """The inflow rate over time: by month, by day, by opening day and by day of knowledge."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.columns import LOAN, named
+from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.functions.dates import utc_date
 from rollbook.functions.money import (
     booked_balance,
@@ -26,9 +29,15 @@ from rollbook.operators.cohort import (
     watched_rows,
     with_requests,
 )
-from rollbook.operators.history import before_now, expand_runs, stack, totals_by_day
-from rollbook.operators.readings import dpd_runs
-from rollbook.operators.scope import covered_deal_type, is_eligible, with_commercial_label
+from rollbook.operators.history import (
+    LAST_DAY,
+    before_now,
+    merge_runs,
+    split_runs,
+    stack,
+    totals_by_day,
+)
+from rollbook.operators.scope import covered_deal_type, eligible_rows
 from rollbook.operators.timeline import (
     as_runs,
     calendar_days,
@@ -36,7 +45,7 @@ from rollbook.operators.timeline import (
     dates_in,
     listed_dates,
 )
-from rollbook.operators.valuation import revalue_carried
+from rollbook.operators.valuation import revalue_carried, revalue_fixed
 from rollbook.settings import DEFAULTS, ONE_DAY, InflowWindow, Settings, month_end
 from rollbook.sources.book import LoanBook, Source, open_book
 
@@ -90,30 +99,38 @@ def inflow_daily_curve(
     )
 
 
-def _current_runs(book: LoanBook, settings: Settings) -> DataFrame:
-    """Runs of eligible, current days, each with the loan's next overdue day as ``event_*``."""
-    routed = reads_fact(settings)
-    typed = book.loan_snapshot.where(covered_deal_type(settings.scope))
-    runs = dpd_runs(
-        with_commercial_label(typed, book.commercial_type, settings.scope),
-        book.overdue_fact.where(routed),
-        eligible=is_eligible(settings.scope),
-        currency_id="currency_id",
-        nominal_minor=nominal_minor(),
-        booked_balance=booked_balance(),
+def _performing_runs(book: LoanBook, settings: Settings, openings: Sequence[date]) -> DataFrame:
+    """Runs of opening days on which a loan joins the cohort, each with its next overdue day.
+
+    That day's amounts are not yet converted, since every opening day has another rate for them.
+    """
+    routed, snapshot = reads_fact(settings), book.loan_snapshot
+    may_open = F.col("as_of").isin(list(openings)) & (routed | F.expr("coalesce(dpd, 0) = 0"))
+    candidates = eligible_rows(snapshot.where(may_open), book.commercial_type, settings.scope)
+    arrears = snapshot.where(~routed & covered_deal_type(settings.scope)).where("dpd >= 1")
+    amounts = {
+        "event_currency_id": "currency_id",
+        "event_nominal_minor": nominal_minor(),
+        "event_booked_balance": booked_balance(),
+    }
+    # A loan-day has a row with ``overdue``, true or false, only if its DPD is not exactly 0.
+    not_current = book.overdue_fact.where(routed).where("dpd != 0")
+    days = stack(
+        revalue_fixed(candidates, book.fx_rate, "as_of").select(*LOAN_DAY, "balance"),
+        arrears.select(*LOAN_DAY, *named(overdue="true", **amounts)),
+        not_current.select(*LOAN_DAY, *named(overdue="dpd >= 1")),
     )
-    routed_dpd = F.when(routed, F.expr("coalesce(fact_dpd, 0)")).otherwise(F.col("snapshot_dpd"))
     # Walking backwards makes "the next overdue day" a running value instead of a search.
     later = (
         Window.partitionBy(*LOAN).orderBy(F.desc("as_of")).rowsBetween(Window.unboundedPreceding, 0)
     )
-    next_event = {
-        f"event_{name}": F.expr(f"last(if(dpd >= 1, named_struct('value', {name}), NULL), true)")
-        .over(later)
-        .getField("value")
-        for name in ("as_of", "currency_id", "nominal_minor", "booked_balance")
-    }
-    return runs.withColumn("dpd", routed_dpd).withColumns(next_event).where("eligible AND dpd = 0")
+    event = F.when(F.col("overdue"), F.struct(F.col("as_of").alias("first_overdue_date"), *amounts))
+    return (
+        merge_runs(days)
+        .withColumn("event", F.last(event, ignorenulls=True).over(later))
+        .where("overdue IS NULL AND balance > 0")
+        .selectExpr("branch_id", "as_of", "days", "balance AS opening_balance", "event.*")
+    )
 
 
 def inflow_rolling_rate(
@@ -122,32 +139,35 @@ def inflow_rolling_rate(
     """The inflow rate over the days that follow every possible opening day, each loan counted once.
 
     The windows overlap, but no row is repeated per window: one walk through a loan's history gives
-    each of its current days the next overdue one.
+    each of its current runs the next overdue day. Only runs that come within the horizon of that
+    day are taken apart into days.
     """
     book = open_book(spark, source)
     dates = dates_in(book.loan_snapshot)
     openings = [day for day in dates if (dates[-1] - day).days >= horizon_days]
-    last_opening = F.lit(max(openings, default=None)).cast("date")
-    days = expand_runs(_current_runs(book, settings)).where(F.col("as_of") <= last_opening)
-    cohorts = revalue_carried(days, book.fx_rate, "as_of", "opening_balance").selectExpr(
-        "*",
-        f"if(datediff(event_as_of, as_of) <= {horizon_days}, event_as_of, NULL)"
-        " AS first_overdue_date",
+
+    def falls_overdue(opening: str) -> str:
+        return f"datediff(first_overdue_date, {opening}) <= {horizon_days}"
+
+    cohorts = split_runs(_performing_runs(book, settings, openings), falls_overdue(LAST_DAY))
+    valued = revalue_carried(cohorts, book.fx_rate, "as_of", "event_balance", prefix="event_")
+    followed = valued.select(
+        "branch_id", "as_of", "days", "opening_balance", "first_overdue_date", "event_balance"
+    )
+    figures = totals_by_day(
+        keep_opening_value(followed, settings),
+        [],
+        cohort_loans="count(*)",
+        overdue_loans=f"count_if({falls_overdue('as_of')})",
+        denominator=total("opening_balance"),
+        numerator=total(f"if({falls_overdue('as_of')}, event_balance, NULL)"),
     )
-    followed = keep_opening_value(
-        revalue_carried(cohorts, book.fx_rate, "as_of", "event_balance", prefix="event_"), settings
-    ).selectExpr("as_of AS opening_date", "opening_balance", "first_overdue_date", "event_balance")
-    member = "opening_balance > 0"
-    fell = f"{member} AND first_overdue_date IS NOT NULL"
     return (
-        stack(followed, listed_dates(spark, openings, "opening_date"))
-        .groupBy("opening_date")
-        .agg(
-            *named(cohort_loans=f"count_if({member})", overdue_loans=f"count_if({fell})"),
-            *rate_columns(
-                f"if({member}, opening_balance, NULL)", f"if({fell}, event_balance, NULL)"
-            ),
-        )
+        listed_dates(spark, openings, "as_of")
+        .join(figures, "as_of", "left")
+        .fillna(0, ["cohort_loans", "overdue_loans"])
+        .withColumnRenamed("as_of", "opening_date")
+        .withColumn("inflow_rate_pct", percent("numerator", "denominator"))
     )
 
 

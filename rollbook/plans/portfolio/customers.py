@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.functions.money import booked_balance, fraction, total
 from rollbook.operators.history import LAST_DAY, expand_runs, pack_days, unpack_days
-from rollbook.operators.readings import eligible_runs
+from rollbook.operators.readings import bucketed, eligible_runs
 from rollbook.operators.scope import eligible_rows
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -21,7 +21,7 @@ def customer_cross_default(
     ever paired with another. The join is keyed by month: a run meets at most a month of days.
     """
     runs = eligible_runs(
-        open_book(spark, source),
+        bucketed(open_book(spark, source), [1], exact_from=settings.default_dpd),
         settings.scope,
         customer_id="customer_id",
         balance=booked_balance(),

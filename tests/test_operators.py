@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollbook.operators.components import connected_components
-from rollbook.operators.history import merge_runs, pack_days, unpack_days
+from rollbook.operators.history import expand_runs, merge_runs, pack_days, split_runs, unpack_days
 from rollbook.operators.repeats import repeat_rows
 from rollbook.operators.running_total import with_running_total
 from tests.comparing import rows_of
@@ -69,6 +69,16 @@ def test_unpacking_gives_back_each_distinct_row(spark, drawn):
     assert rows_of(unpack_days(pack_days(rows)), *rows.columns) == rows_of(rows.distinct())
 
 
+@settings(max_examples=3, deadline=None, derandomize=True)
+@given(stretches)
+def test_splitting_runs_keeps_their_days(spark, drawn):
+    runs = merge_runs(spark.createDataFrame(daily_rows(drawn), READINGS))
+    pieces = split_runs(runs, "x = 1")
+    assert pieces.where("x = 1 AND days > 1").isEmpty()
+    whole, split = (rows_of(expand_runs(frame).drop("day_of_run")) for frame in (runs, pieces))
+    assert split == whole
+
+
 def groups_by_brute_force(edges):
     groups = []
     for edge in edges:
