@@ -4,16 +4,21 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 from rollbook.functions.headings import HEADINGS
 from rollbook.jobs import JOBS, SUBJECTS
+from rollbook.plans.upkeep.archive import with_archive
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.extracts import FORMAT_OPTIONS, write_extract
 
+# What an option may be given as, by the type of its default.
+_NUMBERS = {int: (int,), float: (int, float), Decimal: (int, float)}
+
 
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
@@ -36,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--input", required=True, help="the folder that holds the tables")
     run.add_argument("--output", help="where a job that keeps tables or a model writes them")
+    run.add_argument("--archive", help="read older rows from this output of archive_by_loan")
     run.add_argument("--settings", type=Path, help="a TOML file of dates, codes and thresholds")
     run.add_argument("--month", type=_month, metavar="YYYY-MM", help="report on this whole month")
     run.add_argument("--cutoff", type=date.fromisoformat, help="end the cure periods on this day")
@@ -60,6 +66,17 @@ def _list_jobs() -> None:
             print(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _check_arguments(job: str, arguments: Mapping[str, object]) -> None:
+    """Reject arguments that the job does not take, and anything but a number where one belongs."""
+    parameters = inspect.signature(JOBS[job]).parameters
+    for name, value in arguments.items():
+        if name not in parameters or name in ("spark", "source"):
+            raise ValueError(f"{job} takes no {name}")
+        kind = type(parameters[name].default)
+        if kind in _NUMBERS and type(value) not in _NUMBERS[kind]:
+            raise ValueError(f"{name} must be a number like {parameters[name].default}")
+
+
 def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
     arguments = dict(args.option)
     if args.output:
@@ -73,9 +90,9 @@ def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
         arguments["settings"] = settings.with_cutoff(args.cutoff) if args.cutoff else settings
     if args.headings and args.job not in HEADINGS:
         raise ValueError(f"only {' and '.join(HEADINGS)} have headings")
-    unknown = sorted(arguments.keys() - inspect.signature(JOBS[args.job]).parameters.keys())
-    if unknown:
-        raise ValueError(f"{args.job} takes no {', '.join(unknown)}")
+    if args.archive and JOBS[args.job] in (*SUBJECTS["Upkeep"], *SUBJECTS["Streams"]):
+        raise ValueError(f"{args.job} reads the tables themselves, not an archive")
+    _check_arguments(args.job, arguments)
     return arguments
 
 
@@ -92,7 +109,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(problem))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    result = JOBS[args.job](build_session(f"rollbook {args.job}"), args.input, **arguments)
+    spark = build_session(f"rollbook {args.job}")
+    source = with_archive(spark, args.input, args.archive) if args.archive else args.input
+    result = JOBS[args.job](spark, source, **arguments)
     if args.headings:
         result = result.withColumnsRenamed(HEADINGS[args.job](arguments.get("settings", DEFAULTS)))
     if args.save:

@@ -15,7 +15,7 @@ from rollbook.plans.portfolio import (
     sketches,
     versions,
 )
-from rollbook.plans.upkeep import corrections, loading, publishing, status
+from rollbook.plans.upkeep import archive, corrections, loading, publishing, status
 from rollbook.plans.valuation import attributes, balances
 from rollbook.streaming import crossings, ingest, mismatches, monitor, overdue_trend
 
@@ -72,6 +72,7 @@ SUBJECTS = {
     ),
     "Episodes": (
         spells.delinquency_episodes,
+        spells.default_spells,
         spells.time_to_cure_curve,
         spells.relapse_rates,
         origins.new_loan_vintages,
@@ -109,6 +110,7 @@ SUBJECTS = {
         publishing.publish_reports,
         corrections.apply_overdue_corrections,
         status.incremental_loan_status,
+        archive.archive_by_loan,
     ),
     "Streams": (
         ingest.stream_snapshot_ingest,

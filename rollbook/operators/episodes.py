@@ -1,10 +1,10 @@
-"""Spells of being overdue."""
+"""Spells of being overdue, and of being in default."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, named
-from rollbook.operators.history import LAST_DAY, before_now
+from rollbook.operators.history import LAST_DAY, before_now, in_date_order, so_far
 
 
 def episodes(runs: DataFrame) -> DataFrame:
@@ -32,3 +32,36 @@ def episodes(runs: DataFrame) -> DataFrame:
         .where("max_dpd >= 1")
         .drop("current_before")
     )
+
+
+def defaults(runs: DataFrame, default_dpd: int, probation_days: int) -> DataFrame:
+    """Cut runs with a ``dpd`` into spells of default, which only a passed probation ends.
+
+    A probation begins when the loan turns current, and fails if it is overdue again before it has
+    been seen current ``probation_days`` later. That later day is the spell's ``cure_date``.
+    """
+    dpd, previous = F.col("dpd"), F.lag("dpd").over(in_date_order())
+    turns_current = (dpd <= 0) & (F.coalesce("prev_dpd", F.lit(1)) >= 1)
+    current_since = F.max(F.when(turns_current, F.col("as_of"))).over(so_far())
+    passes = (dpd <= 0) & (F.col("probation_end") <= F.expr(LAST_DAY))
+    # A spell and the run that cures it have the same number of passed probations before them.
+    spell = [*LOAN, "passed_before"]
+    return (
+        runs.where(dpd.isNotNull())
+        .withColumn("prev_dpd", previous)
+        .withColumn("probation_end", F.date_add(current_since, probation_days))
+        .withColumn("passed_on", F.when(passes, F.greatest("as_of", "probation_end")))
+        .withColumn("passed_before", F.count("passed_on").over(before_now()))
+        .withColumn("in_default", F.max(dpd).over(before_now(spell)) >= default_dpd)
+        .groupBy(*spell)
+        .agg(
+            *named(
+                default_date=F.min(F.when(dpd >= default_dpd, F.col("as_of"))),
+                max_dpd="max(dpd)",
+                failed_probations="count_if(in_default AND dpd >= 1 AND prev_dpd <= 0)",
+                cure_date="min(passed_on)",
+            )
+        )
+        .where("default_date IS NOT NULL")
+        .drop("passed_before")
+    )

@@ -1,40 +1,47 @@
 """Repeated keys, and how far they inflate the inflow report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollbook.concurrency import side_by_side
 from rollbook.functions.columns import named
 from rollbook.functions.money import total
 from rollbook.operators.cohort import EVENT_AMOUNT, OPENING_AMOUNT, follow_cohort, with_requests
 from rollbook.operators.history import stack
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.book import Source, open_book
+from rollbook.sources.book import LoanBook, Source, open_book
 from rollbook.sources.schemas import DAILY_TABLES, KEYS
+from rollbook.sources.tables import materialize
 
 _AUDITED = (*DAILY_TABLES, "loan_request", "loan_request_dim")
 
 
-def _repeated_keys(rows: DataFrame, table: str) -> DataFrame:
-    key = KEYS[table]
-    # The hash skips nulls, so each column is followed by a flag that says whether it was one.
-    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns if name not in key)
-    key_text = f"concat_ws('|', {', '.join(f'string({part})' for part in key)})"
+def _repeated_keys(book: LoanBook, table: str) -> DataFrame:
+    rows, key = book.table(table), KEYS[table]
+    # A hash skips nulls, so each column is hashed by itself first, to keep its place.
+    hashes = (F.xxhash64(name) for name in rows.columns if name not in key)
+    suspects = rows.select(*key, F.xxhash64(*hashes).alias("fingerprint"))
+    if table in DAILY_TABLES:
+        repeated = rows.groupBy(key).count().where("count > 1").select(key)
+        suspects = suspects.join(materialize(repeated, "repeated-keys"), key, "left_semi")
+    key_text = F.concat_ws("|", *(F.col(part).cast("string") for part in key))
     return (
-        rows.groupBy(*key, *named(fingerprint=f"xxhash64({content})"))
-        .agg(*named(copies="count(*)"))
-        .groupBy(*key)
-        .agg(*named(row_count="sum(copies)", distinct_rows="count(*)"))
+        suspects.groupBy(*named(table_name=F.lit(table), key_text=key_text))
+        .agg(*named(row_count="count(*)", distinct_rows="count(DISTINCT fingerprint)"))
         .where("row_count > 1")
-        .select(*named(table_name=f"'{table}'", key_text=key_text), "row_count", "distinct_rows")
     )
 
 
 def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every key with more than one row; ``distinct_rows`` above 1 marks a conflict, not a repeat.
 
-    The rows of a key are compared by a 64-bit fingerprint, so wide rows are never shuffled.
+    In the large tables the keys alone are counted first, and only the rows of repeated ones are
+    compared. They are compared by a 64-bit fingerprint, so wide rows are never shuffled.
     """
     book = open_book(spark, source)
-    return stack(*(_repeated_keys(book.table(table), table) for table in _AUDITED))
+    return stack(*side_by_side(spark, partial(_repeated_keys, book), _AUDITED))
 
 
 def inflow_duplicate_impact(

@@ -23,6 +23,7 @@ from rollbook.operators.timeline import dates_in
 from rollbook.operators.valuation import revalue_daily
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
+from rollbook.sources.schemas import FEEDS
 
 _AGREEMENT = {
     "snapshot_only": "in_fact IS NULL",
@@ -52,7 +53,7 @@ def dpd_jump_audit(spark: SparkSession, source: Source) -> DataFrame:
         book.table(table)
         .where("dpd IS NOT NULL")
         .selectExpr(f"'{table}' AS table_name", *LOAN_DAY, "greatest(dpd, 0) AS dpd")
-        for table in ("loan_snapshot", "overdue_fact")
+        for table in FEEDS
     ]
     by = [*LOAN, "table_name"]
     history = in_date_order(by)

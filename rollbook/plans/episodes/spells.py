@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.buckets import bucket_of
 from rollbook.functions.columns import named
-from rollbook.operators.episodes import episodes
+from rollbook.operators.episodes import defaults, episodes
 from rollbook.operators.readings import bucketed, dpd_runs
 from rollbook.operators.timeline import latest_date
 from rollbook.settings import DEFAULTS, Settings
@@ -18,6 +18,19 @@ def delinquency_episodes(spark: SparkSession, source: Source) -> DataFrame:
     return episodes(dpd_runs(book.loan_snapshot, book.overdue_fact))
 
 
+def default_spells(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, probation_days: int = 30
+) -> DataFrame:
+    """Every default, cured only once the loan has stayed current through a probation period.
+
+    This is cure as supervisors understand it. One payment ends a delinquency episode, but a loan
+    that falls behind again during its probation is still in the same default.
+    """
+    book = bucketed(open_book(spark, source), [1], exact_from=settings.default_dpd)
+    runs = dpd_runs(book.loan_snapshot, book.overdue_fact)
+    return defaults(runs, settings.default_dpd, probation_days)
+
+
 def time_to_cure_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The share of newly overdue loans still overdue after so many days, by starting month.
 

@@ -1,16 +1,16 @@
 """Moves between delinquency buckets from one month-end to the next."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.buckets import ABSENT, CURRENT, bucket_label, bucket_of
 from rollbook.functions.columns import LOAN, named
-from rollbook.functions.dates import is_month_end
 from rollbook.functions.money import booked_balance, total_or_zero
 from rollbook.operators.history import stack
 from rollbook.operators.readings import fact_readings, snapshot_readings
 from rollbook.operators.scope import eligible_rows
 from rollbook.operators.timeline import complete_months
-from rollbook.settings import DEFAULTS, Settings, month_end
+from rollbook.settings import DEFAULTS, ONE_DAY, Settings, month_end
 from rollbook.sources.book import LoanBook, Source, open_book
 
 
@@ -20,14 +20,15 @@ def bucket_moves(book: LoanBook, settings: Settings) -> DataFrame:
     A month-end row closes its own month and opens the next. It is sent to both, so that a single
     aggregation merges the two DPD sources and pairs the two days.
     """
-    snapshot = book.loan_snapshot.where(is_month_end())
-    fact = book.overdue_fact.where(is_month_end())
+    months = complete_months(book.loan_snapshot)
+    month_ends = [month_end(month) for month in months]
+    needed = F.col("as_of").isin(sorted({*month_ends, *(month - ONE_DAY for month in months)}))
+    snapshot, fact = book.loan_snapshot.where(needed), book.overdue_fact.where(needed)
     eligible = eligible_rows(snapshot, book.commercial_type, settings.scope)
     readings = stack(snapshot_readings(eligible, balance=booked_balance()), fact_readings(fact))
     sent = readings.selectExpr(
         "*", "stack(2, true, as_of, false, last_day(date_add(as_of, 1))) AS (closes, month_end)"
     )
-    month_ends = [month_end(month) for month in complete_months(book.loan_snapshot)]
 
     states, buckets = {}, {}
     for day, end, on_day in (("opening", "from", "NOT closes"), ("closing", "to", "closes")):

@@ -22,9 +22,13 @@ def in_deliveries(
     def literal(bound: int) -> str:
         return f"timestamp_micros({bound}L)" if timed else f"{bound}L"
 
-    pending = rows if after is None else rows.where(f"{order} >= {literal(after)}")
+    unplaced = f"{order} IS NULL"
+    pending = rows if after is None else rows.where(f"{order} >= {literal(after)} OR {unplaced}")
     number = f"unix_micros({order})" if timed else order
-    low, high = pending.selectExpr(f"min({number})", f"max({number})").first()
+    bounds = pending.selectExpr(f"min({number})", f"max({number})", f"count_if({unplaced})")
+    low, high, lost = bounds.first()
+    if lost:
+        raise ValueError(f"{lost} rows have no {order}, and would be in no delivery")
     if high is None or high == after:
         return
     width = (high - low) // count + 1

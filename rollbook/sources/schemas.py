@@ -93,8 +93,9 @@ KEYS = {
     "overdue_correction": ["correction_id"],
 }
 
-# The tables behind the two reports, those with a row per loan-day, and those that do not grow
-# with the number of loans.
+# The tables behind the two reports, those with a row per loan-day, those of them that gain rows
+# every night, and those that do not grow with the number of loans.
 REPORT_TABLES = tuple(name for name in SCHEMAS if name != "overdue_correction")
 DAILY_TABLES = ("loan_snapshot", "legacy_snapshot", "overdue_fact")
+FEEDS = ("loan_snapshot", "overdue_fact")
 LOOKUP_TABLES = ("fx_rate", "commercial_type", "loan_type")

@@ -47,12 +47,16 @@ def append(rows: DataFrame, path: str, *, by_day: bool = False) -> None:
 
 
 def append_unseen(
-    rows: DataFrame, path: str, key: Sequence[str], days: Sequence[date] | None = None
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    days: Sequence[date] | None = None,
+    *,
+    by_day: bool = False,
 ) -> None:
-    """Append each row whose key the table lacks, once. Doing it again adds nothing.
+    """:func:`append` each row whose key the table lacks, once. Doing it again adds nothing.
 
-    With ``days``, the dates on which the table may have some of the rows, it is split by ``as_of``
-    and only the keys of those days are read.
+    Given the ``days`` on which the table may have some of the rows, only their keys are compared.
     """
     stored = read_table(rows.sparkSession, path, rows.schema)
     if days is not None:
@@ -60,4 +64,4 @@ def append_unseen(
     # Like dropDuplicates, a top-1 drops copies before the shuffle, but it moves wide rows whole.
     copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     once = rows.withColumn("copy", copy).where("copy = 1").drop("copy")
-    append(once.join(stored.select(*key), list(key), "left_anti"), path, by_day=days is not None)
+    append(once.join(stored.select(*key), list(key), "left_anti"), path, by_day=by_day)

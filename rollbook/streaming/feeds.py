@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.settings import Settings
 from rollbook.sources import folders
 from rollbook.sources.book import LoanBook
-from rollbook.sources.schemas import SCHEMAS
+from rollbook.sources.schemas import FEEDS, SCHEMAS
 
 
 def read_feed(
@@ -29,8 +29,7 @@ def read_feed(
 
 def streaming_book(spark: SparkSession, folder: str, files_per_batch: int | None) -> LoanBook:
     """The book in ``folder`` with both DPD sources as streams, for use with the batch operators."""
-    feeds = ("loan_snapshot", "overdue_fact")
-    streams = {table: read_feed(spark, folder, table, files_per_batch) for table in feeds}
+    streams = {table: read_feed(spark, folder, table, files_per_batch) for table in FEEDS}
     return LoanBook.from_folder(spark, folder).replace(**streams)
 
 

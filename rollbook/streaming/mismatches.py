@@ -11,15 +11,12 @@ from rollbook.sources.tables import append, append_unseen, read_table
 from rollbook.streaming.feeds import run_stream, streaming_book
 
 
-def _paired(readings: DataFrame) -> DataFrame:
-    """Each loan-day once, with the readings that it has so far and the later of their arrivals."""
-    merged = {name: f"max({name})" for name in ("snapshot_dpd", "fact_dpd", "loaded_at")}
-    return readings.groupBy(*LOAN_DAY).agg(*named(**merged))
-
-
 def _disagreements(readings: DataFrame) -> DataFrame:
-    differing = _paired(readings).where("snapshot_dpd != fact_dpd")
-    return differing.withColumnRenamed("loaded_at", "detected_at")
+    """Each loan-day whose two readings differ, once, with the later of their arrivals."""
+    paired = named(
+        snapshot_dpd="max(snapshot_dpd)", fact_dpd="max(fact_dpd)", detected_at="max(loaded_at)"
+    )
+    return readings.groupBy(*LOAN_DAY).agg(*paired).where("snapshot_dpd != fact_dpd")
 
 
 def stream_dpd_mismatches(
@@ -46,10 +43,10 @@ def stream_dpd_mismatches(
     )
 
     def match(batch: DataFrame) -> None:
-        touched = F.col("as_of").isin(dates_in(batch))
-        append(_paired(batch), log, by_day=True)
-        logged = read_table(spark, log, batch.schema).where(touched)
-        append_unseen(_disagreements(logged), mismatches, LOAN_DAY)
+        days = dates_in(batch)
+        append(batch, log, by_day=True)
+        logged = read_table(spark, log, batch.schema).where(F.col("as_of").isin(days))
+        append_unseen(_disagreements(logged), mismatches, LOAN_DAY, days)
 
     run_stream(readings, match, output, every=every)
     return read_table(spark, mismatches, _disagreements(readings).schema)

@@ -49,7 +49,7 @@ def stream_overdue_trend(
 
     def recount(batch: DataFrame) -> None:
         days = dates_in(batch)
-        append_unseen(batch, seen, LOAN_DAY, days)
+        append_unseen(batch, seen, LOAN_DAY, days, by_day=True)
         touched = F.col("as_of").isin(days)
         recounted = _branch_days(read_table(spark, seen, batch.schema).where(touched))
         totals.write(totals.read().where(~touched).unionByName(recounted))

@@ -39,12 +39,21 @@ def test_saving_a_result_as_csv_with_a_job_option(run, book, output):
     assert [row["par_15"] for row in csv.DictReader(file.read_text().splitlines())] == ["0.5"]
 
 
+def test_a_job_can_read_its_older_rows_from_an_archive(run, book, output, capsys):
+    rows = history(7, "05-01", [1, 2, 0])
+    run("archive_by_loan", "--input", book(loan_snapshot=rows), "--output", output)
+    run("delinquency_episodes", "--input", book(loan_snapshot=rows[2:]), "--archive", output)
+    assert "|2026-05-01|2026-05-02|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (("cure_report", "--cutoff", "2026-04-01"), "Inconsistent settings"),
         (("cure_report", "--output", "somewhere"), "takes no output"),
         (("cure_report", "--settings", "/no/such.toml"), "No such file"),
+        (("inflow_top_customers", "--option", "places=ten"), "must be a number"),
+        (("stream_overdue_trend", "--archive", "somewhere"), "not an archive"),
     ],
 )
 def test_mistakes_are_reported_before_spark_starts(monkeypatch, capsys, arguments, complaint):

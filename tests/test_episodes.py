@@ -3,7 +3,12 @@
 import pytest
 
 from rollbook.plans.episodes.origins import loan_exits, new_loan_vintages, restructuring_resets
-from rollbook.plans.episodes.spells import delinquency_episodes, relapse_rates, time_to_cure_curve
+from rollbook.plans.episodes.spells import (
+    default_spells,
+    delinquency_episodes,
+    relapse_rates,
+    time_to_cure_curve,
+)
 from tests.books import FACT_BRANCH, day, fact, history, snapshot
 from tests.comparing import rows_of
 
@@ -69,3 +74,14 @@ def test_a_loan_has_left_only_if_its_branch_reported_on(spark, book):
     )
     exits = dict(rows_of(loan_exits(spark, folder), "deal_id", "exit_kind"))
     assert exits == {1: "settled", 2: "left_overdue", 3: "written_off"}
+
+
+def test_a_default_lasts_until_a_probation_is_passed(spark, book):
+    relapses_then_stays = [5, 91, 0, 0, 0, 2, 0, 0, 0, 0, 1, 0, 95]
+    unseen_for_a_while = [*history(2, "04-01", [200, 0]), snapshot(2, "05-09")]
+    folder = book(loan_snapshot=history(1, "04-01", relapses_then_stays) + unseen_for_a_while)
+    assert rows_of(default_spells(spark, folder, probation_days=3).drop("branch_id")) == [
+        (1, day("04-02"), 91, 1, day("04-10")),
+        (1, day("04-13"), 95, 0, None),
+        (2, day("04-01"), 200, 0, day("05-09")),
+    ]

@@ -9,7 +9,8 @@ from rollbook import LoanBook
 from rollbook.concurrency import side_by_side
 from rollbook.jobs import JOBS
 from rollbook.operators.skew import join_summary
-from tests.books import FACT_BRANCH, fact, history, legacy, snapshot
+from rollbook.plans.upkeep.archive import archive_by_loan, with_archive
+from tests.books import FACT_BRANCH, add_file, days, fact, history, legacy, snapshot
 
 WRITE_NOTHING = [
     name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters
@@ -105,7 +106,14 @@ def test_a_flood_of_copies_is_not_shuffled(spark, book, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["customer_cross_default", "enrich_loans", "product_groups", "lookup_coverage_audit"]
+    "name",
+    [
+        "customer_cross_default",
+        "daily_loan_state",
+        "enrich_loans",
+        "lookup_coverage_audit",
+        "product_groups",
+    ],
 )
 def test_a_customer_with_a_third_of_the_book_is_split_over_tasks(spark, book, configure, name):
     configure(AS_IF_LARGE)
@@ -117,6 +125,16 @@ def test_a_customer_with_a_third_of_the_book_is_split_over_tasks(spark, book, co
     assert "skew=true" in final_plan_of(JOBS[name](spark, folder))
 
 
+def test_a_flood_of_copies_is_split_when_repeated_keys_are_too_many_to_broadcast(
+    spark, book, configure
+):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
+    folder = book(overdue_fact=[fact(n, "05-01", n) for n in range(200)])
+    for _ in range(4):
+        add_file(folder, "overdue_fact", [fact(0, "05-01", 0)] * 25_000)
+    assert "skew=true" in final_plan_of(JOBS["duplicate_key_audit"](spark, folder))
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
     configure(AS_IF_LARGE)
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
@@ -128,5 +146,21 @@ def test_a_book_split_by_date_is_pruned_to_the_days_asked_for(spark, book, outpu
     stored = LoanBook.from_folder(spark, book(loan_snapshot=history(1, "04-30", [0] * 32)))
     stored.loan_snapshot.write.partitionBy("as_of").parquet(f"{output}/loan_snapshot.parquet")
     split = stored.replace(loan_snapshot=LoanBook.from_folder(spark, output).loan_snapshot)
-    for name, pruning in [("performing_cohort", "2026-04-30"), ("month_end_migration", "last_day")]:
-        assert re.search(rf"PartitionFilters: \[[^\]]*{pruning}", plan_of(JOBS[name](spark, split)))
+    asked_for = {"performing_cohort": "2026-04-30", "month_end_migration": "2026-04-30,2026-05-31"}
+    for name, dates in asked_for.items():
+        assert re.search(rf"PartitionFilters: \[[^\]]*{dates}", plan_of(JOBS[name](spark, split)))
+
+
+def test_the_archive_folds_days_that_nightly_files_keep_apart(spark, book, output, configure):
+    configure({"spark.sql.files.openCostInBytes": "1g"})
+    folder = book()
+    for as_of in days("05-01", "05-20"):
+        add_file(folder, "loan_snapshot", [snapshot(n, as_of, dpd=n % 2) for n in range(50)])
+    archive_by_loan(spark, folder, output=output)
+
+    def shuffled(source):
+        result = JOBS["delinquency_episodes"](spark, source)
+        assert len(result.collect()) == 25
+        return shuffled_rows(result._jdf.queryExecution().executedPlan())
+
+    assert shuffled(with_archive(spark, folder, output)) < shuffled(folder) / 5

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from rollbook import Settings
+from rollbook.sources.schemas import FEEDS
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming import ingest, mismatches
 from rollbook.streaming.crossings import stream_threshold_crossings
@@ -17,8 +18,6 @@ from tests.books import add_file, day, fact, snapshot
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import stops_after
 
-FEEDS = ("loan_snapshot", "overdue_fact")
-
 # Each job, and the last thing that its sink does in a batch.
 LAST_WRITES = {
     ingest.stream_snapshot_ingest: (ingest, "append_unseen"),

@@ -1,6 +1,7 @@
 """The jobs that write tables: what they leave behind, and what happens when they are stopped."""
 
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +10,14 @@ import pytest
 from rollbook import DEFAULTS, InflowWindow, LoanBook, Settings
 from rollbook.plans.inflow.report import inflow_rate
 from rollbook.plans.upkeep import corrections, loading, publishing
+from rollbook.plans.upkeep.archive import archive_by_loan, with_archive
 from rollbook.plans.upkeep.corrections import CorrectedFact, apply_overdue_corrections
 from rollbook.plans.upkeep.loading import load_source_tables
 from rollbook.plans.upkeep.publishing import publish_reports, read_published
 from rollbook.plans.upkeep.status import incremental_loan_status
+from rollbook.sources import folders
 from rollbook.sources.extracts import MissingColumns
+from rollbook.sources.schemas import FEEDS
 from rollbook.sources.versioned import Unfinished, VersionedTable
 from tests.books import add_file, correction, day, fact, history, night_of, quote, snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -187,3 +191,30 @@ def test_a_nightly_run_reads_only_what_was_loaded_since(spark, book, output):
         (1, day("04-20"), 0, 1000, 7),
         (2, day("05-02"), 0, 1000, 0),
     ]
+
+
+def test_rows_without_an_arrival_time_are_not_skipped_in_silence(spark, book, output):
+    folder = book(loan_snapshot=[snapshot(1, "05-01"), snapshot(2, "05-01", loaded_at=None)])
+    with pytest.raises(ValueError, match="no loaded_at"):
+        incremental_loan_status(spark, folder, output=output)
+
+
+def test_an_archive_of_any_age_leaves_the_book_unchanged(spark, book, odd_rows, odd_book, output):
+    def assert_unchanged():
+        plain = LoanBook.from_folder(spark, odd_book)
+        combined = with_archive(spark, odd_book, output)
+        for feed in FEEDS:
+            assert_same_rows(combined.table(feed), plain.table(feed))
+
+    assert_unchanged()
+    in_arrival_order = {feed: sorted(odd_rows[feed], key=itemgetter("loaded_at")) for feed in FEEDS}
+    first_half = {feed: rows[: len(rows) // 2] for feed, rows in in_arrival_order.items()}
+    archive_by_loan(spark, book(**first_half), output=output)
+    assert_unchanged()
+    with stops_after(folders, "mark_finished"):
+        archive_by_loan(spark, odd_book, output=output)
+    assert_matches_sql(archive_by_loan(spark, odd_book, output=output), "archive_by_loan", odd_book)
+    assert_unchanged()
+    for file in data_files(output):
+        deals = pq.read_table(file, columns=["deal_id"])["deal_id"].to_pylist()
+        assert deals == sorted(deals)
