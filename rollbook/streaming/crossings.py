@@ -1,21 +1,66 @@
 """Bucket-entry events from the two DPD feeds, revised when late rows come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.functions.columns import LOAN, LOAN_DAY, named
+from rollbook.functions.columns import LOAN, LOAN_DAY
 from rollbook.operators.entries import crossings
-from rollbook.operators.history import merge_runs
+from rollbook.operators.history import merge_runs, stack
 from rollbook.operators.panel import panel_readings, period_of, reconcile
-from rollbook.settings import DEFAULTS, Settings
+from rollbook.settings import DEFAULTS, CurePeriods, Settings
 from rollbook.sources.folders import work_folder
 from rollbook.sources.tables import no_rows
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feeds import computed_once, hold_settings, run_stream, streaming_book
 
+# Most readings say that a loan is current. The state keeps those as one bit per day and feed.
+_USUAL_READINGS = {
+    "snapshot_zero": "struct(0 AS snapshot_dpd, boolean(NULL) AS in_fact, int(NULL) AS fact_dpd)",
+    "fact_zero": "struct(int(NULL) AS snapshot_dpd, true AS in_fact, 0 AS fact_dpd)",
+}
+_DAYS_PER_WORD = 64
+
+
+def _histories(readings: DataFrame, periods: CurePeriods) -> DataFrame:
+    """One row per loan with its ``worst_dpd`` and every distinct reading, as a bit or in a set."""
+    words = range((periods.end - periods.baseline).days // _DAYS_PER_WORD + 1)
+    day, reading = F.col("day"), F.col("reading")
+
+    def days_with(usual: str) -> Column:
+        bit = F.when(reading == F.expr(usual), F.expr(f"shiftleft(1L, day % {_DAYS_PER_WORD})"))
+        return F.array([F.bit_or(F.when(F.floor(day / _DAYS_PER_WORD) == n, bit)) for n in words])
+
+    unusual = F.when(~reading.isin(*map(F.expr, _USUAL_READINGS.values())), F.struct(day, reading))
+    return (
+        readings.withColumn("day", F.datediff("as_of", F.lit(periods.baseline)))
+        .withColumn("reading", F.struct("snapshot_dpd", "in_fact", "fact_dpd"))
+        .groupBy(*LOAN)
+        .agg(
+            F.max(F.greatest("snapshot_dpd", "fact_dpd")).alias("worst_dpd"),
+            *(days_with(usual).alias(name) for name, usual in _USUAL_READINGS.items()),
+            F.collect_set(unusual).alias("others"),
+        )
+    )
+
+
+def _readings(histories: DataFrame, periods: CurePeriods) -> DataFrame:
+    """Undo :func:`_histories`."""
+    last_day = (periods.end - periods.baseline).days
+    every_day = histories.selectExpr("*", f"explode(sequence(0, {last_day})) AS day")
+    usual = (
+        every_day.where(
+            f"getbit({name}[day div {_DAYS_PER_WORD}], day % {_DAYS_PER_WORD}) = 1"
+        ).selectExpr(*LOAN, "day", f"{reading} AS reading")
+        for name, reading in _USUAL_READINGS.items()
+    )
+    return stack(histories.selectExpr(*LOAN, "inline(others)"), *usual).select(
+        *LOAN, F.date_add(F.lit(periods.baseline), "day").alias("as_of"), "reading.*"
+    )
+
 
 def _events(histories: DataFrame, settings: Settings) -> DataFrame:
-    days = histories.selectExpr(*LOAN, "inline(readings)")
-    panel = reconcile(merge_runs(days.withColumn("period", period_of(settings.periods))))
+    days = _readings(histories, settings.periods).withColumn("period", period_of(settings.periods))
+    panel = reconcile(merge_runs(days))
     return crossings(panel, settings.thresholds).select(*LOAN_DAY, "threshold", "prev_dpd", "dpd")
 
 
@@ -30,24 +75,16 @@ def stream_threshold_crossings(
 ) -> DataFrame:
     """Keep ``<output>/events`` equal to the threshold crossings of all rows that have arrived.
 
-    The state is each loan's distinct readings within the periods: at most two per day. A batch
-    yields the loans it touched, and the events of those that were ever overdue are worked out
-    afresh, which also withdraws the ones that a late row has disproved.
+    The state is each loan's distinct readings within the periods: at most two per day, and a few
+    words in all for a loan that stays current. A batch yields the loans it touched, and the events
+    of those that were ever overdue are worked out afresh, which also withdraws the ones that a late
+    row has disproved.
     """
     output, periods = output or work_folder(spark, "crossings"), settings.periods
     hold_settings(spark, output, settings)
     book = streaming_book(spark, source, files_per_batch)
-    histories = (
-        panel_readings(book, settings, periods.baseline, periods.end)
-        .groupBy(*LOAN)
-        .agg(
-            *named(
-                readings="collect_set(struct(as_of, snapshot_dpd, in_fact, fact_dpd))",
-                worst_dpd="max(greatest(snapshot_dpd, fact_dpd))",
-            )
-        )
-        .where(f"worst_dpd >= {settings.thresholds[0]}")
-    )
+    readings = panel_readings(book, settings, periods.baseline, periods.end)
+    histories = _histories(readings, periods).where(F.col("worst_dpd") >= settings.thresholds[0])
     schema = _events(no_rows(spark, histories.schema), settings).schema
     events = VersionedTable(spark, f"{output}/events", schema)
 

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from rollbook import Settings
+from rollbook import CurePeriods, Settings
+from rollbook.plans.cure.stages import threshold_crossings
 from rollbook.sources.schemas import FEEDS
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming import ingest, mismatches
@@ -15,7 +16,7 @@ from rollbook.streaming.crossings import stream_threshold_crossings
 from rollbook.streaming.monitor import stream_inflow_monitor
 from rollbook.streaming.overdue_trend import stream_overdue_trend
 from tests.books import add_file, day, fact, snapshot
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stops_after
 
 # Each job, and the last thing that its sink does in a batch.
@@ -71,6 +72,12 @@ def test_late_rows_move_and_withdraw_events(spark, book, output):
     assert events() == [(1, day("04-09")), (3, day("04-10"))]
 
 
+def test_the_crossings_of_long_periods_equal_the_batch_job(spark, odd_book):
+    four_months = Settings(periods=CurePeriods(day("02-01"), day("04-10"), day("06-02")))
+    streamed = stream_threshold_crossings(spark, odd_book, four_months)
+    assert_same_rows(streamed, threshold_crossings(spark, odd_book, four_months))
+
+
 def test_a_late_earlier_day_replaces_the_event_but_the_cohort_stays(spark, book, output):
     def figures():
         branches = stream_inflow_monitor(spark, folder, output=output)
