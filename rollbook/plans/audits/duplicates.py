@@ -22,23 +22,29 @@ def _repeated_keys(book: LoanBook, table: str) -> DataFrame:
     rows, key = book.table(table), KEYS[table]
     # A hash skips nulls, so each column is hashed by itself first, to keep its place.
     hashes = (F.xxhash64(name) for name in rows.columns if name not in key)
-    suspects = rows.select(*key, F.xxhash64(*hashes).alias("fingerprint"))
-    if table in DAILY_TABLES:
-        repeated = rows.groupBy(key).count().where("count > 1").select(key)
-        suspects = suspects.join(materialize(repeated, "repeated-keys"), key, "left_semi")
+    by_key = rows.select(*key, F.xxhash64(*hashes).alias("fingerprint")).groupBy(key)
     key_text = F.concat_ws("|", *(F.col(part).cast("string") for part in key))
-    return (
-        suspects.groupBy(*named(table_name=F.lit(table), key_text=key_text))
-        .agg(*named(row_count="count(*)", distinct_rows="count(DISTINCT fingerprint)"))
-        .where("row_count > 1")
-    )
+
+    def counted(distinct_rows: str) -> DataFrame:
+        return (
+            by_key.agg(*named(row_count="count(*)", distinct_rows=distinct_rows))
+            .where("row_count > 1")
+            .withColumns({"table_name": F.lit(table), "key_text": key_text})
+            .select("table_name", "key_text", "row_count", "distinct_rows")
+        )
+
+    if table in DAILY_TABLES:
+        alike = materialize(counted("if(min(fingerprint) = max(fingerprint), 1L, NULL)"), "repeats")
+        if alike.where("distinct_rows IS NULL").isEmpty():
+            return alike
+    return counted("count(DISTINCT fingerprint)")
 
 
 def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every key with more than one row; ``distinct_rows`` above 1 marks a conflict, not a repeat.
 
-    In the large tables the keys alone are counted first, and only the rows of repeated ones are
-    compared. They are compared by a 64-bit fingerprint, so wide rows are never shuffled.
+    The rows of a key are compared by a 64-bit fingerprint, so wide rows are never shuffled. One
+    shuffle shows that a daily table has no conflicts; only if it has are they counted, with two.
     """
     book = open_book(spark, source)
     return stack(*side_by_side(spark, partial(_repeated_keys, book), _AUDITED))

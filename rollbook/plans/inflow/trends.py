@@ -1,6 +1,5 @@
 """The inflow rate over time: by month, by day, by opening day and by day of knowledge."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -99,13 +98,13 @@ def inflow_daily_curve(
     )
 
 
-def _performing_runs(book: LoanBook, settings: Settings, openings: Sequence[date]) -> DataFrame:
+def _performing_runs(book: LoanBook, settings: Settings, last_opening: date | None) -> DataFrame:
     """Runs of opening days on which a loan joins the cohort, each with its next overdue day.
 
     That day's amounts are not yet converted, since every opening day has another rate for them.
     """
     routed, snapshot = reads_fact(settings), book.loan_snapshot
-    may_open = F.col("as_of").isin(list(openings)) & (routed | F.expr("coalesce(dpd, 0) = 0"))
+    may_open = (F.col("as_of") <= last_opening) & (routed | F.expr("coalesce(dpd, 0) = 0"))
     candidates = eligible_rows(snapshot.where(may_open), book.commercial_type, settings.scope)
     arrears = snapshot.where(~routed & covered_deal_type(settings.scope)).where("dpd >= 1")
     amounts = {
@@ -149,7 +148,8 @@ def inflow_rolling_rate(
     def falls_overdue(opening: str) -> str:
         return f"datediff(first_overdue_date, {opening}) <= {horizon_days}"
 
-    cohorts = split_runs(_performing_runs(book, settings, openings), falls_overdue(LAST_DAY))
+    runs = _performing_runs(book, settings, max(openings, default=None))
+    cohorts = split_runs(runs, falls_overdue(LAST_DAY))
     valued = revalue_carried(cohorts, book.fx_rate, "as_of", "event_balance", prefix="event_")
     followed = valued.select(
         "branch_id", "as_of", "days", "opening_balance", "first_overdue_date", "event_balance"

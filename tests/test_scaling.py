@@ -9,6 +9,7 @@ from rollbook import LoanBook
 from rollbook.concurrency import side_by_side
 from rollbook.jobs import JOBS
 from rollbook.operators.skew import join_summary
+from rollbook.plans.audits import duplicates
 from rollbook.plans.upkeep.archive import archive_by_loan, with_archive
 from tests.books import FACT_BRANCH, add_file, days, fact, history, legacy, snapshot
 
@@ -91,7 +92,11 @@ def test_a_branch_is_cut_to_its_leaders_before_it_is_gathered(spark, sample_book
     "name",
     ["cure_report", "inflow_rate", "enrich_loans", "duplicate_key_audit", "month_end_migration"],
 )
-def test_a_flood_of_copies_is_not_shuffled(spark, book, name):
+@pytest.mark.parametrize("sizing", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_a_flood_of_copies_is_not_shuffled(spark, book, configure, monkeypatch, name, sizing):
+    configure(sizing)
+    # Without the written table in between, all of the audit's shuffles are in its plan.
+    monkeypatch.setattr(duplicates, "materialize", lambda rows, _: rows)
     copies = 5000
     folder = book(
         loan_snapshot=history(1, "04-30", [0, 1]) * copies + [snapshot(1, "05-31", 31)] * copies,
@@ -125,16 +130,6 @@ def test_a_customer_with_a_third_of_the_book_is_split_over_tasks(spark, book, co
     assert "skew=true" in final_plan_of(JOBS[name](spark, folder))
 
 
-def test_a_flood_of_copies_is_split_when_repeated_keys_are_too_many_to_broadcast(
-    spark, book, configure
-):
-    configure({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
-    folder = book(overdue_fact=[fact(n, "05-01", n) for n in range(200)])
-    for _ in range(4):
-        add_file(folder, "overdue_fact", [fact(0, "05-01", 0)] * 25_000)
-    assert "skew=true" in final_plan_of(JOBS["duplicate_key_audit"](spark, folder))
-
-
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
     configure(AS_IF_LARGE)
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
