@@ -1,4 +1,4 @@
-"""The command line: ``rollbook list`` and ``rollbook run <job>``."""
+"""The command line: ``rollbook list``, ``rollbook describe <job>`` and ``rollbook run <job>``."""
 
 import argparse
 import inspect
@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Loan-delinquency analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
+    describe = commands.add_parser("describe", help="explain one job and show its options")
+    describe.add_argument("job", choices=JOBS, metavar="job")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--input", required=True, help="the folder that holds the tables")
@@ -66,6 +68,15 @@ def _list_jobs() -> None:
             print(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe_job(job: str) -> None:
+    print(inspect.getdoc(JOBS[job]), end="\n\n")
+    for name, parameter in inspect.signature(JOBS[job]).parameters.items():
+        if name in ("settings", "output"):
+            print(f"  --{name}")
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            print(f"  --option {name}=...  (default: {parameter.default})")
+
+
 def _check_arguments(job: str, arguments: Mapping[str, object]) -> None:
     """Reject arguments that the job does not take, and anything but a number where one belongs."""
     parameters = inspect.signature(JOBS[job]).parameters
@@ -103,6 +114,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _list_jobs()
         return
+    if args.command == "describe":
+        _describe_job(args.job)
+        return
     try:
         arguments = _job_arguments(args)
     except (OSError, ValueError) as problem:

@@ -2,8 +2,8 @@
 
 Most loan-days say exactly what the day before said: the loan is current and owes the same
 principal. Jobs that walk through histories therefore work on *runs*: a row whose ``as_of`` is the
-first of ``days`` consecutive days on which no source changed. Only a partial aggregation sees every
-daily row, and it also absorbs repeated rows, however many, before anything is shuffled. Sorts,
+first of ``days`` consecutive days on which no source changed. Only one aggregation sees every
+daily row, and it absorbs repeated rows, however many, before anything is shuffled. Sorts,
 windows and joins then handle a fraction of the book, and no loan has more runs than the calendar
 has days.
 """

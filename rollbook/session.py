@@ -19,12 +19,22 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # One report generates more classes than the default of 100, and would compile some twice.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# One report generates more classes than the default of 100, and would compile some twice. Unlike
+# the settings above, this one cannot be changed once the session has started.
+_AT_START = {"spark.sql.codegen.cache.maxEntries": "2000"}
+
 
 def build_session(name: str = "rollbook", extra: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master and sizing come from spark-submit or ``extra``."""
-    settings = {**_SETTINGS, **(extra or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """The running session, or a new one.
+
+    Master and sizing come from spark-submit or ``extra``, which also overrule the settings above.
+    """
+    extra = extra or {}
+    spark = SparkSession.builder.appName(name).config(map={**_AT_START, **extra}).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in _SETTINGS.items():
+        if key not in extra and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark

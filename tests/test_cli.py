@@ -22,6 +22,12 @@ def test_every_job_is_listed(capsys):
     assert listed == list(JOBS)
 
 
+def test_a_job_is_described_with_its_options(capsys):
+    cli.main(["describe", "default_spells"])
+    described = capsys.readouterr().out
+    assert "probation period" in described and "probation_days=...  (default: 30)" in described
+
+
 def test_publishing_another_month_with_a_settings_file(spark, run, book, tmp_path, output):
     folder = book(loan_snapshot=history(1, "07-31", [0, 1, 40], deal_type_id=400))
     settings = tmp_path / "bank.toml"
