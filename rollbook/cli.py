@@ -4,20 +4,27 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from rollbook.functions.headings import HEADINGS
 from rollbook.jobs import JOBS, SUBJECTS
 from rollbook.plans.upkeep.archive import with_archive
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, Settings
+from rollbook.sources.book import LoanBook, Source
 from rollbook.sources.extracts import FORMAT_OPTIONS, write_extract
 
 # What an option may be given as, by the type of its default.
-_NUMBERS = {int: (int,), float: (int, float), Decimal: (int, float)}
+_ACCEPTED = {bool: (bool,), int: (int,), float: (int, float), Decimal: (int, float), tuple: (list,)}
+
+# These jobs take in deliveries, and so open the input folder themselves.
+_OPEN_THEIR_INPUT = {job.__name__ for job in (*SUBJECTS["Upkeep"], *SUBJECTS["Streams"])}
 
 
 def _month(text: str) -> date:
@@ -77,15 +84,17 @@ def _describe_job(job: str) -> None:
             print(f"  --option {name}=...  (default: {parameter.default})")
 
 
-def _check_arguments(job: str, arguments: Mapping[str, object]) -> None:
-    """Reject arguments that the job does not take, and anything but a number where one belongs."""
+def _checked(job: str, name: str, value: object) -> object:
+    """An argument as the job takes it. A TOML table fills in the fields of a dataclass."""
     parameters = inspect.signature(JOBS[job]).parameters
-    for name, value in arguments.items():
-        if name not in parameters or name in ("spark", "source"):
-            raise ValueError(f"{job} takes no {name}")
-        kind = type(parameters[name].default)
-        if kind in _NUMBERS and type(value) not in _NUMBERS[kind]:
-            raise ValueError(f"{name} must be a number like {parameters[name].default}")
+    if name not in parameters or name in ("spark", "source"):
+        raise ValueError(f"{job} takes no {name}")
+    default = parameters[name].default
+    if is_dataclass(default) and isinstance(value, dict):
+        return replace(default, **value)
+    if type(default) in _ACCEPTED and type(value) not in _ACCEPTED[type(default)]:
+        raise ValueError(f"{name} must be a value like {default}")
+    return value
 
 
 def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
@@ -101,10 +110,17 @@ def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
         arguments["settings"] = settings.with_cutoff(args.cutoff) if args.cutoff else settings
     if args.headings and args.job not in HEADINGS:
         raise ValueError(f"only {' and '.join(HEADINGS)} have headings")
-    if args.archive and JOBS[args.job] in (*SUBJECTS["Upkeep"], *SUBJECTS["Streams"]):
+    if args.archive and args.job in _OPEN_THEIR_INPUT:
         raise ValueError(f"{args.job} reads the tables themselves, not an archive")
-    _check_arguments(args.job, arguments)
-    return arguments
+    return {name: _checked(args.job, name, value) for name, value in arguments.items()}
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    """The job's input, opened so that a missing column stops the job instead of reading as null."""
+    if args.job in _OPEN_THEIR_INPUT:
+        return args.input
+    book = LoanBook.from_folder(spark, args.input, verify=True)
+    return with_archive(spark, book, args.archive) if args.archive else book
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -119,13 +135,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         arguments = _job_arguments(args)
-    except (OSError, ValueError) as problem:
+    except (OSError, TypeError, ValueError) as problem:
         parser.error(str(problem))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
     spark = build_session(f"rollbook {args.job}")
-    source = with_archive(spark, args.input, args.archive) if args.archive else args.input
-    result = JOBS[args.job](spark, source, **arguments)
+    result = JOBS[args.job](spark, _source(spark, args), **arguments)
     if args.headings:
         result = result.withColumnsRenamed(HEADINGS[args.job](arguments.get("settings", DEFAULTS)))
     if args.save:

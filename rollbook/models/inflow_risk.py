@@ -77,20 +77,26 @@ def inflow_cases(book: LoanBook, settings: Settings, windows: Sequence[InflowWin
 
 
 def inflow_risk_scores(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    output: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Each cohort loan's chance of falling overdue, learnt from the cohort of the month before.
 
     No row dated after the opening date affects a score; ``fell_overdue`` is there for back-testing.
-    The model is saved in the new folder ``output``.
+    The model is saved in ``output``; without ``train``, the one last saved there is used.
     """
     earlier, window = settings.months_back(1).window, settings.window
     if earlier.end > window.opening_date:
         raise ValueError("Inconsistent settings: the training window would reach past the opening")
-    book = open_book(spark, source)
-    cases = materialize(inflow_cases(book, settings, [earlier, window]), "cases")
+    windows = [earlier, window] if train else [window]
+    cases = materialize(inflow_cases(open_book(spark, source), settings, windows), "cases")
     is_current = F.col("opening_date") == window.opening_date
     model = output or work_folder(spark, "inflow-model")
-    train_model(cases.where(~is_current), FEATURES, "fell_overdue", model)
+    if train:
+        train_model(cases.where(~is_current), FEATURES, "fell_overdue", model)
     scored = score_cases(cases.where(is_current), FEATURES, model)
     return scored.select(*LOAN, "score", "fell_overdue")

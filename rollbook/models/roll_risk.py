@@ -66,19 +66,26 @@ def roll_cases(book: LoanBook, settings: Settings, spans: Sequence[CurePeriods])
 
 
 def roll_risk_scores(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    output: str | None = None,
+    train: bool = True,
 ) -> DataFrame:
     """Each first-period entry's chance of rolling, learnt from the report of the month before.
 
     The second period's outcomes are never trained on; ``rolled`` is there for back-testing. The
-    model is saved in the new folder ``output``.
+    model is saved in ``output``; without ``train``, the one last saved there is used.
     """
     earlier, periods = settings.months_back(1).periods, settings.periods
     if earlier.end >= periods.p2_start:
         raise ValueError("Inconsistent settings: the training outcomes would reach into period two")
-    cases = materialize(roll_cases(open_book(spark, source), settings, [earlier, periods]), "cases")
+    spans = [earlier, periods] if train else [periods]
+    cases = materialize(roll_cases(open_book(spark, source), settings, spans), "cases")
     is_current = F.col("report_month") == periods.p2_start.replace(day=1)
     model = output or work_folder(spark, "roll-model")
-    train_model(cases.where(~is_current), FEATURES, "rolled", model)
+    if train:
+        train_model(cases.where(~is_current), FEATURES, "rolled", model)
     scored = score_cases(cases.where(is_current), FEATURES, model)
     return scored.select(*LOAN, "p1_threshold", "score", "rolled")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.labels import PRODUCT_GROUPS
-from rollbook.sources import folders
+from rollbook.sources.versioned import Versions
 
 # One indicator per named product; the remaining products are the base case.
 PRODUCT_FEATURES = {group: f"product_group = '{group}'" for group in PRODUCT_GROUPS.values()}
@@ -22,7 +22,7 @@ def _vector(features: Mapping[str, str]) -> Column:
 
 
 def train_model(cases: DataFrame, features: Mapping[str, str], outcome: str, path: str) -> None:
-    """Fit the named feature expressions, null as 0, and save the model in the new folder ``path``.
+    """Fit the named feature expressions, null as 0, and save the model as a version of ``path``.
 
     Cases of only one outcome teach nothing about features. The model then gives everyone the same
     chance, as if one more case of each outcome had been seen.
@@ -39,15 +39,18 @@ def train_model(cases: DataFrame, features: Mapping[str, str], outcome: str, pat
             F.expr(f"1D + if(id = 1, {hits}, {misses}) AS weight"),
         )
     learner = LogisticRegression(regParam=_RIDGE_PENALTY, weightCol="weight", family="binomial")
-    learner.fit(examples).save(path)
-    note = {"features": dict(features), "hits": hits, "misses": misses}
-    folders.mark_finished(spark, path, note)
+    models = Versions(spark, path)
+    version = models.next_version()
+    learner.fit(examples).save(models.folder(version))
+    models.finish(version, features=dict(features), hits=hits, misses=misses)
 
 
 def score_cases(cases: DataFrame, features: Mapping[str, str], path: str) -> DataFrame:
-    """Add ``score``: the chance of the outcome according to the model saved in ``path``."""
-    note = folders.finished_note(cases.sparkSession, path)
-    if note is None or list(note["features"].items()) != list(features.items()):
+    """Add ``score``: the chance of the outcome according to the newest model saved in ``path``."""
+    models = Versions(cases.sparkSession, path)
+    note = models.note()
+    if not note or list(note["features"].items()) != list(features.items()):
         raise ValueError(f"{path} holds no finished model for these features")
-    scored = LogisticRegressionModel.load(path).transform(cases.select("*", _vector(features)))
+    model = LogisticRegressionModel.load(models.folder(note["version"]))
+    scored = model.transform(cases.select("*", _vector(features)))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("score"))

@@ -1,4 +1,4 @@
-"""Parquet tables that are updated without changing or removing a file."""
+"""Tables and models that are updated without changing or removing a file."""
 
 import logging
 from collections.abc import Sequence
@@ -17,34 +17,53 @@ class Unfinished(LookupError):
     """A table, or the wanted version of it, was never written to its end."""
 
 
-class VersionedTable:
-    """A table whose every update goes to a new ``version=<n>`` folder.
+class Versions:
+    """A folder whose every update goes to a new ``version=<n>`` folder inside it.
 
-    An update counts once its note is written, which lists the folders that now make up the table.
-    Readers therefore never see half an update, a stopped one leaves the table as it was, and an
-    update can read the rows that it replaces. Given a ``schema``, the table reads as empty until it
-    has a version.
+    An update counts once its note is written. Readers therefore never see half an update, and a
+    stopped one leaves things as they were.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
 
     def folder(self, version: int) -> str:
-        """Where the rows that a version wrote lie."""
+        """Where the files that a version wrote lie."""
         return f"{self.path}/version={version}"
 
-    def _versions(self) -> list[int]:
+    def _numbers(self) -> list[int]:
         """The numbers in use, finished or not, the newest first."""
         names = folders.children(self.spark, self.path, "version=")
         return sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
 
+    def next_version(self) -> int:
+        """A number whose folder does not exist yet."""
+        return max(self._numbers(), default=-1) + 1
+
+    def finish(self, version: int, **note: object) -> None:
+        """Make a completely written version count."""
+        folders.mark_finished(self.spark, self.folder(version), {**note, "version": version})
+        _log.info("Wrote %s", self.folder(version))
+
     def note(self, version: int | None = None) -> dict:
         """The note of a finished version, by default the newest; empty if there is none."""
-        for number in self._versions() if version is None else [version]:
+        for number in self._numbers() if version is None else [version]:
             if note := folders.finished_note(self.spark, self.folder(number)):
                 return note
         return {}
 
+
+class VersionedTable(Versions):
+    """A Parquet table kept in versions. A note lists the folders that make up the table from then.
+
+    An update can read the rows that it replaces. Given a ``schema``, the table reads as empty until
+    it has a version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        super().__init__(spark, path)
+        self.schema = schema
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a finished version, by default the newest."""
         note = self.note(version)
@@ -61,15 +80,13 @@ class VersionedTable:
         self, rows: DataFrame, split_by: str | None = None, keep: Sequence[str] = (), **note: object
     ) -> int:
         """Make ``rows``, and the earlier folders in ``keep``, the table. Returns the version."""
-        version = max(self._versions(), default=-1) + 1
+        version = self.next_version()
         name, target = f"version={version}", self.folder(version)
         rows.write.parquet(target, partitionBy=split_by)
         written = [name]
         if split_by:
             written = [f"{name}/{part}" for part in folders.children(self.spark, target, split_by)]
-        note.update(version=version, folders=[*keep, *written], schema=rows.schema.jsonValue())
-        folders.mark_finished(self.spark, target, note)
-        _log.info("Wrote %s", target)
+        self.finish(version, folders=[*keep, *written], schema=rows.schema.jsonValue(), **note)
         return version
 
     def replace_partitions(self, rows: DataFrame, split_by: str, values: Sequence[date]) -> None:

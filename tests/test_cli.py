@@ -1,11 +1,13 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook import cli
 from rollbook.jobs import JOBS
 from rollbook.plans.upkeep.publishing import read_published
+from rollbook.sources.extracts import MissingColumns
 from tests.books import day, history, snapshot
 from tests.comparing import rows_of
 
@@ -52,13 +54,22 @@ def test_a_job_can_read_its_older_rows_from_an_archive(run, book, output, capsys
     assert "|2026-05-01|2026-05-02|" in capsys.readouterr().out
 
 
+def test_a_missing_column_is_not_read_as_null(run, book):
+    folder = book(loan_snapshot=[snapshot(1, "04-30")])
+    (file,) = Path(folder).glob("loan_snapshot.parquet/*")
+    pq.write_table(pq.read_table(file).drop_columns("dpd"), file)
+    with pytest.raises(MissingColumns, match="dpd"):
+        run("inflow_rate", "--input", folder)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (("cure_report", "--cutoff", "2026-04-01"), "Inconsistent settings"),
         (("cure_report", "--output", "somewhere"), "takes no output"),
         (("cure_report", "--settings", "/no/such.toml"), "No such file"),
-        (("inflow_top_customers", "--option", "places=ten"), "must be a number"),
+        (("inflow_top_customers", "--option", "places=ten"), "must be a value like 10"),
+        (("expected_credit_loss", "--option", "assumptions={lifetime_months=6}"), "twelve months"),
         (("stream_overdue_trend", "--archive", "somewhere"), "not an archive"),
     ],
 )

@@ -4,6 +4,7 @@ from math import isclose
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from rollbook import DEFAULTS, LoanBook
@@ -18,6 +19,7 @@ from rollbook.models.segments import TRAITS, arrears_behaviour_segments
 from rollbook.plain_sql import statement
 from tests.books import history, snapshot
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.stopping import stops_after
 
 
 def area_under_roc(scores, outcomes):
@@ -79,6 +81,16 @@ def test_a_saved_model_scores_later_cases_and_knows_its_features(spark, sample_b
         score_cases(cases, roll_risk.FEATURES, output)
 
 
+@pytest.mark.parametrize("job", [inflow_risk_scores, roll_risk_scores])
+def test_a_stopped_training_leaves_the_earlier_model_in_use(
+    spark, odd_book, empty_book, output, job
+):
+    scored = job(spark, odd_book, output=output)
+    with stops_after(LogisticRegressionModel, "save"):
+        job(spark, empty_book, output=output)
+    assert_same_rows(job(spark, odd_book, output=output, train=False), scored)
+
+
 @pytest.mark.parametrize("source", ["sample_book", "large_sample_book"])
 def test_segments_are_tight(spark, request, source):
     loans = arrears_behaviour_segments(spark, request.getfixturevalue(source)).toPandas()
