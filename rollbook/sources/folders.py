@@ -24,6 +24,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isDirectory()
 
 
+def create(spark: SparkSession, path: str) -> str:
+    """Make a folder, and return its path with the file system's scheme in front."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    return files.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     files, location = _locate(spark, path)
     return files.getContentSummary(location).getLength()
