@@ -28,32 +28,33 @@ class BoostedTrees:
         return self.leaves[np.arange(len(self.leaves)), leaf].sum(axis=1)
 
 
-def _best_question(answers, leaf, gradient, curvature) -> int:
-    """The question that lowers the loss most when it is put to every leaf."""
-    member = leaf == np.arange(leaf.max() + 1)[:, None]
-    per_leaf = np.stack([member * gradient, member * curvature]).astype(np.float32)
-    yes = per_leaf @ answers
-    no = per_leaf.sum(axis=2, keepdims=True) - yes
-    return sum(g**2 / (h + _LEAF_PENALTY) for g, h in (yes, no)).sum(axis=0).argmax()
+def _best_question(bins, leaf, gradient, curvature) -> tuple[int, int]:
+    """The feature and the number of the cut that lower the loss most when they split every leaf."""
+    shape = (leaf.max() + 1, bins.shape[1], _CUTS_PER_FEATURE + 1)
+    cells = ((leaf[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins).ravel()
+    sums = [np.bincount(cells, np.repeat(part, shape[1]), np.prod(shape)) for part in (gradient, curvature)]
+    no = np.reshape(sums, (2, *shape)).cumsum(axis=3)
+    gain = sum(g**2 / (h + _LEAF_PENALTY) for g, h in (no, no[..., -1:] - no)).sum(axis=0)
+    return divmod(gain[:, :-1].argmax(), _CUTS_PER_FEATURE)
 
 
 def fit_trees(
     rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4
 ) -> BoostedTrees:
-    """Newton boosting of the logistic loss."""
+    """Newton boosting of the logistic loss, over histograms of the features."""
     levels = np.linspace(0, 1, _CUTS_PER_FEATURE, endpoint=False)
-    cuts = [np.unique(np.quantile(np.unique(column), levels, method="lower")) for column in rows.T]
-    feature, cut = np.repeat(np.arange(len(cuts)), [len(c) for c in cuts]), np.concatenate(cuts)
-    answers = (rows[:, feature] > cut).astype(np.float32)
-    asked, leaves = np.zeros((trees, depth), int), np.zeros((trees, 1 << depth))
-    margins = np.zeros(len(rows))
+    choices = [np.quantile(np.unique(column), levels, method="lower") for column in rows.T]
+    bins = np.stack([np.searchsorted(*pair) for pair in zip(choices, rows.T)], axis=1)
+    features, cuts = np.zeros((trees, depth), int), np.zeros((trees, depth))
+    leaves, margins = np.zeros((trees, 1 << depth)), np.zeros(len(rows))
     for tree in range(trees):
         predicted, leaf = sigmoid(margins), np.zeros(len(rows), int)
         gradient, curvature = predicted - labels, predicted * (1 - predicted)
         for level in range(depth):
-            asked[tree, level] = _best_question(answers, leaf, gradient, curvature)
-            leaf += answers[:, asked[tree, level]].astype(int) << level
+            feature, cut = _best_question(bins, leaf, gradient, curvature)
+            features[tree, level], cuts[tree, level] = feature, choices[feature][cut]
+            leaf += (bins[:, feature] > cut) << level
         g, h = (np.bincount(leaf, part, 1 << depth) for part in (gradient, curvature))
         leaves[tree] = -rate * g / (h + _LEAF_PENALTY)
         margins += leaves[tree, leaf]
-    return BoostedTrees(feature[asked], cut[asked], leaves)
+    return BoostedTrees(features, cuts, leaves)

@@ -56,16 +56,18 @@ class Detector:
         return found | dict(sorted(added.items()))
 
 
+def _overlap(span: Span, start: int, end: int) -> float:
+    shared = min(end, span.end) - max(start, span.start)
+    return shared / (max(end, span.end) - min(start, span.start))
+
+
 def _examples(text: str, personal: list[tuple[int, int]]) -> list[tuple[str, list[float], bool]]:
-    """A text's candidates; one is personal if an annotated span holds most of it."""
+    """A text's candidates; one is personal if it nearly coincides with an annotated span."""
     return [
         (
             span.kind,
             [float(feature) for feature in span_features(text, span)],
-            any(
-                min(end, span.end) - max(start, span.start) > (span.end - span.start) / 2
-                for start, end in personal
-            ),
+            any(_overlap(span, *annotated) > 0.9 for annotated in personal),
         )
         for span in candidate_spans(text)
     ]

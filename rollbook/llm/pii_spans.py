@@ -89,7 +89,7 @@ _SHAPES = [
     re.compile(pattern)
     for pattern in (
         r"(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d\b|\b[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d",
-        r"^(?:1[5-9]|20)\d\d ?- ?(?:1[5-9]|20)\d\d$",
+        r"^(?:(?:1[5-9]|20)\d\d\b[ -]*)+$",
         r"^\d{1,3}(?:[ .]\d{3})+$",
         r"^\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}$",
         r"^\(?[0+]",
