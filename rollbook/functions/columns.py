@@ -7,6 +7,11 @@ LOAN = ["deal_id", "branch_id"]
 LOAN_DAY = [*LOAN, "as_of"]
 
 
+def quoted(name: str) -> str:
+    """A column's exact name; unquoted, a dot would be read as a struct field."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(**expressions: str | Column) -> list[Column]:
     """One column per keyword, from a SQL expression or a ready column."""
     return [

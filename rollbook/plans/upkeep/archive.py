@@ -6,12 +6,13 @@ they fold into runs before the shuffle. One wide shuffle a month so spares every
 its own. Jobs about a few single days, such as month-ends, are better off without the archive.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import side_by_side
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
 from rollbook.operators.history import stack
+from rollbook.sources.arrivals import arrivals
 from rollbook.sources.book import LoanBook, Source, open_book
 from rollbook.sources.folders import work_folder
 from rollbook.sources.schemas import FEEDS, SCHEMAS
@@ -22,27 +23,19 @@ def _archive(spark: SparkSession, folder: str, table: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/{table}", SCHEMAS[table])
 
 
-def _not_archived(note: dict) -> Column:
-    """Whether a feed's row is missing from the version of the archive that has this note."""
-    if not note:
-        return F.lit(True)
-    return F.expr(f"loaded_at >= timestamp_micros({note['loaded_before']}L) OR loaded_at IS NULL")
-
-
 def _extend(archive: VersionedTable, feed: DataFrame) -> None:
-    """Add the loads since the last run, except the latest, which may not be complete yet."""
+    """Add the files that came since the last run. If an earlier one was withdrawn, start afresh."""
     note = archive.note()
-    pending = feed.where(_not_archived(note))
-    (latest,) = pending.select(F.max(F.unix_micros("loaded_at"))).first()
-    if latest in (None, note.get("loaded_before")):
+    new = arrivals(feed, note.get("files", []))
+    if new.files == note.get("files"):
         return
+    rows, keep = (feed, []) if new.withdrawn else (new.rows, note.get("folders", []))
     by_loan = (
-        pending.where(F.col("loaded_at") < F.timestamp_micros(F.lit(latest)))
-        .withColumn("month", F.trunc("as_of", "MM"))
+        rows.withColumn("month", F.trunc("as_of", "MM"))
         .hint("rebalance", *LOAN)
         .sortWithinPartitions("month", *LOAN_DAY)
     )
-    archive.write(by_loan, "month", keep=note.get("folders", []), loaded_before=latest)
+    archive.write(by_loan, "month", keep, files=new.files)
 
 
 def archive_by_loan(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -67,14 +60,17 @@ def archive_by_loan(spark: SparkSession, source: Source, *, output: str | None =
 def with_archive(spark: SparkSession, source: Source, folder: str) -> LoanBook:
     """The same book, read from the archive in ``folder`` as far as that goes, and then as usual.
 
-    It has the same rows however old the archive is, provided that ``loaded_at`` never runs back.
+    It has the same rows however old the archive is: files that came later are read from the book,
+    and an archive that holds a file which the book no longer has is not used at all.
     """
     book = open_book(spark, source)
 
     def combined(table: str) -> DataFrame:
-        archive = _archive(spark, folder, table)
+        archive, feed = _archive(spark, folder, table), book.table(table)
         note = archive.note()
-        recent = book.table(table).where(_not_archived(note))
-        return stack(recent, archive.read(note["version"]).drop("month")) if note else recent
+        new = arrivals(feed, note.get("files", []))
+        if not note or new.withdrawn:
+            return feed
+        return stack(new.rows, archive.read(note["version"]).drop("month"))
 
     return book.replace(**{table: combined(table) for table in FEEDS})

@@ -1,11 +1,6 @@
-WITH archived AS (
-    SELECT 'loan_snapshot' AS table_name, deal_id, branch_id, as_of FROM loan_snapshot
-    WHERE loaded_at < (SELECT max(loaded_at) FROM loan_snapshot)
-    UNION ALL
-    SELECT 'overdue_fact', deal_id, branch_id, as_of FROM overdue_fact
-    WHERE loaded_at < (SELECT max(loaded_at) FROM overdue_fact)
-)
 SELECT table_name, CAST(date_trunc('month', as_of) AS DATE) AS month, count(*) AS row_count,
        count(DISTINCT (deal_id, branch_id)) AS loans
-FROM archived
+FROM (SELECT 'loan_snapshot' AS table_name, deal_id, branch_id, as_of FROM loan_snapshot
+      UNION ALL
+      SELECT 'overdue_fact', deal_id, branch_id, as_of FROM overdue_fact)
 GROUP BY ALL

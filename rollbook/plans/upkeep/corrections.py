@@ -1,20 +1,24 @@
 """Keep a copy of the DPD fact table with the manual corrections merged in."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.corrections import corrected_fact, correction_fault
+from rollbook.operators.history import stack
 from rollbook.operators.timeline import dates_in
 from rollbook.plans.upkeep.deliveries import in_deliveries
+from rollbook.sources.arrivals import arrivals
 from rollbook.sources.book import Source, open_book
 from rollbook.sources.folders import work_folder
 from rollbook.sources.schemas import KEYS, SCHEMAS
 from rollbook.sources.tables import append_unseen, read_table
 from rollbook.sources.versioned import VersionedTable
 
+_KEY = KEYS["overdue_correction"]
+
 
 class CorrectedFact:
     """The fact table with corrections applied, kept in ``<output>/corrected`` and split by date.
@@ -29,24 +33,40 @@ class CorrectedFact:
         self.table = VersionedTable(self.spark, f"{output}/corrected")
         self.ledger, self.quarantine = f"{output}/ledger", f"{output}/quarantine"
 
-    def rebuild(self, days: Sequence[date]) -> None:
-        """Rewrite the given days, as when the fact table has gained rows for them."""
+    def _recorded(self, path: str) -> DataFrame:
+        return read_table(self.spark, path, SCHEMAS["overdue_correction"])
+
+    def _write(self, days: Collection[date], *pending: DataFrame, **note: object) -> None:
         on_days = F.col("as_of").isin(list(days))
-        ledger = read_table(self.spark, self.ledger, SCHEMAS["overdue_correction"])
-        rows = corrected_fact(self.fact.where(on_days), ledger.where(on_days))
-        self.table.replace_partitions(rows, "as_of", days)
+        known = stack(self._recorded(self.ledger), *pending)
+        rows = corrected_fact(self.fact.where(on_days), known.where(on_days))
+        note = {"fact_files": self.table.note().get("fact_files", [])} | note
+        self.table.replace_partitions(rows, "as_of", days, **note)
+
+    def catch_up(self, rebuilt: Collection[date] = ()) -> None:
+        """Rewrite the days for which the fact table has gained rows, unless just ``rebuilt``."""
+        note = self.table.note()
+        new = arrivals(self.fact, note.get("fact_files", []))
+        if new.files != note.get("fact_files"):
+            # Nothing tells which days a withdrawn file held, so then all of them are suspect.
+            changed = stack(self.fact, self.read()) if new.withdrawn else new.rows
+            self._write(set(dates_in(changed)) - set(rebuilt), fact_files=new.files)
 
-    def apply(self, delivery: DataFrame, also_rebuild: Sequence[date] = ()) -> None:
-        """Take in one delivery of corrections and rewrite the days that it touches.
+    def apply(self, delivery: DataFrame) -> list[date]:
+        """Take in one delivery, rewrite the days of its new corrections, and return those days.
 
         Invalid corrections go to ``<output>/quarantine`` with a ``reason``.
         """
-        key = KEYS["overdue_correction"]
-        judged = delivery.withColumn("reason", correction_fault())
-        valid = judged.where("reason IS NULL").drop("reason")
-        append_unseen(judged.where("reason IS NOT NULL"), self.quarantine, key)
-        append_unseen(valid, self.ledger, key)
-        self.rebuild(sorted({*dates_in(valid), *also_rebuild}))
+        seen = stack(self._recorded(self.ledger), self._recorded(self.quarantine))
+        new = delivery.join(seen, _KEY, "left_anti").withColumn("reason", correction_fault())
+        valid, invalid = new.where("reason IS NULL").drop("reason"), new.where("reason IS NOT NULL")
+        if days := dates_in(valid):
+            # The ledger comes second, so whatever it lists is in the table.
+            self._write(days, valid)
+            append_unseen(valid, self.ledger, _KEY)
+        if not invalid.isEmpty():
+            append_unseen(invalid, self.quarantine, _KEY)
+        return days
 
     def read(self) -> DataFrame:
         """The corrected loan-days; ``correction_id`` is null on those that nobody corrected."""
@@ -56,12 +76,12 @@ class CorrectedFact:
 def apply_overdue_corrections(
     spark: SparkSession, source: Source, *, output: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Build the corrected fact table, working the corrections off in order of their ids."""
+    """Bring the corrected fact table up to date, writing only the days that have changed.
+
+    The corrections are worked off in up to ``deliveries`` ranges of days, so no day is written twice.
+    """
     book = open_book(spark, source)
     corrected = CorrectedFact(book.overdue_fact, output or work_folder(spark, "corrections"))
-    backlog = in_deliveries(book.overdue_correction, "correction_id", deliveries)
-    first, *later = [delivery for delivery, _ in backlog] or [book.overdue_correction]
-    corrected.apply(first, also_rebuild=dates_in(book.overdue_fact))
-    for delivery in later:
-        corrected.apply(delivery)
+    backlog = in_deliveries(book.overdue_correction, "as_of", deliveries)
+    corrected.catch_up([day for delivery, _ in backlog for day in corrected.apply(delivery)])
     return corrected.read()

@@ -1,37 +1,32 @@
 """Work off a backlog in steps, so that a stop loses only the step it falls in."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import TimestampType
+
+# How a column of each type is turned into a number, and back.
+_NUMBERING = {
+    "timestamp": ("unix_micros({})", "timestamp_micros({}L)"),
+    "date": ("unix_date({})", "date_from_unix_date({})"),
+}
 
 
 def in_deliveries(
     rows: DataFrame, order: str, count: int, after: int | None = None
-) -> Iterator[tuple[DataFrame, int]]:
-    """Cut rows into at most ``count`` equal ranges of an id or timestamp column, lowest first.
+) -> list[tuple[DataFrame, int]]:
+    """Cut rows into at most ``count`` equal ranges of a date or timestamp column, lowest first.
 
-    Each delivery comes with its upper bound as a number, in microseconds for a timestamp. Pass a
-    bound back as ``after`` to resume. Rows that equal it are then delivered again, in case more of
-    them have arrived since.
+    Rows without a value go with the first delivery. Each delivery comes with its upper bound as a
+    number; to resume on the very same rows, pass the last finished bound as ``after``.
     """
     if count < 1:
         raise ValueError("At least one delivery is needed")
-    timed = isinstance(rows.schema[order].dataType, TimestampType)
-
-    def literal(bound: int) -> str:
-        return f"timestamp_micros({bound}L)" if timed else f"{bound}L"
-
-    unplaced = f"{order} IS NULL"
-    pending = rows if after is None else rows.where(f"{order} >= {literal(after)} OR {unplaced}")
-    number = f"unix_micros({order})" if timed else order
-    bounds = pending.selectExpr(f"min({number})", f"max({number})", f"count_if({unplaced})")
-    low, high, lost = bounds.first()
-    if lost:
-        raise ValueError(f"{lost} rows have no {order}, and would be in no delivery")
-    if high is None or high == after:
-        return
-    width = (high - low) // count + 1
-    for start in range(low, high + 1, width):
+    number, literal = (form.format for form in _NUMBERING[rows.schema[order].dataType.typeName()])
+    pending = rows if after is None else rows.where(f"{order} > {literal(after)}")
+    bounds = (f"coalesce({pick}({number(order)}), 0)" for pick in ("min", "max"))
+    low, high, size = pending.selectExpr(*bounds, "count(*)").first()
+    width, deliveries = (high - low) // count + 1, []
+    for start in range(low, high + 1, width) if size else ():
         stop = min(start + width - 1, high)
-        yield rows.where(f"{order} >= {literal(start)} AND {order} <= {literal(stop)}"), stop
+        within = f"{order} >= {literal(start)} AND {order} <= {literal(stop)}"
+        unplaced = f" OR {order} IS NULL" if start == low else ""
+        deliveries.append((pending.where(within + unplaced), stop))
+    return deliveries

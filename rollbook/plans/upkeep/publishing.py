@@ -1,6 +1,8 @@
 """The month-end run: both reports from one set of settings, and a manifest of what was written."""
 
 import logging
+import uuid
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +10,16 @@ from pyspark.sql import functions as F
 
 from rollbook.concurrency import side_by_side
 from rollbook.functions.columns import named
+from rollbook.functions.headings import HEADINGS
 from rollbook.functions.money import total_or_zero
 from rollbook.operators.history import stack
 from rollbook.plans.cure.report import cure_report
 from rollbook.plans.inflow.report import inflow_report
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.book import Source, open_book
+from rollbook.sources.arrivals import arrivals
+from rollbook.sources.book import LoanBook, Source, open_book
 from rollbook.sources.folders import work_folder
+from rollbook.sources.schemas import REPORT_TABLES
 from rollbook.sources.versioned import Unfinished, VersionedTable
 
 _log = logging.getLogger(__name__)
@@ -64,31 +69,59 @@ def _manifest_row(name: str, month: date, written: DataFrame) -> DataFrame:
     )
 
 
+def without_headings(report: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """A report that was published under these headings, with its plain column names again."""
+    columns = {heading: column for column, heading in headings.items()}
+    return report.toDF(*(columns.get(name, name) for name in report.columns))
+
+
+def _input_identity(spark: SparkSession, source: Source, book: LoanBook) -> str:
+    """A name that is the same again only for the same files. A ready book may be any query."""
+    if isinstance(source, LoanBook):
+        return uuid.uuid4().hex
+    files = side_by_side(spark, lambda name: arrivals(book.table(name)).files, REPORT_TABLES)
+    return uuid.uuid5(uuid.NAMESPACE_URL, repr(files)).hex
+
+
 def publish_reports(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    *,
+    output: str | None = None,
+    headings: bool = False,
 ) -> DataFrame:
     """Write both reports and their manifest for one month, and return the manifest.
 
     Each goes to ``<output>/<name>/report_month=<month>/version=<n>``, the manifest last. Writing it
     publishes the two reports together, replacing the month's earlier ones for every reader of
     :func:`read_published`; no other month is touched. A run that stopped before then is taken up
-    where it was, without redoing a finished report.
+    where it was, without redoing a finished report, provided that its settings and input files are
+    unchanged. With ``headings``, the reports' columns get the Russian names that their readers know.
     """
     month = report_month(settings)
     book = open_book(spark, source, verify=True)
     output = output or work_folder(spark, "reports")
     manifest = _table(spark, output, "manifest", month)
     reports = {name: _table(spark, output, name, month) for name in REPORTS}
-    this_run = {"replaces": manifest.note().get("version"), "settings": repr(settings)}
+    titles = {name: HEADINGS[f"{name}_report"](settings) if headings else {} for name in REPORTS}
+    this_run = {
+        "replaces": manifest.note().get("version"),
+        "settings": repr(settings),
+        "headings": headings,
+        "input": _input_identity(spark, source, book),
+    }
 
     def publish(name: str) -> int:
         (job, _), finished = REPORTS[name], reports[name].note()
         if finished.get("run") == this_run:
             _log.info("Keeping the %s report that the stopped run had finished", name)
             return finished["version"]
-        return reports[name].write(job(spark, book, settings), run=this_run)
+        rows = job(spark, book, settings).withColumnsRenamed(titles[name])
+        return reports[name].write(rows, run=this_run)
 
     versions = dict(zip(REPORTS, side_by_side(spark, publish, REPORTS)))
-    rows = (_manifest_row(name, month, table.read()) for name, table in reports.items())
+    written = {name: without_headings(reports[name].read(), titles[name]) for name in REPORTS}
+    rows = (_manifest_row(name, month, report) for name, report in written.items())
     manifest.write(stack(*rows), reports=versions)
     return manifest.read()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.columns import LOAN, named
 from rollbook.functions.money import booked_balance
 from rollbook.plans.upkeep.deliveries import in_deliveries
+from rollbook.sources.arrivals import arrivals
 from rollbook.sources.book import Source, open_book
 from rollbook.sources.folders import work_folder
 from rollbook.sources.versioned import VersionedTable
@@ -48,15 +49,23 @@ def upsert_status(status: DataFrame, delivery: DataFrame) -> DataFrame:
 def incremental_loan_status(
     spark: SparkSession, source: Source, *, output: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Bring ``<output>/loan_status`` up to date with the rows loaded since the last run.
+    """Bring ``<output>/loan_status`` up to date with the files that came since the last run.
 
-    Every version of the table records how far in ``loaded_at`` it has come, so progress and data
-    cannot part. The backlog is taken in up to ``deliveries`` steps; a nightly run needs only one.
+    Every version of the table records which files it includes, and how far in ``loaded_at`` it has
+    come in the new ones, so progress and data cannot part. The backlog is taken in up to
+    ``deliveries`` steps; a nightly run needs only one.
     """
     snapshot = open_book(spark, source).loan_snapshot
     path = f"{output or work_folder(spark, 'status')}/loan_status"
     status = VersionedTable(spark, path, status_of_rows(snapshot).schema)
-    progress = status.note().get("loaded_through")
-    for delivery, bound in in_deliveries(snapshot, "loaded_at", deliveries, after=progress):
-        status.write(upsert_status(status.read(), delivery), loaded_through=bound)
+    note = status.note()
+    taken = note.get("files", [])
+    new = arrivals(snapshot, taken)
+    # A stopped backlog is resumed only if no file has joined it; repeating an upsert does no harm.
+    progress = note["loaded_through"] if note.get("working_on") == new.files else None
+    steps = in_deliveries(new.rows, "loaded_at", deliveries, after=progress)
+    for number, (delivery, bound) in enumerate(steps, 1):
+        unfinished = {"files": taken, "working_on": new.files}
+        reached = {"files": new.files} if number == len(steps) else unfinished
+        status.write(upsert_status(status.read(), delivery), loaded_through=bound, **reached)
     return status.read()

@@ -18,6 +18,11 @@ from rollbook.sources.versioned import VersionedTable
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
+def _require_known(tables: Mapping[str, object]) -> None:
+    if unknown := sorted(tables.keys() - SCHEMAS.keys()):
+        raise ValueError(f"A loan book has no tables {unknown}")
+
+
 class LoanBook:
     """The tables of a loan book as attributes. A table is opened when a job first asks for it."""
 
@@ -31,6 +36,7 @@ class LoanBook:
     counterparty: DataFrame
     loan_request: DataFrame
     loan_type: DataFrame
+    workout_posting: DataFrame
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
@@ -78,22 +84,26 @@ class LoanBook:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> LoanBook:
-        """Catalog tables or views. ``names`` lists those that are called differently there."""
-        return cls(lambda name: conform(spark.table(names.get(name, name)), name))
+        """Catalog tables or views, with or without ``loaded_at``.
+
+        ``names`` lists those that are called differently there.
+        """
+        _require_known(names)
+        return cls(lambda name: conform(spark.table(names.get(name, name)), name, stamped=False))
 
     def replace(self, **tables: DataFrame) -> LoanBook:
         """This book with some tables swapped, for example for their corrected versions."""
-        unknown = sorted(tables.keys() - SCHEMAS.keys())
-        if unknown:
-            raise ValueError(f"A loan book has no tables {unknown}")
+        _require_known(tables)
         return LoanBook(lambda name: tables[name] if name in tables else self.table(name))
 
 
-Source = str | os.PathLike | LoanBook
+Source = str | os.PathLike | Mapping[str, str] | LoanBook
 
 
 def open_book(spark: SparkSession, source: Source, *, verify: bool = False) -> LoanBook:
-    """The book that a job was given, or the one in the folder that it was given."""
+    """The book that a job was given: as such, as the catalog names of its tables, or as a folder."""
     if isinstance(source, LoanBook):
         return source
+    if isinstance(source, Mapping):
+        return LoanBook.from_catalog(spark, source)
     return LoanBook.from_folder(spark, source, verify=verify)

@@ -1,8 +1,9 @@
 """Bring tables as the bank's systems deliver them into the declared names and types."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.columns import quoted
 from rollbook.sources.schemas import SCHEMAS
 
 # What the core banking system and the data mart call our columns. Case is ignored.
@@ -92,16 +93,12 @@ class MissingColumns(ValueError):
     """A delivered table lacks columns of its declared schema."""
 
 
-def _column(name: str) -> Column:
-    """A column by its exact name; unquoted, a dot would be read as a struct field."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def conform(delivered: DataFrame, table: str) -> DataFrame:
+def conform(delivered: DataFrame, table: str, *, stamped: bool = True) -> DataFrame:
     """The declared columns of ``table``, found under our names or the source's, and cast.
 
     ``loaded_at`` is stamped by our own feeds and unknown to the source systems, so a table that
-    comes under their names may lack it. Any other missing column raises :class:`MissingColumns`.
+    comes under their names, or is not expected to be ``stamped``, may lack it. Any other missing
+    column raises :class:`MissingColumns`.
     """
     present = {name.casefold(): name for name in delivered.columns}
     aliases = SOURCE_NAMES.get(table, {})
@@ -110,14 +107,14 @@ def conform(delivered: DataFrame, table: str) -> DataFrame:
         for name in SCHEMAS[table].names
     }
     from_source = any(given and given.casefold() != name for name, given in found.items())
-    optional = {"loaded_at"} if from_source else set()
+    optional = {"loaded_at"} if from_source or not stamped else set()
     missing = [name for name, given in found.items() if not given and name not in optional]
     if missing:
         raise MissingColumns(f"{table} lacks the columns {', '.join(missing)}")
 
     columns = []
     for field in SCHEMAS[table]:
-        value = _column(found[field.name]) if found[field.name] else F.lit(None)
+        value = F.col(quoted(found[field.name])) if found[field.name] else F.lit(None)
         columns.append(value.cast(field.dataType).alias(field.name))
     return delivered.select(columns)
 

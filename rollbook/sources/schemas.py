@@ -76,6 +76,15 @@ SCHEMAS = {
     "overdue_correction": _table(
         correction_id=_ID, **_LOAN_DAY, change_kind=_TEXT, dpd=_INT, issued_at=TimestampType()
     ),
+    "workout_posting": _table(
+        posting_id=_ID,
+        deal_id=_ID,
+        branch_id=_ID,
+        opened_on=DateType(),
+        posted_on=DateType(),
+        posting_kind=_TEXT,
+        amount_eq=_MINOR_UNITS,
+    ),
 }
 
 # Key columns are never null. Rows with the same key are copies of each other, except in the two
@@ -91,11 +100,14 @@ KEYS = {
     "loan_request": ["deal_id"],
     "loan_type": ["loan_type_code"],
     "overdue_correction": ["correction_id"],
+    "workout_posting": ["posting_id"],
 }
 
 # The tables behind the two reports, those with a row per loan-day, those of them that gain rows
 # every night, and those that do not grow with the number of loans.
-REPORT_TABLES = tuple(name for name in SCHEMAS if name != "overdue_correction")
+REPORT_TABLES = tuple(
+    name for name in SCHEMAS if name not in ("overdue_correction", "workout_posting")
+)
 DAILY_TABLES = ("loan_snapshot", "legacy_snapshot", "overdue_fact")
 FEEDS = ("loan_snapshot", "overdue_fact")
 LOOKUP_TABLES = ("fx_rate", "commercial_type", "loan_type")

@@ -1,12 +1,13 @@
 """Tables and models that are updated without changing or removing a file."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.functions.columns import quoted
 from rollbook.sources import folders
 from rollbook.sources.tables import in_even_files, no_rows
 
@@ -74,7 +75,7 @@ class VersionedTable(Versions):
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(schema.names)
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
     def write(
         self, rows: DataFrame, split_by: str | None = None, keep: Sequence[str] = (), **note: object
@@ -89,9 +90,14 @@ class VersionedTable(Versions):
         self.finish(version, folders=[*keep, *written], schema=rows.schema.jsonValue(), **note)
         return version
 
-    def replace_partitions(self, rows: DataFrame, split_by: str, values: Sequence[date]) -> None:
-        """Make ``rows`` the content of the given partitions, and leave all others as they are."""
+    def other_partitions(self, note: dict, split_by: str, values: Collection[date]) -> list[str]:
+        """The folders of a note that hold none of the given partitions."""
         replaced = {f"{split_by}={value}" for value in values}
-        current = self.note().get("folders", [])
-        keep = [folder for folder in current if folder.split("/")[-1] not in replaced]
-        self.write(in_even_files(rows, split_by), split_by, keep)
+        return [name for name in note.get("folders", []) if name.split("/")[-1] not in replaced]
+
+    def replace_partitions(
+        self, rows: DataFrame, split_by: str, values: Collection[date], **note: object
+    ) -> None:
+        """Make ``rows`` the content of the given partitions, and leave all others as they are."""
+        keep = self.other_partitions(self.note(), split_by, values)
+        self.write(in_even_files(rows, split_by), split_by, keep, **note)
