@@ -20,8 +20,8 @@ from rollbook.sources.book import Source, open_book
 class LossAssumptions:
     """What a provision needs and the loan book cannot tell.
 
-    The book holds no recoveries, so the loss rates default to the Basel II foundation values for
-    claims secured by property, by other goods, and by nothing. Replace them with the bank's own.
+    The loss rates default to the Basel II foundation values for claims secured by property, by
+    other goods, and by nothing. ``loss_given_default`` shows what the bank's own recoveries suggest.
 
     Attributes:
         stage_two_dpd: the DPD from which lifetime losses are provided for instead of a year's.
@@ -54,7 +54,8 @@ def expected_credit_loss(
 
     Stage 1 looks a year ahead, stage 2 a lifetime, and stage 3 has defaulted. The probabilities
     come from the migrations known by the cut-off. An overpaid loan has no exposure; a loan whose
-    balance was never known is listed without a provision, to be looked into.
+    balance was never known is listed without a provision, to be looked into. A loan that the feeds
+    have missed lately, as in an outage, is provided for as it was ``last_seen`` and marked ``stale``.
     """
     book, cutoff = open_book(spark, source), settings.periods.end
     moves = bucket_moves(book, settings).where(f"month_end <= DATE'{cutoff}'")
@@ -67,7 +68,7 @@ def expected_credit_loss(
     stage = f"if(dpd >= {settings.default_dpd}, 3, if(dpd >= {assumptions.stage_two_dpd}, 2, 1))"
     panel = cure_panel(book, settings, balances=True, customers=True)
     return (
-        latest_attributes(state_at_cutoff(panel, settings, [*LOAN, "holders"]), book)
+        latest_attributes(state_at_cutoff(panel, book, settings, [*LOAN, "holders"]), book)
         .select("*", *named(threshold=bucket_of("dpd", settings.thresholds), stage=stage))
         .selectExpr("*", f"if(stage = 1, 12, {assumptions.lifetime_months}) AS horizon_months")
         .join(curve, ["threshold", "horizon_months"], "left")
@@ -82,6 +83,8 @@ def expected_credit_loss(
                 default_probability="if(stage = 3, 1D, default_probability)",
                 loss_given_default=loss_rate,
             ),
+            "last_seen",
+            "stale",
         )
         .selectExpr("*", "exposure * default_probability * loss_given_default AS expected_loss")
     )

@@ -22,6 +22,7 @@ from rollbook.operators.history import (
     whole_history,
 )
 from rollbook.operators.lookups import type_name_per_deal, with_customer_type
+from rollbook.operators.presence import departed_loans
 from rollbook.operators.readings import PREFERRED_DPD, SNAPSHOT_DPD, fact_readings
 from rollbook.operators.scope import eligible_rows
 from rollbook.operators.valuation import revalue_across_cutover, revalue_daily
@@ -230,8 +231,15 @@ def latest_attributes(rows: DataFrame, book: LoanBook) -> DataFrame:
     )
 
 
-def state_at_cutoff(panel: DataFrame, settings: Settings, by: Sequence[str] = LOAN) -> DataFrame:
-    """Each loan still on the book, with its last ``balance``, ``dpd`` and that ``dpd_date``."""
+def state_at_cutoff(
+    panel: DataFrame, book: LoanBook, settings: Settings, by: Sequence[str] = LOAN
+) -> DataFrame:
+    """Each loan that had not left by the cut-off, with its last ``balance``, ``dpd``, ``dpd_date``.
+
+    They are ``stale`` if the panel has ``last_seen`` the loan over ``gone_after_days`` before.
+    """
+    cutoff, since = f"DATE'{settings.periods.end}'", F.col("as_of") >= settings.periods.baseline
+    gone = departed_loans(book.loan_snapshot.where(since), book.overdue_fact.where(since), settings)
     return (
         panel.groupBy(*by)
         .agg(
@@ -242,5 +250,6 @@ def state_at_cutoff(panel: DataFrame, settings: Settings, by: Sequence[str] = LO
                 dpd_date=f"max(nvl2(dpd, {LAST_DAY}, NULL))",
             )
         )
-        .where(f"datediff(DATE'{settings.periods.end}', last_seen) <= {settings.gone_after_days}")
+        .join(gone.where(f"last_seen < {cutoff}"), LOAN, "left_anti")
+        .selectExpr("*", f"datediff({cutoff}, last_seen) > {settings.gone_after_days} AS stale")
     )

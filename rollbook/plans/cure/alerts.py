@@ -64,13 +64,15 @@ def collection_worklist(
 ) -> DataFrame:
     """Each branch's largest overdue loans that will soon enter a deeper bucket unless they pay.
 
-    ``roll_date`` counts on from the last DPD known at the cut-off.
+    ``roll_date`` counts on from the last DPD known at the cut-off. A loan that the feeds have
+    missed lately stays on the list, marked ``stale``; its roll date may have passed unseen.
     """
-    panel = cure_panel(open_book(spark, source), settings, balances=True)
+    book = open_book(spark, source)
+    panel = cure_panel(book, settings, balances=True)
     deeper = F.filter(F.lit(list(settings.thresholds)), lambda threshold: threshold > F.col("dpd"))
     largest_first = Window.partitionBy("branch_id").orderBy(F.desc("balance"), "deal_id")
     return (
-        state_at_cutoff(panel, settings)
+        state_at_cutoff(panel, book, settings)
         .where("dpd >= 1 AND balance > 0")
         .withColumn("next_threshold", F.array_min(deeper))
         .selectExpr("*", "date_add(dpd_date, next_threshold - greatest(dpd, 1)) AS roll_date")
@@ -83,6 +85,8 @@ def collection_worklist(
             *named(next_bucket=bucket_label("next_threshold", settings.thresholds)),
             "roll_date",
             "balance",
+            "last_seen",
+            "stale",
         )
         .where(f"place <= {places}")
     )

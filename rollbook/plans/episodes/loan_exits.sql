@@ -1,8 +1,4 @@
-SELECT DISTINCT deal_id, branch_id, as_of AS last_seen, coalesce(dpd, 0) AS last_dpd,
-       booked_balance AS last_balance,
-       CASE WHEN last_dpd <= 0 OR last_balance <= 0 THEN 'settled'
-            WHEN last_dpd >= 91 THEN 'written_off'
-            ELSE 'left_overdue' END AS exit_kind
-FROM (${snapshot_principal})
-QUALIFY as_of = max(as_of) OVER (PARTITION BY deal_id, branch_id)
-    AND as_of + 7 < max(as_of) OVER (PARTITION BY branch_id)
+SELECT *, CASE WHEN last_dpd <= 0 OR last_balance <= 0 THEN 'settled'
+               WHEN last_dpd >= 91 THEN 'written_off'
+               ELSE 'left_overdue' END AS exit_kind
+FROM (${departed_loans})

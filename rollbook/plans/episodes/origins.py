@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
-from rollbook.functions.money import BALANCE, booked_balance
+from rollbook.functions.money import BALANCE
 from rollbook.operators.history import LAST_DAY, in_date_order, merge_runs
+from rollbook.operators.presence import departed_loans
 from rollbook.operators.readings import bucketed, dpd_runs
-from rollbook.operators.skew import join_summary
 from rollbook.operators.timeline import earliest_date, latest_date
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -75,29 +75,15 @@ def restructuring_resets(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def loan_exits(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every loan that has left the snapshot, and whether it was settled or left with arrears.
+    """Every loan that has left the book, and whether it was settled or left with arrears.
 
     The cure report counts a loan that vanishes as cured and the migration matrix as absent; this
-    tells the write-offs apart. A loan has left if its own branch went on reporting without it.
+    tells the write-offs apart, by the last DPD of either source. A loan has left if its own branch
+    went on reporting without it, and the fact table no longer reports it overdue.
     """
-    snapshot = open_book(spark, source).loan_snapshot
-    last_rows = (
-        snapshot.withColumn("balance", booked_balance())
-        .groupBy(*LOAN)
-        .agg(
-            *named(
-                last_seen="max(as_of)",
-                last_dpd="max_by(coalesce(dpd, 0), as_of)",
-                last_balance="max_by(balance, as_of)",
-            )
-        )
-    )
-    branches = snapshot.groupBy("branch_id").agg(*named(last_reported="max(as_of)"))
+    book = open_book(spark, source)
     exit_kind = f"""CASE WHEN last_dpd <= 0 OR last_balance <= 0 THEN 'settled'
                          WHEN last_dpd >= {settings.default_dpd} THEN 'written_off'
                          ELSE 'left_overdue' END"""
-    return (
-        join_summary(last_rows, branches, ["branch_id"])
-        .where(f"datediff(last_reported, last_seen) > {settings.gone_after_days}")
-        .select(*LOAN, "last_seen", "last_dpd", "last_balance", *named(exit_kind=exit_kind))
-    )
+    gone = departed_loans(book.loan_snapshot, book.overdue_fact, settings)
+    return gone.select("*", *named(exit_kind=exit_kind))
