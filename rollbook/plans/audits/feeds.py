@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, LOAN_DAY, named
@@ -15,11 +15,12 @@ from rollbook.operators.history import (
     expand_runs,
     in_date_order,
     merge_runs,
+    so_far,
     stack,
     totals_by_day,
 )
 from rollbook.operators.readings import dpd_runs
-from rollbook.operators.timeline import dates_in
+from rollbook.operators.timeline import dates_in, latest_date
 from rollbook.operators.valuation import revalue_daily
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import Source, open_book
@@ -98,6 +99,30 @@ def snapshot_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _attendance(snapshot: DataFrame) -> DataFrame:
+    """For each day from a branch's first to the book's last: its loans that were ``listed``, those
+    ``skipped`` between two of their rows, and those ``ending`` with that day's row."""
+    spans = (
+        merge_runs(snapshot.selectExpr(*LOAN_DAY, "'listed' AS kind"))
+        .withColumn("resumes", F.lead("as_of").over(in_date_order()))
+        .selectExpr(
+            "branch_id",
+            f"""stack(3,
+                      kind, as_of, days,
+                      'skipped', date_add(as_of, days), datediff(resumes, as_of) - days,
+                      'ending', {LAST_DAY}, int(resumes IS NULL)
+                ) AS (kind, as_of, days)""",
+        )
+    )
+    calendars = (
+        snapshot.groupBy("branch_id")
+        .agg(*named(as_of="min(as_of)"))
+        .withColumn("days", F.datediff(latest_date(snapshot), "as_of") + 1)
+    )
+    counts = {kind: f"count_if(kind = '{kind}')" for kind in ("listed", "skipped", "ending")}
+    return totals_by_day(stack(spans.where("days > 0"), calendars), ["branch_id"], **counts)
+
+
 def branch_snapshot_outages(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, outage_share: float = 0.5
 ) -> DataFrame:
@@ -105,25 +130,22 @@ def branch_snapshot_outages(
 
     An ``outage`` on an opening or baseline day shrinks the cohort or invents bucket entries, so
     look here before publishing. Fact branches are only expected on month-ends.
+
+    A loan closes with its last row, unless its branch lost more than ``outage_share`` of its rows
+    at once and has not regained them. Then the outage is still going on, and its loans stay open.
     """
-    listed = open_book(spark, source).loan_snapshot.selectExpr(*LOAN_DAY, "true AS reported")
-    # Each run is followed by the gap, if any, that lasts until the loan's next run.
-    spans = (
-        merge_runs(listed)
-        .withColumn("resumes", F.lead("as_of").over(in_date_order()))
-        .selectExpr(
-            "branch_id",
-            """stack(2,
-                     reported, as_of, days,
-                     false, date_add(as_of, days), datediff(resumes, as_of) - days
-               ) AS (reported, as_of, days)""",
-        )
-        .where("days > 0")
-    )
-    counts = {"open_loans": "count(*)", "missing_loans": "count_if(NOT reported)"}
+    by, expected = ["branch_id"], ~reads_fact(settings) | is_month_end()
+    delivered = F.when(expected, F.col("listed"))
+    backwards = Window.partitionBy(*by).orderBy(F.desc("as_of"))
+    most_later = F.max(delivered).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    silent = F.expr("sum(if(collapsed, ending, 0))").over(before_now(by))
     return (
-        totals_by_day(spans, ["branch_id"], **counts)
-        .where(~reads_fact(settings) | is_month_end())
+        _attendance(open_book(spark, source).loan_snapshot)
+        .withColumn("collapses", most_later < (1 - outage_share) * delivered)
+        .withColumn("collapsed", F.bool_or("collapses").over(so_far(by)))
+        .withColumn("missing_loans", F.col("skipped") + F.zeroifnull(silent))
+        .selectExpr("as_of", "branch_id", "listed + missing_loans AS open_loans", "missing_loans")
+        .where(expected & (F.col("open_loans") > 0))
         .selectExpr("*", f"missing_loans > {outage_share}D * open_loans AS outage")
     )
 
