@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.columns import LOAN_DAY, named
 from rollbook.functions.money import booked_balance, legacy_principal, nominal_balance
-from rollbook.operators.history import expand_runs, merge_runs
 from rollbook.operators.valuation import (
     revalue_across_cutover,
     revalue_daily,
@@ -71,6 +70,7 @@ def cutover_balance(
     rows = revalue_across_cutover(
         book.loan_snapshot, book.legacy_snapshot, book.fx_rate, settings, ["true AS in_snapshot"]
     )
-    runs = merge_runs(rows).where("in_snapshot")
+    merged = {column: f"max({column})" for column in ("in_snapshot", "revalued", "balance")}
+    loan_days = rows.groupBy(*LOAN_DAY).agg(*named(**merged)).where("in_snapshot")
     basis = "CASE revalued WHEN true THEN 'revalued' WHEN false THEN 'booked' ELSE 'legacy' END"
-    return expand_runs(runs).select(*LOAN_DAY, *named(basis=basis), "balance")
+    return loan_days.select(*LOAN_DAY, *named(basis=basis), "balance")
