@@ -15,10 +15,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default, these timestamps have statistics, so filters on loaded_at skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams keep an entry per loan, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 # One report generates more classes than the default of 100, and would compile some twice. Unlike

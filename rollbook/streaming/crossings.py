@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.columns import LOAN, LOAN_DAY
 from rollbook.operators.entries import crossings
@@ -9,9 +10,8 @@ from rollbook.operators.history import merge_runs, stack
 from rollbook.operators.panel import panel_readings, period_of, reconcile
 from rollbook.settings import DEFAULTS, CurePeriods, Settings
 from rollbook.sources.folders import work_folder
-from rollbook.sources.tables import no_rows
-from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feeds import computed_once, hold_settings, run_stream, streaming_book
+from rollbook.streaming.revisions import LoanRevisions
 
 # Most readings say that a loan is current. The state keeps those as one bit per day and feed.
 _USUAL_READINGS = {
@@ -19,6 +19,7 @@ _USUAL_READINGS = {
     "fact_zero": "struct(int(NULL) AS snapshot_dpd, true AS in_fact, 0 AS fact_dpd)",
 }
 _DAYS_PER_WORD = 64
+_EVENT = "deal_id long, branch_id long, as_of date, threshold int, prev_dpd int, dpd int"
 
 
 def _histories(readings: DataFrame, periods: CurePeriods) -> DataFrame:
@@ -64,6 +65,16 @@ def _events(histories: DataFrame, settings: Settings) -> DataFrame:
     return crossings(panel, settings.thresholds).select(*LOAN_DAY, "threshold", "prev_dpd", "dpd")
 
 
+def _event_table(spark: SparkSession, output: str) -> LoanRevisions:
+    return LoanRevisions(spark, f"{output}/events", StructType.fromDDL(_EVENT))
+
+
+def read_events(spark: SparkSession, output: str) -> DataFrame:
+    """The events after the stream's last finished batch. It may be running."""
+    events = _event_table(spark, output)
+    return events.read(events.log.note())
+
+
 def stream_threshold_crossings(
     spark: SparkSession,
     source: str,
@@ -78,20 +89,19 @@ def stream_threshold_crossings(
     The state is each loan's distinct readings within the periods: at most two per day, and a few
     words in all for a loan that stays current. A batch yields the loans it touched, and the events
     of those that were ever overdue are worked out afresh, which also withdraws the ones that a late
-    row has disproved.
+    row has disproved. Other loans' events are not written again; see :func:`read_events`.
     """
     output, periods = output or work_folder(spark, "crossings"), settings.periods
     hold_settings(spark, output, settings)
     book = streaming_book(spark, source, files_per_batch)
     readings = panel_readings(book, settings, periods.baseline, periods.end)
     histories = _histories(readings, periods).where(F.col("worst_dpd") >= settings.thresholds[0])
-    schema = _events(no_rows(spark, histories.schema), settings).schema
-    events = VersionedTable(spark, f"{output}/events", schema)
+    events = _event_table(spark, output)
 
     def revise(batch: DataFrame) -> None:
         with computed_once(batch) as touched:
-            untouched = events.read().join(touched, LOAN, "left_anti")
-            events.write(_events(touched, settings).unionByName(untouched))
+            if not touched.isEmpty():
+                events.revise(events.log.note(), touched, _events(touched, settings))
 
     run_stream(histories, revise, output, mode="update", every=every)
-    return events.read()
+    return read_events(spark, output)

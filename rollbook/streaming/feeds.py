@@ -10,6 +10,9 @@ from rollbook.sources import folders
 from rollbook.sources.book import LoanBook
 from rollbook.sources.schemas import FEEDS, SCHEMAS
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -46,6 +49,9 @@ def run_stream(
     A batch that was interrupted is passed again, so the sink must be safe to repeat. The call
     returns when the present files are done; with an interval as ``every``, when it is stopped.
     """
+    # The streams keep an entry per loan, which belongs on disk unless the caller chose otherwise.
+    session_settings = stream.sparkSession.conf
+    session_settings.set(_STATE_STORE, session_settings.get(_STATE_STORE, _ROCKSDB))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)

@@ -3,35 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.columns import LOAN, named
-from rollbook.operators.cohort import (
-    keep_opening_value,
-    performing_loans,
-    rate_columns,
-    watched_rows,
-)
+from rollbook.functions.money import TOTAL, percent, total
+from rollbook.operators.cohort import keep_opening_value, performing_loans, watched_rows
+from rollbook.operators.history import stack
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.book import LoanBook
 from rollbook.sources.folders import work_folder
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feeds import computed_once, hold_settings, run_stream, streaming_book
+from rollbook.streaming.revisions import LoanRevisions
 
 
-def _frozen_cohort(spark: SparkSession, source: str, settings: Settings, path: str) -> DataFrame:
-    """The cohort as it was when the monitor first started."""
-    cohort = VersionedTable(spark, path)
-    if not cohort.note():
-        loans = performing_loans(LoanBook.from_folder(spark, source), settings)
-        cohort.write(loans.select(*LOAN, "opening_balance"))
-    return cohort.read()
+def _overdue_loans(cohort: VersionedTable, book: LoanBook, settings: Settings) -> DataFrame:
+    """The stream of cohort loans that are overdue. The cohort enters the state in the first batch."""
+    reader = cohort.spark.readStream.schema(cohort.read().schema)
+    members = reader.parquet(cohort.folder(cohort.note()["version"]))
+    loans = (
+        stack(watched_rows(book, settings).where("dpd >= 1"), members)
+        .groupBy(*LOAN)
+        .agg(
+            *named(
+                opening_balance="max(opening_balance)",
+                first_overdue_date="min(as_of)",
+                event_balance="min_by(balance, as_of)",
+            )
+        )
+        .where("opening_balance IS NOT NULL AND first_overdue_date IS NOT NULL")
+    )
+    return keep_opening_value(loans, settings).select(*LOAN, "first_overdue_date", "event_balance")
 
 
-def _branch_figures(cohort: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
-    return (
-        keep_opening_value(cohort.join(events, LOAN, "left"), settings)
-        .groupBy("branch_id")
-        .agg(
-            *named(cohort_loans="count(*)", overdue_loans="count(first_overdue_date)"),
-            *rate_columns("opening_balance", "event_balance"),
+def _contributions(overdue: DataFrame, sign: str) -> DataFrame:
+    return overdue.selectExpr(
+        "branch_id",
+        f"{sign}1L AS overdue_loans",
+        f"{sign}bigint(event_balance IS NOT NULL) AS valued_loans",
+        f"{sign}event_balance AS numerator",
+    )
+
+
+def _branch_sums(parts: DataFrame) -> DataFrame:
+    numerator = "if(sum(valued_loans) > 0, sum(numerator), NULL)"
+    return parts.groupBy("branch_id").agg(
+        *named(
+            cohort_loans="sum(cohort_loans)",
+            overdue_loans="sum(overdue_loans)",
+            denominator=total("denominator"),
+            numerator=f"cast({numerator} AS {TOTAL})",
+            inflow_rate_pct=percent(numerator, "sum(denominator)"),
+            valued_loans="sum(valued_loans)",
         )
     )
 
@@ -47,24 +67,35 @@ def stream_inflow_monitor(
 ) -> DataFrame:
     """Keep ``<output>/branch_figures`` current, counting each cohort loan once.
 
-    The state is each loan's earliest overdue day and its balance. A late row with an earlier day
-    replaces them, and a repeated row cannot change them.
+    The cohort is frozen, and its denominators are totalled, when the monitor first starts. The
+    state is each loan's earliest overdue day and its balance: a late row with an earlier day
+    replaces them, and a repeated row cannot change them. A batch yields only the loans it touched,
+    and the branch sums move by the difference to what ``<output>/overdue_loans`` had for those.
     """
     output = output or work_folder(spark, "monitor")
     hold_settings(spark, output, settings)
-    cohort = _frozen_cohort(spark, source, settings, f"{output}/cohort")
-    events = (
-        watched_rows(streaming_book(spark, source, files_per_batch), settings)
-        .where("dpd >= 1")
-        .groupBy(*LOAN)
-        .agg(*named(first_overdue_date="min(as_of)", event_balance="min_by(balance, as_of)"))
-    )
-    schema = _branch_figures(cohort, events, settings).schema
-    figures = VersionedTable(spark, f"{output}/branch_figures", schema)
+    cohort = VersionedTable(spark, f"{output}/cohort")
+    figures = VersionedTable(spark, f"{output}/branch_figures")
+    if not cohort.note():
+        loans = performing_loans(LoanBook.from_folder(spark, source), settings)
+        cohort.write(loans.select(*LOAN, "opening_balance"))
+    if not figures.note():
+        nothing = named(overdue_loans="0L", valued_loans="0L", numerator="0BD")
+        members = named(cohort_loans="1L", denominator="opening_balance")
+        figures.write(_branch_sums(cohort.read().select("branch_id", *members, *nothing)))
+    overdue = _overdue_loans(cohort, streaming_book(spark, source, files_per_batch), settings)
+    counted = LoanRevisions(spark, f"{output}/overdue_loans", overdue.schema)
 
     def refresh(batch: DataFrame) -> None:
-        with computed_once(batch) as known:
-            figures.write(_branch_figures(cohort, known, settings))
+        with computed_once(batch) as touched:
+            if touched.isEmpty():
+                return
+            # The figures name the revision that they include, so a repeated batch counts once.
+            included = figures.note().get("includes")
+            note = {} if included is None else counted.log.note(included)
+            before = _contributions(counted.read(note, touched), "-")
+            parts = stack(figures.read(), before, _contributions(touched, "+"))
+            figures.write(_branch_sums(parts), includes=counted.revise(note, touched, touched))
 
-    run_stream(events, refresh, output, mode="complete", every=every)
-    return figures.read()
+    run_stream(overdue, refresh, output, mode="update", every=every)
+    return figures.read().drop("valued_loans")
