@@ -17,8 +17,9 @@ from rollbook.jobs import JOBS, SUBJECTS
 from rollbook.plans.upkeep.archive import with_archive
 from rollbook.session import build_session
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.book import LoanBook, Source
+from rollbook.sources.book import Source, open_book
 from rollbook.sources.extracts import FORMAT_OPTIONS, write_extract
+from rollbook.sources.schemas import SCHEMAS
 
 # What an option may be given as, by the type of its default.
 _ACCEPTED = {bool: (bool,), int: (int,), float: (int, float), Decimal: (int, float), tuple: (list,)}
@@ -40,6 +41,13 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _table(text: str) -> tuple[str, str]:
+    table, name = text.split("=", 1)
+    if table not in SCHEMAS:
+        raise argparse.ArgumentTypeError(f"a loan book has no table {table}")
+    return table, name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Loan-delinquency analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -48,7 +56,16 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("job", choices=JOBS, metavar="job")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--input", required=True, help="the folder that holds the tables")
+    run.add_argument("--input", help="the folder that holds the tables")
+    run.add_argument("--database", help="instead, the catalog database that holds them")
+    run.add_argument(
+        "--table",
+        type=_table,
+        action="append",
+        default=[],
+        metavar="TABLE=NAME",
+        help="the full catalog name of one table, such as loan_snapshot=dwh.portfolio",
+    )
     run.add_argument("--output", help="where a job that keeps tables or a model writes them")
     run.add_argument("--archive", help="read older rows from this output of archive_by_loan")
     run.add_argument("--settings", type=Path, help="a TOML file of dates, codes and thresholds")
@@ -60,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="one of the job's own keyword arguments, such as replace=true",
+        help="one of the job's own keyword arguments, such as deliveries=1",
     )
     run.add_argument("--save", help="a new folder for the result; else its first rows are shown")
     run.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="for --save")
@@ -106,10 +123,14 @@ def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
         if args.settings:
             settings = Settings.from_toml(args.settings.read_text(encoding="utf-8"))
         if args.month:
-            settings = settings.for_month(args.month)
+            settings = replace(settings.for_month(args.month), labels_follow_month=True)
         arguments["settings"] = settings.with_cutoff(args.cutoff) if args.cutoff else settings
     if args.headings and args.job not in HEADINGS:
-        raise ValueError(f"only {' and '.join(HEADINGS)} have headings")
+        arguments["headings"] = True
+    if bool(args.input) == bool(args.database or args.table):
+        raise ValueError("give either --input, or catalog names by --database and --table")
+    if not args.input and JOBS[args.job] in SUBJECTS["Streams"]:
+        raise ValueError(f"{args.job} watches the files of an --input folder")
     if args.archive and args.job in _OPEN_THEIR_INPUT:
         raise ValueError(f"{args.job} reads the tables themselves, not an archive")
     return {name: _checked(args.job, name, value) for name, value in arguments.items()}
@@ -117,9 +138,11 @@ def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     """The job's input, opened so that a missing column stops the job instead of reading as null."""
+    in_database = {table: f"{args.database}.{table}" for table in SCHEMAS if args.database}
+    source = args.input or in_database | dict(args.table)
     if args.job in _OPEN_THEIR_INPUT:
-        return args.input
-    book = LoanBook.from_folder(spark, args.input, verify=True)
+        return source
+    book = open_book(spark, source, verify=True)
     return with_archive(spark, book, args.archive) if args.archive else book
 
 
@@ -141,7 +164,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rollbook").setLevel(logging.INFO)
     spark = build_session(f"rollbook {args.job}")
     result = JOBS[args.job](spark, _source(spark, args), **arguments)
-    if args.headings:
+    if args.headings and args.job in HEADINGS:
         result = result.withColumnsRenamed(HEADINGS[args.job](arguments.get("settings", DEFAULTS)))
     if args.save:
         write_extract(result, args.save, args.format)

@@ -29,6 +29,8 @@ TOTAL_MARKER = "★ ИТОГО INFLOW RATE"
 MONTH_NAMES = (
     "ЯНВАРЬ ФЕВРАЛЬ МАРТ АПРЕЛЬ МАЙ ИЮНЬ ИЮЛЬ АВГУСТ СЕНТЯБРЬ ОКТЯБРЬ НОЯБРЬ ДЕКАБРЬ".split()
 )
+# The same names as they stand after "in".
+_IN_MONTH = "январе феврале марте апреле мае июне июле августе сентябре октябре ноябре декабре".split()
 
 
 def product_group() -> Column:
@@ -62,6 +64,11 @@ def transition_status(
     return labels[transition(roll_step, first, second)]
 
 
+def in_month(status: Column, month: Column) -> Column:
+    """A status label that names the month of the given date, if it names one."""
+    return F.replace(status, F.lit(_IN_MONTH[4]), F.element_at(F.lit(_IN_MONTH), F.month(month)))
+
+
 def total_caption(settings: Settings) -> str:
     """The month and the deal types that an inflow total covers."""
     end = settings.window.end

@@ -1,6 +1,14 @@
 """Every job of the library, by subject and by name."""
 
-from rollbook.models import credit_loss, inflow_risk, markov, nowcast, roll_risk, segments
+from rollbook.models import (
+    credit_loss,
+    inflow_risk,
+    markov,
+    nowcast,
+    recoveries,
+    roll_risk,
+    segments,
+)
 from rollbook.plans.audits import duplicates, feeds, lookups, reports
 from rollbook.plans.cure import alerts, rates, rechecks, stages
 from rollbook.plans.cure import report as cure
@@ -15,7 +23,7 @@ from rollbook.plans.portfolio import (
     sketches,
     versions,
 )
-from rollbook.plans.upkeep import archive, corrections, loading, publishing, status
+from rollbook.plans.upkeep import archive, corrections, loading, month_end, publishing, status
 from rollbook.plans.valuation import attributes, balances
 from rollbook.streaming import crossings, ingest, mismatches, monitor, overdue_trend
 
@@ -108,6 +116,7 @@ SUBJECTS = {
     "Upkeep": (
         loading.load_source_tables,
         publishing.publish_reports,
+        month_end.catalog_month_end,
         corrections.apply_overdue_corrections,
         status.incremental_loan_status,
         archive.archive_by_loan,
@@ -123,6 +132,7 @@ SUBJECTS = {
         markov.default_probability_curve,
         markov.bucket_balance_forecast,
         markov.migration_backtest,
+        recoveries.loss_given_default,
         credit_loss.expected_credit_loss,
         nowcast.inflow_rate_nowcast,
         inflow_risk.inflow_risk_scores,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.buckets import bucket_label
 from rollbook.functions.columns import LOAN
-from rollbook.functions.labels import product_group, transition_status
+from rollbook.functions.labels import in_month, product_group, transition_status
 from rollbook.operators.entries import PERIODS, worst_entries
 from rollbook.operators.panel import LOAN_MONTH, cure_panel, latest_attributes, monthly_panels
 from rollbook.operators.timeline import complete_months
@@ -36,11 +36,15 @@ def _report_rows(
     panel: DataFrame, book: LoanBook, settings: Settings, by: Sequence[str]
 ) -> DataFrame:
     loans = worst_entries(panel, settings.thresholds, [*by, "holders"])
+    status = transition_status(settings.roll_step)
+    if settings.labels_follow_month:
+        month = F.col("report_month") if "report_month" in by else F.lit(settings.periods.p2_start)
+        status = in_month(status, month)
     return latest_attributes(loans, book).select(
         *by,
         product_group().alias("product_group"),
         *entry_columns(settings.thresholds),
-        transition_status(settings.roll_step).alias("status"),
+        status.alias("status"),
     )
 
 

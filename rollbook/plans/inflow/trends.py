@@ -47,6 +47,7 @@ from rollbook.operators.timeline import (
 from rollbook.operators.valuation import revalue_carried, revalue_fixed
 from rollbook.settings import DEFAULTS, ONE_DAY, InflowWindow, Settings, month_end
 from rollbook.sources.book import LoanBook, Source, open_book
+from rollbook.sources.schemas import FEEDS
 
 
 def inflow_rate_backfill(
@@ -216,9 +217,12 @@ def inflow_rate_as_known(
     """The inflow rate as it stood on each day of the following month, while late rows came in.
 
     The rate is not recomputed per day. Every loan's contribution is constant between the arrivals
-    that change it, so it is summed over the days for which it holds.
+    that change it, so it is summed over the days for which it holds. A row without ``loaded_at``
+    stops the job, as nobody can tell when it became known.
     """
     book = open_book(spark, source)
+    stamp = F.expr("coalesce(loaded_at, raise_error('A row has no loaded_at'))")
+    book = book.replace(**{feed: book.table(feed).withColumn("loaded_at", stamp) for feed in FEEDS})
     first = settings.window.end + ONE_DAY
     last = month_end(first)
     members = _memberships_as_known(book, settings)

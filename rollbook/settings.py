@@ -113,10 +113,11 @@ class Settings:
         thresholds: the lowest DPD of each delinquency bucket.
         roll_step: how many days deeper a loan's next bucket must start for it to have rolled.
         default_dpd: the DPD from which a loan counts as defaulted.
-        gone_after_days: a loan that is unseen for longer than this has left the book.
+        gone_after_days: a loan has left once its branch has reported more days without it.
         cutover: the first day on which balances come from the snapshot, not the older system.
         local_currency: the currency that daily valuation never revalues.
         fact_branches: branches without daily snapshots; inflow reads their DPD from the fact table.
+        labels_follow_month: whether the status of a new entry names the report's month, not May.
     """
 
     scope: Scope = Scope()
@@ -129,12 +130,14 @@ class Settings:
     cutover: date = date(2026, 4, 15)
     local_currency: int = 0
     fact_branches: tuple[int, ...] = (1158,)
+    labels_follow_month: bool = False
 
     def __post_init__(self) -> None:
         day_counts = (*self.thresholds, self.roll_step, self.default_dpd, self.gone_after_days)
         _require_type(int, "day counts", *day_counts)
         _require_type(int, "currency and branch codes", self.local_currency, *self.fact_branches)
         _require_type(date, "cut-over days", self.cutover)
+        _require_type(bool, "switches", self.labels_follow_month)
         _require(len(self.thresholds) > 0, "at least one threshold is needed")
         _require(min(day_counts) > 0, "thresholds and other day counts must be positive")
         _require(all(low < high for low, high in pairwise(self.thresholds)), "thresholds must rise")
