@@ -83,6 +83,19 @@ def correction(number: int, deal_id: int | None, as_of: str, dpd: int | None, **
     }
 
 
+def posting(number: int, deal_id: int, opened_on: str, after: int, kind: str, amount: int) -> dict:
+    """A posting of so many major units, ``after`` so many days of its case."""
+    return {
+        "posting_id": number,
+        "deal_id": deal_id,
+        "branch_id": BRANCH,
+        "opened_on": day(opened_on),
+        "posted_on": day(opened_on) + timedelta(after),
+        "posting_kind": kind,
+        "amount_eq": amount * 100,
+    }
+
+
 def history(deal_id: int, first: str, dpds: Iterable[int | None], **rest) -> list[dict]:
     """Snapshot rows with the given DPDs on consecutive days."""
     return [snapshot(deal_id, day(first) + timedelta(n), dpd, **rest) for n, dpd in enumerate(dpds)]

@@ -28,15 +28,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_book():
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_book(samples):
     """A sample book of about 800 loans."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_sample_book():
+def large_sample_book(samples):
     """A sample book of about 8,000 loans, enough to judge the models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

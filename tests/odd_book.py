@@ -11,6 +11,7 @@ from tests.books import (
     fact,
     legacy,
     night_of,
+    posting,
     quote,
     snapshot,
 )
@@ -108,6 +109,25 @@ def _corrections(random: Random, loans: list[tuple[int, int]]) -> list[dict]:
     return rows
 
 
+def _postings(random: Random) -> list[dict]:
+    kinds = (*["handover"] * 3, *["recovery"] * 6, "write_off", "Handover", "recovery ")
+    cases = [
+        (n % 9, random.choice(_BRANCHES), _CALENDAR[-1] - timedelta(random.randrange(1300)))
+        for n in range(30)
+    ]
+    rows = []
+    for number in range(500):
+        deal_id, branch_id, opened_on = random.choice(cases)
+        after = random.choice([-1, 0, 29, 30, random.randrange(200), random.randrange(1200)])
+        kind = random.choice(kinds)
+        amount = random.randrange(-(10**4), 10**6 if kind == "handover" else 10**5)
+        row = posting(number, deal_id, opened_on, after, kind, amount) | {"branch_id": branch_id}
+        if random.random() < 0.05:
+            row[random.choice(sorted(row.keys() - {"posting_id"}))] = None
+        rows += [row] * random.choice([1, 1, 2])
+    return rows
+
+
 def odd_tables(seed: int, deals: int = 70) -> dict[str, list[dict]]:
     """The rows of every table, in random order. Rows with the same key are still copies."""
     random = Random(seed)
@@ -148,4 +168,4 @@ def odd_tables(seed: int, deals: int = 70) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return tables | {"workout_posting": _postings(random)}

@@ -1,15 +1,19 @@
 """Each audit finds a fault that the test has planted."""
 
-from rollbook.plans.audits.duplicates import duplicate_key_audit
+import pytest
+
+from rollbook.plans.audits.duplicates import duplicate_key_audit, inflow_duplicate_impact
 from rollbook.plans.audits.feeds import (
+    booked_rate_drift,
     branch_snapshot_outages,
     cutover_reconciliation,
     dpd_jump_audit,
+    dpd_source_agreement,
     snapshot_gaps,
 )
-from rollbook.plans.audits.lookups import loan_type_mismatches
-from rollbook.plans.audits.reports import report_reconciliation
-from tests.books import day, fact, history, legacy, snapshot
+from rollbook.plans.audits.lookups import loan_type_mismatches, lookup_coverage_audit
+from rollbook.plans.audits.reports import report_reconciliation, scope_exclusion_waterfall
+from tests.books import BRANCH, FACT_BRANCH, day, fact, history, legacy, quote, snapshot
 from tests.comparing import rows_of
 
 
@@ -52,6 +56,93 @@ def test_a_day_without_any_row_is_an_outage(spark, book):
     assert found == [(0, False), (1, False), (2, True), (0, False)]
 
 
+def test_an_outage_that_still_goes_on_is_told_from_closures(spark, book):
+    loans_per_day = {1: [5, 5, 0, 0], 2: [5, 5, 5, 1], 3: [5, 4, 3, 2], FACT_BRANCH: [0, 2, 0, 0]}
+    rows = [
+        snapshot(deal, as_of, branch_id=branch)
+        for branch, counts in loans_per_day.items()
+        for as_of, count in zip(("05-30", "05-31", "06-01", "06-02"), counts)
+        for deal in range(count)
+    ]
+    outages = branch_snapshot_outages(spark, book(loan_snapshot=rows)).where("missing_loans > 0")
+    assert rows_of(outages) == [
+        (day("06-01"), 1, 5, 5, True),
+        (day("06-02"), 1, 5, 5, True),
+        (day("06-02"), 2, 5, 4, True),
+    ]
+
+
+def test_repeats_multiply_the_sums_but_not_their_clean_twins(spark, book):
+    folder = book(
+        loan_snapshot=[*history(1, "04-30", [0, 1], owes=100) * 2, snapshot(2, "04-30", owes=50)],
+        loan_request=[{"deal_id": 1}] * 3,
+    )
+    assert rows_of(inflow_duplicate_impact(spark, folder)) == [(BRANCH, 7, 2, 650, 150, 1200, 100)]
+
+
+def test_null_keys_are_told_from_keys_that_find_nothing(spark, book):
+    rows = [snapshot(n, "04-14", currency_id=c) for n, c in enumerate((None, 840, 840, 392))]
+    folder = book(
+        loan_snapshot=[*rows, rows[1], snapshot(0, "04-15")],
+        fx_rate=[quote("04-14", 840, None)],
+        legacy_snapshot=[legacy(0, "04-14")] * 2,
+    )
+    found = lookup_coverage_audit(spark, folder)
+    assert rows_of(found.where("lookup_table IN ('fx_rate', 'legacy_snapshot')")) == [
+        (day("04-14"), "fx_rate", 4, 1, 1, 2),
+        (day("04-14"), "legacy_snapshot", 4, 0, 3, 1),
+        (day("04-15"), "fx_rate", 1, 0, 1, 0),
+    ]
+
+
+def test_every_loan_day_falls_in_one_class_of_agreement(spark, book):
+    readings = {"04-26": None, "04-27": 0, "04-28": 1, "04-29": 2, "04-30": 6, "05-01": 7}
+    folder = book(
+        loan_snapshot=history(1, "04-25", [0, 0, None, 0, 5, 5]),
+        overdue_fact=[fact(1, *reading) for reading in readings.items()],
+    )
+    assert rows_of(dpd_source_agreement(spark, folder).drop("branch_id")) == [
+        (day("04-01"), 1, 0, 1, 1, 2, 1, 1),
+        (day("05-01"), 0, 1, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_drift_is_measured_only_where_there_is_a_quote(spark, book):
+    dollars = {"owes": 10, "currency_id": 840, "principal_eq": 9000}
+    folder = book(
+        loan_snapshot=[*history(1, "05-04", [0, 0], **dollars) * 2, snapshot(2, "05-04")],
+        fx_rate=[quote("05-04", 840, "10"), quote("05-04", 0, "1")],
+    )
+    assert rows_of(booked_rate_drift(spark, folder)) == [
+        (day("05-04"), 840, 1, 100, 90, pytest.approx(-0.1))
+    ]
+
+
+def test_a_loan_is_excluded_for_the_first_reason_that_applies(spark, book):
+    faults = [
+        {"deal_type_id": None, "office_id": 1},
+        {"office_id": None, "commercial_type_id": 9},
+        {"commercial_type_id": 9, "dpd": 4},
+        {"dpd": -1, "owes": 0},
+        {"overdue": None},
+        {"owes": 0},
+        {"owes": 1},
+    ]
+    folder = book(
+        loan_snapshot=[snapshot(n, "04-30", **fault) for n, fault in enumerate(faults)],
+        commercial_type=[{"commercial_type_id": 9, "description": "Реализация залога"}],
+    )
+    assert rows_of(scope_exclusion_waterfall(spark, folder), "reason", "loans", "balance") == [
+        ("cohort", 1, 1),
+        ("collateral_sale", 1, 1000),
+        ("deal_type", 1, 1000),
+        ("no_balance", 1, 0),
+        ("not_current", 1, 0),
+        ("null_balance", 1, 0),
+        ("office", 1, 1000),
+    ]
+
+
 def test_the_systems_may_differ_by_one_cent_on_the_dates_both_cover(spark, book):
     folder = book(
         loan_snapshot=[*(snapshot(n, "04-18") for n in (1, 2, 3, 4)), snapshot(1, "04-19")],

@@ -4,11 +4,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rollbook import cli
+from rollbook import LoanBook, cli
 from rollbook.jobs import JOBS
 from rollbook.plans.upkeep.publishing import read_published
 from rollbook.sources.extracts import MissingColumns
-from tests.books import day, history, snapshot
+from rollbook.sources.schemas import REPORT_TABLES
+from tests.books import add_file, day, history, snapshot
 from tests.comparing import rows_of
 
 
@@ -36,7 +37,19 @@ def test_publishing_another_month_with_a_settings_file(spark, run, book, tmp_pat
     settings.write_text("[scope]\ndeal_types = [400]")
     month = ("--month", "2026-08", "--cutoff", "2026-08-01")
     run("publish_reports", "--input", folder, "--output", output, "--settings", settings, *month)
-    assert rows_of(read_published(spark, output, "cure", day("08-01")), "p2_bucket") == [("1-30",)]
+    cure = read_published(spark, output, "cure", day("08-01"))
+    assert rows_of(cure, "p2_bucket", "status") == [("1-30", "Вход только в августе")]
+
+
+def test_publishing_from_catalog_tables_under_headings(spark, run, book, output):
+    stored = LoanBook.from_folder(spark, book(loan_snapshot=history(1, "04-30", [0, 1])))
+    stored.loan_snapshot.drop("loaded_at").createOrReplaceTempView("portfolio")
+    for table in REPORT_TABLES[1:]:
+        stored.table(table).createOrReplaceGlobalTempView(table)
+    tables = ("--database", "global_temp", "--table", "loan_snapshot=portfolio")
+    run("publish_reports", *tables, "--output", output, "--headings")
+    inflow = read_published(spark, output, "inflow", day("05-01"))
+    assert rows_of(inflow, "Inflow Rate, %") == [(None,), (100,)]
 
 
 def test_saving_a_result_as_csv_with_a_job_option(run, book, output):
@@ -48,9 +61,10 @@ def test_saving_a_result_as_csv_with_a_job_option(run, book, output):
 
 
 def test_a_job_can_read_its_older_rows_from_an_archive(run, book, output, capsys):
-    rows = history(7, "05-01", [1, 2, 0])
-    run("archive_by_loan", "--input", book(loan_snapshot=rows), "--output", output)
-    run("delinquency_episodes", "--input", book(loan_snapshot=rows[2:]), "--archive", output)
+    folder = book(loan_snapshot=history(7, "05-01", [1, 2]))
+    run("archive_by_loan", "--input", folder, "--output", output)
+    add_file(folder, "loan_snapshot", [snapshot(7, "05-03")])
+    run("delinquency_episodes", "--input", folder, "--archive", output)
     assert "|2026-05-01|2026-05-02|" in capsys.readouterr().out
 
 
@@ -71,6 +85,9 @@ def test_a_missing_column_is_not_read_as_null(run, book):
         (("inflow_top_customers", "--option", "places=ten"), "must be a value like 10"),
         (("expected_credit_loss", "--option", "assumptions={lifetime_months=6}"), "twelve months"),
         (("stream_overdue_trend", "--archive", "somewhere"), "not an archive"),
+        (("cure_report", "--database", "dwh"), "give either --input"),
+        (("cure_report", "--table", "loans=dwh.loans"), "has no table loans"),
+        (("inflow_rate", "--headings"), "takes no headings"),
     ],
 )
 def test_mistakes_are_reported_before_spark_starts(monkeypatch, capsys, arguments, complaint):

@@ -69,13 +69,27 @@ def test_a_loan_has_left_only_if_its_branch_reported_on(spark, book):
             snapshot(3, "04-30", 91),
             snapshot(4, "04-30", 91, branch_id=FACT_BRANCH),
             snapshot(5, "05-01", 91),
-            snapshot(6, "05-08"),
+            *history(6, "05-01", [0] * 8),
         ]
     )
     exits = dict(rows_of(loan_exits(spark, folder), "deal_id", "exit_kind"))
     assert exits == {1: "settled", 2: "left_overdue", 3: "written_off"}
 
 
+def test_the_fact_table_decides_how_a_month_end_loan_left(spark, book):
+    there = {"branch_id": FACT_BRANCH}
+    stale = [snapshot(n, "04-30", dpd, **there) for n, dpd in {1: 40, 2: 40, 3: 0}.items()]
+    later = [(1, "05-31", 0), (2, "05-31", 71), (3, "05-10", 95), (3, "05-31", None)]
+    folder = book(
+        loan_snapshot=[*stale, snapshot(4, "05-31", **there)],
+        overdue_fact=[fact(*row, **there) for row in later],
+    )
+    assert rows_of(loan_exits(spark, folder), "deal_id", "last_seen", "exit_kind") == [
+        (1, day("05-31"), "settled"),
+        (3, day("05-10"), "written_off"),
+    ]
+
+
 def test_a_default_lasts_until_a_probation_is_passed(spark, book):
     relapses_then_stays = [5, 91, 0, 0, 0, 2, 0, 0, 0, 0, 1, 0, 95]
     unseen_for_a_while = [*history(2, "04-01", [200, 0]), snapshot(2, "05-09")]

@@ -1,5 +1,6 @@
 """The models are judged on a month that they have not seen."""
 
+from decimal import Decimal
 from math import isclose
 
 import numpy as np
@@ -13,11 +14,12 @@ from rollbook.models.credit_loss import LossAssumptions, expected_credit_loss
 from rollbook.models.inflow_risk import inflow_cases, inflow_risk_scores
 from rollbook.models.markov import bucket_balance_forecast, default_probability_curve
 from rollbook.models.nowcast import inflow_rate_nowcast
+from rollbook.models.recoveries import loss_given_default
 from rollbook.models.roll_risk import roll_risk_scores
 from rollbook.models.scoring import score_cases
 from rollbook.models.segments import TRAITS, arrears_behaviour_segments
 from rollbook.plain_sql import statement
-from tests.books import history, snapshot
+from tests.books import FACT_BRANCH, day, history, posting, snapshot
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.stopping import stops_after
 
@@ -176,3 +178,48 @@ def test_provisions_follow_stage_and_loss_rate(spark, halving_book):
     for_a_year = pytest.approx(1000 * 0.8 * (1 - 0.5**12) / 2)
     losses = rows_of(provisions, "stage", "expected_loss")
     assert losses == [(1, for_a_year), (1, for_a_year), (3, 800)]
+
+
+def test_a_loan_that_the_feed_merely_misses_is_still_provided_for(spark, book):
+    month_ends_only = snapshot(1, "04-30", 120, branch_id=FACT_BRANCH)
+    before_an_outage = history(2, "05-01", range(100, 116), branch_id=7)
+    reported_daily = history(3, "05-01", range(100, 131))
+    closed = history(4, "05-01", [100, 101])
+    back_after_a_gap = [snapshot(5, "05-02", 100), snapshot(5, "05-30", 128)]
+    rows = [month_ends_only, *before_an_outage, *reported_daily, *closed, *back_after_a_gap]
+    provisions = expected_credit_loss(spark, book(loan_snapshot=rows))
+    assert rows_of(provisions, "deal_id", "last_seen", "stale", "expected_loss") == [
+        (1, day("04-30"), True, 450),
+        (2, day("05-16"), True, 450),
+        (3, day("05-26"), False, 450),
+        (5, day("05-02"), True, 450),
+    ]
+
+
+def test_a_case_counts_only_for_the_months_that_it_has_completed(spark, book):
+    ledger = [
+        (1, "04-02", 0, "handover", 600),
+        (1, "04-02", 29, "recovery", 100),
+        (1, "04-02", 30, "recovery", 250),
+        (1, "04-02", 59, "recovery", -50),
+        (2, "04-03", 0, "handover", 400),
+        (2, "04-03", 31, "recovery", 400),
+        (2, "04-03", -1, "recovery", 7),
+        (2, "04-03", 1, "Recovery", 7),
+        (3, "01-01", 1, "recovery", 7),
+    ]
+    rows = [posting(number, *entry) for number, entry in enumerate(ledger)]
+    curve = loss_given_default(spark, book(workout_posting=rows * 2), months=3)
+    assert rows_of(curve.drop("branch_id")) == [
+        (1, 2, 1000, 100, Decimal("0.9")),
+        (2, 1, 600, 200, Decimal("0.566667")),
+        (3, 0, 0, 0, Decimal("0.566667")),
+    ]
+
+
+def test_the_loss_rate_is_rounded_once_and_kept_in_bounds(spark, book):
+    recovered = {0: -1_000_000, 30: -2_000_000, 60: 3_000_009, 90: 10**15}
+    rows = [posting(n, 1, "01-01", n, "recovery", amount) for n, amount in recovered.items()]
+    folder = book(workout_posting=[*rows, posting(1, 1, "01-01", 0, "handover", 6_000_000)])
+    rates = rows_of(loss_given_default(spark, folder, months=4), "month_number", "loss_rate")
+    assert rates == [(1, 1), (2, 1), (3, Decimal("0.999999")), (4, 0)]

@@ -11,6 +11,7 @@ from rollbook.jobs import JOBS
 from rollbook.operators.skew import join_summary
 from rollbook.plans.audits import duplicates
 from rollbook.plans.upkeep.archive import archive_by_loan, with_archive
+from rollbook.plans.upkeep.loading import counted_by_day
 from tests.books import FACT_BRANCH, add_file, days, fact, history, legacy, snapshot
 
 WRITE_NOTHING = [
@@ -75,6 +76,23 @@ def test_three_sources_and_every_per_loan_step_share_two_shuffles(spark, sample_
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_the_balance_series_takes_one_shuffle_and_no_window(spark, sample_book):
+    plan = plan_of(JOBS["cutover_balance"](spark, sample_book))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
+def test_loading_drops_copies_and_lays_out_days_in_one_shuffle(spark, sample_book):
+    snapshot_rows = LoanBook.from_folder(spark, sample_book).loan_snapshot
+    assert plan_of(counted_by_day(snapshot_rows, 2)).count("Exchange") == 1
+
+
+def test_loading_merges_a_flood_of_copies_before_it_moves_them(spark, book):
+    flood = LoanBook.from_folder(spark, book(loan_snapshot=[snapshot(1, "05-01")] * 5000))
+    counted = counted_by_day(flood.loan_snapshot, 2, flooded=True)
+    assert [row.copies for row in counted.collect()] == [5000]
+    assert shuffled_rows(counted._jdf.queryExecution().executedPlan()) == 2
+
+
 @pytest.mark.parametrize(
     "name", ["inflow_report", "customer_cross_default", "exposure_concentration"]
 )
@@ -83,7 +101,9 @@ def test_a_result_that_is_needed_twice_is_shuffled_once(spark, sample_book, name
     assert re.search("ReusedExchange .*, Exchange hash", plan)
 
 
-@pytest.mark.parametrize("name", ["inflow_top_customers", "exposure_concentration"])
+@pytest.mark.parametrize(
+    "name", ["inflow_top_customers", "exposure_concentration", "collection_worklist"]
+)
 def test_a_branch_is_cut_to_its_leaders_before_it_is_gathered(spark, sample_book, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, sample_book)))
 
@@ -130,6 +150,13 @@ def test_a_customer_with_a_third_of_the_book_is_split_over_tasks(spark, book, co
     assert "skew=true" in final_plan_of(JOBS[name](spark, folder))
 
 
+def test_the_cure_report_splits_a_customer_with_a_third_of_its_loans(spark, book, configure):
+    configure(AS_IF_LARGE)
+    loans = [snapshot(n, "05-01", 5, customer_id=n if n % 3 else 0) for n in range(12_000)]
+    folder = book(loan_snapshot=loans, counterparty=loans[:3] + loans[4::3])
+    assert "skew=true" in final_plan_of(JOBS["cure_report"](spark, folder))
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, configure):
     configure(AS_IF_LARGE)
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")

@@ -1,3 +1,4 @@
+import os
 import shutil
 from datetime import datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from rollbook import LoanBook
 from rollbook.plans.inflow.report import inflow_rate
 from rollbook.plans.valuation.balances import fx_revalue_daily
 from rollbook.sources import book as book_module
+from rollbook.sources.arrivals import arrivals
 from rollbook.sources.extracts import (
     FORMAT_OPTIONS,
     SOURCE_NAMES,
@@ -21,7 +23,7 @@ from rollbook.sources.folders import work_folder
 from rollbook.sources.schemas import REPORT_TABLES, SCHEMAS
 from rollbook.sources.tables import append_unseen
 from rollbook.sources.versioned import Unfinished, VersionedTable
-from tests.books import day
+from tests.books import add_file, day, fact
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -72,6 +74,28 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
+def test_only_new_files_are_opened_whatever_their_path(spark, tmp_path):
+    folder = tmp_path / "май 100%"
+    add_file(folder, "overdue_fact", [fact(1, "05-01", 0)])
+    first = arrivals(LoanBook.from_folder(spark, folder).overdue_fact)
+    add_file(folder, "overdue_fact", [fact(2, "05-01", 0)])
+    # The taken file is made unreadable for the test, with its size and its time kept.
+    taken = folder / "overdue_fact.parquet/part-0000.parquet"
+    before = taken.stat()
+    taken.write_bytes(bytes(before.st_size))
+    os.utime(taken, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    second = arrivals(LoanBook.from_folder(spark, folder).overdue_fact, first.files)
+    assert (rows_of(second.rows, "deal_id"), second.withdrawn) == ([(2,)], False)
+    os.utime(taken, (0, 0))
+    assert arrivals(LoanBook.from_folder(spark, folder).overdue_fact, first.files).withdrawn
+
+
+def test_a_table_that_is_not_files_is_new_every_time(spark):
+    again = arrivals(spark.range(3), arrivals(spark.range(3)).files)
+    assert again.withdrawn and again.rows.count() == 3
+
+
 def session_like(master, shared):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": shared}, sparkContext=context)

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook import CurePeriods, Settings
@@ -89,6 +90,29 @@ def test_a_late_earlier_day_replaces_the_event_but_the_cohort_stays(spark, book,
     assert figures() == [(1000, 800)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(stream_threshold_crossings, "events"), (stream_inflow_monitor, "overdue_loans")],
+)
+def test_one_late_row_writes_nothing_about_other_loans(spark, book, output, job, table):
+    dpds = {"04-30": 0, "05-09": 2}
+    folder = book(loan_snapshot=[snapshot(n, *row) for n in range(20) for row in dpds.items()])
+    job(spark, folder, output=output)
+    before = set(Path(output, table).rglob("part-*"))
+    add_file(folder, "loan_snapshot", [snapshot(7, "05-08", 1, owes=800)])
+    assert_matches_sql(job(spark, folder, output=output), job.__name__, folder)
+    written = set(Path(output, table).rglob("part-*")) - before
+    assert {deal for file in written for deal in pq.read_table(file)["deal_id"].to_pylist()} == {7}
+
+
+def test_a_late_day_without_a_balance_takes_the_numerator_back(spark, book, output):
+    folder = book(loan_snapshot=[snapshot(1, "04-30"), snapshot(1, "05-09", 2)])
+    stream_inflow_monitor(spark, folder, output=output)
+    add_file(folder, "loan_snapshot", [snapshot(1, "05-08", 1, overdue=None)])
+    figures = stream_inflow_monitor(spark, folder, output=output)
+    assert rows_of(figures, "overdue_loans", "numerator", "inflow_rate_pct") == [(1, None, None)]
+
+
 def test_state_is_not_reused_under_other_settings(spark, empty_book, output):
     stream_threshold_crossings(spark, empty_book, output=output)
     with pytest.raises(ValueError, match="other settings"):

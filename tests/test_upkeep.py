@@ -1,7 +1,6 @@
 """The jobs that write tables: what they leave behind, and what happens when they are stopped."""
 
 from datetime import timedelta
-from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,11 +12,12 @@ from rollbook.plans.upkeep import corrections, loading, publishing
 from rollbook.plans.upkeep.archive import archive_by_loan, with_archive
 from rollbook.plans.upkeep.corrections import CorrectedFact, apply_overdue_corrections
 from rollbook.plans.upkeep.loading import load_source_tables
+from rollbook.plans.upkeep.month_end import catalog_month_end
 from rollbook.plans.upkeep.publishing import publish_reports, read_published
 from rollbook.plans.upkeep.status import incremental_loan_status
 from rollbook.sources import folders
 from rollbook.sources.extracts import MissingColumns
-from rollbook.sources.schemas import FEEDS
+from rollbook.sources.schemas import FEEDS, REPORT_TABLES
 from rollbook.sources.versioned import Unfinished, VersionedTable
 from tests.books import add_file, correction, day, fact, history, night_of, quote, snapshot
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -74,6 +74,18 @@ def test_jobs_see_the_earlier_load_until_the_next_is_complete(spark, book, outpu
     assert set(files) < set(data_files(output))
 
 
+def test_a_load_writes_only_the_dates_that_new_files_mention(spark, book, output):
+    folder = book(loan_snapshot=history(1, "05-01", [0, 0]))
+    load_source_tables(spark, folder, output=output)
+    add_file(folder, "loan_snapshot", [snapshot(2, "05-02"), *history(1, "05-02", [0, 0])])
+    counts = load_source_tables(spark, folder, output=output).where("table_name = 'loan_snapshot'")
+
+    assert rows_of(counts, "rows_read", "rows_repeated", "rows_loaded") == [(5, 1, 4)]
+    written = data_files(output, "loaded/loan_snapshot/version=1/*")
+    assert [file.parent.name for file in written] == ["as_of=2026-05-02", "as_of=2026-05-03"]
+    assert LoanBook.from_folder(spark, output).loan_snapshot.count() == 4
+
+
 def test_published_reports_read_back_exactly(spark, odd_book, output):
     publish_reports(spark, odd_book, output=output)
     jobs = {"cure": "cure_report", "inflow": "inflow_report", "manifest": "publish_reports"}
@@ -112,6 +124,39 @@ def test_a_restart_with_other_settings_keeps_nothing(spark, book, output):
     assert_matches_sql(publish_reports(spark, folder, output=output), "publish_reports", folder)
 
 
+@pytest.mark.parametrize("repair", ["another folder", "another file"])
+def test_a_restart_on_repaired_input_keeps_nothing(spark, book, output, repair):
+    folder = book(loan_snapshot=history(1, "04-30", [0, 1]))
+    publish_with_failing_inflow(spark, folder, DEFAULTS, output)
+    if repair == "another folder":
+        folder = book(loan_snapshot=history(1, "04-30", [0, 1]))
+    add_file(folder, "loan_snapshot", history(2, "04-30", [0, 1]))
+    publish_reports(spark, folder, output=output)
+    assert rows_of(read_published(spark, output, "cure", MAY), "deal_id") == [(1,), (2,)]
+
+
+def test_every_month_is_published_from_the_catalog_in_its_own_words(spark, book, output):
+    session = spark.newSession()
+    ends = ("02-28", "03-31", "04-30", "05-31")
+    rows = [snapshot(1, as_of, dpd, owes=700) for as_of, dpd in zip(ends, (0, 0, 5, 36))]
+    rows += [snapshot(2, as_of, dpd, owes=300) for as_of, dpd in zip(ends, (0, 0, 0, 2))]
+    stored = LoanBook.from_folder(session, book(loan_snapshot=rows))
+    names = {table: f"dwh_{table}" for table in REPORT_TABLES}
+    for table, name in names.items():
+        stored.table(table).drop("loaded_at").createTempView(name)
+
+    april = day("04-01")
+    assert rows_of(catalog_month_end(session, names, output=output)) == [
+        (april, "cure", "Вход только в апреле", "Апрель: ОД", 1, 700),
+        (april, "inflow", "АПРЕЛЬ 2026 (355+356)", "Остаток ОД на 31.03.2026", 1, 700),
+        (MAY, "cure", "Вход только в мае", "Май: ОД", 1, 300),
+        (MAY, "cure", "Деградация (числитель)", "Май: ОД", 1, 700),
+        (MAY, "inflow", "МАЙ 2026 (355+356)", "Остаток ОД на 30.04.2026", 1, 300),
+    ]
+    columns = read_published(session, output, "cure", april).columns
+    assert (len(columns), columns[3], columns[-1]) == (14, "Март: Порог DPD", "Статус")
+
+
 def test_a_rerun_replaces_its_month_only_and_only_once_it_is_complete(spark, book, output):
     def published(month):
         return rows_of(read_published(spark, output, "cure", month), "deal_id")
@@ -141,7 +186,7 @@ def test_the_order_of_deliveries_does_not_matter(spark, book, output, order):
         ),
     )
     corrected = CorrectedFact(tables.overdue_fact, output)
-    corrected.rebuild([day("05-01"), day("05-02")])
+    corrected.catch_up()
     for number in order:
         corrected.apply(tables.overdue_correction.where(f"correction_id = {number}"))
 
@@ -151,8 +196,9 @@ def test_the_order_of_deliveries_does_not_matter(spark, book, output, order):
     assert rows_of(quarantined, "correction_id", "reason") == [(4, "invalid_dpd")]
 
 
-def test_corrections_stopped_between_ledger_and_table_are_finished_later(spark, odd_book, output):
-    with stops_after(corrections, "append_unseen", calls=4):
+@pytest.mark.parametrize("step", [(VersionedTable, "write", 2), (corrections, "append_unseen", 4)])
+def test_corrections_that_were_stopped_halfway_are_finished_later(spark, odd_book, output, step):
+    with stops_after(*step):
         apply_overdue_corrections(spark, odd_book, output=output)
     table = apply_overdue_corrections(spark, odd_book, output=output, deliveries=3)
     assert_matches_sql(table, "apply_overdue_corrections", odd_book)
@@ -160,6 +206,27 @@ def test_corrections_stopped_between_ledger_and_table_are_finished_later(spark,
     assert quarantined.count() == quarantined.select("correction_id").distinct().count() > 0
 
 
+def test_only_days_with_a_new_correction_or_fact_row_are_written(spark, book, output):
+    def days_written():
+        before = set(data_files(output))
+        apply_overdue_corrections(spark, folder, output=output)
+        return sorted(file.parent.name for file in set(data_files(output)) - before)
+
+    folder = book(
+        overdue_fact=[fact(1, as_of, 3) for as_of in ("05-01", "05-02", "05-03")],
+        overdue_correction=[correction(1, 1, "05-01", 8), correction(2, None, "05-01", 8)],
+    )
+    every_day = [f"as_of=2026-05-0{n}" for n in (1, 2, 3)]
+    assert [name for name in days_written() if "=" in name] == every_day
+    assert days_written() == []
+    add_file(folder, "overdue_correction", [correction(0, 1, "05-02", 9)])
+    assert set(days_written()) == {"as_of=2026-05-02", "ledger"}
+    add_file(folder, "overdue_fact", [fact(2, "05-01", 4)])
+    assert days_written() == ["as_of=2026-05-01"]
+    table = VersionedTable(spark, f"{output}/corrected").read()
+    assert rows_of(table, "deal_id", "dpd") == [(1, 3), (1, 8), (1, 9), (2, 4)]
+
+
 def test_status_resumes_from_its_last_finished_delivery(spark, odd_book, output):
     with stops_after(VersionedTable, "write", calls=2):
         incremental_loan_status(spark, odd_book, output=output, deliveries=5)
@@ -169,51 +236,66 @@ def test_status_resumes_from_its_last_finished_delivery(spark, odd_book, output)
     assert data_files(output, "*/version=[01]") == finished
 
 
-def test_a_nightly_run_reads_only_what_was_loaded_since(spark, book, output):
+def test_a_nightly_run_takes_every_new_file_whatever_its_stamps(spark, book, output):
+    def status():
+        table = incremental_loan_status(spark, folder, output=output, deliveries=2)
+        return rows_of(table, "deal_id", "first_seen", "dpd", "balance", "max_dpd")
+
     mark = night_of("05-03")
     folder = book(loan_snapshot=[snapshot(1, "05-02", 0, loaded_at=mark)])
-    incremental_loan_status(spark, folder, output=output)
+    assert status() == [(1, day("05-02"), 0, 1000, 0)]
     written = data_files(output)
-    incremental_loan_status(spark, folder, output=output)
-    assert data_files(output) == written
-
-    add_file(
-        folder,
-        "loan_snapshot",
-        [
-            snapshot(1, "04-20", 7, owes=5, loaded_at=night_of("05-04")),
-            snapshot(2, "05-02", 0, loaded_at=mark),
-            snapshot(3, "05-01", 0, loaded_at=mark - timedelta(days=1)),
-        ],
-    )
-    status = incremental_loan_status(spark, folder, output=output, deliveries=1)
-    assert rows_of(status, "deal_id", "first_seen", "dpd", "balance", "max_dpd") == [
+    assert len(status()) == 1 and data_files(output) == written
+
+    add_file(folder, "loan_snapshot", [snapshot(2, "05-02", 0, loaded_at=mark)])
+    assert len(status()) == 2
+    late = [
+        snapshot(1, "04-20", 7, owes=5, loaded_at=night_of("05-04")),
+        snapshot(3, "05-01", 0, loaded_at=mark - timedelta(days=1)),
+        snapshot(4, "05-01", 0, loaded_at=None),
+    ]
+    add_file(folder, "loan_snapshot", late)
+    assert status() == [
         (1, day("04-20"), 0, 1000, 7),
         (2, day("05-02"), 0, 1000, 0),
+        (3, day("05-01"), 0, 1000, 0),
+        (4, day("05-01"), 0, 1000, 0),
     ]
 
 
-def test_rows_without_an_arrival_time_are_not_skipped_in_silence(spark, book, output):
-    folder = book(loan_snapshot=[snapshot(1, "05-01"), snapshot(2, "05-01", loaded_at=None)])
-    with pytest.raises(ValueError, match="no loaded_at"):
-        incremental_loan_status(spark, folder, output=output)
+def test_a_file_that_joins_a_stopped_backlog_is_taken_from_its_start(spark, book, output):
+    folder = book(loan_snapshot=[snapshot(1, "05-01"), snapshot(2, "05-20")])
+    with stops_after(VersionedTable, "write"):
+        incremental_loan_status(spark, folder, output=output, deliveries=2)
+    add_file(folder, "loan_snapshot", [snapshot(3, "05-01")])
+    assert incremental_loan_status(spark, folder, output=output, deliveries=1).count() == 3
+
+
+@pytest.mark.parametrize("stamp", [night_of("06-01"), None], ids=["one load", "no stamp"])
+def test_the_archive_holds_every_row_and_hides_no_late_file(spark, book, output, stamp):
+    folder = book(loan_snapshot=history(1, "04-30", [0, 1], loaded_at=stamp))
+    assert rows_of(archive_by_loan(spark, folder, output=output), "row_count") == [(1,), (1,)]
+    add_file(folder, "loan_snapshot", [snapshot(2, "04-30", loaded_at=night_of("05-01"))])
+    through_archive = inflow_rate(spark, with_archive(spark, folder, output))
+    assert rows_of(through_archive, "inflow_rate_pct") == [(50,)]
 
 
-def test_an_archive_of_any_age_leaves_the_book_unchanged(spark, book, odd_rows, odd_book, output):
+def test_an_archive_of_any_age_leaves_the_book_unchanged(spark, book, odd_rows, output):
     def assert_unchanged():
-        plain = LoanBook.from_folder(spark, odd_book)
-        combined = with_archive(spark, odd_book, output)
+        plain, combined = LoanBook.from_folder(spark, folder), with_archive(spark, folder, output)
         for feed in FEEDS:
             assert_same_rows(combined.table(feed), plain.table(feed))
 
+    folder = book(**{feed: odd_rows[feed][::2] for feed in FEEDS})
+    archive_by_loan(spark, book(loan_snapshot=[snapshot(999, "05-01")]), output=output)
     assert_unchanged()
-    in_arrival_order = {feed: sorted(odd_rows[feed], key=itemgetter("loaded_at")) for feed in FEEDS}
-    first_half = {feed: rows[: len(rows) // 2] for feed, rows in in_arrival_order.items()}
-    archive_by_loan(spark, book(**first_half), output=output)
+    archive_by_loan(spark, folder, output=output)
+    for feed in FEEDS:
+        add_file(folder, feed, odd_rows[feed][1::2])
     assert_unchanged()
     with stops_after(folders, "mark_finished"):
-        archive_by_loan(spark, odd_book, output=output)
-    assert_matches_sql(archive_by_loan(spark, odd_book, output=output), "archive_by_loan", odd_book)
+        archive_by_loan(spark, folder, output=output)
+    assert_matches_sql(archive_by_loan(spark, folder, output=output), "archive_by_loan", folder)
     assert_unchanged()
     for file in data_files(output):
         deals = pq.read_table(file, columns=["deal_id"])["deal_id"].to_pylist()
