@@ -153,9 +153,9 @@ def _split_oversized(rows: DataFrame, search: Search) -> tuple[DataFrame, DataFr
             yield batch.take(row).set_column(0, "path", pa.array(paths))
 
     probes = (F.min_by("sketch", F.xxhash64("doc_id", "path", F.lit(n))) for n in range(_PROBES))
-    verdicts = rows.groupBy("path").agg(F.min("doc_id").alias("b"), F.array(*probes).alias("probes"))
-    verdicts = stored(verdicts.select("path", "b", is_dense("probes").alias("dense")), "verdicts")
-    judged = rows.join(verdicts, "path")
+    probed = rows.groupBy("path").agg(F.min("doc_id").alias("b"), F.array(*probes).alias("probes"))
+    density = stored(probed.select("path", "b", is_dense("probes").alias("dense")), "density")
+    judged = rows.join(density, "path")
     sparse = judged.where("NOT dense").select("path", "doc_id", "sketch")
     edges = judged.where("dense").selectExpr("doc_id AS a", "b")
     return edges, stored(sparse.mapInArrow(split, sparse.schema), "child-buckets")
@@ -164,8 +164,8 @@ def _split_oversized(rows: DataFrame, search: Search) -> tuple[DataFrame, DataFr
 def candidate_edges(buckets: DataFrame, search: Search, task_rows: int) -> DataFrame:
     """Edges ``(a, b)`` that connect every candidate pair, from the buckets of the first split.
 
-    ``buckets`` has ``path``, ``doc_id`` and ``sketch``. A bucket of over ``task_rows`` rows is split
-    where its rows lie, without gathering them; smaller ones are finished in lots of about that size.
+    ``buckets`` has ``path``, ``doc_id`` and ``sketch``. A bucket of over ``task_rows`` rows is
+    split where its rows lie; smaller ones are gathered, and finished, in lots of about that size.
     """
     edges = []
     for depth in count():

@@ -2,38 +2,36 @@
 
 1. Documents with equal sets are copies, and the one with the smallest id stands for them all.
 2. The chosen-path search ties the others into neighbourhoods, outside which no candidate pair lies.
-3. Each neighbourhood is verified on the full shingle sets, so no false link is reported. A large one
-   is cut into tiles of bounded size, which return only counts and a spanning forest, never pairs.
+3. Each neighbourhood is verified on the full shingle sets, so no false link is reported, and a text
+   travels once however many paths and runs found it. A large neighbourhood is cut into tiles of
+   bounded size, which return only counts and a spanning forest.
 
-Step 3 sends each text once however many paths and runs it was found on. Its arithmetic grows with
-the square of a neighbourhood of *different* texts, as the number of links to be counted can.
+A flood of near copies is proved to be a clique in one linear pass, and its links are counted
+without being visited. Only its members near the threshold must meet all the others, tile by tile.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import equal_runs, lowest_connected
-from rollbook.llm.batches import map_texts, slices
+from rollbook.functions.columns import named
+from rollbook.llm import tiles
+from rollbook.llm.batches import map_texts
 from rollbook.llm.chosen_path import Search, candidate_edges, min_hashes, to_sketches
-from rollbook.llm.frames import (
-    broadcast_if_small,
-    hash_part,
-    ids_and_texts,
-    stored,
-    with_group_value,
-)
+from rollbook.llm.frames import broadcast_if_small, ids_and_texts, stored, with_group_value
 from rollbook.llm.words import shingle_sets
 from rollbook.operators.components import connected_components
 from rollbook.operators.skew import join_summary
 
+_SKETCH = "digest binary, shingles long, sketch binary, paths array<long>"
 _SHINGLES_PER_TILE_ROW = 1000
-_MATRIX_CELLS = 1 << 22
+_PROBES = 9
 
 
 @dataclass(frozen=True)
@@ -47,8 +45,8 @@ class JoinSettings:
     tile_rows: int = 1024
 
 
-def _sketch_texts(texts: pa.Array, search: Search, runs: int, shingle_words: int) -> dict:
-    sets = shingle_sets(texts, shingle_words)
+def _sketch_texts(texts: pa.Array, search: Search, runs: int, words: int) -> dict:
+    sets = shingle_sets(texts, words)
     tokens = min_hashes([hashes if len(hashes) else np.zeros(1, np.uint64) for hashes in sets])
     row, paths = search.split(np.tile(np.arange(runs), len(sets)), np.repeat(tokens, runs, axis=0))
     offsets = np.searchsorted(row, runs * np.arange(len(sets) + 1))
@@ -60,56 +58,19 @@ def _sketch_texts(texts: pa.Array, search: Search, runs: int, shingle_words: int
     }
 
 
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many shingles each left set shares with each right one, by products of 0/1 matrices."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    _, holders = equal_runs(shingles[order])
-    owner = np.repeat(np.arange(len(sets)), [len(hashes) for hashes in sets])
-    owner = owner[order[np.repeat(holders > 1, holders)]]
-    columns = np.count_nonzero(holders > 1)
-    column = np.repeat(np.arange(columns), holders[holders > 1])
-    overlaps, step = np.zeros((len(left), len(right))), max(1, _MATRIX_CELLS // len(sets))
-    for start in range(0, columns, step):
-        cells = slice(*np.searchsorted(column, [start, start + step]))
-        has = np.zeros((len(sets), min(step, columns - start)), np.float32)
-        has[owner[cells], column[cells] - start] = 1
-        overlaps += has[left] @ has[right].T
-    return overlaps
-
-
-def _links(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, ...]:
-    """The rows of a tile that are similar, each pair once, and their similarity."""
-    texts, ids = tile["text"].combine_chunks(), tile["doc_id"].to_numpy()
-    sets = [s for part in slices(texts) for s in shingle_sets(texts[part], settings.shingle_words)]
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == side) for side in (low, high))
-    sizes, overlaps = np.array([len(hashes) for hashes in sets]), _overlaps(sets, left, right)
-    similarity = overlaps / (sizes[left, None] + sizes[right] - overlaps)
-    is_new = (ids[left, None] < ids[right]) | (low < high)
-    row, column = np.nonzero((similarity >= settings.threshold) & is_new)
-    return left[row], right[column], similarity[row, column]
-
-
-def _tile_pairs(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    left, right, similarity = _links(tile, settings)
-    ids = np.sort(tile["doc_id"].to_numpy()[np.stack([left, right])], axis=0)
-    return pa.table({"doc_id": ids[0], "other_id": ids[1], "similarity": similarity})
-
-
-def _tile_summary(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    """For each linked set: the smallest id that it reaches in the tile, and its linked documents."""
-    tile = tile.sort_by("doc_id")
-    left, right, _ = _links(tile, settings)
-    ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    summary = {
-        "copy_of": ids,
-        "reaches": ids[lowest_connected(len(ids), left, right)],
-        "links": links.astype(np.int64),
-        "blocks": tile["blocks"],
-    }
-    return pa.table(summary).filter(links > 0)
+def _sketches(texts: DataFrame, search: Search, shingle_words: int) -> DataFrame:
+    """Per id: a digest and a sketch of its set, and its paths after the first split of each run."""
+    work = partial(_sketch_texts, search=search, runs=search.runs(), words=shingle_words)
+    row = F.struct("text_hash", map_texts(work, _SKETCH, "text").alias("found"))
+    sketches = (
+        texts.select("doc_id", row.alias("row"))
+        .groupBy("doc_id")
+        .agg(F.max("row").alias("row"))
+        .select("doc_id", "row.text_hash", "row.found.*")
+        # A digest of its own keeps a text without words from being anyone's copy.
+        .withColumn("digest", F.expr("if(shingles > 0, digest, binary(string(doc_id)))"))
+    )
+    return stored(sketches, "sketches")
 
 
 class JaccardJoin:
@@ -124,76 +85,110 @@ class JaccardJoin:
         self._settings, search = settings, Search(settings.threshold, settings.recall)
         texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
         self._texts = texts.withColumn("text_hash", F.xxhash64("text"))
-        sketches = self._sketches(search)
+        sketches = _sketches(self._texts, search, settings.shingle_words)
         ids = sketches.select("doc_id", "digest")
         copies = with_group_value(ids, "digest", "doc_id", "copy_of", F.min, "doc_id")
         self._copies = stored(copies.select("doc_id", "copy_of"), "copies")
-        self._sizes = self._copies.groupBy("copy_of").agg(F.count("*").alias("copies"))
-        distinct = sketches.where("shingles > 0").join(self._sizes, F.expr("doc_id = copy_of"))
-        distinct = stored(distinct.drop("digest", "copy_of"), "distinct-sets")
+        self._sizes = self._copies.groupBy(*named(doc_id="copy_of")).agg(*named(copies="count(*)"))
+        distinct = sketches.where("shingles > 0").join(self._sizes, "doc_id")
+        distinct = stored(distinct.drop("digest"), "distinct-sets")
 
         buckets = distinct.select(F.explode("paths").alias("path"), "doc_id", "sketch")
         edges = stored(candidate_edges(buckets, search, settings.bucket_rows), "candidate-edges")
         members = distinct.join(connected_components(edges), F.expr("doc_id = node"))
         self._members = stored(members.drop("node", "sketch", "paths"), "neighbourhoods")
 
-    def _sketches(self, search: Search) -> DataFrame:
-        work = partial(
-            _sketch_texts, search=search, runs=search.runs(), shingle_words=self._settings.shingle_words
+    def _blocks_for(self, members: str) -> Column:
+        """The aggregate number of blocks that the members who meet a condition fill."""
+        by_length = F.expr(f"sum(if({members}, shingles, 0))") / _SHINGLES_PER_TILE_ROW
+        rows = F.greatest(F.expr(f"count_if({members})"), by_length)
+        return F.ceil(rows / self._settings.tile_rows)
+
+    def _per_tile(self, plan: DataFrame, work: Callable, columns: str) -> DataFrame:
+        """Send each member's text to its ``tiles``, and call ``work`` on each of those."""
+        threshold, words = self._settings.threshold, self._settings.shingle_words
+        plan = stored(plan, "tile-plan")
+        wanted = broadcast_if_small(plan.select("doc_id", "text_hash"))
+        texts = self._texts.join(wanted, wanted.columns, "left_semi").dropDuplicates(["doc_id"])
+        kept = [name for name in plan.columns if name != "tiles"]
+        return (
+            texts.drop("text_hash")
+            .join(plan, "doc_id")
+            .select(*kept, "text", F.inline("tiles"))
+            .groupBy("component", "low", "high")
+            .applyInArrow(lambda tile: work(tile, threshold, words), columns)
+        )
+
+    def _with_cliques(self) -> DataFrame:
+        """The members, with ``in_clique`` true for a proven clique in each large neighbourhood."""
+        probes = (F.min_by("doc_id", F.xxhash64("doc_id", F.lit(n))) for n in range(_PROBES))
+        sizes = self._members.groupBy("component").agg(
+            *named(blocks=self._blocks_for("true"), probes=F.array(*probes))
         )
-        found = map_texts(work, "digest binary, shingles long, sketch binary, paths array<long>", "text")
-        # Giving each wordless text a digest of its own keeps it from being anyone's copy.
-        digest = F.expr("if(shingles > 0, digest, binary(string(doc_id)))")
-        sketches = (
-            self._texts.select("doc_id", F.struct("text_hash", found.alias("found")).alias("row"))
-            .groupBy("doc_id")
-            .agg(F.max("row").alias("row"))
-            .select("doc_id", "row.text_hash", "row.found.*")
+        large = stored(sizes.where("blocks > 1"), "large-neighbourhoods")
+        if large.isEmpty():
+            return self._members.withColumn("in_clique", F.lit(False))
+        visited = "if(is_probe, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
+        plan = (
+            self._members.join(large, "component")
+            .withColumn("is_probe", F.expr("array_contains(probes, doc_id)"))
+            .withColumn("tiles", F.expr(f"transform({visited}, n -> struct(n AS low, n AS high))"))
         )
-        return stored(sketches.withColumn("digest", digest), "sketches")
-
-    def _per_tile(self, work, columns: str) -> DataFrame:
-        """Deal each neighbourhood into blocks, and call ``work`` on each pair of its blocks."""
-        settings = self._settings
-        rows = F.greatest(F.count("*"), F.sum("shingles") / _SHINGLES_PER_TILE_ROW)
-        blocks = self._members.groupBy("component").agg(F.ceil(rows / settings.tile_rows).alias("blocks"))
-        members = stored(join_summary(self._members, blocks, ["component"]), "blocks")
-        tiles = (
-            self._texts.join(broadcast_if_small(members), ["doc_id", "text_hash"])
-            .dropDuplicates(["doc_id"])
-            .withColumn("block", hash_part(F.col("blocks"), "doc_id"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select("component", "low", "high", "block", "blocks", "doc_id", "copies", "text")
+        found = self._per_tile(plan.drop("probes"), tiles.clique, "doc_id long").distinct()
+        marked = self._members.join(found.withColumn("in_clique", F.lit(True)), "doc_id", "left")
+        return stored(marked.fillna({"in_clique": False}), "cliques")
+
+    def _tile_plan(self, members: DataFrame) -> DataFrame:
+        """Deal each neighbourhood into blocks, and pair all but the clique's with each other."""
+        sizes = members.groupBy("component").agg(
+            *named(loose=self._blocks_for("NOT in_clique"), tight=self._blocks_for("in_clique"))
+        )
+        block = "if(in_clique, loose, 0) + pmod(xxhash64(doc_id), if(in_clique, tight, loose))"
+        partners = "sequence(0, if(in_clique, loose, blocks) - 1)"
+        tile = "struct(least(block, n) AS low, greatest(block, n) AS high)"
+        return (
+            join_summary(members, sizes, ["component"])
+            .selectExpr("*", f"{block} AS block", "loose + tight AS blocks")
+            .where("loose > 0")
+            .withColumn("tiles", F.expr(f"transform({partners}, n -> {tile})"))
         )
-        grouped = tiles.groupBy("component", "low", "high")
-        return grouped.applyInArrow(lambda tile: work(tile, settings), columns)
 
     def pairs(self) -> DataFrame:
-        """``doc_id``, the larger ``other_id`` and ``similarity`` of each link between different sets.
+        """``doc_id``, the larger ``other_id`` and ``similarity`` of each link between unequal sets.
 
         Copies appear through the document that is their ``copy_of`` in :meth:`classes`.
         """
-        return self._per_tile(_tile_pairs, "doc_id long, other_id long, similarity double")
+        plan = self._tile_plan(self._members.withColumn("in_clique", F.lit(False)))
+        return self._per_tile(plan, tiles.pairs, tiles.PAIRS)
+
+    def _verified_links(self) -> DataFrame:
+        """The summaries of all tiles, and the like for each clique."""
+        members = self._with_cliques()
+        cliques = members.where("in_clique")
+        totals = cliques.groupBy("component").agg(*named(reaches="min(doc_id)", size="sum(copies)"))
+        counted = join_summary(cliques, totals, ["component"]).selectExpr(
+            "doc_id", "reaches", "size - copies AS links", "true AS is_partial"
+        )
+        compared = self._per_tile(self._tile_plan(members), tiles.summary, tiles.SUMMARY)
+        compared = compared.selectExpr("doc_id", "reaches", "links", "blocks > 1 AS is_partial")
+        return stored(compared.union(counted), "verified-links")
 
     def classes(self) -> DataFrame:
         """Per ``doc_id``: ``class_id``, the smallest id that links connect it to; ``n_links``, the
         other documents that are similar to it; and ``copy_of``, the smallest id with the same set.
         """
-        found = self._per_tile(_tile_summary, "copy_of long, reaches long, links long, blocks long")
-        found = stored(found, "verified-links")
+        found = self._verified_links()
         # A neighbourhood of one tile is already solved; only the others need their forests joined.
-        forests = found.where("blocks > 1").selectExpr("copy_of AS a", "reaches AS b")
-        spread = with_group_value(connected_components(forests), "component", "node", "lowest", F.min, "node")
-        linked = found.groupBy("copy_of").agg(
-            F.min("reaches").alias("reaches"), F.sum("links").alias("links")
-        )
+        forests = found.where("is_partial").selectExpr("doc_id AS a", "reaches AS b")
+        joined = connected_components(forests).withColumnRenamed("node", "doc_id")
+        lowest = with_group_value(joined, "component", "doc_id", "lowest", F.min, "doc_id")
+        linked = found.groupBy("doc_id").agg(*named(reaches="min(reaches)", links="sum(links)"))
         sets = (
-            self._sizes.join(linked, "copy_of", "left")
-            .join(spread, F.expr("copy_of = node"), "left")
+            self._sizes.join(linked, "doc_id", "left")
+            .join(lowest, "doc_id", "left")
             .selectExpr(
-                "copy_of",
-                "coalesce(lowest, reaches, copy_of) AS class_id",
+                "doc_id AS copy_of",
+                "coalesce(lowest, reaches, doc_id) AS class_id",
                 "copies - 1 + coalesce(links, 0) AS n_links",
             )
         )
@@ -202,7 +197,7 @@ class JaccardJoin:
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row, with all its columns, of the smallest ``doc_id`` in each class of near duplicates."""
+    """One row, with all its columns, of the smallest ``doc_id`` in each class of near copies."""
     firsts = JaccardJoin(docs, settings).classes().where("doc_id = class_id").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
     kept = rows.join(stored(firsts, "kept-ids"), "doc_id", "left_semi")

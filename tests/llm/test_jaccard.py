@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rollbook.llm import tiles
 from rollbook.llm.chosen_path import Search, min_hashes, to_sketches
 from rollbook.llm.jaccard import JaccardJoin, JoinSettings, keep_one_per_class
 from tests.comparing import rows_of
@@ -52,7 +53,8 @@ def test_classes_and_links_are_those_of_brute_force(spark, texts, links, limits)
     rows = list(enumerate(texts))
     join = JaccardJoin(corpus(spark, [*rows, *rows[::7], (None, texts[0])]), limits)
     assert rows_of(join.classes()) == list(zip(range(len(texts)), lowest, counts, copy_of))
-    assert rows_of(join.pairs()) == [(a, b, s) for a, b, s in links if (copy_of[a], copy_of[b]) == (a, b)]
+    between_sets = [(a, b, score) for a, b, score in links if (copy_of[a], copy_of[b]) == (a, b)]
+    assert rows_of(join.pairs()) == between_sets
 
 
 @pytest.mark.parametrize("recall", [0.7, 0.99])
@@ -69,6 +71,13 @@ def test_pairs_exactly_at_the_threshold_are_found_at_the_target_rate(recall):
     assert len(edges) >= recall * pairs
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "summary", None)
+    rows = [(n, with_edits(prose(0, 200), 1, n)) for n in range(300)]
+    join = JaccardJoin(corpus(spark, rows), JoinSettings(bucket_rows=100, tile_rows=50))
+    assert rows_of(join.classes(), "class_id", "n_links") == [(0, 299)] * 300
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (2, with_edits(text, 1, 0)), (9, text), (7, None), (7, None), (8, "")]
