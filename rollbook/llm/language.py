@@ -132,6 +132,11 @@ def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
     return accuracy / accuracy.mean(axis=1, keepdims=True)
 
 
+def _by_language(values: dict[str, float]) -> Column:
+    entries = (F.lit(part) for entry in values.items() for part in entry)
+    return F.try_element_at(F.create_map(*entries).cast("map<string, double>"), "lang")
+
+
 def fit_languages(docs: DataFrame, texts_per_language: int = 4000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``texts_per_language`` documents of each language.
 
@@ -139,19 +144,20 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 4000) -> LanguageMo
     no others are left, the model knows no language.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), clean_text("text").alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
+    sizes = labelled.dropna(subset="lang").groupBy("lang").count().limit(MAX_LANGUAGES + 1)
+    shares = {lang: texts_per_language / size for lang, size in sizes.collect()}
+    if len(shares) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
-    languages, code = tuple(lang for lang, _ in sizes), codewords(len(sizes))
+    chosen = labelled.where(in_sample(_by_language(shares)) & F.col("text").rlike(r"\p{L}"))
+    sample = stored(chosen.distinct(), "language-sample")
+
+    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+    code = codewords(len(languages))
     model = LanguageModel(languages, code, np.zeros((0, 0)), np.ones(code.shape))
     if len(languages) < 2:
         return model
-
-    number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-    share = F.get(F.lit([texts_per_language / size for _, size in sizes]), number)
-    chosen = labelled.where(in_sample(share)).select("doc_id", "text", number.alias("language"))
-    sample = stored(chosen.distinct(), "language-sample")
+    numbers = {lang: number for number, lang in enumerate(languages)}
+    sample = sample.withColumn("language", _by_language(numbers).cast("int"))
     groups = math.ceil(texts_per_language / _TEXTS_PER_GROUP)
     model = replace(model, weights=_bit_weights(sample, code, groups))
     return replace(model, reliability=_reliability(sample, model))
