@@ -32,7 +32,8 @@ def _best_question(bins, leaf, gradient, curvature) -> tuple[int, int]:
     """The feature and the number of the cut that lower the loss most when they split every leaf."""
     shape = (leaf.max() + 1, bins.shape[1], _CUTS_PER_FEATURE + 1)
     cells = ((leaf[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins).ravel()
-    sums = [np.bincount(cells, np.repeat(part, shape[1]), np.prod(shape)) for part in (gradient, curvature)]
+    weights = (np.repeat(part, shape[1]) for part in (gradient, curvature))
+    sums = [np.bincount(cells, weight, np.prod(shape)) for weight in weights]
     no = np.reshape(sums, (2, *shape)).cumsum(axis=3)
     gain = sum(g**2 / (h + _LEAF_PENALTY) for g, h in (no, no[..., -1:] - no)).sum(axis=0)
     return divmod(gain[:, :-1].argmax(), _CUTS_PER_FEATURE)

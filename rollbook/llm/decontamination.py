@@ -55,8 +55,11 @@ class _Index:
         self._filter[hashes >> _FILTER_SHIFT] = True
 
     def _items_with(self, window: list[bytes], low: int, high: int) -> set[str | None]:
-        places = self._places[low:high].tolist()
-        return {self._items[i] for i, start, end in places if self._data[start:end].split() == window}
+        return {
+            self._items[item]
+            for item, start, end in self._places[low:high].tolist()
+            if self._data[start:end].split() == window
+        }
 
     def hits(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
         """The text, first word, width and items of each verified occurrence of a window."""
@@ -66,7 +69,8 @@ class _Index:
             maybe = np.flatnonzero(self._filter[hashes >> _FILTER_SHIFT])
             low, high = (np.searchsorted(self._hashes, hashes[maybe], s) for s in ("left", "right"))
             first = words.offsets[text[maybe]] + position[maybe]
-            for owner, at, *entries in np.stack([text[maybe], first, low, high], 1)[low < high].tolist():
+            candidates = np.stack([text[maybe], first, low, high], 1)[low < high]
+            for owner, at, *entries in candidates.tolist():
                 window = words.data[words.starts[at] : words.ends[at + width - 1]]
                 if window not in verified:
                     verified[window] = self._items_with(window.translate(_SPACED).split(), *entries)
@@ -111,7 +115,8 @@ def _united(spans: Column) -> Column:
         for end in ("end_word", "end_byte"):
             longer = longer.withField(end, F.greatest(last[end], span[end]))
         extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(F.array_append(done, span))
+        touches = span.first_word <= last.end_word
+        return F.when(touches, extended).otherwise(F.array_append(done, span))
 
     return F.aggregate(F.sort_array(spans), F.array().cast(f"array<{_SPAN}>"), add)
 
@@ -125,8 +130,8 @@ def find_contamination(
     """Each row as the struct ``doc``, with ``n_words``, the ``spans`` that benchmark windows cover,
     the ``n_hit`` words in them, and the ``items`` met: their ids as sorted strings.
 
-    A window is ``width`` words of an item's ``text``, or all of them if it has fewer. A benchmark of
-    over ``broadcast_bytes`` is broadcast in parts of about that size, one per pass over the corpus.
+    A window is ``width`` words of an item's ``text``, or all of them if it has fewer. A benchmark
+    of over ``broadcast_bytes`` goes out in parts of about that size, one per pass over ``docs``.
 
     Null texts have no words. Repeated rows each get their result, and an ``item_id`` is listed once
     however often it occurs; a null one still hits words, but is not listed.

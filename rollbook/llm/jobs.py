@@ -56,13 +56,14 @@ def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the certain spans, and all ``spans``."""
+    """Each document's ``spans`` of personal data, and counts and a digest of the certain ones."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
 
     found = find_personal_data("text", fit_detector()).alias("found")
     rows = table(spark, folder, "documents").select("doc_id", found)
@@ -84,7 +85,9 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
-def sequence_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_for_training(table(spark, folder, "documents"), tokenizer_dir).drop("ids")
 
@@ -92,7 +95,8 @@ def sequence_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and the terms behind it. A fifth of the labels are ``held_out``."""
     docs, held_out = table(spark, folder, "documents"), in_fold(0, 5)
-    found = score_toxicity("text", fit_lexicon(docs, table(spark, folder, "labels").where(~held_out)))
+    lexicon = fit_lexicon(docs, table(spark, folder, "labels").where(~held_out))
+    found = score_toxicity("text", lexicon)
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
         "doc_id",
         "held_out",

@@ -35,13 +35,19 @@ _FOLDING = _Folding({ord(fake): real for fake, real in _LOOKALIKES.split()})
 def fold(text: str) -> list[str]:
     """A text's words in lower case, without invisible characters and with look-alikes replaced."""
     plain = unicodedata.normalize("NFKC", text).lower()
-    return _DISGUISE.sub(lambda found: _SYMBOLS.get(found[0], " "), plain).translate(_FOLDING).split()
+    lettered = _DISGUISE.sub(lambda found: _SYMBOLS.get(found[0], " "), plain)
+    return lettered.translate(_FOLDING).split()
 
 
 def _skeleton(folded: str) -> str:
     return folded.replace("l", "i").replace(_STROKE, "i")
 
 
+def _spells(found: str, pattern: str) -> bool:
+    """Whether a text with the pattern's skeleton has the pattern's own letters, or strokes."""
+    return all(char in (wanted, _STROKE) for char, wanted in zip(found, pattern))
+
+
 class Matcher:
     """Terms are whole words or phrases; one that ends in ``*`` also matches longer words.
 
@@ -65,9 +71,10 @@ class Matcher:
         for last, patterns in self._automaton.iter(_skeleton(text)) if self._automaton else ():
             for pattern, term in patterns:
                 start = last + 1 - len(pattern)
-                if all(got in (want, _STROKE) for got, want in zip(text[start : last + 1], pattern)):
-                    if term is None:
-                        excused.update(range(start, last))
-                    else:
-                        longest[start] = term
+                if not _spells(text[start : last + 1], pattern):
+                    continue
+                if term is None:
+                    excused.update(range(start, last))
+                else:
+                    longest[start] = term
         return Counter(term for start, term in longest.items() if start not in excused)

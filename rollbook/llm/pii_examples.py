@@ -37,13 +37,14 @@ _PERSONAL = (
 _HARMLESS = (
     ("goods", 1.0, ["#" * 16, "####-####-####-####", "###-###-####", "###-##-####", "###-####"]),
     ("goods", 0.4, ["#" * digits for digits in (7, 8, 9, 10, 11, 12, 13, 14, 18, 19)]),
-    ("goods", 0.5, ["978-#-##-######-#", "1Z" + "^" * 18, "RB##" + "^" * 12, "~~~~-~~~~~~-~~~~~-####"]),
+    ("goods", 0.5, ["978-#-##-######-#", "1Z" + "^" * 18, "RB##" + "^" * 12]),
     ("software", 0.6, ["%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-4%%%-%%%%-" + "%" * 12]),
     ("software", 0.5, ["##.#.####.###", "#.##.####", "~~~~~_~~~~~~_v#_~~~~~~~~", "~~~~@#.##.##"]),
     ("figure", 0.3, ["20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##-0#-2# 1#:3#:0#"]),
     ("figure", 0.3, ["# ### ###", "##.###.###", "### ### ###", "#.########", "0." + "#" * 16]),
     ("figure", 0.2, ["## ## ## ##", "# # ## # ## ##", "1#:2#:3#", "19## 19## 20## 20##"]),
-    ("figure", 0.0, ["https://~~~~~.org/~~~~/####", "~~~~: ~~~~~~~~", '~~~~~="~~~~~~~"', "~~=######"]),
+    ("figure", 0.0, ["https://~~~~~.org/~~~~/####", "~~~~-~~~~~~-~~~~~-####"]),
+    ("figure", 0.0, ["~~~~: ~~~~~~~~", '~~~~~="~~~~~~~"', "~~=######"]),
     ("figure", 0.0, ["(~~~~~ at ~~~~~~.com)", "# ~~~~ at ~~~~.~~~~~", "~~~~~ @~~~~~~.~~~~~"]),
     ("secret", 1.0, ["required", "expired", "nothing", "example", "changed", "unknown"]),
 )

@@ -55,9 +55,10 @@ CERTAIN_KINDS = tuple(_CERTAIN)
 
 _AT = r"(?: ?[\[(](?i:at)[\])] ?| ?@ ?| (?i:at) )"
 _DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
+_DOMAIN = rf"[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}){{1,4}}"
 # Generators that aim to miss nothing; the trees sort out what they overshoot. Group 1 is the span.
 _LOOSE = {
-    "mailbox": rf"(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}){{1,4}})",
+    "mailbox": rf"(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}{_DOMAIN})",
     "telephone": r"(?<![\w+(])(\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14})(?![0-9])",
     "account": r"(?<![0-9])([0-9]{13,19}|[0-9]{4}([ .-])[0-9]{4,6}(?:\2[0-9]{4,5}){1,2})(?![0-9])",
     "iban": r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",

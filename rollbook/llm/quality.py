@@ -5,6 +5,7 @@ thresholds cut that scale into grades, so ``P(grade >= g) = sigmoid(quality - th
 probabilities of the grades therefore never contradict each other, and one model serves any bar.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +20,11 @@ from rollbook.llm.words import Words
 
 FEATURES = 1 << 15
 MAX_GRADES = 100
-
-
-def _byte_class(byte: int) -> int:
-    """Small letters are one class, capitals and digits two more, and each symbol its own."""
-    char = chr(byte) if byte < 128 else "a"
-    return ord("a" if char.islower() else "A" if char.isupper() else "0" if char.isdigit() else char)
-
-
-_BYTE_CLASSES = np.array([_byte_class(byte) for byte in range(256)])
+# Small and non-ASCII letters are one class, capitals and digits two more, and each symbol its own.
+_BYTE_CLASSES = np.arange(256)
+_BYTE_CLASSES[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
+_BYTE_CLASSES[[*string.ascii_uppercase.encode()]] = ord("A")
+_BYTE_CLASSES[[*string.digits.encode()]] = ord("0")
 
 
 def _token_families(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -100,7 +97,8 @@ def _fit(batches: list[pa.RecordBatch], grades: np.ndarray, penalty: float) -> Q
             by_lower, by_upper = below * (1 - below) / likelihood, up_to * (up_to - 1) / likelihood
             by_cut += np.bincount(level, by_lower, len(cuts))
             by_cut += np.bincount(level + 1, by_upper, len(cuts))
-            by_weight -= np.bincount(feature, np.repeat(by_lower + by_upper, sizes) * value, FEATURES)
+            by_entry = np.repeat(by_lower + by_upper, sizes) * value
+            by_weight -= np.bincount(feature, by_entry, FEATURES)
         by_raw = np.cumsum(by_cut[-2:0:-1])[::-1] * np.concatenate([[1], np.exp(raw[1:])])
         return loss, np.concatenate([by_weight, by_raw])
 

@@ -212,7 +212,7 @@ def _map_rows(rows: DataFrame, work, columns: str) -> DataFrame:
 
 
 def _with_source_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add a digest of each span's source words, which are read once however many spans cite them."""
+    """Add a digest of each span's source words, read once however many spans cite them."""
     number = F.row_number().over(Window.partitionBy("source_id").orderBy("source_start", "words"))
     wanted = (
         spans.select(*_SOURCE_SPAN)
@@ -229,7 +229,7 @@ def remove_repeats(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES)
     """Each document without the words of any ``k`` in a row that a smaller ``doc_id`` also has.
 
     Words end at ASCII white space and are compared unchanged. Returns ``doc_id``, ``text`` (the
-    kept words, joined by single spaces), ``n_words``, ``n_removed`` and the ``removed`` word ranges.
+    kept words, joined by single spaces), ``n_words``, ``n_removed`` and the ``removed`` ranges.
 
     A null text is empty, and one of fewer than ``k`` words stays whole. Repeats within a document
     stay. Rows with the same id each get a result, and are not earlier than each other. Rows without

@@ -102,15 +102,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(sample: DataFrame, toxic: int, clean: int, limit: int) -> dict[str, float]:
-    """Terms that mostly toxic texts use, the most telling first, with their log-likelihood ratios."""
+    """Terms that mostly toxic texts use, the most telling first, with their log-odds ratios."""
     counts = (
         sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     weight = F.log((counts.toxic + 0.5) / (toxic + 1) / ((counts.clean + 0.5) / (clean + 1)))
-    telling = counts.where((counts.toxic >= 3) & (counts.toxic >= 3 * counts.clean) & (weight > 1))
-    ranked = telling.orderBy(F.desc(counts.toxic - 3 * counts.clean), F.desc(F.length("term")), "term")
+    lead = counts.toxic - 3 * counts.clean
+    telling = counts.where((counts.toxic >= 3) & (lead >= 0) & (weight > 1))
+    ranked = telling.orderBy(F.desc(lead), F.desc(F.length("term")), "term")
     return dict(ranked.select("term", weight).limit(limit).collect())
 
 
@@ -155,7 +156,7 @@ def fit_lexicon(
     max_examples: int = 20_000,
     max_terms: int = 5000,
 ) -> Lexicon:
-    """Extend ``seed`` from at most ``max_examples`` documents that ``labels`` calls ``toxic`` or not.
+    """Extend ``seed`` from at most ``max_examples`` documents with a ``toxic`` label.
 
     Equal texts count once, null labels are ignored, and toxic wins where labels disagree. Unless
     both labels occur there is nothing to learn, and the seed comes back unchanged.

@@ -113,7 +113,7 @@ def parse_record(content: bytes) -> Record:
     http_head, payload = b"", block
     if headers.get("content-type", "").startswith("application/http"):
         http_head, _, payload = block.partition(_BLANK_LINE)
-    # The digest of a revisit, a truncated record or a segment is that of a payload it does not hold.
+    # The digest of a revisit, a truncated record or a segment is of a payload that it lacks.
     is_partial = "warc-truncated" in headers or "warc-segment-number" in headers
     if headers.get("warc-type") != "revisit" and not is_partial:
         _verify(payload, headers, "warc-payload-digest")

@@ -31,7 +31,8 @@ def brute_force(text, items, width):
 
 
 def babble(random, count):
-    return "".join(random.choice("abcABéÉ7") + random.choice([" ", ", ", "_\n"]) for _ in range(count))
+    gaps = random.choices([" ", ", ", "_\n"], k=count)
+    return "".join(random.choice("abcABéÉ7") + gap for gap in gaps)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 300], ids=["whole", "in parts"])

@@ -51,7 +51,8 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(spark):
     parts = [(1, " ".join(words[start : start + 104])) for start in range(0, 1000, 100)]
     sketched = corpus(spark, [*parts, *parts[:2], (2, None)]).withColumn("sketch", sketch("text"))
     whole = corpus(spark, [(1, " ".join(words)), (2, "")])
-    assert values_of(merge_parts(sketched, ["doc_id"]), "sketch") == values_of(whole, sketch("text"))
+    merged = merge_parts(sketched, ["doc_id"])
+    assert values_of(merged, "sketch") == values_of(whole, sketch("text"))
 
 
 @pytest.mark.parametrize("texts", [[*ODD_TEXTS, prose(0, 500)], []], ids=["odd", "none"])

@@ -15,6 +15,7 @@ from tests.llm.corpora import corpus, prose, with_edits
 from tests.llm.test_pii import plainly_matched
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+ITEMS = "item_id long, text string"
 
 
 @pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.benchmark_contamination])
@@ -26,7 +27,8 @@ def test_a_job_matches_its_sql(spark, sample_book, job):
 
 
 def test_held_out_documents_get_their_language(spark, sample_book):
-    found = jobs.language_id(spark, sample_book).join(jobs.table(spark, sample_book, "documents"), "doc_id")
+    docs = jobs.table(spark, sample_book, "documents")
+    found = jobs.language_id(spark, sample_book).join(docs, "doc_id")
     rows = found.select("doc_id", "held_out", "lang", "lang_pred").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     outcomes = [row.lang == row.lang_pred for row in rows if row.held_out]
@@ -54,7 +56,8 @@ def test_the_certain_personal_data_is_counted_and_digested(spark, sample_book):
 
 def test_every_page_is_archived(spark, sample_book):
     pages = jobs.table(spark, sample_book, "pages").selectExpr("page_id", "octet_length(html)")
-    assert rows_of(jobs.archive_pages(spark, sample_book), "page_id", "payload_bytes") == rows_of(pages)
+    index = jobs.archive_pages(spark, sample_book)
+    assert rows_of(index, "page_id", "payload_bytes") == rows_of(pages)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -65,7 +68,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts |= {24: f"{prose(24)} {leak}", 26: f"{prose(26)} jane@example.org"}
     rows = [(n, text, {0: "north", 1: "south"}.get(n % 4), None, 0) for n, text in texts.items()]
     docs = corpus(spark, [*rows, rows[0]], DOCUMENTS)
-    corpus(spark, [(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus(spark, [(1, leak)], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     gone, columns = [], docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -75,13 +78,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         gone.append(sorted(texts.keys() - {row.doc_id for row in docs.collect()}))
     assert gone == [[20, 21], [20, 21, 22, 23], *[[20, 21, 22, 23, 24]] * 2]
     expected = {n: texts[n] for n in range(20)} | {26: f"{prose(26)} [EMAIL]"}
-    assert rows_of(docs, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in expected.items()]
+    kept = rows_of(docs, "doc_id", "text", "n_chars")
+    assert kept == [(n, text, len(text)) for n, text in expected.items()]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert {piece.doc_id for piece in pieces} == expected.keys()
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
-    for name, columns in {"documents": DOCUMENTS, "benchmark": "item_id long, text string"}.items():
+    for name, columns in {"documents": DOCUMENTS, "benchmark": ITEMS}.items():
         corpus(spark, [], columns).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

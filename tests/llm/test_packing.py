@@ -16,7 +16,7 @@ from rollbook.llm.packing import assemble, difference, pack, plan_sequences
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
-AWKWARD = [*" \t\n\x1c\x85\xa0'sΣİẹ́가क़Å7!", "<|endoftext|>"]
+AWKWARD = [*" \t\n\x1c\x85\xa0'sΣİe\u0301\u0323가क़Å7!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_the_window_count_rises_before_anything_is_cut():
 @settings(deadline=None)
 def test_a_plan_places_every_token_once_within_the_allowed_padding(lengths, max_padding):
     plan = plan_sequences(lengths, 64, max_padding)
-    placed = [(doc, start + n) for pieces in plan for doc, start, size in pieces for n in range(size)]
+    placed = [(doc, at + n) for pieces in plan for doc, at, size in pieces for n in range(size)]
     assert sorted(placed) == [(doc, n) for doc, size in enumerate(lengths) for n in range(size)]
     assert all(0 < sum(piece.length for piece in pieces) <= 64 for pieces in plan)
     assert len(plan) <= math.ceil(sum(lengths) / 64 / (1 - max_padding))

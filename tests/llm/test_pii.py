@@ -104,7 +104,7 @@ def test_real_annotations_teach_a_new_format(spark, detector):
     sentence = "{} is the member, a number of {} digits"
     rows = [(n, sentence.format(70_000_001 + 7919 * n, 8), [(0, 8)]) for n in range(300)]
     columns = "doc_id long, text string, marks array<struct<start: int, end: int>>"
-    annotated = corpus(spark, [*rows, (None, None, None)], columns).selectExpr("text", "marks spans")
+    annotated = corpus(spark, [*rows, (None,) * 3], columns).selectExpr("text", "marks AS spans")
     unseen = sentence.format(81_234_567, 8)
     assert not detector.spans(unseen) and fit_detector(annotated, made_up=1000).spans(unseen)
 

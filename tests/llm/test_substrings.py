@@ -15,7 +15,8 @@ def brute_force(rows, k):
         for start in range(len(words) - k + 1):
             earliest.setdefault(tuple(words[start : start + k]), doc_id)
     for doc_id, words in split:
-        starts = [n for n in range(len(words) - k + 1) if earliest[tuple(words[n : n + k])] < doc_id]
+        windows = (tuple(words[start : start + k]) for start in range(len(words) - k + 1))
+        starts = [start for start, window in enumerate(windows) if earliest[window] < doc_id]
         covered = {place for start in starts for place in range(start, start + k)}
         kept = [word for place, word in enumerate(words) if place not in covered]
         yield doc_id, b" ".join(kept).decode(), len(words), len(covered)

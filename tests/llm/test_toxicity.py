@@ -15,7 +15,7 @@ MATCHER = Matcher(["idiot*", "loser", "sot", "trash", "shut up"], ["trash can"])
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("IDIOT!! idiots, 1d10t id!ot іdіоt ｉｄｉｏｔ id​iot", {"idiot*": 7}),
+        ("IDIOT!! idiots, 1d10t id!ot іdіоt ｉｄｉｏｔ id\u200biot", {"idiot*": 7}),
         ("1oser l0$3r loser$$$ closer losers ioser", {"loser": 3}),
         ("$ot 5ot s07 507", {"sot": 3}),
         ("The trash can is full, you trash. Trash cannot.", {"trash": 2}),

@@ -87,8 +87,8 @@ def test_reading_goes_on_after_damage(spark, output):
     found = rows_of(records, "offset", "length", "payload", "error")
     assert [row[1:3] for row in found] == [(len(p), b"fine" if p == good else None) for p in parts]
     complaints = [row[3] for row in found if row[3]]
-    for complaint, word in zip(complaints, ("data", "header", "digest", "longer", "ends"), strict=True):
-        assert word in complaint
+    expected = ("data", "header", "digest", "longer", "ends")
+    assert all(word in complaint for word, complaint in zip(expected, complaints, strict=True))
     with pytest.raises(Exception, match="damaged.warc.gz at byte"):
         page_index(records).collect()
 
@@ -105,7 +105,8 @@ def test_other_writers_digests_and_folded_headers_are_understood():
             "content-type": "application/http;\r\n msgtype=response",
             "WARC-Payload-Digest": f"SHA-256:{hashlib.sha256(b'body').hexdigest()}",
         }
-        return parse_record(gzip.decompress(resource(b"HTTP/1.1 200\r\nA: b\r\n\r\n" + body, **headers)))
+        member = resource(b"HTTP/1.1 200\r\nA: b\r\n\r\n" + body, **headers)
+        return parse_record(gzip.decompress(member))
 
     assert record(b"body")[1:] == ({"a": "b"}, b"body")
     with pytest.raises(Damaged, match="payload"):
