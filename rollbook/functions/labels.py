@@ -30,7 +30,9 @@ MONTH_NAMES = (
     "ЯНВАРЬ ФЕВРАЛЬ МАРТ АПРЕЛЬ МАЙ ИЮНЬ ИЮЛЬ АВГУСТ СЕНТЯБРЬ ОКТЯБРЬ НОЯБРЬ ДЕКАБРЬ".split()
 )
 # The same names as they stand after "in".
-_IN_MONTH = "январе феврале марте апреле мае июне июле августе сентябре октябре ноябре декабре".split()
+_IN_MONTH = (
+    "январе феврале марте апреле мае июне июле августе сентябре октябре ноябре декабре".split()
+)
 
 
 def product_group() -> Column:

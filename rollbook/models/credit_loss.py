@@ -21,7 +21,7 @@ class LossAssumptions:
     """What a provision needs and the loan book cannot tell.
 
     The loss rates default to the Basel II foundation values for claims secured by property, by
-    other goods, and by nothing. ``loss_given_default`` shows what the bank's own recoveries suggest.
+    other goods, and by nothing. ``loss_given_default`` shows what the bank itself recovers.
 
     Attributes:
         stage_two_dpd: the DPD from which lifetime losses are provided for instead of a year's.
@@ -54,8 +54,8 @@ def expected_credit_loss(
 
     Stage 1 looks a year ahead, stage 2 a lifetime, and stage 3 has defaulted. The probabilities
     come from the migrations known by the cut-off. An overpaid loan has no exposure; a loan whose
-    balance was never known is listed without a provision, to be looked into. A loan that the feeds
-    have missed lately, as in an outage, is provided for as it was ``last_seen`` and marked ``stale``.
+    balance was never known is listed without a provision, to be looked into. One that the feeds
+    have missed lately is provided for as it was ``last_seen``, and is marked ``stale``.
     """
     book, cutoff = open_book(spark, source), settings.periods.end
     moves = bucket_moves(book, settings).where(f"month_end <= DATE'{cutoff}'")

@@ -41,7 +41,7 @@ def _with_loss_rate(curve: DataFrame) -> DataFrame:
 def loss_given_default(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, months: int = 36
 ) -> DataFrame:
-    """Each branch's share of defaulted principal that is still lost after each 30 days of collection.
+    """Each branch's share of defaulted principal still lost after each 30 days of collection.
 
     A case is a loan's handover to the collection desk. A month's recovery rate comes only from the
     cases old enough to have lived through all of it by the end of the inflow window, so open cases

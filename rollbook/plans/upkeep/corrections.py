@@ -78,7 +78,7 @@ def apply_overdue_corrections(
 ) -> DataFrame:
     """Bring the corrected fact table up to date, writing only the days that have changed.
 
-    The corrections are worked off in up to ``deliveries`` ranges of days, so no day is written twice.
+    Corrections are worked off in up to ``deliveries`` ranges of days, so none is written twice.
     """
     book = open_book(spark, source)
     corrected = CorrectedFact(book.overdue_fact, output or work_folder(spark, "corrections"))

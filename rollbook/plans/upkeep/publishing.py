@@ -97,7 +97,7 @@ def publish_reports(
     publishes the two reports together, replacing the month's earlier ones for every reader of
     :func:`read_published`; no other month is touched. A run that stopped before then is taken up
     where it was, without redoing a finished report, provided that its settings and input files are
-    unchanged. With ``headings``, the reports' columns get the Russian names that their readers know.
+    unchanged. With ``headings``, the columns get the Russian names that the readers know.
     """
     month = report_month(settings)
     book = open_book(spark, source, verify=True)

@@ -101,7 +101,7 @@ Source = str | os.PathLike | Mapping[str, str] | LoanBook
 
 
 def open_book(spark: SparkSession, source: Source, *, verify: bool = False) -> LoanBook:
-    """The book that a job was given: as such, as the catalog names of its tables, or as a folder."""
+    """The book that a job was given: as such, as its tables' catalog names, or as a folder."""
     if isinstance(source, LoanBook):
         return source
     if isinstance(source, Mapping):

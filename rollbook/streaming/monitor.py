@@ -15,7 +15,7 @@ from rollbook.streaming.revisions import LoanRevisions
 
 
 def _overdue_loans(cohort: VersionedTable, book: LoanBook, settings: Settings) -> DataFrame:
-    """The stream of cohort loans that are overdue. The cohort enters the state in the first batch."""
+    """The stream of overdue cohort loans. The cohort enters the state in the first batch."""
     reader = cohort.spark.readStream.schema(cohort.read().schema)
     members = reader.parquet(cohort.folder(cohort.note()["version"]))
     loans = (

@@ -31,7 +31,8 @@ def four_outcomes(book):
 
 def test_the_sign_of_the_revised_rollover_picks_the_legacy_formula(spark, book):
     amounts = {"rollover_eq": 500, "overdue_eq": 20, "rest_eq": 9000, "hopeless_eq": 1000}
-    rows = [legacy(n, "04-01", **amounts, revised_rollover_eq=r) for n, r in enumerate((-1, 0, None))]
+    signs = enumerate((-1, 0, None))
+    rows = [legacy(n, "04-01", **amounts, revised_rollover_eq=sign) for n, sign in signs]
     rows.append(legacy(3, "04-01", rest_eq=9000, revised_rollover_eq=-1, overdue_eq=None))
     balances = rows_of(legacy_balance(spark, book(legacy_snapshot=rows)), "deal_id", "balance")
     assert balances == [(0, Decimal("5.21")), (1, 80), (2, 80), (3, None)]

@@ -14,7 +14,7 @@ ROUTED = {"branch_id": FACT_BRANCH}
 
 @pytest.fixture
 def three_loans(book):
-    """Of 1,000 in all, 100 fall overdue on the first day, 300 on the last and 600 a day too late."""
+    """Of 1,000, 100 fall overdue on the first day, 300 on the last and 600 a day too late."""
     return book(
         loan_snapshot=[
             *history(1, "04-30", [0, 1, 0], owes=100),
@@ -28,7 +28,7 @@ def three_loans(book):
 
 def test_each_branch_is_read_from_its_own_source(spark, book):
     folder = book(
-        loan_snapshot=[snapshot(1, "04-30", 3), *(snapshot(n, "04-30", 3, **ROUTED) for n in (2, 3))],
+        loan_snapshot=[snapshot(n, "04-30", 3, **(ROUTED if n > 1 else {})) for n in (1, 2, 3)],
         overdue_fact=[fact(1, "04-30", 0), fact(2, "04-30", 8, **ROUTED)],
     )
     routed = rows_of(report.routed_dpd(spark, folder), "deal_id", "dpd_source", "routed_dpd")
@@ -87,7 +87,10 @@ def test_each_opening_day_watches_exactly_thirty_days(spark, book):
         snapshot(3, "04-03"),
     ]
     rolling = trends.inflow_rolling_rate(spark, book(loan_snapshot=rows))
-    assert rows_of(rolling) == [(day("04-01"), 2, 1, 400, 300, 75), (day("04-02"), 1, 1, 100, 80, 80)]
+    assert rows_of(rolling) == [
+        (day("04-01"), 2, 1, 400, 300, 75),
+        (day("04-02"), 1, 1, 100, 80, 80),
+    ]
 
 
 def test_the_rate_as_known_refuses_rows_without_an_arrival_time(spark, book):
