@@ -143,8 +143,8 @@ def _split_oversized(rows: DataFrame, search: Search) -> tuple[DataFrame, DataFr
 
     @F.arrow_udf("boolean")
     def is_dense(probes: pa.Array) -> pa.Array:
-        verdicts = [search.is_dense(_tokens(sketches)) for sketches in probes.to_pylist()]
-        return pa.array(verdicts, pa.bool_())
+        answers = [search.is_dense(_tokens(sketches)) for sketches in probes.to_pylist()]
+        return pa.array(answers, pa.bool_())
 
     def split(batches):
         for batch in batches:

@@ -2,6 +2,7 @@
 
 Every value is drawn at random and belongs to nobody. Each sentence holds either personal data or a
 look-alike, such as an order number or a checksum, with or without a word that gives it away.
+Some hold two values side by side, which the strict patterns mistake for one overlong number.
 """
 
 import string
@@ -24,6 +25,7 @@ _PERSONAL = (
     ("mail", 0.4, ["~~~~ at ~~~~~~~ dot de", "~é~~@~~~ü~.fr", "~~~~~~[at]~~~.~~~~.edu"]),
     ("phone", 0.4, ["(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"]),
     ("phone", 0.6, ["0## #### ####", "0###/#######", "(0##) #######", "00## ### ######"]),
+    ("phone", 0.2, ["+# (###) ###-####", "+## ## #### ####", "+#-###-###-####", "+" + "#" * 11]),
     ("phone", 1.0, ["#" * 10, "###-####", "### ### ###"]),
     ("payment", 0.4, ["#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"]),
     ("payment", 1.0, ["3" + "#" * 14, "4" + "#" * 12]),
@@ -68,17 +70,26 @@ def _filler(random: Random) -> str:
     return " ".join(_fill("~" * random.randint(1, 9), random) for _ in range(random.randint(0, 5)))
 
 
+def _value(topic: str, forms: list[str], random: Random) -> str:
+    value = _fill(random.choice(forms), random)
+    return _with_check_digits(value, random) if topic == "payment" else value
+
+
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Sentences, each with the start and the end of the personal data in it, if any."""
-    random = Random(seed)
+    """Sentences, each with the starts and the ends of the personal data in it, if any."""
+    random, unmistakable = Random(seed), [row for row in _PERSONAL if row[1] < 0.5]
     for _ in range(count):
         is_personal = random.random() < 0.5
         topic, announced, forms = random.choice(_PERSONAL if is_personal else _HARMLESS)
-        value, before, quote = _fill(random.choice(forms), random), f"{_filler(random)} ", ""
-        if topic == "payment":
-            value = _with_check_digits(value, random)
+        values, text, quote, spans = [_value(topic, forms, random)], f"{_filler(random)} ", "", []
         if random.random() < announced:
             cue, quote = random.choice(CUES[topic].split()), random.choice(["", "", '"'])
-            before += random.choice([cue, cue.title(), cue.upper()]) + random.choice(_LINKS) + quote
-        text = f"{before}{value}{quote}{random.choice([' ', ' ', ', ', '; '])}{_filler(random)}"
-        yield text, [(len(before), len(before) + len(value))] if is_personal else []
+            text += random.choice([cue, cue.title(), cue.upper()]) + random.choice(_LINKS) + quote
+        if is_personal and random.random() < 0.3:
+            topic, _, forms = random.choice(unmistakable)
+            values.append(_value(topic, forms, random))
+        for value in values:
+            spans.append((len(text), len(text) + len(value)))
+            text += f"{value} "
+        ending = quote + random.choice([" ", " ", ", ", "; "]) + _filler(random)
+        yield text[:-1] + ending, spans if is_personal else []

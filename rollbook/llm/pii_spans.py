@@ -57,17 +57,18 @@ _AT = r"(?: ?[\[(](?i:at)[\])] ?| ?@ ?| (?i:at) )"
 _DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
 _DOMAIN = rf"[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}){{1,4}}"
 # Generators that aim to miss nothing; the trees sort out what they overshoot. Group 1 is the span.
-_LOOSE = {
-    "mailbox": rf"(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}{_DOMAIN})",
-    "telephone": r"(?<![\w+(])(\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14})(?![0-9])",
-    "account": r"(?<![0-9])([0-9]{13,19}|[0-9]{4}([ .-])[0-9]{4,6}(?:\2[0-9]{4,5}){1,2})(?![0-9])",
-    "iban": r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
-    "ssn": r"(?<![0-9])([0-9]{3}([ -]?)[0-9]{2}\2[0-9]{4})(?![0-9])",
-    "host": r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])",
-    "password": r"""[:=] ?["']?([^\s"',;]{6,256})""",
-    "key": r"(?<![\w-])(?=[\w-]{0,256}?[0-9])([A-Za-z0-9_-]{20,256}+)(?![\w-])",
-}
-_GENERATORS = {kind: re.compile(pattern) for kind, pattern in _LOOSE.items()}
+_LOOSE = (
+    ("mailbox", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}{_DOMAIN})"),
+    ("telephone", r"(?<![\w+(])(\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14})(?![0-9])"),
+    ("telephone", r"(?<![\w+(])((?:\+\d{1,3} ?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\d)"),
+    ("account", r"(?<!\d)(?=(\d{13,19}|\d{4}([ .-])\d{4,6}(?:\2\d{4,5}){1,2})(?!\d))"),
+    ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
+    ("ssn", r"(?<![0-9])([0-9]{3}([ -]?)[0-9]{2}\2[0-9]{4})(?![0-9])"),
+    ("host", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
+    ("password", r"""[:=] ?["']?([^\s"',;]{6,256})"""),
+    ("key", r"(?<![\w-])(?=[\w-]{0,256}?[0-9])([A-Za-z0-9_-]{20,256}+)(?![\w-])"),
+)
+_GENERATORS = [(kind, re.compile(pattern)) for kind, pattern in _LOOSE]
 # Every match holds one of these, and none crosses a line, so other lines need no closer look.
 TRIGGER = r"[0-9@:=\[(]| dot | DOT "
 _TRIGGER = re.compile(TRIGGER)
@@ -122,13 +123,14 @@ def certain_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """What the generators propose. Those of different generators may overlap."""
-    return [
+    """What the generators propose, each span once. They may overlap."""
+    proposed = {
         Span(kind, *match.span(1))
         for line in _suspect_lines(text)
-        for kind, pattern in _GENERATORS.items()
+        for kind, pattern in _GENERATORS
         for match in pattern.finditer(text, *line)
-    ]
+    }
+    return sorted(proposed)
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -138,7 +140,7 @@ def span_features(text: str, span: Span) -> list[float]:
     groups = [len(group) for group in re.findall(r"[^\W_]+", value)] or [0]
     nearby = re.findall(r"[^\W_]+", before.lower())
     return [
-        *(span.kind == kind for kind in _GENERATORS),
+        *(span.kind == kind for kind in dict(_LOOSE)),
         len(value),
         len(digits),
         len(digits) / len(value),

@@ -64,6 +64,8 @@ def test_long_runs_take_linear_time(detector, unit):
         ("Please call {} after five", "(202) 555-0143"),
         ("Telefon: {}", "030 5550 1234"),
         ("paid with {} last night", "4111 1111 1111 1112"),
+        ("ask for {} 4111111111111111 there", "+1 (202) 555-0143"),
+        ("ask for +1 (202) 555-0143 {} there", "4111111111111111"),
         ("IBAN {} please", "DE02 1234 5678 0000 0000 42"),
         ("her SSN is {}", "900-12-3456"),
         ("request from {} refused", "2001:db8::8a2e:370"),
