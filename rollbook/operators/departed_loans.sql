@@ -19,4 +19,4 @@ JOIN last_readings USING (deal_id, branch_id)
 JOIN expected_days USING (branch_id)
 WHERE as_of > if(last_dpd >= 1, last_seen, last_listed) + if(branch_id = 1158, 7, 0)
 GROUP BY ALL
-HAVING count(*) > if(branch_id = 1158, 0, 7)
+HAVING branch_id = 1158 OR max(as_of) - min(as_of) >= 7

@@ -15,25 +15,22 @@ from rollbook.settings import Settings
 
 def _horizons(snapshot: DataFrame, settings: Settings) -> DataFrame:
     """Per branch, the day ``recent_from`` which a loan must have been seen to be on the book."""
-    days = (
-        snapshot.where(~reads_fact(settings) | is_month_end())
-        .select("branch_id", "as_of")
-        .distinct()
-        .groupBy("branch_id")
-        .agg(*named(latest_first="sort_array(collect_list(as_of), false)"))
+    days = snapshot.where(~reads_fact(settings) | is_month_end()).select("branch_id", "as_of")
+    branches = days.distinct().groupBy("branch_id")
+    reported = branches.agg(
+        *named(days="collect_list(as_of)", ago=f"date_sub(max(as_of), {settings.gone_after_days})")
     )
-    before_month_end = F.date_sub(F.get("latest_first", 0), settings.gone_after_days)
-    reports_back = F.get("latest_first", settings.gone_after_days)
-    horizon = F.when(reads_fact(settings), before_month_end).otherwise(reports_back)
-    return days.select("branch_id", horizon.alias("recent_from"))
+    last_report_by_then = F.expr("array_max(filter(days, day -> day <= ago))")
+    horizon = F.when(reads_fact(settings), F.col("ago")).otherwise(last_report_by_then)
+    return reported.select("branch_id", horizon.alias("recent_from"))
 
 
 def departed_loans(snapshot: DataFrame, fact: DataFrame, settings: Settings) -> DataFrame:
     """The loans that have left, with ``last_seen`` in either feed, ``last_dpd``, ``last_balance``.
 
-    A loan has left once its own branch has sent more than ``gone_after_days`` snapshots without it,
-    or one month-end if the branch sends only those. So no outage, however long, removes a loan. Nor
-    has a loan left while the fact table goes on reporting it overdue.
+    A loan has left once its own branch has reported without it and again ``gone_after_days`` later,
+    or on one month-end if the branch sends only those. So no outage, however long, removes a loan.
+    Nor has a loan left while the fact table goes on reporting it overdue.
     """
     listed = snapshot.select(
         *LOAN_DAY, *named(dpd=SNAPSHOT_DPD, listed_on="as_of", balance=booked_balance())

@@ -113,7 +113,7 @@ class Settings:
         thresholds: the lowest DPD of each delinquency bucket.
         roll_step: how many days deeper a loan's next bucket must start for it to have rolled.
         default_dpd: the DPD from which a loan counts as defaulted.
-        gone_after_days: a loan has left once its branch has reported more days without it.
+        gone_after_days: a loan has left once its branch has reported for this long without it.
         cutover: the first day on which balances come from the snapshot, not the older system.
         local_currency: the currency that daily valuation never revalues.
         fact_branches: branches without daily snapshots; inflow reads their DPD from the fact table.
