@@ -8,6 +8,7 @@ by itself, so the corpus is shuffled once, as text, and no task ever needs more
 import heapq
 import math
 import os
+from bisect import insort
 from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -39,13 +40,16 @@ class Piece(NamedTuple):
 def _merge(first: list, second: list, windows: int) -> list:
     """Unite two partial partitions, the fullest windows of one with the emptiest of the other.
 
-    Each is a list of ``(load, items)``, the fullest first, in which empty windows are left out.
+    Each is a sorted list of ``(load, items)`` without the empty windows. The longer one is reused.
     """
-    overlap = max(0, len(first) + len(second) - windows)
-    alone_first, alone_second = len(first) - overlap, len(second) - overlap
-    opposed = zip(first[alone_first:], reversed(second[alone_second:]))
+    shorter, longer = sorted((first, second), key=len)
+    overlap = max(0, len(shorter) + len(longer) - windows)
+    opposed = zip(longer[:overlap], reversed(shorter[:overlap]))
     united = [(one[0] + other[0], one[1] + other[1]) for one, other in opposed]
-    return sorted(first[:alone_first] + second[:alone_second] + united, reverse=True)
+    del longer[:overlap]
+    for window in united + shorter[overlap:]:
+        insort(longer, window)
+    return longer
 
 
 def difference(sizes: Sequence[int], windows: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -59,9 +63,9 @@ def difference(sizes: Sequence[int], windows: int) -> list[tuple[int, tuple[int,
     while len(heap) > 1:
         (_, name, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
         merged = _merge(first, second, windows)
-        lightest = merged[-1][0] if len(merged) == windows else 0
-        heapq.heappush(heap, (lightest - merged[0][0], name, merged))
-    return heap[0][2] if heap else []
+        lightest = merged[0][0] if len(merged) == windows else 0
+        heapq.heappush(heap, (lightest - merged[-1][0], name, merged))
+    return heap[0][2][::-1] if heap else []
 
 
 def _fit(pieces: list[Piece], capacity: int, most_windows: int) -> list[list[Piece]] | None:

@@ -9,7 +9,15 @@ from rollbook.llm.arrays import offsets_of
 from rollbook.llm.batches import slices
 
 REMEMBERED_WORDS = 1_000_000
-_PROBE = " Two  words,\tit's 12 3.5%\n\nÉté (ok) ! "
+_PROBE = " Two  words,\tit's 12 3.5%\n\nÉté (ok) etc., e.g. this... or.com ! "
+# Put between words that are encoded together; its token then shows where each word's ids end.
+_SEPARATOR = "`"
+
+
+def _split(texts: pa.Array) -> pa.Array:
+    """Each text's words. Marks after a letter are split off, which leaves far fewer distinct."""
+    spaced = pc.replace_substring_regex(texts.cast(pa.large_string()), "([a-z])([.,])", r"\1 \2")
+    return pc.ascii_split_whitespace(spaced)
 
 
 class Encoder:
@@ -21,42 +29,57 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        by_word = [token for word in _PROBE.split() for token in self._plain(word)]
-        self._ignores_spacing = by_word == self._plain(_PROBE)
+        (probe,), self._separator = _split(pa.array([_PROBE])).to_pylist(), self._plain(_SEPARATOR)
+        by_word = [token for word in probe for token in self._plain(word)]
+        self._ignores_spacing = by_word == self._plain(_PROBE) and len(self._separator) == 1
 
     def _plain(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has. One call costs far less than many."""
+        ids = np.array(self._plain(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
+        ends = np.flatnonzero(ids == self._separator)
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        apart = [np.array(self._plain(word), np.uint32) for word in words]
+        return np.concatenate(apart), np.array([len(ids) for ids in apart])
 
     def _learn(self, words: pa.Array) -> None:
-        ids, counts = [self._ids], [np.diff(self._offsets)]
-        for part in slices(words, 1 << 13):
-            some = words[part].to_pylist()
-            # One call on the joined words costs half as much as a call, or a batch entry, for each.
-            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            word_starts = offsets_of([len(word) + 1 for word in some])
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.diff(np.searchsorted([at for at, _ in encoded.offsets], word_starts)))
+        encoded = (self._encode_words(words[part].to_pylist()) for part in slices(words, 1 << 14))
+        ids, counts = zip((self._ids, np.diff(self._offsets)), *encoded)
+        self._words = pa.concat_arrays([self._words, words])
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
 
-    def _remember(self, words: pa.Array) -> None:
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place among the known ones, to which it is added if need be."""
+        # Looking the many up in a table of the few is several times faster than the other way.
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        numbers, known = np.full(len(distinct), -1), np.flatnonzero(wanted >= 0)
+        numbers[wanted[known]] = known
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
+
+    def _forget(self) -> None:
         """Keep the words met first, among which are the frequent ones, up to a count and a size."""
-        sizes = np.cumsum(pc.binary_length(words[:REMEMBERED_WORDS]).to_numpy())
+        sizes = np.cumsum(pc.binary_length(self._words[:REMEMBERED_WORDS]).to_numpy())
         kept = np.searchsorted(sizes, 32 * REMEMBERED_WORDS)
-        self._words, self._offsets = words[:kept], self._offsets[: kept + 1]
+        self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
         self._ids = self._ids[: self._offsets[-1]]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without added special tokens."""
         if not self._ignores_spacing:
             return [np.array(self._plain(text), np.uint32) for text in texts.to_pylist()]
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.large_string())), len(self._words)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._learn(numbered.dictionary[known:])
-        word = numbered.indices[known:].to_numpy()
+        split = _split(texts)
+        numbered = split.flatten().dictionary_encode()
+        word = self._numbers(numbered.dictionary)[numbered.indices.to_numpy()]
         counts = self._offsets[word + 1] - self._offsets[word]
         starts = offsets_of(counts)
         places = np.repeat(self._offsets[word] - starts[:-1], counts)
         places += np.arange(len(places))
         ids = self._ids[places]
-        self._remember(numbered.dictionary)
+        self._forget()
         return np.split(ids, starts[split.offsets.to_numpy()[1:-1]])

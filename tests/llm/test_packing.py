@@ -16,7 +16,7 @@ from rollbook.llm.packing import assemble, difference, pack, plan_sequences
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
-AWKWARD = [*" \t\n\x1c\x85\xa0'sΣİe\u0301\u0323가क़Å7!", "<|endoftext|>"]
+AWKWARD = [*" \t\n\x1c\x85\xa0'sΣİe\u0301\u0323가क़Å7!`.,", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
