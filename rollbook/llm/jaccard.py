@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.columns import named
 from rollbook.llm import tiles
-from rollbook.llm.batches import map_texts
+from rollbook.llm.batches import clean_text, map_texts
 from rollbook.llm.chosen_path import Search, candidate_edges, min_hashes, to_sketches
 from rollbook.llm.frames import broadcast_if_small, ids_and_texts, stored, with_group_value
 from rollbook.llm.words import shingle_sets
@@ -86,9 +86,9 @@ class JaccardJoin:
         texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
         self._texts = texts.withColumn("text_hash", F.xxhash64("text"))
         sketches = _sketches(self._texts, search, settings.shingle_words)
-        ids = sketches.select("doc_id", "digest")
+        ids = sketches.select("doc_id", "text_hash", "digest")
         copies = with_group_value(ids, "digest", "doc_id", "copy_of", F.min, "doc_id")
-        self._copies = stored(copies.select("doc_id", "copy_of"), "copies")
+        self._copies = stored(copies.drop("digest"), "copies")
         self._sizes = self._copies.groupBy(*named(doc_id="copy_of")).agg(*named(copies="count(*)"))
         distinct = sketches.where("shingles > 0").join(self._sizes, "doc_id")
         distinct = stored(distinct.drop("digest"), "distinct-sets")
@@ -176,6 +176,7 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Per ``doc_id``: ``class_id``, the smallest id that links connect it to; ``n_links``, the
         other documents that are similar to it; and ``copy_of``, the smallest id with the same set.
+        ``text_hash`` tells which text was judged.
         """
         found = self._verified_links()
         # A neighbourhood of one tile is already solved; only the others need their forests joined.
@@ -193,12 +194,17 @@ class JaccardJoin:
             )
         )
         everyone = join_summary(self._copies, sets, ["copy_of"])
-        return everyone.select("doc_id", "class_id", "n_links", "copy_of")
+        return everyone.select("doc_id", "class_id", "n_links", "copy_of", "text_hash")
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row, with all its columns, of the smallest ``doc_id`` in each class of near copies."""
-    firsts = JaccardJoin(docs, settings).classes().where("doc_id = class_id").select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("doc"))
-    kept = rows.join(stored(firsts, "kept-ids"), "doc_id", "left_semi")
-    return kept.groupBy("doc_id").agg(F.max_by("doc", "text_hash").alias("doc")).select("doc.*")
+    """The rows, with all their columns, of the smallest ``doc_id`` in each class of near copies.
+
+    Rows of equal id and text stay once. Those that the join could not judge, for want of an id of
+    their own, stay too.
+    """
+    key, classes = ["doc_id", "text_hash"], JaccardJoin(docs, settings).classes()
+    surplus = stored(classes.where("doc_id != class_id").select(key), "surplus")
+    text_hash = F.xxhash64(clean_text("text"))
+    rows = docs.select("doc_id", *named(text_hash=text_hash, doc=F.struct("*")))
+    return rows.dropDuplicates(key).join(surplus, key, "left_anti").select("doc.*")

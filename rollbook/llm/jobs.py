@@ -121,4 +121,4 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and links at a Jaccard similarity of 0.8 on five-word shingles."""
-    return JaccardJoin(table(spark, folder, "documents")).classes()
+    return JaccardJoin(table(spark, folder, "documents")).classes().drop("text_hash")

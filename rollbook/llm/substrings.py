@@ -233,7 +233,7 @@ def remove_repeats(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES)
 
     A null text is empty, and one of fewer than ``k`` words stays whole. Repeats within a document
     stay. Rows with the same id each get a result, and are not earlier than each other. Rows without
-    an id have no place in the order and are left out. Other columns are ignored.
+    an id have no place in the order, and stay whole. Other columns are ignored.
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     claims = (
@@ -241,4 +241,6 @@ def remove_repeats(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "words", "digest")).alias("spans"))
     )
-    return _map_rows(texts.join(claims, "doc_id", "left"), partial(_cut_verified, k=k), _RESULT)
+    unplaced = ids_and_texts(docs).where(F.col("doc_id").isNull())
+    rows = texts.join(claims, "doc_id", "left").unionByName(unplaced, allowMissingColumns=True)
+    return _map_rows(rows, partial(_cut_verified, k=k), _RESULT)

@@ -52,7 +52,8 @@ def test_classes_and_links_are_those_of_brute_force(spark, texts, links, limits)
 
     rows = list(enumerate(texts))
     join = JaccardJoin(corpus(spark, [*rows, *rows[::7], (None, texts[0])]), limits)
-    assert rows_of(join.classes()) == list(zip(range(len(texts)), lowest, counts, copy_of))
+    classes = rows_of(join.classes().drop("text_hash"))
+    assert classes == list(zip(range(len(texts)), lowest, counts, copy_of))
     between_sets = [(a, b, score) for a, b, score in links if (copy_of[a], copy_of[b]) == (a, b)]
     assert rows_of(join.pairs()) == between_sets
 
@@ -81,10 +82,10 @@ def test_a_flood_of_near_copies_is_counted_without_comparing_them(spark, monkeyp
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (2, with_edits(text, 1, 0)), (9, text), (7, None), (7, None), (8, "")]
-    docs = corpus(spark, rows)
+    docs = corpus(spark, [*rows, (None, "no id")])
     kept = keep_one_per_class(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == [rows[1], rows[3], rows[5]]
+    assert rows_of(kept, "doc_id", "text") == [(None, "no id"), rows[1], rows[3], rows[5]]
 
 
 def test_no_documents_give_no_classes(spark):
