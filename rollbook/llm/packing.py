@@ -9,7 +9,8 @@ import heapq
 import math
 import os
 from bisect import insort
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, groupby
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import arrow_schema, per_worker
+from rollbook.llm.arrays import equal_runs
+from rollbook.llm.batches import arrow_schema, per_worker, slices
 from rollbook.llm.frames import hash_part, ids_and_texts, parts_for
 from rollbook.llm.tokens import Encoder
 
@@ -104,6 +106,37 @@ def plan_sequences(lengths: Sequence[int], capacity: int, max_padding: float) ->
     return full + packed
 
 
+def _shard_of(rows: pa.RecordBatch) -> int:
+    return rows["shard"][0].as_py()
+
+
+def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each shard: at once, or in portions if copies of one row have swollen it."""
+    runs = (
+        batch.slice(*run)
+        for batch in batches
+        for run in zip(*equal_runs(batch["shard"].to_numpy()))
+    )
+    held, size = [], 0
+    for rows in (run[part] for run in runs for part in slices(run["text"], limit // 8 + 1)):
+        if held and (size >= limit or _shard_of(rows) != _shard_of(held[0])):
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(rows)
+        size += rows.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _piece_rows(sequences: Iterable, doc_ids: list[int], tokens: list[np.ndarray]) -> Iterator:
+    for pieces, sequence_id in sequences:
+        offset = 0
+        for doc, start, length in pieces:
+            ids = tokens[doc][start : start + length].tobytes()
+            yield doc_ids[doc], start, length, len(tokens[doc]), sequence_id, offset, ids
+            offset += length
+
+
 def pack(
     docs: DataFrame,
     tokenizer_file: str | os.PathLike,
@@ -126,22 +159,22 @@ def pack(
     encoder = per_worker(Encoder, Path(tokenizer_file).read_text("utf-8"))
     schema, end = arrow_schema(_PIECES), np.array([end_id], "<u4")
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        tokens = [np.append(ids, end) for ids in encoder().encode(shard["text"].combine_chunks())]
-        doc_ids, lengths, rows = shard["doc_id"].to_pylist(), [len(ids) for ids in tokens], []
-        plan = plan_sequences(lengths, capacity, max_padding)
-        for sequence_id, pieces in enumerate(plan, shard["shard"][0].as_py() << 32):
-            offset = 0
-            for doc, start, length in pieces:
-                ids = tokens[doc][start : start + length].tobytes()
-                rows.append((doc_ids[doc], start, length, lengths[doc], sequence_id, offset, ids))
-                offset += length
-        return pa.table(list(map(list, zip(*rows))), schema=schema)
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, portions in groupby(_portions(batches, 2 * shard_bytes), _shard_of):
+            sequence_ids = count(shard << 32)
+            for portion in portions:
+                tokens = [np.append(ids, end) for ids in encoder().encode(portion["text"])]
+                plan = plan_sequences([len(ids) for ids in tokens], capacity, max_padding)
+                rows = _piece_rows(zip(plan, sequence_ids), portion["doc_id"].to_pylist(), tokens)
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
     texts = ids_and_texts(docs)
-    shard = hash_part(parts_for(texts, shard_bytes), "doc_id", "text")
-    return texts.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return (
+        texts.withColumn("shard", hash_part(parts_for(texts, shard_bytes), "doc_id", "text"))
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "text")
+        .mapInArrow(pack_shards, _PIECES)
+    )
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rollbook.llm import tokens
+from rollbook.llm import packing, tokens
 from rollbook.llm.packing import assemble, difference, pack, plan_sequences
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
@@ -89,5 +89,16 @@ def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark, vocabulary):
     assert [len(row.ids) for row in assemble(pieces, pad_id=0).collect()] == [4 * 4]
 
 
+def test_a_flood_of_one_row_is_packed_in_bounded_portions(spark, vocabulary, monkeypatch):
+    def bounded_plan(lengths, *settings):
+        if len(lengths) > 200:
+            raise MemoryError(len(lengths))
+        return plan_sequences(lengths, *settings)
+
+    monkeypatch.setattr(packing, "plan_sequences", bounded_plan)
+    pieces = pack(corpus(spark, [(1, "a")] * 2000), vocabulary, 2, capacity=16, shard_bytes=1000)
+    assert len(set(rows_of(pieces, "sequence_id", "offset"))) == 2000
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack(corpus(spark, []), vocabulary, end_id=2).isEmpty()
