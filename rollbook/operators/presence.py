@@ -47,6 +47,7 @@ def departed_loans(snapshot: DataFrame, fact: DataFrame, settings: Settings) ->
                 last_balance="max_by(balance, listed_on)",
             )
         )
+        .where("last_listed IS NOT NULL")
     )
     return (
         join_summary(last_readings, _horizons(snapshot, settings), ["branch_id"])

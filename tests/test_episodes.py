@@ -80,9 +80,10 @@ def test_the_fact_table_decides_how_a_month_end_loan_left(spark, book):
     there = {"branch_id": FACT_BRANCH}
     stale = [snapshot(n, "04-30", dpd, **there) for n, dpd in {1: 40, 2: 40, 3: 0}.items()]
     later = [(1, "05-31", 0), (2, "05-31", 71), (3, "05-10", 95), (3, "05-31", None)]
+    never_on_the_book = (9, "05-01", 5)
     folder = book(
         loan_snapshot=[*stale, snapshot(4, "05-31", **there)],
-        overdue_fact=[fact(*row, **there) for row in later],
+        overdue_fact=[fact(*row, **there) for row in (*later, never_on_the_book)],
     )
     assert rows_of(loan_exits(spark, folder), "deal_id", "last_seen", "exit_kind") == [
         (1, day("05-31"), "settled"),
