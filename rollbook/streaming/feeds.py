@@ -10,8 +10,13 @@ from rollbook.sources import folders
 from rollbook.sources.book import LoanBook
 from rollbook.sources.schemas import FEEDS, SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The streams keep an entry per loan, which belongs on disk and should be saved only as it changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(
@@ -48,10 +53,10 @@ def run_stream(
 
     A batch that was interrupted is passed again, so the sink must be safe to repeat. The call
     returns when the present files are done; with an interval as ``every``, when it is stopped.
+    State goes to RocksDB, unless the session has chosen a store.
     """
-    # The streams keep an entry per loan, which belongs on disk unless the caller chose otherwise.
-    session_settings = stream.sparkSession.conf
-    session_settings.set(_STATE_STORE, session_settings.get(_STATE_STORE, _ROCKSDB))
+    for key, value in _STATE_SETTINGS.items():
+        stream.sparkSession.conf.set(key, stream.sparkSession.conf.get(key, value))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
