@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 # The arrays made from a text are many times its size; at this size they stay near the CPU's cache.
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB of rows at a time, unless the session has a limit of its own.
+
+    A batch is held several times over on its way, so Spark's 64 MB cost a task hundreds.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "8000000"))
 
 
 def clean_text(text: Column | str) -> Column:
@@ -35,6 +44,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 
 def map_texts(work: Callable[[pa.Array], Mapping], fields: str, text: Column | str) -> Column:
     """A struct column of ``fields``, whose values ``work`` gives for each slice of texts."""
+    use_small_batches(SparkSession.active())
     schema = arrow_schema(fields)
 
     def per_text(texts: pa.Array) -> pa.Array:

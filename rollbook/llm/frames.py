@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import clean_text
+from rollbook.llm.batches import clean_text, use_small_batches
 from rollbook.sources.tables import materialize
 
 BROADCAST_LIMIT_ROWS = 500_000
@@ -15,7 +15,8 @@ _HASH_RANGE = 1 << 52
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, which is empty where it was null."""
+    """Only ``doc_id`` and ``text``, which is empty where it was null, for work in Python."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
 
 

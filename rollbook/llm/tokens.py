@@ -68,6 +68,7 @@ class Encoder:
         kept = np.searchsorted(sizes, 32 * REMEMBERED_WORDS)
         self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
         self._ids = self._ids[: self._offsets[-1]]
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without added special tokens."""
