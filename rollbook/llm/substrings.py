@@ -14,7 +14,7 @@ hides one repeated k-mer. Each block of documents reports a k-mer to the census
 passage that a third of the corpus shares makes no hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
 
@@ -168,47 +168,53 @@ def _digest(words: list[bytes], start: int, count: int) -> bytes:
     return blake2b(b" ".join(words[start : start + count]), digest_size=16).digest()
 
 
-def _digest_sources(source_id: int, text: str, spans: list[dict]) -> Iterator[dict]:
-    words = text.encode().split()
-    for span in spans:
-        digest = _digest(words, span["source_start"], span["words"])
-        yield {"source_id": source_id, **span, "digest": digest}
-
-
-def _cut_verified(doc_id: int, text: str, spans: list[dict] | None, k: int) -> Iterator[dict]:
-    words = text.encode().split()
-    kept, removed = words, []
-    if spans:
-        kmers = Words(pa.array([text])).windows(k)[2]
-        verified = np.zeros(len(kmers), bool)
-        for span in spans:
-            if _digest(words, span["start"], span["words"]) == span["digest"]:
-                verified[span["start"] : span["start"] + span["words"] - k + 1] = True
-        if verified.any():
-            covered = np.convolve(np.isin(kmers, kmers[verified]), np.ones(k, bool))
-            bounds = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
-            removed = list(zip(bounds[::2], bounds[1::2]))
-            kept = [words[index] for index in np.flatnonzero(~covered).tolist()]
-    yield {
-        "doc_id": doc_id,
-        "text": b" ".join(kept),
-        "n_words": len(words),
-        "n_removed": len(words) - len(kept),
-        "removed": removed,
-    }
-
-
-def _map_rows(rows: DataFrame, work, columns: str) -> DataFrame:
-    """The rows that ``work`` yields when it is called with each row's values."""
+def _digest_sources(sources: pa.RecordBatch) -> Iterator[dict]:
+    for source in sources.to_pylist():
+        words = source["text"].encode().split()
+        for span in source["spans"]:
+            if span["source_start"] + span["words"] <= len(words):
+                digest = _digest(words, span["source_start"], span["words"])
+                yield {"source_id": source["source_id"], **span, "digest": digest}
+
+
+def _verified_ranges(words: list[bytes], kmers: np.ndarray, spans: list[dict], k: int) -> list:
+    """The word ranges that true spans cover, there and wherever else the text has their k-mers."""
+    true = [s for s in spans if _digest(words, s["start"], s["words"]) == s["digest"]]
+    if not true:
+        return []
+    repeated = np.sort(np.concatenate([kmers[s["start"] :][: s["words"] - k + 1] for s in true]))
+    starts = np.flatnonzero(repeated.take(repeated.searchsorted(kmers), mode="clip") == kmers)
+    gaps = np.flatnonzero(starts[1:] - starts[:-1] > k).tolist()
+    firsts, lasts = starts[[0, *(gap + 1 for gap in gaps)]], starts[[*gaps, -1]]
+    return list(zip(firsts.tolist(), (lasts + k).tolist()))
+
+
+def _cut_verified(docs: pa.RecordBatch, k: int) -> Iterator[dict]:
+    owner, _, kmers = Words(docs["text"]).windows(k)
+    for doc, own in zip(docs.to_pylist(), np.split(kmers, owner.searchsorted(range(1, len(docs))))):
+        words = doc["text"].encode().split()
+        count, removed = len(words), _verified_ranges(words, own, doc["spans"] or [], k)
+        for start, end in reversed(removed):
+            del words[start:end]
+        yield {
+            "doc_id": doc["doc_id"],
+            "text": b" ".join(words),
+            "n_words": count,
+            "n_removed": count - len(words),
+            "removed": removed,
+        }
+
+
+def _map_rows(rows: DataFrame, work: Callable, columns: str) -> DataFrame:
+    """The rows that ``work`` yields for each slice of rows."""
     schema = arrow_schema(columns)
 
-    def per_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                made = [result for row in batch[part].to_pylist() for result in work(**row)]
-                yield pa.RecordBatch.from_pylist(made, schema)
+                yield pa.RecordBatch.from_pylist(list(work(batch[part])), schema)
 
-    return rows.mapInArrow(per_row, columns)
+    return rows.mapInArrow(per_slice, columns)
 
 
 def _with_source_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
