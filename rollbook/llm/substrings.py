@@ -53,11 +53,15 @@ def _unpack(packed: bytes, columns: int) -> np.ndarray:
 
 
 def _block_edges(block: pa.RecordBatch, k: int) -> tuple[np.ndarray, ...]:
-    """The hash, document and position of each k-mer, in order of document and position."""
+    """The hash, document, position and walk of each k-mer, in order of document and position.
+
+    A walk is the number of a distinct text, which tells rows with the same id apart.
+    """
     block, found = block.sort_by("doc_id"), []
+    docs, walks = block["doc_id"].to_numpy(), block["text"].dictionary_encode().indices.to_numpy()
     for part in slices(block["text"]):
         text, position, kmer = Words(block["text"][part]).windows(k)
-        found.append((kmer.view(np.int64), block["doc_id"][part].to_numpy()[text], position))
+        found.append((kmer.view(np.int64), docs[part][text], position, walks[part][text]))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -78,17 +82,18 @@ def _block_report(block: pa.RecordBatch, k: int, buckets: int) -> Iterator[tuple
     Later occurrences already have a source in the block. They are compacted on the spot, and pass
     through the census under a negative bucket.
     """
-    kmer, doc, position = _block_edges(block, k)
+    kmer, doc, position, walk = _block_edges(block, k)
     source = _earliest(kmer, doc, position)
+    is_later = doc[source] < doc
 
-    first = np.flatnonzero(source == np.arange(len(kmer)))
+    first = np.flatnonzero((source == np.arange(len(kmer))) | ~is_later & (walk[source] != walk))
     bucket = (kmer[first] >> 32 & 0xFFFFFFFF) * buckets >> 32
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     for start, count in zip(*equal_runs(bucket[order])):
         rows = first[order[start : start + count]]
         yield int(bucket[order[start]]), _pack(kmer[rows], doc[rows], position[rows])
 
-    later = np.flatnonzero(doc[source] < doc)
+    later = np.flatnonzero(is_later)
     if len(later):
         step = np.arange(len(later))
         own, other = (doc[later], position[later]), (doc[source[later]], position[source[later]])

@@ -57,3 +57,11 @@ def test_a_span_that_its_source_does_not_bear_out_removes_nothing(spark, monkeyp
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
+
+
+def test_different_texts_under_one_id_each_lose_a_passage_from_another_block(spark):
+    passage = prose(1, 20)
+    earlier = corpus(spark, [(1, passage)])
+    later = corpus(spark, [(2, f"a {passage}"), (2, f"b c {passage}")]).coalesce(1)
+    cleaned = remove_repeats(earlier.union(later))
+    assert rows_of(cleaned, "doc_id", "text") == [(1, passage), (2, "a"), (2, "b c")]
