@@ -11,18 +11,22 @@ its last, and a document is a walk over such edges. The work has three steps:
 
 Edges are known by a 64-bit hash. Through step 3, a collision cannot remove a word; at worst it
 hides one repeated k-mer. Each block of documents reports a k-mer to the census only once, so a
-passage that a third of the corpus shares makes no hot key.
+passage that a third of the corpus shares makes no hot key. Where there are very many blocks, the
+census goes in passes, and each lot of blocks again reports a k-mer only once to the next.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from rollbook.llm.arrays import equal_runs
 from rollbook.llm.batches import arrow_schema, slices
@@ -30,6 +34,9 @@ from rollbook.llm.frames import ids_and_texts, parts_for, stored
 from rollbook.llm.words import Words
 
 BLOCK_BYTES = 4 << 20
+# Cut into more packets than this, a block would give packets too small to be worth packing.
+FAN_OUT = 8192
+_PACKETS = "bucket long, sender long, packed binary"
 _SPANS_PER_ROW = 20_000
 _PATH = ("doc_id", "start", "source_id", "source_start", "edges")
 _SOURCE_SPAN = ["source_id", "source_start", "words"]
@@ -76,14 +83,14 @@ def _earliest(kmer: np.ndarray, doc: np.ndarray, position: np.ndarray) -> np.nda
     return source
 
 
-def _block_report(block: pa.RecordBatch, k: int, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """A block's first occurrence of each k-mer, by bucket.
+def _report(edges: Sequence[np.ndarray], sender: int, buckets: int) -> pa.RecordBatch:
+    """Packets of the first occurrence of each k-mer, by bucket: a range of hashes.
 
-    Later occurrences already have a source in the block. They are compacted on the spot, and pass
-    through the census under a negative bucket.
+    Later occurrences already have a source among these edges. They are compacted on the spot, and
+    pass through the census under a negative bucket.
     """
-    kmer, doc, position, walk = _block_edges(block, k)
-    source = _earliest(kmer, doc, position)
+    kmer, doc, position, walk = edges
+    source, packets = _earliest(kmer, doc, position), {}
     is_later = doc[source] < doc
 
     first = np.flatnonzero((source == np.arange(len(kmer))) | ~is_later & (walk[source] != walk))
@@ -91,15 +98,17 @@ def _block_report(block: pa.RecordBatch, k: int, buckets: int) -> Iterator[tuple
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     for start, count in zip(*equal_runs(bucket[order])):
         rows = first[order[start : start + count]]
-        yield int(bucket[order[start]]), _pack(kmer[rows], doc[rows], position[rows])
+        packets[int(bucket[order[start]])] = _pack(kmer[rows], doc[rows], position[rows])
 
     later = np.flatnonzero(is_later)
     if len(later):
         step = np.arange(len(later))
         own, other = (doc[later], position[later]), (doc[source[later]], position[source[later]])
-        heads, edges = equal_runs(own[0], own[1] - step, other[0], other[1] - step)
-        paths = _pack(*(column[heads] for column in (*own, *other)), edges)
-        yield -1 - int(doc[0]) % (1 << 62), paths
+        heads, lengths = equal_runs(walk[later], own[0], own[1] - step, other[0], other[1] - step)
+        paths = _pack(*(column[heads] for column in (*own, *other)), lengths)
+        packets[-1 - xxh32_intdigest(paths)] = paths
+    columns = [list(packets), [sender] * len(packets), list(packets.values())]
+    return pa.record_batch(columns, ["bucket", "sender", "packed"])
 
 
 def _report_blocks(
@@ -107,15 +116,38 @@ def _report_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], block_bytes):
-            if report := dict(_block_report(batch[part], k, buckets)):
-                yield pa.record_batch({"bucket": list(report), "packed": list(report.values())})
+            kmer, *_ = edges = _block_edges(batch[part], k)
+            if len(kmer):
+                yield _report(edges, xxh32_intdigest(kmer), buckets)
+
+
+def _unpack_all(packets: pa.Table, columns: int) -> np.ndarray:
+    return np.hstack([_unpack(packed, columns) for packed in packets["packed"].to_pylist()])
+
+
+def _is_settled(packets: pa.Table) -> bool:
+    return packets["bucket"][0].as_py() < 0
+
+
+def _relay(packets: DataFrame, lots: int, buckets: int) -> DataFrame:
+    """Unite the senders of each bucket in so many lots, which report on to finer buckets."""
+
+    def report_lot(lot: pa.Table) -> pa.Table:
+        if _is_settled(lot):
+            return lot
+        kmer, doc, position = _unpack_all(lot, 3)
+        # A lot sees only scraps of each text. With every position as a walk of its own, texts that
+        # share an id stay apart, and edges stay single until the join can compact whole paths.
+        return pa.table(_report((kmer, doc, position, position), lot["sender"][0].as_py(), buckets))
+
+    in_lots = packets.withColumn("sender", F.col("sender") % lots).groupBy("bucket", "sender")
+    return in_lots.applyInArrow(report_lot, _PACKETS)
 
 
 def _census(bucket: pa.Table) -> pa.Table:
-    reports = bucket["packed"].to_pylist()
-    if bucket["bucket"][0].as_py() < 0:
-        return pa.table(list(np.hstack([_unpack(paths, len(_PATH)) for paths in reports])), _PATH)
-    kmer, doc, position = np.hstack([_unpack(edges, 3) for edges in reports])
+    if _is_settled(bucket):
+        return pa.table(list(_unpack_all(bucket, len(_PATH))), _PATH)
+    kmer, doc, position = _unpack_all(bucket, 3)
     source = _earliest(kmer, doc, position)
     later = np.flatnonzero(doc[source] < doc)
     source = source[later]
@@ -124,15 +156,23 @@ def _census(bucket: pa.Table) -> pa.Table:
     )
 
 
-def _repeated_edges(texts: DataFrame, k: int, block_bytes: int) -> DataFrame:
+def buckets_per_pass(blocks: int, fan_out: int) -> list[int]:
+    """The fewest, even steps to one bucket per block, if none may multiply by over ``fan_out``."""
+    passes = 1
+    while fan_out**passes < blocks:
+        passes += 1
+    return [math.ceil(blocks ** (done / passes)) for done in range(1, passes + 1)]
+
+
+def _repeated_edges(texts: DataFrame, k: int, block_bytes: int, fan_out: int) -> DataFrame:
     """Where documents walk edges that an earlier one has, as paths of mostly one edge."""
-    buckets = parts_for(texts, block_bytes)
-    report = partial(_report_blocks, k=k, buckets=buckets, block_bytes=block_bytes)
-    repeats = (
-        texts.mapInArrow(report, "bucket long, packed binary")
-        .groupBy("bucket")
-        .applyInArrow(_census, ", ".join(f"{name} long" for name in _PATH))
-    )
+    buckets = buckets_per_pass(parts_for(texts, block_bytes), fan_out)
+    report = partial(_report_blocks, k=k, buckets=buckets[0], block_bytes=block_bytes)
+    packets = texts.mapInArrow(report, _PACKETS)
+    for coarse, fine in pairwise(buckets):
+        packets = _relay(packets, math.ceil(buckets[-1] / coarse), fine)
+    columns = ", ".join(f"{name} long" for name in _PATH)
+    repeats = packets.drop("sender").groupBy("bucket").applyInArrow(_census, columns)
     return stored(repeats, "repeated-edges")
 
 
@@ -156,16 +196,20 @@ def _compact(repeats: DataFrame) -> DataFrame:
     return paths.unionByName(repeats.where("edges > 1"))
 
 
-def repeated_spans(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """The compacted paths, not yet verified: ``words`` words from word ``start`` of ``doc_id`` on
     hash like those from ``source_start`` of the earlier document ``source_id``.
 
     A k-mer that recurs within one document may be listed only where it first stands. A task holds
-    the k-mers of about ``block_bytes`` of text at a time.
+    the k-mers of about ``block_bytes`` of text at a time, and deals them to ``fan_out`` buckets at
+    most. By default that takes one shuffle of the k-mers for 32 GiB of text, and two for 256 TiB.
     """
-    if k < 1:
-        raise ValueError("A k-mer needs at least one word")
-    paths = _compact(_repeated_edges(ids_and_texts(docs).dropna(subset="doc_id"), k, block_bytes))
+    if k < 1 or fan_out < 2:
+        raise ValueError("A k-mer needs at least one word, and a pass at least two buckets")
+    texts = ids_and_texts(docs).dropna(subset="doc_id")
+    paths = _compact(_repeated_edges(texts, k, block_bytes, fan_out))
     return stored(paths.withColumn("words", F.col("edges") + k - 1).drop("edges"), "repeated-spans")
 
 
@@ -236,7 +280,9 @@ def _with_source_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
     return spans.join(_map_rows(sources, _digest_sources, _DIGESTS), _SOURCE_SPAN)
 
 
-def remove_repeats(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Each document without the words of any ``k`` in a row that a smaller ``doc_id`` also has.
 
     Words end at ASCII white space and are compared unchanged. Returns ``doc_id``, ``text`` (the
@@ -248,7 +294,7 @@ def remove_repeats(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES)
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     claims = (
-        _with_source_digests(repeated_spans(docs, k, block_bytes), texts)
+        _with_source_digests(repeated_spans(docs, k, block_bytes, fan_out), texts)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "words", "digest")).alias("spans"))
     )

@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from rollbook.llm import substrings
-from rollbook.llm.substrings import remove_repeats, repeated_spans
+from rollbook.llm.substrings import FAN_OUT, buckets_per_pass, remove_repeats, repeated_spans
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
@@ -22,14 +22,18 @@ def brute_force(rows, k):
         yield doc_id, b" ".join(kept).decode(), len(words), len(covered)
 
 
-@pytest.mark.parametrize("block_bytes", [700, 1 << 20], ids=["many blocks", "few blocks"])
-def test_a_tangled_graph_gives_what_brute_force_gives(spark, block_bytes):
+@pytest.mark.parametrize(
+    ("block_bytes", "fan_out"),
+    [(700, FAN_OUT), (700, 8), (1 << 20, FAN_OUT)],
+    ids=["many blocks", "three passes", "few blocks"],
+)
+def test_a_tangled_graph_gives_what_brute_force_gives(spark, block_bytes, fan_out):
     random = Random(0)
     texts = [" ".join(random.choices("abcéA", k=random.randrange(50))) for _ in range(80)]
     texts += [*ODD_TEXTS, "z " * 40, "y z z z z z y z z\tz\nz z", texts[3], texts[3].upper()]
     rows = list(zip(random.sample(range(-(2**62), 2**62, 2**55), len(texts)), texts))
     rows += [*rows[:10], (rows[0][0], texts[5]), (None, "z " * 6)]
-    cleaned = remove_repeats(corpus(spark, rows), 5, block_bytes).drop("removed")
+    cleaned = remove_repeats(corpus(spark, rows), 5, block_bytes, fan_out).drop("removed")
     assert rows_of(cleaned) == [(None, "z z z z z z", 6, 0), *sorted(brute_force(rows, 5))]
 
 
@@ -40,6 +44,18 @@ def test_edges_compact_into_one_path_up_to_each_branch(spark):
     assert rows_of(spans) == [(3, 3, 1, 1, 300), (3, 303, 2, 0, 40)]
 
 
+def test_a_shared_passage_is_still_one_path_after_several_passes(spark):
+    rows = [(n, f"own{n} {prose(0, 60)} end{n}") for n in range(40)]
+    spans = repeated_spans(corpus(spark, rows), block_bytes=200, fan_out=5)
+    assert rows_of(spans, "doc_id", "start", "words") == [(n, 1, 60) for n in range(1, 40)]
+
+
+def test_a_pass_is_added_only_when_the_blocks_outnumber_the_fan_out():
+    assert buckets_per_pass(1, FAN_OUT) == [1]
+    assert buckets_per_pass(FAN_OUT, FAN_OUT) == [FAN_OUT]
+    assert buckets_per_pass(25_000_000, FAN_OUT) == [5000, 25_000_000]
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     rows = [(n, f"own{n} {prose(0, 60)} end{n}") for n in range(300)]
     cleaned = rows_of(remove_repeats(corpus(spark, rows), block_bytes=5000), "n_removed", "removed")
