@@ -22,7 +22,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the smallest id in each group of near copies. Rows without an id go."""
+    """Keep one row of the smallest id in each group of near copies. Rows without an id stay."""
     return keep_one_per_class(docs)
 
 
