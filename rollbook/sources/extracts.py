@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rollbook.functions.columns import quoted
 from rollbook.sources.schemas import SCHEMAS
@@ -119,12 +120,27 @@ def conform(delivered: DataFrame, table: str, *, stamped: bool = True) -> DataFr
     return delivered.select(columns)
 
 
+def _may_hold_text(delivered: DataFrame, table: str) -> bool:
+    """Whether some delivered column is not known to hold numbers, dates or times."""
+    aliases = SOURCE_NAMES.get(table, {})
+    plain = [field.name for field in SCHEMAS[table] if field.dataType != StringType()]
+    known = {*plain, *(aliases.get(name, name).casefold() for name in plain)}
+    return any(name.casefold() not in known for name in delivered.columns)
+
+
 def read_extract(
     spark: SparkSession, path: str, table: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """One delivered file or folder, conformed to the declared schema of ``table``."""
+    """One delivered file or folder, conformed to the declared schema of ``table``.
+
+    Text can hold line breaks, so a CSV file with text is read by one task: deliver such a table in
+    many files. A CSV file without text is split over tasks like any other file.
+    """
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    return conform(reader.load(path), table)
+    delivered = reader.load(path)
+    if file_format == "csv" and not _may_hold_text(delivered, table):
+        delivered = reader.load(path, multiLine=False)
+    return conform(delivered, table)
 
 
 def write_extract(rows: DataFrame, path: str, file_format: str) -> None:

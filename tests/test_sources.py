@@ -53,6 +53,18 @@ def test_every_format_keeps_every_value(spark, odd_book, tmp_path, file_format):
     assert_same_rows(read_back, snapshot)
 
 
+@pytest.mark.parametrize("extra", [[], ["'two\\nlines' AS remark"]], ids=["numbers", "text"])
+def test_a_csv_file_is_split_unless_it_has_text(spark, odd_book, output, configure, extra):
+    facts = LoanBook.from_folder(spark, odd_book).overdue_fact
+    delivered = facts.selectExpr("*", *extra).withColumnsRenamed(SOURCE_NAMES["overdue_fact"])
+    write_extract(delivered.coalesce(1), output, "csv")
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    read_back = read_extract(spark, output, "overdue_fact", "csv")
+    tasks = read_back.selectExpr("spark_partition_id()").distinct().count()
+    assert (tasks == 1) == bool(extra)
+    assert_same_rows(read_back, facts)
+
+
 def test_a_report_runs_on_catalog_tables_under_source_names(spark, odd_book):
     session = spark.newSession()
     stored = LoanBook.from_folder(session, odd_book)
