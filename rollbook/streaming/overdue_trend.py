@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.columns import LOAN_DAY, named, sums
 from rollbook.operators.timeline import dates_in
 from rollbook.sources.folders import work_folder
+from rollbook.sources.sizing import short_scans
 from rollbook.sources.tables import append_unseen, read_table
 from rollbook.sources.versioned import VersionedTable
 from rollbook.streaming.feeds import read_feed, run_stream
@@ -54,5 +55,6 @@ def stream_overdue_trend(
         recounted = _branch_days(read_table(spark, seen, batch.schema).where(touched))
         totals.write(totals.read().where(~touched).unionByName(recounted))
 
-    run_stream(readings, recount, output, every=every)
+    with short_scans(spark):
+        run_stream(readings, recount, output, every=every)
     return _sliding(totals.read(), window_days)

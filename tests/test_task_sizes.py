@@ -9,7 +9,7 @@ import pytest
 from rollbook import LoanBook
 from rollbook.jobs import JOBS
 from rollbook.sources import sizing
-from tests.books import day, days, snapshot
+from tests.books import add_file, day, days, snapshot
 from tests.comparing import assert_matches_sql
 
 TASK_ROWS = 200
@@ -57,3 +57,19 @@ def test_scans_are_only_shortened_and_only_for_a_while(spark, own, meanwhile):
         assert session.conf.get(setting) == meanwhile
         raise InterruptedError
     assert session.conf.get(setting, None) == own
+
+
+def test_a_large_batch_is_landed_by_many_tasks(spark, book, output, small_tasks):
+    folder = book(loan_snapshot=uneven_days() + [snapshot(1, "05-01")] * 300)
+    JOBS["stream_snapshot_ingest"](spark, folder, output=output)
+    add_file(folder, "loan_snapshot", [snapshot(n, "05-01") for n in range(1500, 3000)] * 2)
+    totals = JOBS["stream_snapshot_ingest"](spark, folder, output=output)
+    assert_matches_sql(totals, "stream_snapshot_ingest", folder)
+    assert most_written_by_a_task(f"{output}/landed") < 1.5 * TASK_ROWS
+
+
+def test_rows_without_a_date_are_landed_too(spark, book, small_tasks):
+    undated = [snapshot(n, "05-01") | {"as_of": None} for n in range(300)]
+    folder = book(loan_snapshot=[*undated, *undated, snapshot(1, "05-01")])
+    totals = JOBS["stream_snapshot_ingest"](spark, folder)
+    assert dict(totals.select("as_of", "loans").collect()) == {None: 300, day("05-01"): 1}
