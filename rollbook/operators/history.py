@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.columns import LOAN, named, sums
+from rollbook.sources.sizing import is_small, tasks_for
 
 LAST_DAY = "date_add(as_of, days - 1)"
 
+# The daily rows whose runs one task takes through all the sorts and windows of a job.
+DAYS_PER_TASK = 750_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, with nulls in the columns that a frame lacks."""
@@ -65,13 +69,25 @@ def unpack_days(packed: DataFrame) -> DataFrame:
     )
 
 
+def _packed_histories(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`pack_days`, partitioned by ``by`` into as many tasks as the daily rows call for.
+
+    Adaptive execution would size the tasks by the few bytes of the packed rows, which every later
+    sort and aggregation holds unpacked.
+    """
+    if is_small(rows):
+        return pack_days(rows).repartition(*by)
+    tasks = tasks_for(rows.sparkSession, rows.count(), DAYS_PER_TASK)
+    return pack_days(rows).repartition(tasks, *by)
+
+
 def merge_runs(rows: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     """Align the stacked daily rows of several sources, and cut each loan's days into runs.
 
     The result equals a full outer join of the distinct sources on the loan-day, in which each
     column has its greatest value, with unchanged consecutive days folded together. Runs never
     cross a month-end. The result is partitioned by ``by``, so per-loan windows and aggregations
-    that follow need no further shuffle.
+    that follow need no further shuffle. To size the tasks, a large input is counted right away.
 
     For one loan and month, with the bits written out from day 1::
 
@@ -84,8 +100,7 @@ def merge_runs(rows: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
     # A run ends wherever any of the loan's rows starts or stops occurring.
     breaks = F.expr("bit_or(day_mask ^ shiftleft(day_mask, 1))")
     first_days = unpack_days(
-        pack_days(rows)
-        .repartition(*by)
+        _packed_histories(rows, by)
         .withColumn("breaks", breaks.over(Window.partitionBy(*by, "month")))
         .withColumn("day_mask", F.expr("day_mask & breaks"))
     )

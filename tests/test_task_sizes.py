@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook import LoanBook
 from rollbook.jobs import JOBS
+from rollbook.operators import history
+from rollbook.operators.panel import monthly_panels
+from rollbook.settings import DEFAULTS
 from rollbook.sources import sizing
 from tests.books import add_file, day, days, snapshot
 from tests.comparing import assert_matches_sql
@@ -18,6 +22,8 @@ TASK_ROWS = 200
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", TASK_ROWS)
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(history, "DAYS_PER_TASK", TASK_ROWS)
 
 
 def uneven_days() -> list[dict]:
@@ -33,6 +39,10 @@ def most_written_by_a_task(table: str) -> int:
     return max(written.values())
 
 
+def most_held_by_a_task(rows) -> int:
+    return max(Counter(rows.select("*", F.spark_partition_id()).toArrow()[-1].to_pylist()).values())
+
+
 def test_a_load_splits_large_days_and_spreads_small_ones(spark, book, output, small_tasks):
     folder = book(loan_snapshot=uneven_days() + [snapshot(1, "05-01")] * 300)
     counts = JOBS["load_source_tables"](spark, folder, output=output)
@@ -73,3 +83,11 @@ def test_rows_without_a_date_are_landed_too(spark, book, small_tasks):
     folder = book(loan_snapshot=[*undated, *undated, snapshot(1, "05-01")])
     totals = JOBS["stream_snapshot_ingest"](spark, folder)
     assert dict(totals.select("as_of", "loans").collect()) == {None: 300, day("05-01"): 1}
+
+
+def test_the_monthly_panels_of_a_large_book_are_spread_over_tasks(spark, book, small_tasks):
+    dpds = {"03-31": 0, "04-30": 1, "05-31": 32}
+    folder = book(loan_snapshot=[snapshot(n, *row) for n in range(1000) for row in dpds.items()])
+    panels = monthly_panels(LoanBook.from_folder(spark, folder), DEFAULTS, [day("05-01")])
+    assert most_held_by_a_task(panels) < 1.5 * TASK_ROWS
+    assert_matches_sql(JOBS["cure_report_backfill"](spark, folder), "cure_report_backfill", folder)
