@@ -91,3 +91,12 @@ def test_the_monthly_panels_of_a_large_book_are_spread_over_tasks(spark, book, s
     panels = monthly_panels(LoanBook.from_folder(spark, folder), DEFAULTS, [day("05-01")])
     assert most_held_by_a_task(panels) < 1.5 * TASK_ROWS
     assert_matches_sql(JOBS["cure_report_backfill"](spark, folder), "cure_report_backfill", folder)
+
+
+def test_the_daily_state_of_a_large_book_is_spread_over_tasks(spark, book, small_tasks):
+    dpds = {"04-29": 0, "04-30": 1, "05-01": 2}
+    rows = [snapshot(n, *row) for n in range(1000) for row in dpds.items()]
+    folder = book(loan_snapshot=rows, counterparty=rows[::3])
+    state = JOBS["daily_loan_state"](spark, folder)
+    assert most_held_by_a_task(state) < 1.5 * TASK_ROWS
+    assert_matches_sql(state, "daily_loan_state", folder)
