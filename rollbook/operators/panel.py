@@ -186,19 +186,20 @@ def fill_balance_gaps(panel: DataFrame, by: Sequence[str] = LOAN) -> DataFrame:
 
 
 def fill_attributes(panel: DataFrame, book: LoanBook) -> DataFrame:
-    """Give every row of a panel its loan's ``loan_type_name`` and latest known ``customer_type``.
+    """Replace the customers on every row of a panel by its loan's :func:`latest_attributes`.
 
-    A job that reports loans rather than days moves far fewer rows with :func:`latest_attributes`.
+    Only one row per loan travels to the lookups and back. The runs stay in the tasks that were
+    sized for them, also when the lookups are too large to broadcast.
     """
-    return (
-        with_customer_type(panel, book.counterparty)
-        .join(type_name_per_deal(book.loan_request_dim), "deal_id", "left")
-        .withColumns(
-            {
-                "loan_type_name": F.expr("nvl2(first_listed, loan_type_name, NULL)"),
-                "customer_type": F.last("customer_type", ignorenulls=True).over(whole_history()),
-            }
-        )
+    runs = panel.drop("customer_id")
+    keyed = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in LOAN))
+    loans = runs.where(keyed).where("as_of = first_listed").select(*LOAN, "holders")
+    # The lookups get tasks of their own, and leave no partitioning that the runs would move to.
+    attributes = latest_attributes(loans.hint("rebalance"), book).hint("rebalance")
+    return stack(
+        runs.where(keyed).drop("holders").join(attributes, LOAN, "left"),
+        # A null key would find nothing in that join, so such runs are looked up themselves.
+        latest_attributes(runs.where(~keyed), book),
     )
 
 

@@ -134,6 +134,31 @@ def test_gaps_take_the_earlier_balance_before_the_later(spark, book):
     assert [balance for _, balance in state] == [10, 10, 10, 10, 30, 30]
 
 
+def test_a_loan_with_half_a_key_keeps_its_days_and_attributes(spark, book):
+    loans = [{}, {"deal_id": None}, {"branch_id": None}]
+    held = [snapshot(1, "05-01", customer_id=8), snapshot(1, "05-02", customer_id=404)]
+    folder = book(
+        loan_snapshot=[row | key for key in loans for row in held],
+        counterparty=[{"customer_id": 8, "branch_id": BRANCH, "customer_type_id": "8"}],
+        loan_request_dim=[{"deal_id": 1, "loan_type_name": "x"}],
+    )
+    state = daily_loan_state(spark, folder)
+    assert rows_of(state, "deal_id", "branch_id", "loan_type_name", "customer_type", "as_of") == [
+        (*loan, as_of)
+        for loan in [(None, BRANCH, None, "8"), (1, None, "x", None), (1, BRANCH, "x", "8")]
+        for as_of in days("05-01", "05-02")
+    ]
+
+
+def test_a_repeated_customer_does_not_repeat_a_loans_days(spark, book):
+    folder = book(
+        loan_snapshot=[snapshot(1, "05-01", customer_id=8)],
+        counterparty=[{"customer_id": 8, "branch_id": BRANCH, "customer_type_id": "8"}] * 2,
+    )
+    state = daily_loan_state(spark, folder)
+    assert rows_of(state, "as_of", "customer_type") == [(day("05-01"), "8")]
+
+
 def test_report_balances_are_rounded_and_never_null(spark, book):
     folder = book(
         loan_snapshot=[

@@ -100,3 +100,19 @@ def test_the_daily_state_of_a_large_book_is_spread_over_tasks(spark, book, small
     state = JOBS["daily_loan_state"](spark, folder)
     assert most_held_by_a_task(state) < 1.5 * TASK_ROWS
     assert_matches_sql(state, "daily_loan_state", folder)
+
+
+def test_the_daily_state_stays_spread_when_its_lookups_are_too_large_to_broadcast(
+    spark, book, configure, small_tasks
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    dpds = {"04-29": 0, "04-30": 1, "05-01": 2}
+    rows = [snapshot(n, *row) for n in range(1000) for row in dpds.items()]
+    folder = book(
+        loan_snapshot=rows,
+        counterparty=[row | {"customer_type_id": str(row["deal_id"] % 7)} for row in rows[::3]],
+        loan_request_dim=[{"deal_id": n, "loan_type_name": f"Type {n % 5}"} for n in range(900)],
+    )
+    state = JOBS["daily_loan_state"](spark, folder)
+    assert most_held_by_a_task(state) < 1.5 * TASK_ROWS
+    assert_matches_sql(state, "daily_loan_state", folder)
